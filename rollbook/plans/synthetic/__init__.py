@@ -1,0 +1 @@
+"""Invented records for demonstrations and load tests."""

@@ -1,0 +1,26 @@
+"""Invented data of the same size as the real roster, for environments that must not hold real children."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.model import STUDENT
+from rollbook.operators.timeline import count_before, scan
+from rollbook.sources.generator import Generator
+from rollbook.sources.tables import read_table
+from rollbook.workspace import stage
+
+
+def generate_students(spark: SparkSession, data_dir: str, as_of: str = "2026-06-01", seed: int = 0) -> DataFrame:
+    """One invented student for each real one. Nothing of the real record is carried over."""
+    return Generator(date.fromisoformat(as_of), seed).students(_numbered_students(spark, data_dir))
+
+
+def generate_enrollments(spark: SparkSession, data_dir: str, as_of: str = "2026-06-01", seed: int = 0) -> DataFrame:
+    """One invented enrollment for each real student id, to load-test the join with every student matched."""
+    return Generator(date.fromisoformat(as_of), seed).enrollments(_numbered_students(spark, data_dir))
+
+
+def _numbered_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    ids = stage(read_table(spark, data_dir, "student_changes").select(STUDENT.key).distinct())
+    return scan(ids, [], STUDENT.key, earlier=count_before()).selectExpr(STUDENT.key, "earlier + 1 AS number")
