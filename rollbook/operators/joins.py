@@ -77,12 +77,13 @@ def range_join(
         .where("_first < _stop")
     )
     # Two steps, so that a range over a very long history is never spelled out in a single array.
-    last_page = f"(_stop - 1) DIV {PAGE_POINTS}"
-    paged_ranges = located.selectExpr(
-        "*", f"explode(sequence(_first DIV {PAGE_POINTS}, {last_page}, {_PAGES_PER_STRIDE})) AS _stride"
-    ).selectExpr("*", f"explode(sequence(_stride, least(_stride + {_PAGES_PER_STRIDE - 1}, {last_page}))) AS _page")
+    stride = PAGE_POINTS * _PAGES_PER_STRIDE
+    stretches = located.selectExpr("*", f"explode(sequence(_first, _stop - 1, {stride})) AS _from")
+    paged_ranges = stretches.withColumn("_to", F.expr(f"least(_from + {stride}, _stop) - 1")).selectExpr(
+        "*", f"explode(sequence(_from DIV {PAGE_POINTS}, _to DIV {PAGE_POINTS})) AS _page"
+    )
 
-    pairs = salted_join(paged_ranges, paged_points, [*key, "_page"]).where("_passed >= _first AND _passed < _stop")
+    pairs = salted_join(paged_ranges, paged_points, [*key, "_page"]).where("_passed BETWEEN _from AND _to")
     point_columns = [name for name in points.columns if name not in key]
     return pairs.select(*ranges.columns, *point_columns, F.expr("_passed - _start + 1").alias("point_no"))
 
