@@ -36,6 +36,11 @@ class Entity:
     def required(self) -> list[str]:
         return [field.name for field in self.schema if not field.nullable]
 
+    @property
+    def link_fields(self) -> list[str]:
+        """The ids and the clock, which are all that decides what is current and what joins."""
+        return [name for name in self.fields if name in ("enrollment_id", "student_id", "updated_at")]
+
 
 def _required(name: str) -> StructField:
     return StructField(name, StringType(), nullable=False)

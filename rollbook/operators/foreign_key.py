@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import settings
-from rollbook.operators.joins import as_of_join, range_join
-from rollbook.operators.skew import HotKeys, KeyFilter
-from rollbook.operators.tables import current, latest, table_changelog
-from rollbook.operators.timeline import Timeline, sum_before
-from rollbook.workspace import stage
+from rollbook.operators.joins import range_join
+from rollbook.operators.skew import HotKeys, KeyFilter, key_hash
+from rollbook.operators.tables import VERSION, current, latest, table_changelog
+from rollbook.operators.timeline import Timeline, max_before, sum_before
+from rollbook.workspace import row_count, stage, stage_all
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,68 +40,71 @@ class ForeignKeyJoin:
         Reducing comes first: joining first would revive an old version of a child whose newest one
         names an unknown parent.
         """
-        return self.pair(current(self.children, self.child_key), current(self.parents, self.parent_key))
-
-    def pair(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        """Join some of the log's children to parents that are unique by key."""
         return self._hot_parents.join(
-            children.select(self.parent_key, F.struct("*").alias("child")),
-            parents.select(self.parent_key, F.struct("*").alias("parent")),
+            current(self.children, self.child_key).select(self.parent_key, F.struct("*").alias("child")),
+            current(self.parents, self.parent_key).select(self.parent_key, F.struct("*").alias("parent")),
         )
 
     def changelog(self) -> DataFrame:
-        """Every emission: the `arrival` of the record that caused it, `op`, the child's key and both records."""
-        upserts = self._overlaps().select(
-            F.greatest("arrival", "parent_arrival").alias("arrival"),
-            F.lit("upsert").alias("op"),
-            self.child_key,
-            "child",
-            "parent",
+        """Every emission: the `arrival` of the record that caused it, `op`, the child's key and both records.
+
+        A child version is emitted with every version of its parent that stands at some point of its
+        life. Nearly all parents have a short history, and an equi-join on the parent can try it all.
+        Long histories go through a range join, which takes more shuffles but tries nothing in vain.
+        """
+        long_lived = self._long_lived_parents()
+        if long_lived is None:
+            spans = self._child_spans
+            overlaps = self._direct_overlaps(spans, self._parent_spans(self.parents))
+        else:
+            long_versions = self._parent_spans(long_lived.matching(self.parents, self.parent_key)).drop("parent_until")
+            spans, long_versions = stage_all([self._child_spans, long_versions])
+            short_spans, short_parents = (long_lived.others(side, self.parent_key) for side in (spans, self.parents))
+            ranged = range_join(
+                long_lived.matching(spans.drop("old_parent"), self.parent_key),
+                long_versions,
+                self.parent_key,
+                at="parent_arrival",
+                low="arrival",
+                high="until",
+                with_previous=True,
+            )
+            direct = self._direct_overlaps(short_spans, self._parent_spans(short_parents))
+            overlaps = direct.unionByName(ranged, allowMissingColumns=True)
+
+        upserts = overlaps.selectExpr(
+            "greatest(arrival, parent_arrival) AS arrival", "'upsert' AS op", self.child_key, "child", "parent"
         )
-        deletes = self.moves().where("was_joined AND NOT is_joined")
-        deletes = deletes.select("arrival", F.lit("delete").alias("op"), self.child_key)
+        deletes = self._effects(spans.where(self._moved)).where("was_joined AND NOT is_joined")
+        deletes = deletes.selectExpr("arrival", "'delete' AS op", self.child_key)
         return upserts.unionByName(deletes, allowMissingColumns=True)
 
     def child_effects(self) -> DataFrame:
-        """One row per child record: `arrival`, `until`, `outcome`, the parent named before it
-        (`old_parent`) and after it, when that one was first seen (`known_since`), and whether the
-        child `was_joined` and `is_joined`."""
-        known = self.parents.groupBy(self.parent_key).agg(F.min("arrival").alias("known_since"))
-        steps = self._child_steps.select(
-            self.child_key,
-            "arrival",
-            "until",
-            "outcome",
-            F.col(f"before.{self.parent_key}").alias("old_parent"),
-            F.col(f"after.{self.parent_key}").alias("_new_parent"),
-        )
-        # A first record has no old parent. It looks up its new one, so that null is not a hot key.
-        steps = steps.withColumn(self.parent_key, F.coalesce("old_parent", "_new_parent"))
-        joined = F.coalesce(F.col("known_since") < F.col("arrival"), F.lit(False))
-        steps = self._hot_parents.join(steps, known, "left")
-        steps = steps.withColumn("was_joined", joined & F.col("old_parent").isNotNull())
-        steps = steps.drop(self.parent_key, "known_since").withColumnRenamed("_new_parent", self.parent_key)
-        return self._hot_parents.join(steps, known, "left").withColumn("is_joined", joined)
+        """One row per child record, with its key and:
+
+        - `arrival`, and `until`, the arrival of the child's next record;
+        - the parent named after it, `old_parent` before it, and `known_since`, when the former first came;
+        - whether the child `was_joined` just before and `is_joined` just after.
+        """
+        return self._effects(self._child_spans)
 
     def moves(self) -> DataFrame:
         """The `child_effects` of records that gave their child another parent."""
-        return self.child_effects().where(F.col("old_parent") != F.col(self.parent_key))
+        return self._effects(self._child_spans.where(self._moved))
 
     def fan_out(self) -> DataFrame:
         """One row per parent record, with the number of children that it emits as `fan_out`.
 
         Counts children in and out of each parent, so the emissions themselves are never listed.
         """
-        old, new = (F.col(f"{side}.{self.parent_key}") for side in ("before", "after"))
-        shifts = F.array(
-            F.struct(new.alias(self.parent_key), F.lit(1).alias("shift")),
-            F.struct(old.alias(self.parent_key), F.lit(-1).alias("shift")),
+        key = self.parent_key
+        shifts = self._child_spans.where(f"NOT old_parent <=> {key}").selectExpr(
+            "arrival", f"stack(2, {key}, 1, old_parent, -1) AS ({key}, shift)"
         )
-        events = self._child_steps.where(~old.eqNullSafe(new)).select("arrival", F.inline(shifts))
-        events = events.where(F.col(self.parent_key).isNotNull())
-        events = events.unionByName(self.parents.select("arrival", self.parent_key, F.lit(0).alias("shift")))
-        counted = self._parent_timeline.scan(events, distinct=True, fan_out=sum_before(F.col("shift")))
-        return counted.where("shift = 0").drop("shift")
+        updates = self.parents.selectExpr("arrival", key, "0 AS shift")
+        timeline = Timeline(self.children.select(key, "arrival").unionByName(updates.drop("shift")), key, "arrival")
+        events = shifts.where(f"{key} IS NOT NULL").unionByName(updates)
+        return timeline.scan(events, distinct=True, fan_out=sum_before(F.col("shift"))).where("shift = 0").drop("shift")
 
     def last_emissions(self) -> DataFrame:
         """The last upsert per parent, a parent record's emissions going in order of the child's key.
@@ -109,75 +112,68 @@ class ForeignKeyJoin:
         Each child version needs only the parent as it stood when that version ended, so the cost is
         linear however wide the fan-out is.
         """
-        probes = self._child_spans.withColumn("at", F.expr("struct(until IS NULL AS endless, until AS arrival)"))
-        versions = self._parent_spans.select(
-            self.parent_key,
-            F.expr("struct(false AS endless, parent_arrival AS arrival)").alias("at"),
-            "parent_arrival",
-            "parent",
+        key = self.parent_key
+        ends = self._child_spans.selectExpr(
+            key, "until IS NULL AS endless", "coalesce(until, arrival) AS at", "arrival", self.child_key, "child"
         )
-        matched = as_of_join(probes, versions, self.parent_key, "at", "parent_arrival", "arrival")
-        emissions = matched.where("match IS NOT NULL").select(
-            self.parent_key,
-            F.greatest("arrival", "match.parent_arrival").alias("arrival"),
-            self.child_key,
-            "child",
-            "match.parent",
+        updates = self.parents.selectExpr(
+            key, "false AS endless", "arrival AS at", f"struct({VERSION} AS version, struct(*) AS record) AS offer"
         )
-        return latest(emissions, self.parent_key, F.struct("arrival", self.child_key))
-
-    def _overlaps(self) -> DataFrame:
-        """Each child version with every version of its parent that stands at some point of its life.
+        # For placing cuts it is enough to guess which child versions never end.
+        guessed_ends = self.children.selectExpr(key, "hash(arrival) > 0 AS endless", "arrival AS at")
+        scanned = Timeline(guessed_ends.union(updates.drop("offer")), key, ["endless", "at"]).scan(
+            ends.unionByName(updates, allowMissingColumns=True),
+            distinct=True,
+            standing=max_before(F.col("offer")),
+            last_update=max_before(F.col("offer.version.arrival")),
+        )
+        emissions = scanned.where("child IS NOT NULL AND standing IS NOT NULL").selectExpr(
+            key, "greatest(arrival, last_update) AS arrival", self.child_key, "child", "standing.record AS parent"
+        )
+        return latest(emissions, key, F.struct("arrival", self.child_key))
 
-        Nearly all parents have a short history, and an equi-join on the parent can try it all.
-        Long histories go through a range join, which takes more shuffles but tries nothing in vain.
-        """
-        spans, versions = self._child_spans, self._parent_spans
+    def _long_lived_parents(self) -> KeyFilter | None:
         most = settings.DIRECT_JOIN_MAX_VERSIONS.get(self.parents.sparkSession)
-        lengths = self.parents.groupBy(self.parent_key).count()
-        long_lived = KeyFilter(lengths.where(F.col("count") > most).select(self.parent_key))
-        if not long_lived.size:
-            return self._direct_overlaps(spans, versions)
-
-        spans, versions = stage(spans), stage(versions)
-        direct = self._direct_overlaps(*(long_lived.others(side, self.parent_key) for side in (spans, versions)))
-        ranged = range_join(
-            long_lived.matching(spans, self.parent_key),
-            long_lived.matching(versions, self.parent_key),
-            self.parent_key,
-            at="parent_arrival",
-            low="arrival",
-            high="until",
-            with_previous=True,
-        )
-        return direct.unionByName(ranged.drop("point_no"))
+        keys = self.parents.groupBy(self.parent_key).count().where(F.col("count") > most).select(self.parent_key)
+        return KeyFilter(stage(keys)) if row_count(self.parents) > most and keys.count() else None
 
     def _direct_overlaps(self, spans: DataFrame, versions: DataFrame) -> DataFrame:
         return self._hot_parents.join(spans, versions).where(
             "(until IS NULL OR parent_arrival < until) AND (parent_until IS NULL OR arrival < parent_until)"
         )
 
-    @cached_property
-    def _hot_parents(self) -> HotKeys:
-        return HotKeys(self.children, self.parent_key)
+    def _effects(self, spans: DataFrame) -> DataFrame:
+        key = self.parent_key
+        known = self.parents.groupBy(key_hash([key]), key).agg(F.min("arrival").alias("known_since"))
+        known = known.select(key, "known_since")
+        joined = F.expr("coalesce(known_since < arrival, false)")
+        # A first record has no old parent. It looks up its new one, so that null is not a hot key.
+        steps = spans.drop("child").withColumns({"_new_parent": F.col(key), key: F.coalesce("old_parent", key)})
+        steps = self._hot_parents.join(steps, known, "left")
+        steps = steps.withColumn("was_joined", joined & F.isnotnull("old_parent"))
+        steps = steps.drop(key, "known_since").withColumnRenamed("_new_parent", key)
+        return self._hot_parents.join(steps, known, "left").withColumn("is_joined", joined)
 
-    @cached_property
-    def _parent_timeline(self) -> Timeline:
-        columns = [self.parent_key, "arrival"]
-        return Timeline(self.children.select(columns).union(self.parents.select(columns)), *columns)
+    def _parent_spans(self, parents: DataFrame) -> DataFrame:
+        return table_changelog(parents, self.parent_key).selectExpr(
+            self.parent_key, "arrival AS parent_arrival", "until AS parent_until", "after AS parent"
+        )
 
-    @cached_property
-    def _child_steps(self) -> DataFrame:
-        return table_changelog(self.children, self.child_key)
+    @property
+    def _moved(self) -> str:
+        return f"old_parent != {self.parent_key}"
 
     @cached_property
     def _child_spans(self) -> DataFrame:
-        return self._child_steps.selectExpr(
-            f"after.{self.parent_key}", self.child_key, "arrival", "until", "after AS child"
+        return table_changelog(self.children, self.child_key).selectExpr(
+            f"after.{self.parent_key}",
+            f"before.{self.parent_key} AS old_parent",
+            self.child_key,
+            "arrival",
+            "until",
+            "after AS child",
         )
 
     @cached_property
-    def _parent_spans(self) -> DataFrame:
-        return table_changelog(self.parents, self.parent_key).selectExpr(
-            self.parent_key, "arrival AS parent_arrival", "until AS parent_until", "after AS parent"
-        )
+    def _hot_parents(self) -> HotKeys:
+        return HotKeys(self.children, self.parent_key)

@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That smallest node is the `component`. It has no row of its own.
     """
     ends = edges.columns
-    edges = stage(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low").distinct())
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = stage(edges.where("high > low").distinct())
     while not _all_stars(edges):
         edges = stage(_small_star(_large_star(edges), like=edges).distinct())
     return edges.selectExpr("high AS node", "low AS component")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import microseconds, period_number
 from rollbook.operators.skew import as_list, salted_join
-from rollbook.operators.timeline import Timeline, max_before, scan, sum_before
+from rollbook.operators.timeline import max_before, scan, sum_before
 from rollbook.workspace import stage
 
 # A range is joined to whole pages of consecutive points, so it meets fewer than two pages of misses.
@@ -45,30 +45,25 @@ def range_join(
 ) -> DataFrame:
     """Pair each range with its key's points whose `at` lies from `low` through `high`.
 
-    Points are unique in key and `at`, and ranges are distinct rows. A null `high` means no end.
-    `point_no` counts a range's points from 1. With `with_previous` a range also gets the last point
-    before `low`, as number 0.
+    Points are unique in key and `at`, and ranges are distinct rows. A null `high` means no end,
+    while a row with a null `low` or reversed ends is no range and gives nothing. `point_no` counts a
+    range's points from 1. With `with_previous` a range also gets the last point before it, as number 0.
 
     One scan numbers the points and finds how many lie before each end of each range. That turns
     the ranges into ranges of numbers, which are equi-joined page by page.
     """
     key = as_list(key)
-    ends = F.array(
-        F.struct(F.lit(False).alias("_endless"), F.col(low).alias("_at"), F.lit(-1).alias("_side")),
-        F.struct(F.col(high).isNull().alias("_endless"), F.col(high).alias("_at"), F.lit(1).alias("_side")),
+    usable = ranges.where(f"{low} <= {high} OR {low} IS NOT NULL AND {high} IS NULL")
+    ends = f"stack(2, false, {low}, -1, {high} IS NULL, {high}, 1) AS (_endless, _at, _side)"
+    # Equal ends are told apart by a hash, so that a great many of them can still be sliced.
+    events = usable.selectExpr("*", "hash(*) AS _tie", ends).unionByName(
+        points.selectExpr("*", "0 AS _tie", "false AS _endless", f"{at} AS _at", "0 AS _side"), allowMissingColumns=True
     )
-    range_events = ranges.where(F.col(low).isNotNull() & (F.col(high).isNull() | (F.col(low) <= F.col(high))))
-    range_events = range_events.select("*", F.inline(ends), F.hash(*ranges.columns).alias("_tie"))
-    point_events = points.withColumns({"_endless": F.lit(False), "_at": F.col(at), "_side": F.lit(0)})
-    events = stage(range_events.unionByName(point_events, allowMissingColumns=True))
-
     is_point = F.col("_side") == 0
-    timeline = Timeline(events, key, ["_endless", "_at", "_side", "_tie"])
-    counted = stage(timeline.scan(events, _passed=sum_before(is_point.cast("long"))))
+    counted = scan(events, key, ["_endless", "_at", "_side", "_tie"], _passed=sum_before(is_point.cast("long")))
+    counted = stage(counted.drop("_endless", "_at", "_tie").withColumn("_page", F.expr(f"_passed DIV {PAGE_POINTS}")))
 
-    paged_points = counted.where(is_point).select(
-        *points.columns, "_passed", F.expr(f"_passed DIV {PAGE_POINTS}").alias("_page")
-    )
+    paged_points = counted.where(is_point).select(*points.columns, "_passed", "_page")
     located = (
         counted.where(~is_point)
         .groupBy(*ranges.columns)
@@ -83,7 +78,8 @@ def range_join(
         "*", f"explode(sequence(_from DIV {PAGE_POINTS}, _to DIV {PAGE_POINTS})) AS _page"
     )
 
-    pairs = salted_join(paged_ranges, paged_points, [*key, "_page"]).where("_passed BETWEEN _from AND _to")
+    pairs = salted_join(paged_ranges, paged_points, [*key, "_page"], like=counted)
+    pairs = pairs.where("_passed BETWEEN _from AND _to")
     point_columns = [name for name in points.columns if name not in key]
     return pairs.select(*ranges.columns, *point_columns, F.expr("_passed - _start + 1").alias("point_no"))
 

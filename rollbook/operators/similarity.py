@@ -55,7 +55,8 @@ def one_edit_pairs(items: DataFrame, item_id: str, block: list[str], text: str)
     shortened, others = variants.where("_lost > 0"), variants.withColumnRenamed("_id", "_other")
     replaced = shortened.join(others, ["_block", "_hash", "_lost"]).where("_id < _other")
     inserted = shortened.join(others.where("_lost = 0").drop("_lost"), ["_block", "_hash"]).where("_id != _other")
-    pairs = replaced.unionByName(inserted).selectExpr("least(_id, _other) AS _a", "greatest(_id, _other) AS _b").distinct()
+    pairs = replaced.unionByName(inserted)
+    pairs = pairs.selectExpr("least(_id, _other) AS _a", "greatest(_id, _other) AS _b").distinct()
 
     # Hashes can collide, so the texts have the last word.
     record = F.struct(*items.drop("_block").columns)

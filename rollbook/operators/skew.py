@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import settings
+from rollbook.workspace import row_count
 
-# A key is hot once it would fill a shuffle partition by itself. It is then cut into pieces of a
-# quarter of a partition, and the sample is just dense enough to place those cuts.
-PIECES_PER_PARTITION = 4
-SAMPLES_PER_PIECE = 24
+# A key is hot once it would fill a shuffle partition by itself. It is then cut into pieces of an
+# eighth of a partition, and the sample is just dense enough to place those cuts.
+PIECES_PER_PARTITION = 8
+SAMPLES_PER_PIECE = 16
 HOT_SAMPLES = PIECES_PER_PARTITION * SAMPLES_PER_PIECE
 
-# Bounds what is collected, whatever the cluster: about this many hot keys, and four times as many cuts.
-MAX_PARTITIONS = 8192
+# Bounds what is collected, whatever the cluster: about this many hot keys, and eight times as many cuts.
+MAX_PARTITIONS = 4096
 
 
 def as_list(names: str | Sequence[str]) -> list[str]:
@@ -27,18 +28,20 @@ def as_list(names: str | Sequence[str]) -> list[str]:
 
 
 def key_hash(key: Sequence[str]) -> Column:
+    """A key as 64 bits. It also leads the key wherever Spark sorts by it: the sorter compares only
+    the first eight bytes cheaply, and those are the same in most ids."""
     return F.xxhash64(*key) if key else F.lit(0).cast("long")
 
 
-def skew_sample(rows: DataFrame, min_rows: int | None = None) -> DataFrame | None:
+def skew_sample(rows: DataFrame, columns: list[str], min_rows: int | None = None) -> DataFrame | None:
     """About `HOT_SAMPLES` rows per shuffle partition, or None if `rows` is too small to matter."""
     spark = rows.sparkSession
-    total = rows.count()
+    total = row_count(rows)
     if total <= (settings.SKEW_MIN_ROWS.get(spark) if min_rows is None else min_rows):
         return None
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = min(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTITIONS)
-    return rows.sample(min(1.0, HOT_SAMPLES * partitions / total), seed=1)
+    return rows.select(*columns).sample(min(1.0, HOT_SAMPLES * partitions / total), seed=1)
 
 
 class HotKeys:
@@ -51,7 +54,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, key: str | Sequence[str]):
         self.key = as_list(key)
         self.pieces: dict[int, int] = {}
-        sample = skew_sample(rows.select(*self.key))
+        sample = skew_sample(rows, self.key)
         if sample is not None:
             counts = sample.groupBy(key_hash(self.key)).count().where(F.col("count") > HOT_SAMPLES).collect()
             hottest_first = sorted(counts, key=lambda row: -row["count"])
@@ -65,15 +68,18 @@ class HotKeys:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted join cannot be of type {how}")
-        if not self.pieces:
-            return many.join(few, self.key, how)
-        entries = ", ".join(f"{hashed}L, {pieces}" for hashed, pieces in self.pieces.items())
         hashed = key_hash(self.key)
-        pieces = F.when(hashed.isin(*self.pieces), F.expr(f"map({entries})")[hashed]).otherwise(1)
-        # The salt comes from the row's content, so a task that is run again sends rows the same way.
-        salt = F.when(pieces > 1, F.pmod(F.hash(*many.columns), pieces)).otherwise(0)
-        copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return many.withColumn("_salt", salt).join(copies, [*self.key, "_salt"], how).drop("_salt")
+        if self.pieces:
+            entries = ", ".join(f"{hot}L, {pieces}" for hot, pieces in self.pieces.items())
+            pieces = F.when(hashed.isin(*self.pieces), F.expr(f"map({entries})")[hashed]).otherwise(1)
+            # The salt comes from the row's content, so a task that is run again sends rows the same way.
+            salt = F.when(pieces > 1, F.pmod(F.hash(*many.columns), pieces)).otherwise(0)
+            many = many.withColumn("_lane", hashed.bitwiseXOR(salt))
+            few = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            few = few.withColumn("_lane", hashed.bitwiseXOR(F.col("_lane")))
+        else:
+            many, few = many.withColumn("_lane", hashed), few.withColumn("_lane", hashed)
+        return many.join(few, ["_lane", *self.key], how).drop("_lane")
 
 
 def salted_join(
@@ -92,7 +98,7 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame, at_most: int | None = None):
         """`at_most` is a known bound on the number of keys, which saves counting them."""
-        self.size = keys.count() if at_most is None else at_most
+        self.size = row_count(keys) if at_most is None else at_most
         self._hashes = keys.select(key_hash(keys.columns).alias("_key_hash"))
 
     def matching(self, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:

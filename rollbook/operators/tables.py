@@ -24,7 +24,6 @@ def latest(rows: DataFrame, key: str | Sequence[str], order: Column | str) -> Da
     """The row with the greatest `order` per key. Each task keeps one row per key before the shuffle."""
     key = as_list(key)
     rest = [name for name in rows.columns if name not in key]
-    # Ids tend to share their first bytes, which is all that Spark's sorter compares cheaply.
     winners = rows.groupBy(key_hash(key), *key).agg(F.max_by(F.struct(*rest), order).alias("_winner"))
     return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
@@ -46,6 +45,17 @@ def current_first_wins(changes: DataFrame, key: str) -> DataFrame:
     return latest(per_time, key, "_time").select(*changes.columns, "tied_versions")
 
 
+def before_and_after(held: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Per key, the current record of `held` as `before`, and as `after` the one of `changes` that beats it, if any."""
+    both = held.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
+    newest = f"max_by(struct({', '.join(changes.columns)}), {VERSION})"
+    winners = both.groupBy(key_hash([key]), key).agg(
+        F.expr(f"{newest} FILTER (WHERE NOT _is_new) AS before"), F.expr(f"{newest} FILTER (WHERE _is_new) AS after")
+    )
+    old, new = (f"struct(coalesce({side}.updated_at, 0L) AS time, {side}.arrival)" for side in ("before", "after"))
+    return winners.selectExpr(key, "before", f"IF(before IS NULL OR {new} > {old}, after, NULL) AS after")
+
+
 def table_changelog(changes: DataFrame, key: str, timeline: Timeline | None = None) -> DataFrame:
     """Replay a change log one record at a time. One row per distinct record, with its key and:
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rollbook.operators.skew import HOT_SAMPLES, SAMPLES_PER_PIECE, as_list, key_hash, skew_sample
+from rollbook.workspace import stage
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -25,6 +26,7 @@ class Fold:
     over: Callable[[Column, WindowSpec], Column]
     summarise: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    counts_copies: bool = False
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -38,6 +40,7 @@ def sum_before(value: Column) -> Fold:
         over=lambda values, window: F.coalesce(F.sum(values).over(_earlier(window)), F.lit(0)),
         summarise=lambda values, _: F.sum(values),
         combine=lambda near, far: near + far,
+        counts_copies=True,
     )
 
 
@@ -68,24 +71,28 @@ def following(*columns: str) -> Fold:
 class Timeline:
     """Rows in `order` within each `key`. With an empty key, all rows form one sequence.
 
-    The constructor samples `rows` to decide where to cut. Any cuts give the right result, so one
-    timeline can scan any table with the same key and order columns, such as a later step's output.
+    The constructor samples `rows` to decide where to cut. Any cuts give the right result, so those
+    may be the cheap input of the table that is scanned later.
     """
 
     def __init__(self, rows: DataFrame, key: str | Sequence[str], order: str | Sequence[str]):
         self.key, self.order = as_list(key), as_list(order)
+        self._sampled = rows
         self._hot_hashes: set[int] = set()
         self._cuts: list[str] = []
-        sample = skew_sample(rows.select(*self.key, *self.order), min_rows=None if self.key else 0)
+        sample = skew_sample(rows, [*self.key, *self.order], min_rows=None if self.key else 0)
         if sample is not None:
             self._place_cuts(sample)
 
     def scan(self, rows: DataFrame, *, distinct: bool = False, **folds: Fold) -> DataFrame:
-        """Add one column per fold. With `distinct`, rows equal in key and order count once."""
+        """Add one column per fold. With `distinct`, rows equal in key and order are copies and count once."""
         if not self._cuts:
-            return self._scan_whole(rows, distinct, folds)
+            return self._windowed(rows, self.key, distinct, folds)
+        if rows is not self._sampled:
+            # Slicing reads its input three times, and this one was too costly to sample.
+            rows = stage(rows)
         is_hot = key_hash(self.key).isin(*sorted(self._hot_hashes))
-        whole = self._scan_whole(rows.where(~is_hot), distinct, folds)
+        whole = self._windowed(rows.where(~is_hot), self.key, distinct, folds)
         return whole.unionByName(self._scan_sliced(rows.where(is_hot), distinct, folds))
 
     def _place(self) -> Column:
@@ -98,14 +105,16 @@ class Timeline:
             F.count("*").over(per_key).alias("samples"),
             F.row_number().over(per_key.orderBy("place")).alias("position"),
         )
-        hot_from = HOT_SAMPLES if self.key else 0
-        cuts = ranked.where(f"samples > {hot_from} AND position % {SAMPLES_PER_PIECE} = 0")
-        for hashed, cut in cuts.select("place._key_hash", F.to_json("place", _EXACT_TIMES)).collect():
+        cuts = ranked.where(f"samples > {HOT_SAMPLES if self.key else 0} AND position % {SAMPLES_PER_PIECE} = 0")
+        cuts = cuts.select("place._key_hash", "position", F.to_json("place", _EXACT_TIMES))
+        for hashed, _, cut in sorted(cuts.collect()):
             self._hot_hashes.add(hashed)
             self._cuts.append(cut)
 
-    def _scan_whole(self, rows: DataFrame, distinct: bool, folds: dict[str, Fold]) -> DataFrame:
-        window = Window.partitionBy(*self.key).orderBy(*self.order)
+    def _windowed(self, rows: DataFrame, group: list[str], distinct: bool, folds: dict[str, Fold]) -> DataFrame:
+        # Left to itself, Spark would compute the folds' values first and shuffle them along with the rows.
+        rows = rows.repartition(*group) if group else rows
+        window = Window.partitionBy(*group).orderBy(*self.order)
         if distinct:
             order = F.struct(*self.order)
             rows = rows.withColumn("_copy", F.lag(order).over(window).eqNullSafe(order))
@@ -113,40 +122,39 @@ class Timeline:
         return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
     def _scan_sliced(self, rows: DataFrame, distinct: bool, folds: dict[str, Fold]) -> DataFrame:
-        if distinct:
-            # Copies of one row cannot be cut apart, so they are combined before the shuffle.
-            rows = rows.dropDuplicates([*self.key, *self.order])
-        sliced = rows.withColumn("_slice", F.struct(*self.key, self._slice_number(rows).alias("_number")))
+        # Copies of one row cannot be cut apart. Where they fill a slice, they are combined before the shuffle.
+        has_hot_copies = len(set(self._cuts)) < len(self._cuts)
+        if distinct and (has_hot_copies or any(fold.counts_copies for fold in folds.values())):
+            rows, distinct = rows.distinct(), False
+        # Inside a struct, a null key joins to itself.
+        sliced, group = self._with_slice(rows).withColumn("_key", F.struct(*self.key)), ["_slice", "_key"]
 
         order = F.struct(*self.order)
-        summaries = sliced.groupBy("_slice").agg(
+        summaries = sliced.groupBy(*group).agg(
             *(fold.summarise(fold.value, order).alias(name) for name, fold in folds.items())
         )
-        across = Window.partitionBy(*(f"_slice.{name}" for name in self.key)).orderBy("_slice._number")
+        across = Window.partitionBy("_key").orderBy("_slice")
         carried = summaries.select(
-            "_slice", *(fold.over(F.col(name), across).alias(f"_carried_{name}") for name, fold in folds.items())
+            *group, *(fold.over(F.col(name), across).alias(f"_carried_{name}") for name, fold in folds.items())
         )
-
-        within = Window.partitionBy("_slice").orderBy(*self.order)
-        scanned = sliced.withColumns({name: fold.over(fold.value, within) for name, fold in folds.items()})
-        return scanned.join(carried, "_slice").select(
+        return self._windowed(sliced, group, distinct, folds).join(carried, group).select(
             *rows.columns,
             *(fold.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, fold in folds.items()),
         )
 
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """How many cuts lie at or before the row, by binary search in a literal array."""
-        place_type = rows.select(self._place()).schema[0].dataType
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(place_type), _EXACT_TIMES))
-        strides = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
-
-        def search(place: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        return F.transform(F.array(self._place()), search)[0]
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of cuts at or before the row.
+
+        This is a binary search with one projection per step, each holding just the cuts that it can
+        meet. Unlike a lambda over one array, that compiles to Java.
+        """
+        place_type = rows.select(self._place()).schema.toNullable()[0].dataType
+        rows = rows.withColumns({"_place": self._place().cast(place_type), "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middles = ",".join(self._cuts[(1 << bit) - 1 :: 2 << bit])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(place_type), _EXACT_TIMES), "_slice")
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(middle <= F.col("_place"), 1).otherwise(0))
+        return rows.drop("_place")
 
 
 def scan(

@@ -126,7 +126,8 @@ def _replayed(entity: str) -> str:
 {entity}_turns AS (
     SELECT turn, lead(turn) OVER so_far AS next_turn,
            (max([coalesce(updated_at, 0), turn]) OVER so_far)[2] AS winner,
-           (max([coalesce(updated_at, 0), turn]) OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))[2] AS held
+           (max([coalesce(updated_at, 0), turn])
+            OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))[2] AS held
     FROM {entity}_log WINDOW so_far AS (PARTITION BY {entity}_id ORDER BY turn)
 ),
 {entity}_steps AS (SELECT t.*, w.* EXCLUDE (turn) FROM {entity}_turns t JOIN {entity}_log w ON w.turn = t.winner)"""

@@ -57,7 +57,9 @@ def json_student_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per partition how far behind the newest earlier one messages come, to judge window and grace."""
-    times = read_json_topics(spark, data_dir).selectExpr("topic", "partition_no", "log_offset", "unix_micros(msg_ts) AS ts")
+    times = read_json_topics(spark, data_dir).selectExpr(
+        "topic", "partition_no", "log_offset", "unix_micros(msg_ts) AS ts"
+    )
     lateness = F.greatest(F.col("newest") - F.col("ts"), F.lit(0))
     return (
         scan(times, ["topic", "partition_no"], "log_offset", newest=max_before(F.col("ts")))

@@ -38,7 +38,9 @@ def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrollment_student_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment version with the student as the source knew them then, such as their grade at the time."""
     moment = f"{SOURCE_TIME} AS at"
-    enrollments = read_table(spark, data_dir, "enrollment_changes").selectExpr("seq", ENROLLMENT.key, STUDENT.key, moment)
+    enrollments = read_table(spark, data_dir, "enrollment_changes").selectExpr(
+        "seq", ENROLLMENT.key, STUDENT.key, moment
+    )
     students = read_changes(spark, data_dir, STUDENT).selectExpr(
         STUDENT.key, moment, f"{VERSION} AS version", "first_name", "last_name", "grade_level", "updated_at"
     )
@@ -60,10 +62,14 @@ def update_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     def outcomes(entity: Entity) -> DataFrame:
         clocks = read_changes(spark, data_dir, entity).select(entity.key, "updated_at", "arrival")
         return table_changelog(clocks, entity.key).select(
-            F.lit(entity.name).alias("entity"), utc_day("arrival.arrived_at").alias("arrival_day"), "outcome", "updated_at"
+            F.lit(entity.name).alias("entity"),
+            utc_day("arrival.arrived_at").alias("arrival_day"),
+            "outcome",
+            "updated_at",
         )
 
-    counts = (F.count_if(F.col("outcome") == name).alias(f"{name}_rows") for name in ("first", "newer", "tied", "stale"))
+    kinds = ("first", "newer", "tied", "stale")
+    counts = (F.count_if(F.col("outcome") == kind).alias(f"{kind}_rows") for kind in kinds)
     unstamped = F.count_if(F.isnull("updated_at")).alias("unstamped_rows")
     return for_both_inputs(outcomes).groupBy("entity", "arrival_day").agg(*counts, unstamped)
 

@@ -19,7 +19,7 @@ from rollbook.operators.similarity import one_edit_pairs
 from rollbook.operators.timeline import previous, scan
 from rollbook.sinks.store import Store
 from rollbook.sources.tables import read_current
-from rollbook.workspace import stage, staging_scope
+from rollbook.workspace import stage
 
 WEIGHTS = "match-weights"
 MATCHES = "student-matches"
@@ -46,7 +46,7 @@ def student_match_model(
     """
     store = Store(spark, out_dir)
     students = read_current(spark, data_dir, STUDENT, ["state_student_id", "first_name", "last_name", "date_of_birth"])
-    with staging_scope(), store.transaction(afresh=True) as transaction:
+    with store.transaction(afresh=True) as transaction:
         records = stage(cleaned(students))
         compared = stage(compare(candidate_pairs(records)))
         model = MatchModel.fit(records, compared)
@@ -96,7 +96,8 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 def compare(pairs: DataFrame) -> DataFrame:
     """Each distinct pair with the level of each field, null where either side lacks it."""
     by_rules = F.expr("a.state = b.state") | (
-        F.expr("a.born_by_rules = b.born_by_rules AND a.last = b.last") & within_one_edit(F.col("a.first"), F.col("b.first"))
+        F.expr("a.born_by_rules = b.born_by_rules AND a.last = b.last")
+        & within_one_edit(F.col("a.first"), F.col("b.first"))
     )
     return pairs.select(
         F.least("a.student_id", "b.student_id").alias("student_id_a"),

@@ -46,7 +46,13 @@ def duplicate_student_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     hot, tiles = HotKeys(students, _IDENTITY), f"(size DIV {_TILE_STUDENTS} + 1)"
     ones = hot.join(students, matches).selectExpr(
-        "born", "last", "other AS first", f"explode(sequence(0, {tiles} - 1)) AS tile", "name_edits", "student_id AS a", "state AS a_state"
+        "born",
+        "last",
+        "other AS first",
+        f"explode(sequence(0, {tiles} - 1)) AS tile",
+        "name_edits",
+        "student_id AS a",
+        "state AS a_state",
     )
     others = hot.join(students, spellings.where(f"size >= {_TILE_STUDENTS}"), "left").selectExpr(
         *_IDENTITY, f"coalesce(pmod(hash(student_id), {tiles}), 0) AS tile", "student_id AS b", "state AS b_state"

@@ -16,7 +16,6 @@ from rollbook.sources.tables import read_change_feed, read_changes, read_request
 from rollbook.streaming.batches import start_stream
 from rollbook.streaming.replay import DEFAULT_BATCHES, Replay
 from rollbook.views import entity_table
-from rollbook.workspace import staging_scope
 
 ANSWERS = "answers"
 _STORE_NAMES = {"students": STUDENT, "enrollments": ENROLLMENT}
@@ -44,7 +43,9 @@ def enrollment_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     changes = read_changes(spark, data_dir, ENROLLMENT)
     versions = KeyFilter(requests.select(ENROLLMENT.key)).matching(changes, ENROLLMENT.key)
-    versions = versions.selectExpr(ENROLLMENT.key, "arrival.arrived_at AS at", f"{VERSION} AS version", "struct(*) AS record")
+    versions = versions.selectExpr(
+        ENROLLMENT.key, "arrival.arrived_at AS at", f"{VERSION} AS version", "struct(*) AS record"
+    )
     return as_of_join(requests, versions, ENROLLMENT.key, "at", "version", "request_id").selectExpr(
         "request_id",
         "match IS NOT NULL AS is_found",
@@ -93,11 +94,12 @@ def _upsert_entities(changes: DataFrame, transaction: Transaction) -> None:
 
 def _answer(requests: DataFrame, views: Snapshot, answers: Store, through: int) -> None:
     """Answer the open requests that were asked up to a time, given in epoch microseconds."""
-    with staging_scope(), answers.transaction() as transaction:
+    with answers.transaction() as transaction:
         asked, done = F.unix_micros("requested_at"), transaction.progress.get("answered_through", -(2**63))
         due = requests.where((asked > done) & (asked <= through))
         found = [
-            _answers_from(due.where(F.col("store_name") == name), views, entity) for name, entity in _STORE_NAMES.items()
+            _answers_from(due.where(F.col("store_name") == name), views, entity)
+            for name, entity in _STORE_NAMES.items()
         ]
         stamp = {
             "view_version": F.lit(views.number),

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import folded_id
-from rollbook.model import ENROLLMENT, PROFILE, STUDENT
+from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT
 from rollbook.operators.foreign_key import ForeignKeyJoin
 from rollbook.operators.skew import salted_join
 from rollbook.operators.tables import current
 from rollbook.profiles import feed_label, profile_changelog, profile_join
-from rollbook.sources.tables import read_change_logs
-
-_LINK_COLUMNS = [ENROLLMENT.key, STUDENT.key, "updated_at", "arrival"]
+from rollbook.sources.tables import read_change_logs, read_changes
 
 
 def _links(spark: SparkSession, data_dir: str) -> ForeignKeyJoin:
     """The profile join on ids and clocks alone."""
-    students, enrollments = read_change_logs(spark, data_dir)
-    return profile_join(students.select(STUDENT.key, "updated_at", "arrival"), enrollments.select(*_LINK_COLUMNS))
+    logs = (read_changes(spark, data_dir, entity).select(*entity.link_fields, "arrival") for entity in INPUTS)
+    return profile_join(*logs)
 
 
 def profile_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +42,8 @@ def enrollment_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each enrollment waited for its student before its first profile appeared; null if it never did."""
-    joined = "IF(known_since < until OR known_since IS NOT NULL AND until IS NULL, greatest(arrival, known_since), NULL)"
+    in_time = "known_since IS NOT NULL AND (until IS NULL OR known_since < until)"
+    joined = f"IF({in_time}, greatest(arrival, known_since), NULL)"
     firsts = (
         _links(spark, data_dir)
         .child_effects()
@@ -85,14 +84,15 @@ def orphan_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folded = folded_id(STUDENT.key).alias("folded_id")
     suggestions = known.groupBy(folded).agg(F.min(STUDENT.key).alias("likely_student_id"))
-    suggested = salted_join(orphans.select("*", folded), suggestions, "folded_id", "left", like=enrollments.select(folded))
+    orphans = orphans.select("*", folded)
+    suggested = salted_join(orphans, suggestions, "folded_id", "left", like=enrollments.select(folded))
     return suggested.select(*ENROLLMENT.fields, "likely_student_id")
 
 
 def students_without_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current students whom no current enrollment names, with the number of enrollments that once did."""
     students, enrollments = read_change_logs(spark, data_dir)
-    links = enrollments.select(*_LINK_COLUMNS)
+    links = enrollments.select(*ENROLLMENT.link_fields, "arrival")
     enrolled = current(links, ENROLLMENT.key).select(STUDENT.key).distinct()
     former = links.groupBy(STUDENT.key).agg(F.count_distinct(ENROLLMENT.key).alias("former_enrollments"))
     return (

@@ -11,7 +11,7 @@ from rollbook.sinks.store import Store, Table, Transaction
 from rollbook.sources.tables import for_both_inputs, read_change_feed, read_change_logs, read_changes, split_feed
 from rollbook.streaming.replay import DEFAULT_BATCHES, Replay, arrival_batch
 from rollbook.views import PROFILES, entity_table, merge_changes, refresh_views
-from rollbook.workspace import staging_scope
+from rollbook.workspace import row_count, stage
 
 HEADCOUNTS = Table("school_headcounts", ("school_year", "school_id", "grade_level"))
 
@@ -45,11 +45,11 @@ def profile_incremental_refresh(
     store, logs = Store(spark, out_dir), read_change_logs(spark, data_dir)
     in_base = F.col("arrival.arrived_at") < instant(base_until)
     if not store.snapshot().has(PROFILES):
-        with staging_scope(), store.transaction() as transaction:
+        with store.transaction() as transaction:
             refresh_views(*(log.where(in_base) for log in logs), transaction)
     with store.transaction() as transaction:
-        changed = refresh_views(*(log.where(~in_base) for log in logs), transaction)
-    outcomes = changed.selectExpr(PROFILE.key, "IF(before.student_id IS NULL, 'inserted', 'updated') AS outcome")
+        refresh_views(*(log.where(~in_base) for log in logs), transaction)
+    outcomes = transaction.outcomes(PROFILES, existing="updated", new="inserted")
     profiles = store.read(PROFILES).join(outcomes, PROFILE.key, "left")
     return profiles.select(*PROFILE.fields, "outcome").fillna({"outcome": "unchanged"})
 
@@ -103,7 +103,13 @@ def _update_headcounts(changes: DataFrame, transaction: Transaction) -> None:
         for side, step in (("before", -1), ("after", 1))
     )
     amounts = leaving.unionByName(entering).fillna({"grade_level": UNSET_TEXT})
+    totals = _added_up(amounts)
     if transaction.base.has(HEADCOUNTS):
-        amounts = amounts.unionByName(transaction.base.read(HEADCOUNTS, KeyFilter(amounts.select(*HEADCOUNTS.key))))
-    totals = amounts.groupBy(*HEADCOUNTS.key).agg(F.sum("active_profiles").alias("active_profiles"))
+        steps = stage(totals.where("active_profiles != 0"))
+        groups = KeyFilter(steps.select(*HEADCOUNTS.key), row_count(steps))
+        totals = _added_up(steps.unionByName(transaction.base.read(HEADCOUNTS, groups)))
     transaction.write(HEADCOUNTS, totals, deleted=F.col("active_profiles") == 0)
+
+
+def _added_up(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy(*HEADCOUNTS.key).agg(F.sum("active_profiles").alias("active_profiles"))

@@ -15,7 +15,7 @@ from rollbook.sources.messages import dead_letters, decode
 from rollbook.sources.registry import read_registry
 from rollbook.sources.tables import read_change_logs, read_changes, read_table, read_topic
 from rollbook.views import PROFILES
-from rollbook.workspace import stage, staging_scope
+from rollbook.workspace import stage
 
 EXPORT = "profile-export"
 RESTORED = Table("restored_profiles", ("msg_key",))
@@ -87,7 +87,7 @@ def profile_view_restore(spark: SparkSession, data_dir: str, out_dir: str | None
     an unreadable value are set aside unchanged.
     """
     store, messages = Store(spark, out_dir), read_topic(spark, data_dir, PROFILE)
-    with staging_scope(), store.transaction(afresh=True) as transaction:
+    with store.transaction(afresh=True) as transaction:
         decoded = decode(messages, read_registry(spark, data_dir), PROFILE).withColumn(
             "reason", F.expr("IF(msg_key IS NULL, 'null_key', nullif(reason, 'null_value'))")
         )
@@ -103,22 +103,19 @@ def profile_view_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The export is committed only if what is read back equals the view.
     """
-    store, groups = Store(spark, out_dir), ["school_year", "district_id"]
+    store = Store(spark, out_dir)
     view = store.save(PROFILES, profile_fk_join(spark, data_dir))
     with store.transaction(afresh=True) as transaction:
         folders = {"year": _folder_name("school_year"), "district": _folder_name("district_id")}
         transaction.write_partitions(EXPORT, view, folders)
-        if fingerprint(view) != fingerprint(transaction.written(EXPORT)):
+        exported = transaction.written(EXPORT)
+        if fingerprint(view) != fingerprint(exported):
             raise RuntimeError("The exported profiles differ from the view")
-    return (
-        store.read(EXPORT)
-        .groupBy(*groups)
-        .agg(
-            F.count("*").alias("profiles"),
-            F.count_distinct(STUDENT.key).alias("students"),
-            F.min(PROFILE.key).alias("first_enrollment_id"),
-            F.max(PROFILE.key).alias("last_enrollment_id"),
-        )
+    return exported.groupBy("school_year", "district_id").agg(
+        F.count("*").alias("profiles"),
+        F.count_distinct(STUDENT.key).alias("students"),
+        F.min(PROFILE.key).alias("first_enrollment_id"),
+        F.max(PROFILE.key).alias("last_enrollment_id"),
     )
 
 

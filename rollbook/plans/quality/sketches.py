@@ -43,10 +43,9 @@ def approx_distinct_students(spark: SparkSession, data_dir: str, out_dir: str |
 
 def estimate_students(sketches: DataFrame, first_month: str = "0001-01", last_month: str = "9999-12") -> DataFrame:
     """Per district, the changes and the estimated distinct students of the months from first through last."""
-    return (
-        sketches.where(F.col("month").between(first_month, last_month))
-        .groupBy("district_id")
-        .agg(F.sum("change_rows").alias("change_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("students"))
+    months = sketches.where(F.col("month").between(first_month, last_month))
+    return months.groupBy("district_id").agg(
+        F.sum("change_rows").alias("change_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("students")
     )
 
 
@@ -77,10 +76,11 @@ def _frequent_values(rows: DataFrame, table: str, columns: list[str]) -> DataFra
     # Sketches are merged in two steps, so that no task has to take one from every input split.
     sketches = (F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES})").alias(name) for name in columns)
     lanes = rows.groupBy(F.spark_partition_id() % 1024).agg(F.count("*").alias("total_rows"), *sketches)
-    tops = (f"approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED_VALUES}), 200) AS {name}" for name in columns)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), 200)")
     return (
-        lanes.selectExpr("sum(total_rows) AS total_rows", *tops)
-        .unpivot("total_rows", columns, "column", "top")
+        lanes.unpivot("total_rows", columns, "column", "sketch")
+        .groupBy("column")
+        .agg(F.sum("total_rows").alias("total_rows"), top.alias("top"))
         .selectExpr(f"concat('{table}.', column) AS key_column", "inline(top) AS (key_value, key_rows)", "total_rows")
         .where("key_rows >= 0.0075 * total_rows")
     )

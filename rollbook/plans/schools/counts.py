@@ -47,7 +47,8 @@ def school_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         timeline.scan(dated, before=previous("school_id", "district_id"))
         .where("before.school_id != school_id")
-        .groupBy("school_year", F.col("before.school_id").alias("from_school_id"), F.col("school_id").alias("to_school_id"))
+        .withColumns({"from_school_id": F.col("before.school_id"), "to_school_id": F.col("school_id")})
+        .groupBy("school_year", "from_school_id", "to_school_id")
         .agg(
             F.count("*").alias("transfers"),
             F.count_distinct("student_id").alias("students"),
@@ -63,7 +64,7 @@ def school_year_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     enrollments = read_current(spark, data_dir, ENROLLMENT, ["student_id", "school_year", "district_id"])
     years = enrollments.where(_REAL_STUDENT).withColumn("year", school_year_start("school_year"))
-    members = stage(years.where("year IS NOT NULL").select("student_id", "school_year", "year", "district_id").distinct())
+    members = stage(years.where("year IS NOT NULL").drop("enrollment_id").distinct())
     next_year = members.selectExpr("student_id", "year - 1 AS year", "district_id")
 
     # Valid years have four digits, which bounds the broadcast.

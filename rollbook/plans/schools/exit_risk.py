@@ -14,7 +14,7 @@ from rollbook.model import ENROLLMENT, STUDENT
 from rollbook.operators.skew import salted_join
 from rollbook.sinks.store import Store
 from rollbook.sources.tables import read_changes, read_current
-from rollbook.workspace import stage, staging_scope
+from rollbook.workspace import stage
 
 SCORES = "exit-risk"
 QUALITY = "exit-risk-quality"
@@ -42,16 +42,16 @@ def enrollment_exit_risk(
     """
     store = Store(spark, out_dir)
     students = read_current(spark, data_dir, STUDENT, ["date_of_birth"])
-    enrollments = read_current(
-        spark, data_dir, ENROLLMENT, ["student_id", "school_year", "entry_date", "enrollment_status", *CATEGORY_FEATURES]
-    )
+    fields = ["student_id", "school_year", "entry_date", "enrollment_status", *CATEGORY_FEATURES]
+    enrollments = read_current(spark, data_dir, ENROLLMENT, fields)
     profiles = salted_join(enrollments, students, "student_id", like=read_changes(spark, data_dir, ENROLLMENT))
-    with staging_scope(), store.transaction(afresh=True) as transaction:
+    with store.transaction(afresh=True) as transaction:
         examples = stage(as_examples(profiles.where(F.col("school_year").isin(training_year, scored_year))))
         transaction.progress["model"] = f"models/exit-risk-{uuid.uuid4().hex[:12]}"
         location = store.path(transaction.progress["model"])
         train(examples.where(F.col("school_year") == training_year)).save(location)
-        transaction.write(SCORES, score(PipelineModel.load(location), examples.where(F.col("school_year") == scored_year)))
+        model = PipelineModel.load(location)
+        transaction.write(SCORES, score(model, examples.where(F.col("school_year") == scored_year)))
         transaction.write(QUALITY, quality(transaction.written(SCORES)))
     return store.read(SCORES)
 
@@ -84,7 +84,7 @@ def train(examples: DataFrame) -> PipelineModel:
     prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         "id = 1 AS left_early", *(f"0D AS {name}" for name in NUMERIC_FEATURES)
     )
-    labelled = examples.unionByName(prior, allowMissingColumns=True).withColumn("label", F.col("left_early").cast("double"))
+    labelled = examples.unionByName(prior, allowMissingColumns=True).selectExpr("*", "double(left_early) AS label")
     width = min(1 << (16 * schools + 1024).bit_length(), 1 << 22)
     hasher = FeatureHasher(inputCols=NUMERIC_FEATURES + CATEGORY_FEATURES, outputCol="features", numFeatures=width)
     regression = LogisticRegression(regParam=PRIOR_PRECISION / (count + 2), standardization=False, tol=1e-4)
@@ -99,7 +99,9 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def quality(scores: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve, the Brier score, and the predicted and actual exit rates."""
     # Risks have few decimals, so the window sees about ten thousand rows at most.
-    levels = scores.groupBy("risk").agg(F.count_if("left_early").alias("left"), F.count_if(~F.col("left_early")).alias("stayed"))
+    levels = scores.groupBy("risk").agg(
+        F.count_if("left_early").alias("left"), F.count_if(~F.col("left_early")).alias("stayed")
+    )
     levels = levels.withColumn("stayed_through", F.sum("stayed").over(Window.orderBy("risk")))
     return levels.selectExpr(
         "coalesce(sum(left + stayed), 0) AS scored",

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.model import ENROLLMENT, INPUTS, STUDENT
-from rollbook.operators.tables import current, table_changelog
+from rollbook.operators.tables import table_changelog
 from rollbook.profiles import profile_join
 from rollbook.service import ProfileService, ingest
 from rollbook.sinks.store import Store
 from rollbook.sources.messages import change_log, dead_letters, decode
 from rollbook.sources.registry import read_registry
 from rollbook.sources.tables import for_both_inputs, read_input_topics, read_topic
-from rollbook.views import PROFILES, entity_table
-from rollbook.workspace import stage, staging_scope
+from rollbook.views import PROFILES
+from rollbook.workspace import stage_all
 
 
 def profile_build_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,9 +31,8 @@ def profile_build_batch(spark: SparkSession, data_dir: str, out_dir: str | None
 def student_table_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the raw student topic into the stored view of current students, setting dead letters aside."""
     store = Store(spark, out_dir)
-    with staging_scope(), store.transaction(afresh=True) as transaction:
-        students = ingest(read_topic(spark, data_dir, STUDENT), read_registry(spark, data_dir), STUDENT, transaction)
-        transaction.write(entity_table(STUDENT), current(students, STUDENT.key))
+    with store.transaction(afresh=True) as transaction:
+        ingest(read_topic(spark, data_dir, STUDENT), read_registry(spark, data_dir), [STUDENT], transaction)
     return store.read(STUDENT.view).select(*STUDENT.fields)
 
 
@@ -63,10 +62,13 @@ def flow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     without being produced, so a student with very many enrollments costs no more than their records.
     """
     registry = read_registry(spark, data_dir)
+    topics = [
+        decode(read_topic(spark, data_dir, entity), registry, entity, entity.link_fields).drop("msg_key", "msg_value")
+        for entity in INPUTS
+    ]
     logs, counts = [], []
-    for entity in INPUTS:
-        decoded = stage(decode(read_topic(spark, data_dir, entity), registry, entity).drop("msg_key", "msg_value"))
-        log = change_log(decoded, entity).select(*dict.fromkeys([entity.key, STUDENT.key]), "updated_at", "arrival")
+    for entity, decoded in zip(INPUTS, stage_all(topics), strict=True):
+        log = change_log(decoded, entity)
         topic = f"'{entity.topic}' AS topic"
         logs.append(log)
         counts += [

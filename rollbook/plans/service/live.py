@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import instant, utc_hour
 from rollbook.model import ENROLLMENT, PROFILE, STUDENT
 from rollbook.operators.skew import salted_join
-from rollbook.operators.tables import current
 from rollbook.profiles import feed_label
 from rollbook.service import CHANGELOG, ProfileService, ingest
 from rollbook.sinks.store import Store, Table, Transaction
@@ -17,7 +16,7 @@ from rollbook.sources.messages import decode
 from rollbook.sources.registry import read_registry
 from rollbook.sources.tables import for_both_inputs, read_input_topics, read_topic
 from rollbook.streaming.replay import DEFAULT_BATCHES, Replay
-from rollbook.views import PROFILES, SERVING, entity_table
+from rollbook.views import PROFILES, SERVING
 
 DEAD_LETTER_RATES = Table("dead_letter_rates", ("topic", "hour_start"))
 
@@ -75,7 +74,11 @@ def profile_service_restart(
     restarted = ProfileService(Store(spark, doomed.store.folder.location), registry)
     Replay(messages, restarted.store, batches).run(restarted.apply)
     return restarted.store.read(CHANGELOG).select(
-        feed_label("arrival", "topic").alias("topic"), "arrival.partition_no", "arrival.log_offset", "op", *PROFILE.fields
+        feed_label("arrival", "topic").alias("topic"),
+        "arrival.partition_no",
+        "arrival.log_offset",
+        "op",
+        *PROFILE.fields,
     )
 
 
@@ -90,15 +93,14 @@ def stream_backfill_handover(
     """
     store, messages = Store(spark, out_dir), read_input_topics(spark, data_dir)
     service = ProfileService(store, read_registry(spark, data_dir))
-    if "handover" not in store.snapshot().progress:
-        service.load(messages.where(F.col("arrived_at") < instant(handover)), handover=handover)
-    position = instant(store.snapshot().progress["handover"])
-    Replay(messages.where(F.col("arrived_at") >= position), store, batches).run(service.apply)
+    if not service.handover:
+        service.load(messages, handover)
+    Replay(service.not_loaded(messages), store, batches).run(service.apply)
 
     views = store.snapshot()
     students, enrollments = (
         views.read(entity.view)
-        .where(F.col("arrival.arrived_at") >= position)
+        .where(F.col("arrival.arrived_at") >= instant(service.handover))
         .select(entity.key, F.lit(True).alias(f"streamed_{entity.name}"))
         for entity in (STUDENT, ENROLLMENT)
     )
@@ -115,12 +117,8 @@ def enrollment_table_ingest(
     The view itself prefers the newest version, so a batch needs no state and no record is too late.
     """
     store, registry = Store(spark, out_dir), read_registry(spark, data_dir)
-
-    def upsert(messages: DataFrame, transaction: Transaction) -> None:
-        enrollments = ingest(messages, registry, ENROLLMENT, transaction)
-        transaction.write(entity_table(ENROLLMENT), current(enrollments, ENROLLMENT.key))
-
-    Replay(read_topic(spark, data_dir, ENROLLMENT), store, batches).run(upsert)
+    replay = Replay(read_topic(spark, data_dir, ENROLLMENT), store, batches)
+    replay.run(lambda messages, transaction: ingest(messages, registry, [ENROLLMENT], transaction))
     return store.read(ENROLLMENT.view).select(*ENROLLMENT.fields)
 
 

@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from rollbook.model import ENROLLMENT, PROFILE, SERVING_FIELDS, STUDENT
 from rollbook.operators.logs import LOG_ORDER, last_messages
-from rollbook.operators.skew import HotKeys, salted_join
-from rollbook.operators.tables import changed_fields, current, latest, table_diff
+from rollbook.operators.skew import salted_join
+from rollbook.operators.tables import changed_fields, latest, table_diff
 from rollbook.plans.serving.writes import serving_store
 from rollbook.sinks.store import Store
 from rollbook.sources.messages import decode, readable
 from rollbook.sources.registry import read_registry
-from rollbook.sources.tables import read_changes, read_requests, read_table, read_topic
+from rollbook.sources.tables import read_changes, read_current, read_requests, read_table, read_topic
 from rollbook.views import SERVING
-from rollbook.workspace import stage, staging_scope
+from rollbook.workspace import stage
 
 FINDINGS = "serving-findings"
 ERASURES = "erasure-report"
 
+# The report's columns and the tables whose removed rows they count.
+_ERASED_FROM = {
+    "student_rows": "student_changes",
+    "enrollment_rows": "enrollment_changes",
+    "serving_rows": "serving_profiles",
+}
+
 
 def serving_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the serving table with each student's last profile on the topic, and repair lost writes.
@@ -75,36 +82,27 @@ def student_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rows removed on behalf of each requested id.
     """
     store = Store(spark, out_dir)
-    with staging_scope(), store.transaction(afresh=True) as transaction:
+    with store.transaction(afresh=True) as transaction:
         requests = read_requests(spark, data_dir, "delete", "serving").where("first_key IS NOT NULL")
-        erased = stage(requests.select(F.col("first_key").alias(STUDENT.key)).distinct())
-        charges = erased.select(STUDENT.key, F.col(STUDENT.key).alias("charged_to"))
-        tables = {"student_rows": "student_changes", "enrollment_rows": "enrollment_changes", "serving_rows": SERVING.name}
+        erased = stage(requests.selectExpr("first_key AS student_id", "first_key AS charged_to").distinct())
+        links = read_current(spark, data_dir, ENROLLMENT, [STUDENT.key])
+        owned = salted_join(links, erased, STUDENT.key, like=read_changes(spark, data_dir, ENROLLMENT))
+        owners = stage(owned.selectExpr(ENROLLMENT.key, "charged_to AS owner"))
 
-        removed, hot_students = [], {}
-        for tally, table in tables.items():
+        removals = erased.selectExpr("charged_to", "'' AS tally")
+        for tally, table in _ERASED_FROM.items():
             rows = read_table(spark, data_dir, table)
-            hot_students[table] = HotKeys(rows, STUDENT.key)
-            charged = hot_students[table].join(rows, charges, "left")
+            charged = salted_join(rows, erased, STUDENT.key, "left")
             if table == "enrollment_changes":
-                links = read_changes(spark, data_dir, ENROLLMENT).select(ENROLLMENT.key, STUDENT.key, "updated_at", "arrival")
-                owned = hot_students[table].join(current(links, ENROLLMENT.key), erased, "left_semi")
-                owners = stage(owned.select(ENROLLMENT.key, F.col(STUDENT.key).alias("owner")))
                 charged = salted_join(charged, owners, ENROLLMENT.key, "left", like=rows)
                 charged = charged.withColumn("charged_to", F.coalesce("owner", "charged_to"))
             transaction.write(table, charged.where("charged_to IS NULL").select(*rows.columns))
-            removed.append(charged.where("charged_to IS NOT NULL").select("charged_to", F.lit(tally).alias("tally")))
+            removals = removals.union(charged.where("charged_to IS NOT NULL").select("charged_to", F.lit(tally)))
 
-        report = (
-            reduce(DataFrame.union, removed, charges.select("charged_to", F.lit("").alias("tally")))
-            .groupBy(F.col("charged_to").alias(STUDENT.key))
-            .agg(*(F.count_if(F.col("tally") == tally).alias(tally) for tally in tables))
-        )
-        transaction.write(ERASURES, report)
-        traces = [
-            hot.join(transaction.written(table).select(STUDENT.key), erased, "left_semi")
-            for table, hot in hot_students.items()
-        ]
-        if not reduce(DataFrame.union, traces).isEmpty():
+        tallies = (F.count_if(F.col("tally") == tally).alias(tally) for tally in _ERASED_FROM)
+        transaction.write(ERASURES, removals.groupBy(F.col("charged_to").alias(STUDENT.key)).agg(*tallies))
+
+        cleaned = (transaction.written(table).select(STUDENT.key) for table in _ERASED_FROM.values())
+        if reduce(DataFrame.union, cleaned).distinct().join(erased, STUDENT.key).count():
             raise RuntimeError("A cleaned table still names an erased student")
     return store.read(ERASURES)

@@ -9,7 +9,7 @@ from rollbook.operators.tables import SOURCE_TIME, current, fill_defaults, lates
 from rollbook.profiles import final_profiles, last_serving_writes, profile_changelog, profile_columns, profile_join
 from rollbook.service import CHANGELOG
 from rollbook.sinks.delivery import Destination
-from rollbook.sinks.store import Store, Table
+from rollbook.sinks.store import Store
 from rollbook.sources.tables import read_change_logs, read_requests, read_table
 from rollbook.views import PROFILES, SERVING
 
@@ -31,11 +31,8 @@ def serving_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     last_writes = profile_join(*read_change_logs(spark, data_dir)).last_emissions()
     with store.transaction() as transaction:
         transaction.write(SERVING, last_writes.selectExpr(*profile_columns()).select(*SERVING_FIELDS))
-    existing = transaction.base.read(SERVING).select(STUDENT.key, F.lit(True).alias("existed"))
-    written = transaction.written(SERVING).select(STUDENT.key, F.lit(True).alias("written"))
-    outcome = "CASE WHEN written AND existed THEN 'replaced' WHEN written THEN 'inserted' ELSE 'kept' END AS outcome"
-    rows = store.read(SERVING).join(existing, STUDENT.key, "left").join(written, STUDENT.key, "left")
-    return rows.selectExpr(*SERVING_FIELDS, outcome)
+    outcomes = transaction.outcomes(SERVING, existing="replaced", new="inserted")
+    return store.read(SERVING).join(outcomes, STUDENT.key, "left").fillna({"outcome": "kept"})
 
 
 def serving_latest_enrollment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,24 +83,16 @@ def serving_outage_isolation(
     Reports per student the writes attempted and lost, what is served now, and their profiles in the view.
     """
     store = Store(spark, out_dir)
+    database = Store(spark, store.path("serving-database"))
+    up = Destination("serving", lambda writes: database.save(SERVING, last_serving_writes(writes)))
+    down = Destination("serving", _refuse, on_error="continue")
     with store.transaction(afresh=True) as transaction:
         transaction.write(CHANGELOG, profile_changelog(*read_change_logs(spark, data_dir)))
         changelog = transaction.written(CHANGELOG)
         transaction.write(PROFILES, final_profiles(changelog), deleted=F.isnull(STUDENT.key))
 
-        # Arrival times follow the order of the changes only roughly, so each write carries its own.
-        database, table = Store(spark, store.path("serving-database")), Table(SERVING.name, SERVING.key, "arrival")
-
-        def accept(writes: DataFrame) -> None:
-            with database.transaction() as upsert:
-                upsert.write(table, last_serving_writes(writes))
-
-        def refuse(_: DataFrame) -> None:
-            raise ConnectionError("The serving database is down")
-
         writes, arrived = changelog.where("op = 'upsert'"), F.col("arrival.arrived_at")
         in_outage = (arrived >= instant(outage_from)) & (arrived < instant(outage_until))
-        up, down = (Destination("serving", write, on_error="continue") for write in (accept, refuse))
         down.deliver(writes.where(in_outage), transaction)
         up.deliver(writes.where(~in_outage), transaction)
 
@@ -114,7 +103,7 @@ def serving_outage_isolation(
         .groupBy(STUDENT.key)
         .agg(*(F.count_if(F.col("tally") == name).alias(name) for name in ("writes", "failed_writes", "view_profiles")))
     )
-    return tallies.join(database.read(table), STUDENT.key, "left").selectExpr(
+    return tallies.join(database.read(SERVING), STUDENT.key, "left").selectExpr(
         STUDENT.key,
         "writes",
         "failed_writes",
@@ -122,3 +111,7 @@ def serving_outage_isolation(
         "enrollment_updated_at AS served_enrollment_updated_at",
         "view_profiles",
     )
+
+
+def _refuse(_: DataFrame) -> None:
+    raise ConnectionError("The serving database is down")

@@ -13,12 +13,12 @@ from rollbook.workspace import stage
 
 def generate_students(spark: SparkSession, data_dir: str, as_of: str = "2026-06-01", seed: int = 0) -> DataFrame:
     """One invented student for each real one. Nothing of the real record is carried over."""
-    return Generator(date.fromisoformat(as_of), seed).students(_numbered_students(spark, data_dir))
+    return Generator(date.fromisoformat(as_of), seed).students(_numbered_students(spark, data_dir)).drop("number")
 
 
 def generate_enrollments(spark: SparkSession, data_dir: str, as_of: str = "2026-06-01", seed: int = 0) -> DataFrame:
     """One invented enrollment for each real student id, to load-test the join with every student matched."""
-    return Generator(date.fromisoformat(as_of), seed).enrollments(_numbered_students(spark, data_dir))
+    return Generator(date.fromisoformat(as_of), seed).enrollments(_numbered_students(spark, data_dir)).drop("number")
 
 
 def _numbered_students(spark: SparkSession, data_dir: str) -> DataFrame:

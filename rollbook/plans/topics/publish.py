@@ -1,21 +1,20 @@
 """Jobs that turn typed rows into topics."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import first_name_where
-from rollbook.functions.json_text import to_json_object
 from rollbook.model import INPUTS, PROFILE, STUDENT, Entity
 from rollbook.profiles import feed_label, profile_changelog, profile_columns, profile_join
 from rollbook.service import OVERSIZE, publish_profiles
 from rollbook.sinks.store import Store
-from rollbook.sinks.topics import DEFAULT_PARTITIONS, MAX_MESSAGE_BYTES, framed, partition_of
-from rollbook.sources.registry import read_registry
+from rollbook.sinks.topics import DEFAULT_PARTITIONS, MAX_MESSAGE_BYTES, change_messages, framed
+from rollbook.sources.registry import Registry, read_registry
 from rollbook.sources.tables import for_both_inputs, read_change_logs, read_table
-from rollbook.workspace import stage, staging_scope
+from rollbook.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +27,9 @@ def records_publish_avro(
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Load the exported changes into the input topics as framed Avro, keyed by id, and list the messages."""
-    registry, entities = read_registry(spark, data_dir), (STUDENT,) if students_only else INPUTS
-
-    def as_avro(entity: Entity) -> tuple[Column, Column]:
-        return framed(registry[entity.key_schema_id]), framed(registry[entity.value_schema_id])
-
-    store = _publish_changes(spark, data_dir, out_dir, entities, as_avro, partitions)
+    entities = (STUDENT,) if students_only else INPUTS
+    store = Store(spark, out_dir)
+    _publish_changes(store, data_dir, entities, read_registry(spark, data_dir), partitions)
     return for_both_inputs(
         lambda entity: store.read(entity.topic).select(
             F.lit(entity.topic).alias("topic"),
@@ -54,11 +50,8 @@ def records_publish_json(
 
     Lists the messages, with each record's id and clock parsed back from its value.
     """
-
-    def as_json(entity: Entity) -> tuple[Column, Column]:
-        return to_json_object(entity.key).cast("binary"), to_json_object(*entity.fields).cast("binary")
-
-    store = _publish_changes(spark, data_dir, out_dir, INPUTS, as_json, partitions)
+    store = Store(spark, out_dir)
+    _publish_changes(store, data_dir, INPUTS, None, partitions)
 
     def read_back(entity: Entity) -> DataFrame:
         value = F.col("msg_value").cast("string")
@@ -75,27 +68,12 @@ def records_publish_json(
 
 
 def _publish_changes(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    entities: tuple[Entity, ...],
-    encode: Callable[[Entity], tuple[Column, Column]],
-    partitions: int,
-) -> Store:
-    """Offsets may have gaps, so `seq` serves as the offset and keeps each key in order without a sort."""
-    store = Store(spark, out_dir)
+    store: Store, data_dir: str, entities: Sequence[Entity], registry: Registry | None, partitions: int
+) -> None:
     with store.transaction(afresh=True) as transaction:
         for entity in entities:
-            key, value = encode(entity)
-            changes = read_table(spark, data_dir, f"{entity.name}_changes").distinct()
-            messages = changes.select(
-                F.col("seq").alias("log_offset"),
-                partition_of(entity.key, partitions).alias("partition_no"),
-                "arrived_at",
-                key.alias("msg_key"),
-                value.alias("msg_value"),
-            )
-            transaction.write(entity.topic, messages)
+            changes = read_table(store.spark, data_dir, f"{entity.name}_changes").distinct()
+            transaction.write(entity.topic, change_messages(changes, entity, registry, partitions))
     for entity in entities:
         log.info("Published %d messages to %s", store.snapshot().stored_rows(entity.topic), entity.topic)
     return store
@@ -110,7 +88,7 @@ def profile_topic_publish(
     the updates caused by later changes. Lists the topic's messages with the change that caused each.
     """
     store, updates = Store(spark, out_dir), profile_changelog(*read_change_logs(spark, data_dir))
-    with staging_scope(), store.transaction() as transaction:
+    with store.transaction() as transaction:
         published = transaction.base
         if published.has(PROFILE.topic):
             handled = published.read(PROFILE.topic).select("cause").union(published.read(OVERSIZE).select("arrival"))
@@ -132,7 +110,7 @@ def oversize_profile_guard(
     pairs = profile_join(*read_change_logs(spark, data_dir)).result()
     profiles = pairs.selectExpr(*profile_columns(), "greatest(child.arrival, parent.arrival) AS arrival")
     store = Store(spark, out_dir)
-    with staging_scope(), store.transaction(afresh=True) as transaction:
+    with store.transaction(afresh=True) as transaction:
         publish_profiles(stage(profiles), read_registry(spark, data_dir), transaction, max_bytes=max_bytes)
     sent = store.read(PROFILE.topic).selectExpr(
         "string(msg_key) AS enrollment_id",

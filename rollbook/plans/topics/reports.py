@@ -108,7 +108,7 @@ def compaction_replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def drift_of(entity: Entity) -> DataFrame:
         decoded = stage(decode(read_topic(spark, data_dir, entity), registry, entity).drop("msg_value"))
         full, replayed = (
-            current(change_log(messages, entity), entity.key).drop("arrival") for messages in (decoded, compact(decoded))
+            current(change_log(log, entity), entity.key).drop("arrival") for log in (decoded, compact(decoded))
         )
         return table_diff(full, replayed, entity.key).select(
             F.lit(entity.topic).alias("topic"),

@@ -16,7 +16,7 @@ from rollbook.sinks.topics import DEFAULT_PARTITIONS, framed, with_positions
 from rollbook.sources.messages import dead_letters, decode, readable
 from rollbook.sources.registry import Registry, read_registry
 from rollbook.sources.tables import ENVELOPE, for_both_inputs, read_topic
-from rollbook.workspace import stage, staging_scope
+from rollbook.workspace import stage
 
 ARCHIVE = "enrollment-archive"
 
@@ -44,7 +44,7 @@ def topic_rekey(
     Values are kept byte for byte. Returns each message's old and new place and its position within its key.
     """
     store, rekeyed = Store(spark, out_dir), f"{ENROLLMENT.topic}-rekeyed"
-    with staging_scope(), store.transaction(afresh=True) as transaction:
+    with store.transaction(afresh=True) as transaction:
         messages = read_topic(spark, data_dir, ENROLLMENT)
         decoded = stage(decode(messages, read_registry(spark, data_dir), ENROLLMENT, [ENROLLMENT.key]))
         transaction.write(ENROLLMENT.dead_letter_topic, dead_letters(decoded))
@@ -94,7 +94,9 @@ def topic_schema_migration(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
-def compact_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, drop_deletes: bool = False) -> DataFrame:
+def compact_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop_deletes: bool = False
+) -> DataFrame:
     """Shrink both input topics to the last message per key in each partition, keeping offsets.
 
     Null values are kept, so that consumers still see the delete, unless `drop_deletes` is set.
@@ -133,7 +135,7 @@ def dead_letter_recovery(spark: SparkSession, data_dir: str, out_dir: str | None
     The other dead letters are kept unchanged. Returns one row per dead letter.
     """
     store, registry = Store(spark, out_dir), read_registry(spark, data_dir)
-    with staging_scope(), store.transaction(afresh=True) as transaction:
+    with store.transaction(afresh=True) as transaction:
         for entity in INPUTS:
             letters = dead_letters(decode(read_topic(spark, data_dir, entity), registry, entity, [entity.key]))
             tried = stage(_with_rescued_record(letters, entity))

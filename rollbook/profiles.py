@@ -12,11 +12,11 @@ def profile_join(students: DataFrame, enrollments: DataFrame) -> ForeignKeyJoin:
     return ForeignKeyJoin(enrollments, students, child_key=ENROLLMENT.key, parent_key=STUDENT.key)
 
 
-def profile_columns(**overrides: str) -> list[str]:
-    """SQL for the 15 profile fields of a row of `profile_join`. Values pass through, nulls included."""
-    sources = {name: f"parent.{name}" for name in STUDENT_ATTRIBUTES}
-    sources |= {"student_updated_at": "parent.updated_at", "enrollment_updated_at": "child.updated_at", **overrides}
-    return [f"{sources.get(name, f'child.{name}')} AS {name}" for name in PROFILE.fields]
+def profile_columns(student: str = "parent", enrollment: str = "child", **overrides: str) -> list[str]:
+    """SQL for the 15 profile fields from two structs, by default those of `profile_join`. Nulls stay null."""
+    sources = {name: f"{student}.{name}" for name in STUDENT_ATTRIBUTES}
+    sources |= {"student_updated_at": f"{student}.updated_at", "enrollment_updated_at": f"{enrollment}.updated_at"}
+    return [f"{(sources | overrides).get(name, f'{enrollment}.{name}')} AS {name}" for name in PROFILE.fields]
 
 
 def current_profiles(students: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def final_profiles(changelog: DataFrame) -> DataFrame:
 
 
 def last_serving_writes(changelog: DataFrame) -> DataFrame:
-    """Each student's last upsert, with its `arrival`. It need not show their newest enrollment."""
+    """Each student's last upsert as a serving row. It need not show their newest enrollment."""
     upserts = changelog.where("op = 'upsert'").select(*SERVING_FIELDS, "arrival")
-    return latest(upserts, STUDENT.key, F.struct("arrival", PROFILE.key))
+    return latest(upserts, STUDENT.key, F.struct("arrival", PROFILE.key)).drop("arrival")
 
 
 def feed_label(arrival: str, attribute: str = "name") -> Column:

@@ -8,14 +8,15 @@
 The same step serves a bulk run and each micro-batch of a stream.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.model import ENROLLMENT, INPUTS, PROFILE, SERVING_FIELDS, STUDENT, Entity
+from rollbook.functions.dates import instant
+from rollbook.model import INPUTS, PROFILE, STUDENT, Entity
 from rollbook.operators.tables import current
 from rollbook.profiles import final_profiles, last_serving_writes, profile_changelog
 from rollbook.sinks.delivery import Destination
@@ -25,7 +26,7 @@ from rollbook.sources.messages import change_log, dead_letters, decode, without_
 from rollbook.sources.registry import Registry
 from rollbook.streaming.batches import start_stream
 from rollbook.views import PROFILES, SERVING, affected_records, entity_table
-from rollbook.workspace import stage, staging_scope
+from rollbook.workspace import stage_all
 
 # Every profile update as typed columns, whatever its size.
 CHANGELOG = "profile-changelog"
@@ -34,11 +35,20 @@ CHANGELOG = "profile-changelog"
 OVERSIZE = "oversize-profiles"
 
 
-def ingest(messages: DataFrame, registry: Registry, entity: Entity, transaction: Transaction) -> DataFrame:
-    """Decode one topic's messages once, append its dead letters, and return the rest as a change log."""
-    decoded = stage(without_read_bytes(decode(messages.where(F.col("topic") == entity.topic), registry, entity)))
-    transaction.write(entity.dead_letter_topic, dead_letters(decoded))
-    return change_log(decoded, entity, batch=transaction.number)
+def ingest(
+    messages: DataFrame, registry: Registry, entities: Sequence[Entity], transaction: Transaction
+) -> list[DataFrame]:
+    """Decode each entity's messages once, append its dead letters and upsert its view.
+
+    Returns the readable messages as one change log per entity.
+    """
+    topics = [decode(messages.where(F.col("topic") == entity.topic), registry, entity) for entity in entities]
+    logs = []
+    for entity, decoded in zip(entities, stage_all([without_read_bytes(topic) for topic in topics]), strict=True):
+        logs.append(change_log(decoded, entity, batch=transaction.number))
+        transaction.write(entity.dead_letter_topic, dead_letters(decoded))
+        transaction.write(entity_table(entity), current(logs[-1], entity.key))
+    return logs
 
 
 def publish_profiles(
@@ -83,31 +93,40 @@ class ProfileService:
     max_bytes: int = MAX_MESSAGE_BYTES
     destinations: Mapping[str, Destination] = field(default_factory=dict)
 
-    def load(self, messages: DataFrame, **progress: str) -> None:
-        """Build all outputs anew from the whole of both topics, noting `progress` in the same commit."""
-        with staging_scope(), self.store.transaction(afresh=True) as transaction:
-            self.apply(messages, transaction)
-            transaction.progress.update(progress)
+    def load(self, messages: DataFrame, handover: str | None = None) -> None:
+        """Build all outputs anew in one bulk run.
+
+        With a `handover` time, only the messages that arrived before it are loaded. The time is
+        committed with the outputs, and a stream on the same store takes just the others.
+        """
+        with self.store.transaction(afresh=True) as transaction:
+            self.apply(messages.where(F.col("arrived_at") < instant(handover)) if handover else messages, transaction)
+            transaction.progress["handover"] = handover
+
+    @property
+    def handover(self) -> str | None:
+        return self.store.snapshot().progress.get("handover")
+
+    def not_loaded(self, messages: DataFrame) -> DataFrame:
+        """The messages from the handover time on, or all of them if there was no handover."""
+        return messages.where(F.col("arrived_at") >= instant(self.handover)) if self.handover else messages
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the outputs up to date from a stream of both topics."""
-        return start_stream(messages, self.store, self.apply, every=every)
+        return start_stream(self.not_loaded(messages), self.store, self.apply, every=every)
 
     def apply(self, messages: DataFrame, transaction: Transaction) -> None:
         """Handle one batch of messages as if they were taken one at a time after all earlier batches."""
         changelog = self.update_entities(messages, transaction)
         transaction.write(PROFILES, final_profiles(changelog), deleted=F.isnull(STUDENT.key))
-        transaction.write(SERVING, last_serving_writes(changelog).select(*SERVING_FIELDS))
+        transaction.write(SERVING, last_serving_writes(changelog))
         publish_profiles(changelog, self.registry, transaction, self.partitions, self.max_bytes)
         for table, destination in self.destinations.items():
             destination.deliver(transaction.written(table), transaction)
 
     def update_entities(self, messages: DataFrame, transaction: Transaction) -> DataFrame:
         """Write the dead letters, both entity views and the changelog; return the changelog's new rows."""
-        students, enrollments = (ingest(messages, self.registry, entity, transaction) for entity in INPUTS)
-        transaction.write(entity_table(STUDENT), current(students, STUDENT.key))
-        transaction.write(entity_table(ENROLLMENT), current(enrollments, ENROLLMENT.key))
-
+        students, enrollments = ingest(messages, self.registry, INPUTS, transaction)
         # The affected records are replayed ahead of the batch, and what they emit themselves is dropped.
         held_students, held_enrollments = affected_records(transaction.base, students, enrollments)
         updates = profile_changelog(held_students.unionByName(students), held_enrollments.unionByName(enrollments))

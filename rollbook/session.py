@@ -2,27 +2,56 @@
 
 from pyspark.sql import SparkSession
 
+# Keys never expire, so streaming state has to live on disk and not on the heap.
+STREAMING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a stream-stream join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Keys never expire, so streaming state has to live on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch compiles more classes than the default cache holds, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one JVM on one machine, where touching fresh memory costs more than small inputs do.
+SINGLE_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1500m"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Leave `master` unset under spark-submit.
 
     Results do not depend on these settings, so jobs can be given any other session as well.
     """
-    builder = SparkSession.builder.appName("rollbook").config(map={**RECOMMENDED, **(config or {})})
+    local = SINGLE_MACHINE if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("rollbook").config(map=RECOMMENDED | local | (config or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session, whose settings one stream may change. State is on disk unless a provider is chosen."""
+    session, chosen = spark.newSession(), spark.conf.getAll
+    if "spark.sql.streaming.stateStore.providerClass" not in chosen:
+        chosen = STREAMING_STATE | chosen
+    for name, value in chosen.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

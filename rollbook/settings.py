@@ -23,5 +23,9 @@ BROADCAST_MAX_KEYS = Setting("spark.rollbook.broadcast.maxKeys", 2_000_000)
 # The join changelog compares versions directly for parents with at most this many records.
 DIRECT_JOIN_MAX_VERSIONS = Setting("spark.rollbook.join.maxDirectVersions", 2_000)
 
+# A batch first picks the records that it affects out of the stored views if those have over this many
+# times its rows. Otherwise it affects so many that it takes them all.
+NARROW_VIEWS_RATIO = Setting("spark.rollbook.views.narrowRatio", 4)
+
 # A stored table merges its newest folders whenever this many of one generation have piled up.
 MERGE_FAN_IN = Setting("spark.rollbook.store.mergeFanIn", 8)

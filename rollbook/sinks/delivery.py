@@ -23,7 +23,7 @@ class Destination:
     """
 
     name: str
-    write: Callable[[DataFrame], None]
+    write: Callable[[DataFrame], object]
     on_error: Literal["fail", "continue"] = "fail"
 
     @property

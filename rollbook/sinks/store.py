@@ -18,14 +18,14 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import settings
 from rollbook.operators.skew import KeyFilter
 from rollbook.operators.tables import latest
-from rollbook.workspace import Folder, new_location
+from rollbook.workspace import Folder, new_location, staging_scope, with_known_count, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,9 @@ class Table:
     key: tuple[str, ...] = ()
     newest: str = "_commit"
 
+    def newest_rows(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, self.key, F.expr(self.newest))
+
 
 @dataclass(frozen=True)
 class Part:
@@ -90,13 +93,25 @@ class Snapshot:
     def read(self, table: Table | str, keys: KeyFilter | None = None) -> DataFrame:
         """A table's rows. `keys` narrows a keyed table before its versions are compared."""
         contents = self.tables[_name(table)]
-        rows = self.versions(table)
-        if not contents.table.key:
-            return rows
-        if keys:
-            rows = keys.matching(rows, contents.table.key)
-        if len(contents.parts) > 1:
-            rows = latest(rows, contents.table.key, F.expr(contents.table.newest))
+        table, parts = contents.table, contents.parts
+        if not table.key:
+            return self.versions(table)
+
+        def scan(some: list[Part]) -> DataFrame:
+            rows = self.store.scan(replace(contents, parts=some))
+            return keys.matching(rows, table.key) if keys else rows
+
+        upserted = sum(part.rows for part in parts[1:])
+        if not upserted:
+            rows = scan(parts)
+        elif upserted <= min(parts[0].rows // 2, settings.BROADCAST_MAX_KEYS.get(self.store.spark)):
+            # Most of a large first part has never been touched since, and need not be shuffled.
+            first, later = scan(parts[:1]), scan(parts[1:])
+            touched = KeyFilter(later.select(*table.key), upserted)
+            contested = touched.matching(first, table.key).union(later)
+            rows = touched.others(first, table.key).union(table.newest_rows(contested))
+        else:
+            rows = table.newest_rows(scan(parts))
         return rows.where("NOT _deleted").drop("_commit", "_deleted")
 
     def versions(self, table: Table | str) -> DataFrame:
@@ -130,7 +145,13 @@ class Transaction:
 
     def written(self, table: Table | str) -> DataFrame:
         """Wait for the write to a table and read back its rows, to derive further outputs from them."""
-        return self._store.scan(self._writes[_name(table)].result()).drop("_commit", "_deleted")
+        added = self._writes[_name(table)].result()
+        return with_known_count(self._store.scan(added).drop("_commit", "_deleted"), added.parts[0].rows)
+
+    def outcomes(self, table: Table, existing: str, new: str) -> DataFrame:
+        """Each key written to a table, with an `outcome` that says whether the table had it before."""
+        held = self.base.read(table).select(*table.key, F.lit(existing).alias("outcome"))
+        return self.written(table).select(*table.key).join(held, list(table.key), "left").fillna({"outcome": new})
 
     def finish(self) -> dict[str, _Contents]:
         """Wait for all writes, and raise the first failure."""
@@ -163,9 +184,7 @@ class Transaction:
         if folders:
             # Rebalancing gives a small folder one file and splits a large one among tasks.
             rows = rows.withColumns(dict(folders)).hint("rebalance", *folders)
-        counter = Observation()
-        rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(*folders).parquet(self._store.path(path))
-        return Part(path, counter.get["rows"])
+        return Part(path, write_counted(rows, self._store.path(path), list(folders)))
 
     def _merge_small_parts(self, contents: _Contents, parts: list[Part]) -> list[Part]:
         """Keep the number of folders, and of times a row is rewritten, logarithmic in the number of commits."""
@@ -173,7 +192,7 @@ class Transaction:
         while len(parts) >= fan_in and parts[-fan_in].generation == parts[-1].generation:
             rows = self._store.scan(replace(contents, parts=parts[-fan_in:]))
             if table.key:
-                rows = latest(rows, table.key, F.expr(table.newest)).sortWithinPartitions(*table.key)
+                rows = table.newest_rows(rows).sortWithinPartitions(*table.key)
             merged = replace(self._write_part(table, rows, {}), generation=parts[-1].generation + 1)
             parts = [*parts[:-fan_in], merged]
         return parts
@@ -215,10 +234,11 @@ class Store:
         """Commit the block's writes unless it or one of them fails.
 
         With `afresh` the tables that it writes start empty, so running it again changes nothing.
-        Keyed tables that it writes become temporary views of the same name.
+        Keyed tables that it writes become temporary views of the same name. What the block stages
+        is removed when it ends.
         """
         base = self.snapshot()
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        with staging_scope(), ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             transaction = Transaction(replace(base, tables={}) if afresh else base, pool)
             yield transaction
             written = transaction.finish()

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.avro import frame_size, to_frame
+from rollbook.functions.json_text import to_json_object
+from rollbook.model import Entity
 from rollbook.operators.timeline import count_before, scan
-from rollbook.sources.registry import WriterSchema
+from rollbook.sources.registry import Registry, WriterSchema
 
 # Brokers refuse a message whose key and value together are longer than this.
 MAX_MESSAGE_BYTES = 1_048_576
@@ -35,3 +37,23 @@ def with_positions(rows: DataFrame, key: str, order: Sequence[str], partitions:
     placed = rows.withColumn("partition_no", partition_of(key, partitions))
     numbered = scan(placed, "partition_no", order, log_offset=count_before())
     return numbered.withColumn("log_offset", F.col("log_offset") + start)
+
+
+def change_messages(
+    changes: DataFrame, entity: Entity, registry: Registry | None, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """Distinct exported changes as messages keyed by id: framed Avro, or JSON if there is no registry.
+
+    Offsets may have gaps, so `seq` serves as the offset and keeps each key in order without a sort.
+    """
+    if registry:
+        key, value = framed(registry[entity.key_schema_id]), framed(registry[entity.value_schema_id])
+    else:
+        key, value = to_json_object(entity.key).cast("binary"), to_json_object(*entity.fields).cast("binary")
+    return changes.select(
+        F.col("seq").alias("log_offset"),
+        partition_of(entity.key, partitions).alias("partition_no"),
+        "arrived_at",
+        key.alias("msg_key"),
+        value.alias("msg_value"),
+    )

@@ -39,6 +39,7 @@ class Generator:
         """One student aged 5 to 19 per row of `numbers`, whose column `number` counts from 1."""
         age_in_days = 365 * self._draw("age", 5, 18) + self._draw("birthday", 0, 365)
         return numbers.select(
+            "number",
             self.student_id().alias("student_id"),
             F.format_string("ST%d", self._draw("state", 100_000, 999_999)).alias("state_student_id"),
             self._pick("first", FIRST_NAMES).alias("first_name"),
@@ -49,12 +50,14 @@ class Generator:
         )
 
     def enrollments(self, students: DataFrame) -> DataFrame:
-        """One enrollment per row of `number` and `student_id`. Four in five are active; the rest have an exit date."""
+        """One enrollment per row of `number` and `student_id`. Four in five are active; the rest have left."""
         district = self._draw("district", 1, len(NEIGHBOURHOODS))
         school = F.concat_ws(" ", F.element_at(F.lit(list(NEIGHBOURHOODS)), district), self._pick("kind", SCHOOL_KINDS))
         entered = self._draw("entry", 30, 730)
         has_left = self._draw("left", 1, 5) == 1
+        status = F.when(has_left, self._pick("status", ("INACTIVE", "ON_LEAVE"))).otherwise("ACTIVE")
         return students.select(
+            "number",
             F.format_string(f"ENR{self.as_of.year}%06d", F.col("number") + 100_000).alias("enrollment_id"),
             "student_id",
             school.alias("school_id"),
@@ -62,7 +65,7 @@ class Generator:
             F.lit(f"{self.as_of.year - 1}-{self.as_of.year}").alias("school_year"),
             self._days_ago(entered).alias("entry_date"),
             F.when(has_left, self._days_ago(self._draw("exit", 0, entered - 1))).alias("exit_date"),
-            F.when(has_left, self._pick("status", ("INACTIVE", "ON_LEAVE"))).otherwise("ACTIVE").alias("enrollment_status"),
+            status.alias("enrollment_status"),
             self._clock(),
         )
 

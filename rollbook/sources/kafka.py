@@ -1,12 +1,10 @@
-"""Reading from and writing to Kafka. Both need the spark-sql-kafka connector on the class path."""
+"""Reading from Kafka, which needs the spark-sql-kafka connector on the class path."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sinks.topics import MAX_MESSAGE_BYTES
-
 
 def from_kafka_records(records: DataFrame, topics: Mapping[str, str]) -> DataFrame:
     """Rename the connector's columns. `topics` maps the broker's topic names to Rollbook's own."""
@@ -21,30 +19,10 @@ def from_kafka_records(records: DataFrame, topics: Mapping[str, str]) -> DataFra
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Keys and values for the connector.
-
-    A broker keeps a key's order only if one producer sends all its messages, so this is the one
-    place where a key is not split among tasks. Bound it with the source's `maxOffsetsPerTrigger`.
-    """
-    spread = F.coalesce(F.col("msg_key"), F.col("log_offset").cast("string").cast("binary"))
-    in_order = messages.repartition(spread).sortWithinPartitions("log_offset")
-    return in_order.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-
-
 def read_kafka_stream(
     spark: SparkSession, servers: str, topics: Mapping[str, str], options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Subscribe to `topics` from their earliest offsets, unless `options` say otherwise."""
     defaults = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    return from_kafka_records(spark.readStream.format("kafka").options(**{**defaults, **(options or {})}).load(), topics)
-
-
-def kafka_writer(servers: str, topic: str) -> Callable[[DataFrame], None]:
-    # The producer's own limit also counts its framing, so it must lie above the largest message.
-    options = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.max.request.size": 2 * MAX_MESSAGE_BYTES}
-
-    def write(messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
-
-    return write
+    records = spark.readStream.format("kafka").options(**{**defaults, **(options or {})}).load()
+    return from_kafka_records(records, topics)

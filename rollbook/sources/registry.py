@@ -5,8 +5,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField
 
 from rollbook.functions.avro_body import WriterField
+from rollbook.model import ENROLLMENT, PROFILE, STUDENT
 from rollbook.sources.tables import read_table
 
 # Schemas become part of query plans, so a table far larger than any real registry is refused.
@@ -56,3 +58,24 @@ def read_registry(spark: SparkSession, data_dir: str) -> Registry:
     if len(rows) > MAX_SCHEMAS:
         raise ValueError(f"writer_schemas holds more than {MAX_SCHEMAS} schemas")
     return Registry(WriterSchema(*row) for row in rows)
+
+
+def initial_registry() -> Registry:
+    """The first version of every key and value schema, for an installation that has no registry yet."""
+
+    def declare(schema_id: int, subject: str, name: str, fields: Iterable[StructField]) -> WriterSchema:
+        members = [
+            {"name": field.name, "type": ["null", field.dataType.typeName()], "default": None}
+            if field.nullable
+            else {"name": field.name, "type": field.dataType.typeName()}
+            for field in fields
+        ]
+        return WriterSchema(schema_id, subject, 1, json.dumps({"type": "record", "name": name, "fields": members}))
+
+    schemas = []
+    # A profile's key record is that of the serving table.
+    for entity, key in ((STUDENT, STUDENT.key), (ENROLLMENT, ENROLLMENT.key), (PROFILE, STUDENT.key)):
+        name = entity.name.title()
+        schemas.append(declare(entity.value_schema_id, f"{entity.topic}-value", name, entity.schema))
+        schemas.append(declare(entity.key_schema_id, f"{entity.topic}-key", f"{name}Key", [entity.schema[key]]))
+    return Registry(schemas)

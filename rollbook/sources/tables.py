@@ -62,6 +62,17 @@ def read_input_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_inputs(lambda entity: read_topic(spark, data_dir, entity))
 
 
+def stream_input_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both input topics as a stream that also picks up the files which appear in their folders later."""
+
+    def watch(entity: Entity) -> DataFrame:
+        # As a pattern, the path may name a single file as well as a folder.
+        messages = spark.readStream.schema(RAW_LOG_SCHEMA).parquet(f"{data_dir}/{{{entity.name}_topic.parquet}}")
+        return messages.select(F.lit(entity.topic).alias("topic"), "*")
+
+    return for_both_inputs(watch)
+
+
 def read_json_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both front-desk topics together."""
     students = read_table(spark, data_dir, "student_json_topic").withColumn("topic", F.lit(STUDENTS_JSON))

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.session import streaming_session
 from rollbook.sinks.store import Store
 from rollbook.streaming.batches import BatchWriter, start_stream
-from rollbook.workspace import Folder, staging_scope
+from rollbook.workspace import Folder
 
 DEFAULT_BATCHES = 3
 
@@ -33,21 +34,21 @@ class Replay:
         self._folder = Folder(store.spark, store.path("_replay"))
         if not self._folder.has("pending"):
             draft = f"draft-{uuid.uuid4().hex}"
-            numbered = rows.withColumn("batch", F.format_string("%06d", arrival_batch(rows, batches, time)))
+            numbered = rows.withColumn("batch", arrival_batch(rows, batches, time))
             numbered.write.partitionBy("batch").parquet(f"{self._folder.location}/{draft}")
             self._folder.publish(draft, "pending")
         self._folder.make("inbox")
-        reader = store.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = streaming_session(store.spark).readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(f"{self._folder.location}/inbox")
 
-    def deliveries(self) -> Iterator[None]:
-        """Yield after each delivery, and at least once, since an earlier run may have left work undone."""
-        pending = self._folder.names("pending/batch=*")
+    def deliveries(self) -> Iterator[bool]:
+        """Yield after each delivery whether it was the last. Yield at least once, as work may be left undone."""
+        pending = sorted(self._folder.names("pending/batch=*"), key=lambda name: int(name.removeprefix("batch=")))
         if not pending:
-            yield
+            yield True
         for name in pending:
             self._folder.publish(f"pending/{name}", f"inbox/{name}")
-            yield
+            yield name == pending[-1]
 
     def run(self, write: BatchWriter, stream: DataFrame | None = None, output_mode: str = "append") -> None:
         """Run `stream`, by default the replayed rows, to its end.
@@ -55,7 +56,9 @@ class Replay:
         The query stops after each delivery and resumes from its saved progress for the next.
         """
         stream = self.stream if stream is None else stream
-        for _ in self.deliveries():
+        for is_last in self.deliveries():
+            # Until the end, the next delivery moves the watermark on just as well as an empty batch.
+            stream.sparkSession.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
             start_stream(stream, self._store, write, output_mode).awaitTermination()
         self.ensure_outputs(write, stream)
 
@@ -63,5 +66,5 @@ class Replay:
         """Spark runs no batch for an empty log, but the job's outputs should exist all the same."""
         if not self._store.snapshot().number:
             schema = (self.stream if stream is None else stream).schema
-            with staging_scope(), self._store.transaction() as transaction:
+            with self._store.transaction() as transaction:
                 write(self._store.spark.createDataFrame([], schema), transaction)

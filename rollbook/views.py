@@ -1,18 +1,21 @@
 """The stored student, enrollment and profile views, and how a batch of changes reaches them.
 
-A batch never shuffles the stored views. It scans them for the few records that it can affect,
+A small batch does not shuffle the stored views. It scans them for the records that it can affect,
 works on those, and appends what changed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import ENROLLMENT, PROFILE, STUDENT, Entity
-from rollbook.operators.skew import KeyFilter
-from rollbook.operators.tables import VERSION, latest, table_diff
-from rollbook.profiles import profile_columns, profile_join
+from rollbook import settings
+from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT, Entity
+from rollbook.operators.skew import HotKeys, KeyFilter
+from rollbook.operators.tables import VERSION, before_and_after
+from rollbook.profiles import profile_columns
 from rollbook.sinks.store import Snapshot, Table, Transaction
-from rollbook.workspace import stage
+from rollbook.workspace import row_count, stage, stage_all, with_known_count
 
 PROFILES = Table(PROFILE.view, (PROFILE.key,))
 
@@ -26,35 +29,31 @@ def entity_table(entity: Entity) -> Table:
 
 
 def affected_records(views: Snapshot, students: DataFrame, enrollments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored students and enrollments that a batch of changes has to be joined with.
+    """The stored students and enrollments that a batch of changes has to be joined with, as change logs.
 
-    Those are the enrollments that change or whose student does, and every student named by them or
-    by the batch.
+    They include the enrollments that change or whose student does, and every student named by them
+    or by the batch. Superseded versions are searched too, which may add a record but cannot miss one.
     """
-    if not views.has(STUDENT.view):
-        return students.limit(0), enrollments.limit(0)
+    held_students, held_enrollments = _stored(views, STUDENT, students), _stored(views, ENROLLMENT, enrollments)
+    if not _worth_narrowing(views, INPUTS, [students, enrollments]):
+        return held_students, held_enrollments
+
     changed_students = students.select(STUDENT.key)
-    # Superseded versions are searched too. That may add an enrollment, but cannot miss one.
-    naming_them = KeyFilter(changed_students).matching(views.versions(ENROLLMENT.view), STUDENT.key)
+    naming_them = KeyFilter(changed_students, row_count(students)).matching(held_enrollments, STUDENT.key)
     enrollment_ids = enrollments.select(ENROLLMENT.key).union(naming_them.select(ENROLLMENT.key))
-    held_enrollments = stage(views.read(ENROLLMENT.view, KeyFilter(enrollment_ids)))
-
-    named = enrollments.select(STUDENT.key).union(held_enrollments.select(STUDENT.key))
-    held_students = stage(views.read(STUDENT.view, KeyFilter(changed_students.union(named))))
-    return held_students, held_enrollments
-
+    held_enrollments = stage(KeyFilter(enrollment_ids).matching(held_enrollments, ENROLLMENT.key))
 
-def merged_records(held: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
-    """The current records after `changes`, with `is_new` for those that displace or add to `held`."""
-    both = held.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
-    return latest(both, entity.key, F.expr(f"struct({VERSION}, NOT is_new)"))
+    student_ids = changed_students.union(enrollments.select(STUDENT.key)).union(held_enrollments.select(STUDENT.key))
+    named = KeyFilter(student_ids, sum(map(row_count, (students, enrollments, held_enrollments))))
+    return stage(named.matching(held_students, STUDENT.key)), held_enrollments
 
 
 def merge_changes(changes: DataFrame, entity: Entity, transaction: Transaction) -> None:
     """Upsert into an entity's view exactly those records that beat the stored ones."""
-    views = transaction.base
-    held = views.read(entity.view, KeyFilter(changes.select(entity.key))) if views.has(entity.view) else changes.limit(0)
-    transaction.write(entity_table(entity), merged_records(held, changes, entity).where("is_new").drop("is_new"))
+    held = _stored(transaction.base, entity, changes)
+    if _worth_narrowing(transaction.base, [entity], [changes]):
+        held = KeyFilter(changes.select(entity.key), row_count(changes)).matching(held, entity.key)
+    _write_winners(before_and_after(held, changes, entity.key), entity, transaction)
 
 
 def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Transaction) -> DataFrame:
@@ -63,17 +62,50 @@ def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Tran
     Returns the profiles that it changed, as `enrollment_id`, `before` and `after`.
     """
     held_students, held_enrollments = affected_records(transaction.base, students, enrollments)
-    now = []
-    for entity, held, changes in ((STUDENT, held_students, students), (ENROLLMENT, held_enrollments, enrollments)):
-        merged = merged_records(held, changes, entity)
-        transaction.write(entity_table(entity), merged.where("is_new").drop("is_new"))
-        now.append(merged.drop("is_new"))
-
-    join = profile_join(students, held_enrollments.unionByName(enrollments))
-    before = join.pair(held_enrollments, held_students).selectExpr(*profile_columns())
-    after = join.pair(now[1], now[0]).selectExpr(*profile_columns())
-    changed = stage(table_diff(before, after, PROFILE.key))
-
+    students, enrollments = stage_all(
+        [
+            before_and_after(held_students, students, STUDENT.key),
+            before_and_after(held_enrollments, enrollments, ENROLLMENT.key),
+        ]
+    )
+    _write_winners(students, STUDENT, transaction)
+    _write_winners(enrollments, ENROLLMENT, transaction)
+
+    changed = _profile_changes(students, enrollments)
     fields = [name if name == PROFILE.key else f"after.{name}" for name in PROFILE.fields]
     transaction.write(PROFILES, changed.select(*fields), deleted=F.isnull(STUDENT.key))
     return changed
+
+
+def _profile_changes(students: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Join each enrollment as it was to its student as they were, then as it is to its student as they are."""
+    now = "coalesce(after, before)"
+    # A new enrollment looks up its student twice, so that null is not a hot key.
+    pairs = enrollments.selectExpr(
+        ENROLLMENT.key, "before AS e0", f"{now} AS e1", "coalesce(before, after).student_id AS student_id"
+    )
+    named = pairs.selectExpr("explode(array(student_id, e1.student_id)) AS student_id")
+    hot = HotKeys(with_known_count(named, 2 * row_count(enrollments)), STUDENT.key)
+    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, "before AS s0"), "left")
+    pairs = pairs.withColumn(STUDENT.key, F.col("e1.student_id"))
+    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, f"{now} AS s1"), "left")
+
+    def profile(student: str, enrollment: str) -> str:
+        fields = ", ".join(profile_columns(student, enrollment))
+        return f"IF({student} IS NULL OR {enrollment} IS NULL, NULL, struct({fields}))"
+
+    profiles = pairs.selectExpr(PROFILE.key, f"{profile('s0', 'e0')} AS before", f"{profile('s1', 'e1')} AS after")
+    return profiles.where("NOT before <=> after")
+
+
+def _stored(views: Snapshot, entity: Entity, changes: DataFrame) -> DataFrame:
+    return views.versions(entity.view).select(*changes.columns) if views.has(entity.view) else changes.limit(0)
+
+
+def _worth_narrowing(views: Snapshot, entities: Sequence[Entity], batch: list[DataFrame]) -> bool:
+    stored = sum(views.stored_rows(entity.view) for entity in entities)
+    return stored > 0 and stored > settings.NARROW_VIEWS_RATIO.get(views.store.spark) * sum(map(row_count, batch))
+
+
+def _write_winners(merged: DataFrame, entity: Entity, transaction: Transaction) -> None:
+    transaction.write(entity_table(entity), merged.where("after IS NOT NULL").select("after.*"))

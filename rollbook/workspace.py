@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _staged_in_scope: ContextVar[list["Folder"] | None] = ContextVar("staged_in_scope", default=None)
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 class Folder:
@@ -88,21 +93,51 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def row_count(rows: DataFrame) -> int:
+    """`rows.count()`, but only once per DataFrame, and not at all if it was counted while being written."""
+    if rows not in _row_counts:
+        _row_counts[rows] = rows.count()
+    return _row_counts[rows]
+
+
+def with_known_count(rows: DataFrame, count: int) -> DataFrame:
+    _row_counts[rows] = count
+    return rows
+
+
+def write_counted(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> int:
+    """Write Parquet to a folder that does not exist yet, and return the number of rows."""
+    counter = Observation()
+    rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(location)
+    return counter.get["rows"]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors, and later readers still prune
     columns. The copy lasts until the enclosing `staging_scope` ends, or else the application does.
     """
-    spark = rows.sparkSession
-    folder = _StagingFolder(spark)
-    rows.write.parquet(folder.location)
-    scope = _staged_in_scope.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    return stage_all([rows])[0]
+
+
+def stage_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """`stage` for tables that do not depend on each other, as concurrent jobs."""
+    spark, scope = tables[0].sparkSession, _staged_in_scope.get()
+    folders = [_StagingFolder(spark) for _ in tables]
+    for folder in folders:
+        if scope is None:
+            folder.remove_on_exit()
+        else:
+            scope.append(folder)
+
+    @inheritable_thread_target(spark)
+    def copy(rows: DataFrame, folder: Folder) -> DataFrame:
+        count = write_counted(rows, folder.location)
+        return with_known_count(spark.read.schema(rows.schema).parquet(folder.location), count)
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return list(pool.map(copy, tables, folders))
 
 
 @contextmanager

@@ -5,15 +5,12 @@ import pytest
 
 from rollbook import settings
 from rollbook.session import build_session
-from tests.support import session_settings
+from tests.made_up import AwkwardData
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # An odd offset from UTC shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -25,25 +22,35 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Makes small inputs take the paths that are meant for large and skewed ones."""
-    lowered = {
-        settings.SKEW_MIN_ROWS.name: 0,
-        settings.BROADCAST_MAX_KEYS.name: 3,
-        settings.DIRECT_JOIN_MAX_VERSIONS.name: 12,
-        settings.MERGE_FAN_IN.name: 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with session_settings(spark, lowered):
-        yield
+def large_spark(spark):
+    """A session in which small inputs take the paths that are meant for large and skewed ones."""
+    session = spark.newSession()
+    session.conf.set(settings.SKEW_MIN_ROWS.name, 0)
+    session.conf.set(settings.BROADCAST_MAX_KEYS.name, 3)
+    session.conf.set(settings.DIRECT_JOIN_MAX_VERSIONS.name, 12)
+    session.conf.set(settings.NARROW_VIEWS_RATIO.name, 0)
+    session.conf.set(settings.MERGE_FAN_IN.name, 2)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@pytest.fixture(params=["spark", "large_spark"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def supplied_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return AwkwardData().write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["small", "as_if_large"])
-def either_size(request):
-    if request.param == "as_if_large":
-        request.getfixturevalue("as_if_large")
+@pytest.fixture(params=["supplied", "awkward"])
+def inputs(request):
+    """A session and a data folder: the supplied tables as they come, or the awkward ones as if they were large."""
+    session = "spark" if request.param == "supplied" else "large_spark"
+    return request.getfixturevalue(session), request.getfixturevalue(f"{request.param}_dir")

@@ -114,7 +114,7 @@ class AwkwardData:
     """Tables in which nearly every row is odd in some way, and a few keys hold a third of the rows each."""
 
     STUDENT_IDS = ["", " ", "s1", " S1", "S1 ", "é", "é", "￿", "😀", *(f"S{n}" for n in range(70))]
-    FIRST_NAMES = ["Ann", " ann ", "ANNE", "Anna", "An", "nna", "Añn", "A😀n", "", "  ", "\tAnn", "ΟΔΟΣ", "οδος", "İl", "a"]
+    FIRST_NAMES = ["Ann", " ann ", "ANNE", "Anna", "An", "nna", "Añn", "A😀n", "", "  ", "\tAnn", "ΟΔΟΣ", "οδος", "İl"]
     LAST_NAMES = ["Lee", "LEE ", "Lée", "", 'O"Neil\nsee \\ note', "x" * 200]
     BIRTH_DATES = [None, "", "2012-02-29", "2012-02-29", "2012-02-29", "2013-02-29", "0000-01-01", "2012-02-29\n"]
     DAYS = [None, "", "2025-2-3", "2025-02-30", "0001-01-01", "9999-12-31", "2025-06-30", "2025-07-01", "٢٠٢٥-٠١-٠١"]
@@ -148,13 +148,14 @@ class AwkwardData:
         """Often the very first or last microsecond of a month."""
         month = self.random.randrange(6, 29)
         first = datetime(2024 + month // 12, month % 12 + 1, 1, tzinfo=UTC)
-        return first + self.pick([timedelta(0), timedelta(microseconds=-1), timedelta(hours=self.random.randrange(600))])
+        later = timedelta(hours=self.random.randrange(600))
+        return first + self.pick([timedelta(0), timedelta(microseconds=-1), later])
 
     def student(self) -> dict:
         return student(
             BUSY_STUDENT if self.chance(0.35) else self.pick([*self.STUDENT_IDS[:-8], PLACEHOLDER_STUDENT]),
             self.pick(self.CLOCKS),
-            state_student_id=self.pick([None, "", " ", f"ST{self.random.randrange(25)}", f"ST{self.random.randrange(25)}"]),
+            state_student_id=f"ST{self.random.randrange(25)}" if self.chance(0.4) else self.pick([None, "", " "]),
             first_name=self.pick([*self.FIRST_NAMES, "n" * 1200, "n" * 1201, "n" * 600 + "ñ" + "n" * 599]),
             last_name=self.pick(self.LAST_NAMES[:2] if self.chance(0.6) else self.LAST_NAMES),
             date_of_birth=self.pick(self.BIRTH_DATES),
@@ -194,7 +195,8 @@ class AwkwardData:
         return self.pick(
             [
                 *(None, b"", b"\0\0\0\0", b"\xff\xfe", b"\1" + framed[1:], b"\0\0\0\0\x63" + framed[5:]),
-                *(framed[:5], framed[:-1], framed[:5] + b"\1", framed[:5] + b"\x80" * 11, frame(6, {"student_id": "S1"})),
+                *(framed[:5], framed[:-1], framed[:5] + b"\1", framed[:5] + b"\x80" * 11),
+                frame(6, {"student_id": "S1"}),
                 *(json.dumps(content).encode() for content in (record, record | {"extra": {}}, flawed, flawed)),
                 self.pick(self.NOT_OBJECTS).encode(),
             ]

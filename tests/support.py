@@ -2,8 +2,9 @@
 
 import importlib
 import importlib.util
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,13 +49,13 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return as_table(rows).to_pylist()
 
 
-def bag(rows: DataFrame | pa.Table) -> Counter:
+def bag(rows: DataFrame | pa.Table | list[dict]) -> Counter:
     """The rows as a multiset of tuples."""
 
     def frozen(value):
         return tuple(map(frozen, value.values())) if isinstance(value, dict) else value
 
-    return Counter(map(frozen, records(rows)))
+    return Counter(map(frozen, rows if isinstance(rows, list) else records(rows)))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -66,16 +67,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert not examples, f"{surplus.total()} surplus and {lacking.total()} lacking rows, such as {examples}"
 
 
-@contextmanager
-def session_settings(spark, values: dict):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

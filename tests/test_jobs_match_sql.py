@@ -1,13 +1,39 @@
 """Every job whose result can be stated exactly gives the rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import JOBS, assert_same, run_sql, stated_results
+from tests.made_up import write_tables
+from tests.support import JOBS, assert_same, plan_of, run_sql, stated_results
 
 STATED = stated_results()
 
 
+def check(spark, data_dir: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
+    assert_same(result, run_sql(STATED[name], data_dir))
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, large_spark, supplied_dir, awkward_dir, tmp_path_factory):
+    """Runs the selected checks a few at a time, since one small job leaves most cores idle."""
+    inputs = {
+        "supplied": (spark, supplied_dir),
+        "awkward": (large_spark, awkward_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["tables"], case["name"]): pool.submit(check, *inputs[case["tables"]], case["name"]) for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_supplied_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_same(JOBS[name](spark, str(data_dir)), run_sql(STATED[name], data_dir))
+def test_job_matches_its_sql(checks, name, tables):
+    checks[tables, name].result()
