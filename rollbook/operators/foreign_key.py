@@ -19,7 +19,7 @@ from rollbook.operators.joins import range_join
 from rollbook.operators.skew import HotKeys, KeyFilter, key_hash
 from rollbook.operators.tables import VERSION, current, latest, table_changelog
 from rollbook.operators.timeline import Timeline, max_before, sum_before
-from rollbook.workspace import row_count, stage, stage_all
+from rollbook.workspace import row_bound, stage, stage_all
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,7 +58,7 @@ class ForeignKeyJoin:
             overlaps = self._direct_overlaps(spans, self._parent_spans(self.parents))
         else:
             long_versions = self._parent_spans(long_lived.matching(self.parents, self.parent_key)).drop("parent_until")
-            spans, long_versions = stage_all([self._child_spans, long_versions])
+            spans, long_versions = stage_all([self._child_spans.drop("next_parent"), long_versions])
             short_spans, short_parents = (long_lived.others(side, self.parent_key) for side in (spans, self.parents))
             ranged = range_join(
                 long_lived.matching(spans.drop("old_parent"), self.parent_key),
@@ -75,22 +75,23 @@ class ForeignKeyJoin:
         upserts = overlaps.selectExpr(
             "greatest(arrival, parent_arrival) AS arrival", "'upsert' AS op", self.child_key, "child", "parent"
         )
-        deletes = self._effects(spans.where(self._moved)).where("was_joined AND NOT is_joined")
+        deletes = self._moves(spans).where("was_joined AND NOT is_joined")
         deletes = deletes.selectExpr("arrival", "'delete' AS op", self.child_key)
         return upserts.unionByName(deletes, allowMissingColumns=True)
 
-    def child_effects(self) -> DataFrame:
+    def child_steps(self) -> DataFrame:
         """One row per child record, with its key and:
 
         - `arrival`, and `until`, the arrival of the child's next record;
-        - the parent named after it, `old_parent` before it, and `known_since`, when the former first came;
-        - whether the child `was_joined` just before and `is_joined` just after.
+        - whether it `is_stale`, the parent named after it, and `old_parent`, the one named before;
+        - `known_since`, when its parent first came, and so whether the child `is_joined` just after it.
         """
-        return self._effects(self._child_spans)
+        steps = self._child_spans.withColumn("is_stale", F.expr("child.arrival != arrival"))
+        return self._with_known_since(steps.drop("child", "next_parent"), "is_joined")
 
     def moves(self) -> DataFrame:
-        """The `child_effects` of records that gave their child another parent."""
-        return self._effects(self._child_spans.where(self._moved))
+        """The records that gave their child another parent, and whether the child `was_joined` and `is_joined`."""
+        return self._moves(self._child_spans)
 
     def fan_out(self) -> DataFrame:
         """One row per parent record, with the number of children that it emits as `fan_out`.
@@ -109,11 +110,11 @@ class ForeignKeyJoin:
     def last_emissions(self) -> DataFrame:
         """The last upsert per parent, a parent record's emissions going in order of the child's key.
 
-        Each child version needs only the parent as it stood when that version ended, so the cost is
-        linear however wide the fan-out is.
+        Only the last version of a child's stay with a parent matters, and only with the parent as it
+        stood when that version ended. So the cost is linear however wide the fan-out is.
         """
         key = self.parent_key
-        ends = self._child_spans.selectExpr(
+        ends = self._child_spans.where(f"NOT next_parent <=> {key}").selectExpr(
             key, "until IS NULL AS endless", "coalesce(until, arrival) AS at", "arrival", self.child_key, "child"
         )
         updates = self.parents.selectExpr(
@@ -135,42 +136,46 @@ class ForeignKeyJoin:
     def _long_lived_parents(self) -> KeyFilter | None:
         most = settings.DIRECT_JOIN_MAX_VERSIONS.get(self.parents.sparkSession)
         keys = self.parents.groupBy(self.parent_key).count().where(F.col("count") > most).select(self.parent_key)
-        return KeyFilter(stage(keys)) if row_count(self.parents) > most and keys.count() else None
+        if row_bound(self.parents) <= most or not keys.count():
+            return None
+        return KeyFilter(stage(keys), self.parent_key)
 
     def _direct_overlaps(self, spans: DataFrame, versions: DataFrame) -> DataFrame:
         return self._hot_parents.join(spans, versions).where(
             "(until IS NULL OR parent_arrival < until) AND (parent_until IS NULL OR arrival < parent_until)"
         )
 
-    def _effects(self, spans: DataFrame) -> DataFrame:
+    def _moves(self, spans: DataFrame) -> DataFrame:
         key = self.parent_key
-        known = self.parents.groupBy(key_hash([key]), key).agg(F.min("arrival").alias("known_since"))
-        known = known.select(key, "known_since")
-        joined = F.expr("coalesce(known_since < arrival, false)")
-        # A first record has no old parent. It looks up its new one, so that null is not a hot key.
-        steps = spans.drop("child").withColumns({"_new_parent": F.col(key), key: F.coalesce("old_parent", key)})
-        steps = self._hot_parents.join(steps, known, "left")
-        steps = steps.withColumn("was_joined", joined & F.isnotnull("old_parent"))
-        steps = steps.drop(key, "known_since").withColumnRenamed("_new_parent", key)
-        return self._hot_parents.join(steps, known, "left").withColumn("is_joined", joined)
+        moves = spans.where(f"old_parent != {key}").selectExpr(
+            self.child_key, "arrival", f"{key} AS new_parent", f"old_parent AS {key}"
+        )
+        moves = self._with_known_since(moves, "was_joined").selectExpr(
+            self.child_key, "arrival", "was_joined", f"{key} AS old_parent", f"new_parent AS {key}"
+        )
+        return self._with_known_since(moves, "is_joined").drop("known_since")
+
+    def _with_known_since(self, steps: DataFrame, known_on_arrival: str) -> DataFrame:
+        key = self.parent_key
+        firsts = self.parents.groupBy(key_hash([key]), key).agg(F.min("arrival").alias("known_since"))
+        steps = self._hot_parents.join(steps, firsts.select(key, "known_since"), "left")
+        return steps.withColumn(known_on_arrival, F.expr("coalesce(known_since < arrival, false)"))
 
     def _parent_spans(self, parents: DataFrame) -> DataFrame:
         return table_changelog(parents, self.parent_key).selectExpr(
-            self.parent_key, "arrival AS parent_arrival", "until AS parent_until", "after AS parent"
+            self.parent_key, "arrival AS parent_arrival", "next.arrival AS parent_until", "after AS parent"
         )
 
-    @property
-    def _moved(self) -> str:
-        return f"old_parent != {self.parent_key}"
-
     @cached_property
     def _child_spans(self) -> DataFrame:
-        return table_changelog(self.children, self.child_key).selectExpr(
-            f"after.{self.parent_key}",
-            f"before.{self.parent_key} AS old_parent",
+        key = self.parent_key
+        return table_changelog(self.children, self.child_key, ahead=[key]).selectExpr(
             self.child_key,
+            f"after.{key}",
+            f"before.{key} AS old_parent",
+            f"next.{key} AS next_parent",
             "arrival",
-            "until",
+            "next.arrival AS until",
             "after AS child",
         )
 

@@ -9,10 +9,7 @@ from rollbook.operators.skew import salted_join
 
 def lookup_keys(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Each request with `is_found` and the table's row for its key, or nulls."""
-    # All requests without a key would meet in one task, so they skip the join.
-    keyed = requests.where("first_key IS NOT NULL")
-    answered = salted_join(keyed, table.withColumn("first_key", F.col(key)), "first_key", "left")
-    answered = answered.unionByName(requests.where("first_key IS NULL"), allowMissingColumns=True)
+    answered = salted_join(requests, table.withColumn("first_key", F.col(key)), "first_key", "left")
     return answered.withColumn("is_found", F.isnotnull(key))
 
 

@@ -46,21 +46,25 @@ def one_edit_pairs(items: DataFrame, item_id: str, block: list[str], text: str)
     each pair once, as structs `a` and `b` of the items' columns.
     """
     items = stage(items.withColumn("_block", F.xxhash64(*block)))
-    shared = items.groupBy("_block").count().where("count > 1").select("_block")
-    variants = stage(
-        salted_join(items, shared, "_block", "left_semi").select(
-            "_block", F.col(item_id).alias("_id"), F.posexplode_outer(deletion_hashes(text)).alias("_lost", "_hash")
-        )
-    )
+    # A text has no partner if it is alone in its block, or longer than all the others there together.
+    blocks = items.groupBy("_block").agg(F.count("*").alias("_texts"), F.sum(F.length(text)).alias("_letters"))
+    hopeful = salted_join(items, blocks.where("_texts > 1"), "_block").where(f"2L * length({text}) <= _letters + 1")
+    hashes = F.posexplode_outer(deletion_hashes(text)).alias("_lost", "_hash")
+    variants = stage(hopeful.select("_block", F.col(item_id).alias("_id"), hashes))
+
     shortened, others = variants.where("_lost > 0"), variants.withColumnRenamed("_id", "_other")
     replaced = shortened.join(others, ["_block", "_hash", "_lost"]).where("_id < _other")
     inserted = shortened.join(others.where("_lost = 0").drop("_lost"), ["_block", "_hash"]).where("_id != _other")
-    pairs = replaced.unionByName(inserted)
-    pairs = pairs.selectExpr("least(_id, _other) AS _a", "greatest(_id, _other) AS _b").distinct()
+    pairs = pair_up(replaced.unionByName(inserted).select("_id", "_other"), items.drop("_block"), item_id)
 
     # Hashes can collide, so the texts have the last word.
-    record = F.struct(*items.drop("_block").columns)
-    for side in ("a", "b"):
-        pairs = pairs.join(items.select(F.col(item_id).alias(f"_{side}"), record.alias(side)), f"_{side}")
     same_block = " AND ".join(f"a.{name} = b.{name}" for name in block)
-    return pairs.where(same_block).where(within_one_edit(F.col(f"a.{text}"), F.col(f"b.{text}"))).select("a", "b")
+    return pairs.where(same_block).where(within_one_edit(F.col(f"a.{text}"), F.col(f"b.{text}")))
+
+
+def pair_up(ids: DataFrame, items: DataFrame, item_id: str) -> DataFrame:
+    """Each distinct pair in two columns of `ids` as its items, the structs `a` and `b`, smaller id first."""
+    pairs = ids.toDF("one", "other").selectExpr("least(one, other) AS _a", "greatest(one, other) AS _b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(items.selectExpr(f"{item_id} AS _{side}", f"struct(*) AS {side}"), f"_{side}")
+    return pairs.select("a", "b")

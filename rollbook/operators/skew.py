@@ -7,11 +7,11 @@ Hot keys come from a sample whose size depends on the shuffle width and not on t
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import settings
-from rollbook.workspace import row_count
+from rollbook.workspace import row_bound
 
 # A key is hot once it would fill a shuffle partition by itself. It is then cut into pieces of an
 # eighth of a partition, and the sample is just dense enough to place those cuts.
@@ -22,6 +22,10 @@ HOT_SAMPLES = PIECES_PER_PARTITION * SAMPLES_PER_PIECE
 # Bounds what is collected, whatever the cluster: about this many hot keys, and eight times as many cuts.
 MAX_PARTITIONS = 4096
 
+# The smallest input that is sampled is spread this wide at most, and larger ones in proportion. Otherwise
+# a modest batch on a wide cluster would be cut into crumbs that take longer to plan than to process.
+PARTITIONS_AT_MIN_ROWS = 64
+
 
 def as_list(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -33,14 +37,20 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0).cast("long")
 
 
-def skew_sample(rows: DataFrame, columns: list[str], min_rows: int | None = None) -> DataFrame | None:
-    """About `HOT_SAMPLES` rows per shuffle partition, or None if `rows` is too small to matter."""
-    spark = rows.sparkSession
-    total = row_count(rows)
-    if total <= (settings.SKEW_MIN_ROWS.get(spark) if min_rows is None else min_rows):
-        return None
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = min(int(partitions or spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTITIONS)
+def shuffle_width(spark: SparkSession) -> int:
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    return row_bound(rows) <= settings.SKEW_MIN_ROWS.get(rows.sparkSession)
+
+
+def skew_sample(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """About `HOT_SAMPLES` rows per shuffle partition that `rows` can keep busy."""
+    spark, total = rows.sparkSession, max(row_bound(rows), 1)
+    worthwhile = math.ceil(PARTITIONS_AT_MIN_ROWS * total / max(settings.SKEW_MIN_ROWS.get(spark), 1))
+    partitions = min(shuffle_width(spark), worthwhile, MAX_PARTITIONS)
     return rows.select(*columns).sample(min(1.0, HOT_SAMPLES * partitions / total), seed=1)
 
 
@@ -54,8 +64,8 @@ class HotKeys:
     def __init__(self, rows: DataFrame, key: str | Sequence[str]):
         self.key = as_list(key)
         self.pieces: dict[int, int] = {}
-        sample = skew_sample(rows, self.key)
-        if sample is not None:
+        if not is_small(rows):
+            sample = skew_sample(rows, self.key)
             counts = sample.groupBy(key_hash(self.key)).count().where(F.col("count") > HOT_SAMPLES).collect()
             hottest_first = sorted(counts, key=lambda row: -row["count"])
             self.pieces = {hashed: math.ceil(count / SAMPLES_PER_PIECE) for hashed, count in hottest_first}
@@ -96,10 +106,10 @@ class KeyFilter:
     collision `matching` returns all rows of one more key; callers use it only to narrow their input.
     """
 
-    def __init__(self, keys: DataFrame, at_most: int | None = None):
-        """`at_most` is a known bound on the number of keys, which saves counting them."""
-        self.size = row_count(keys) if at_most is None else at_most
-        self._hashes = keys.select(key_hash(keys.columns).alias("_key_hash"))
+    def __init__(self, rows: DataFrame, key: str | Sequence[str]):
+        """The keys are the values of `key` in `rows`."""
+        self._at_most = row_bound(rows)
+        self._hashes = rows.select(key_hash(as_list(key)).alias("_key_hash"))
 
     def matching(self, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
         return self._join(rows, key, "left_semi")
@@ -111,6 +121,6 @@ class KeyFilter:
     def _join(self, rows: DataFrame, key: str | Sequence[str], how: str) -> DataFrame:
         hashed = rows.withColumn("_key_hash", key_hash(as_list(key)))
         hashes = self._hashes.distinct()
-        if self.size <= settings.BROADCAST_MAX_KEYS.get(rows.sparkSession):
+        if self._at_most <= settings.BROADCAST_MAX_KEYS.get(rows.sparkSession):
             return hashed.join(F.broadcast(hashes), "_key_hash", how).select(*rows.columns)
         return salted_join(hashed, hashes, "_key_hash", how).select(*rows.columns)

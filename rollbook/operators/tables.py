@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from rollbook.functions.columns import names_where
 from rollbook.operators.skew import as_list, key_hash
-from rollbook.operators.timeline import Timeline, following, max_before
+from rollbook.operators.timeline import following, max_before, scan
 
 SOURCE_TIME = "coalesce(updated_at, 0L)"
 VERSION = f"struct({SOURCE_TIME} AS time, arrival)"
@@ -35,14 +35,12 @@ def current(changes: DataFrame, key: str) -> DataFrame:
 
 def current_first_wins(changes: DataFrame, key: str) -> DataFrame:
     """As `current`, but the earliest arrival stays on a tie. `tied_versions` counts the rows that tied."""
-    rest = [name for name in changes.columns if name != key]
-    per_time = (
-        changes.distinct()
-        .groupBy(key_hash([key]).alias("_key_hash"), key, F.expr(SOURCE_TIME).alias("_time"))
-        .agg(F.min_by(F.struct(*rest), "arrival").alias("_first"), F.count("*").alias("tied_versions"))
-        .select(key, "_first.*", "tied_versions", "_time")
-    )
-    return latest(per_time, key, "_time").select(*changes.columns, "tied_versions")
+    # Flipping all bits reverses the order, and unlike negation cannot overflow.
+    aged = changes.withColumn("_age", F.bitwise_not(F.expr(SOURCE_TIME)))
+    scanned = scan(aged, key, ["_age", "arrival"], distinct=True, _newest=max_before(F.expr(SOURCE_TIME)))
+    tied = scanned.where(f"_newest IS NULL OR _newest = {SOURCE_TIME}").groupBy(key)
+    first = F.min_by(F.struct(*changes.columns), "arrival")
+    return tied.agg(first.alias("_first"), F.count("*").alias("tied_versions")).select("_first.*", "tied_versions")
 
 
 def before_and_after(held: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -56,18 +54,18 @@ def before_and_after(held: DataFrame, changes: DataFrame, key: str) -> DataFrame
     return winners.selectExpr(key, "before", f"IF(before IS NULL OR {new} > {old}, after, NULL) AS after")
 
 
-def table_changelog(changes: DataFrame, key: str, timeline: Timeline | None = None) -> DataFrame:
+def table_changelog(changes: DataFrame, key: str, ahead: Sequence[str] = ()) -> DataFrame:
     """Replay a change log one record at a time. One row per distinct record, with its key and:
 
     - `arrival` and `updated_at`: the incoming record's own;
     - `outcome`: first, newer, tied or stale, compared with the record that it met;
     - `before` and `after`: the key's current record before and after it, as structs of the log's
       columns. `before` is null for a first record, and a stale record leaves `after` as it was;
-    - `until`: the arrival of the key's next record, or null.
+    - `next`: the `arrival` and the columns named in `ahead` of the key's next record, or null.
     """
     candidate = F.struct(F.expr(VERSION).alias("version"), F.struct(*changes.columns).alias("record"))
-    timeline = timeline or Timeline(changes, key, "arrival")
-    replayed = timeline.scan(changes, distinct=True, _held=max_before(candidate), _next=following("arrival"))
+    folds = {"_held": max_before(candidate), "next": following("arrival", *ahead)}
+    replayed = scan(changes, key, "arrival", distinct=True, **folds)
     return replayed.selectExpr(
         key,
         "arrival",
@@ -78,7 +76,7 @@ def table_changelog(changes: DataFrame, key: str, timeline: Timeline | None = No
                  ELSE 'stale' END AS outcome""",
         "_held.record AS before",
         f"IF({SOURCE_TIME} < _held.version.time, _held.record, struct({', '.join(changes.columns)})) AS after",
-        "_next.arrival AS until",
+        "next",
     )
 
 

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rollbook.operators.skew import HOT_SAMPLES, SAMPLES_PER_PIECE, as_list, key_hash, skew_sample
+from rollbook.operators.skew import (
+    HOT_SAMPLES,
+    SAMPLES_PER_PIECE,
+    as_list,
+    is_small,
+    key_hash,
+    shuffle_width,
+    skew_sample,
+)
 from rollbook.workspace import stage
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -80,19 +88,18 @@ class Timeline:
         self._sampled = rows
         self._hot_hashes: set[int] = set()
         self._cuts: list[str] = []
-        sample = skew_sample(rows, [*self.key, *self.order], min_rows=None if self.key else 0)
-        if sample is not None:
-            self._place_cuts(sample)
+        if not (self.key and is_small(rows)):
+            self._place_cuts(skew_sample(rows, [*self.key, *self.order]))
 
     def scan(self, rows: DataFrame, *, distinct: bool = False, **folds: Fold) -> DataFrame:
         """Add one column per fold. With `distinct`, rows equal in key and order are copies and count once."""
         if not self._cuts:
-            return self._windowed(rows, self.key, distinct, folds)
+            return self._scan_whole(rows, distinct, folds)
         if rows is not self._sampled:
             # Slicing reads its input three times, and this one was too costly to sample.
             rows = stage(rows)
         is_hot = key_hash(self.key).isin(*sorted(self._hot_hashes))
-        whole = self._windowed(rows.where(~is_hot), self.key, distinct, folds)
+        whole = self._scan_whole(rows.where(~is_hot), distinct, folds)
         return whole.unionByName(self._scan_sliced(rows.where(is_hot), distinct, folds))
 
     def _place(self) -> Column:
@@ -112,8 +119,6 @@ class Timeline:
             self._cuts.append(cut)
 
     def _windowed(self, rows: DataFrame, group: list[str], distinct: bool, folds: dict[str, Fold]) -> DataFrame:
-        # Left to itself, Spark would compute the folds' values first and shuffle them along with the rows.
-        rows = rows.repartition(*group) if group else rows
         window = Window.partitionBy(*group).orderBy(*self.order)
         if distinct:
             order = F.struct(*self.order)
@@ -121,6 +126,10 @@ class Timeline:
             rows = rows.where("NOT _copy").drop("_copy")
         return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
+    def _scan_whole(self, rows: DataFrame, distinct: bool, folds: dict[str, Fold]) -> DataFrame:
+        # Left to itself, Spark would compute the folds' values first and shuffle them along with the rows.
+        return self._windowed(rows.repartition(*self.key) if self.key else rows, self.key, distinct, folds)
+
     def _scan_sliced(self, rows: DataFrame, distinct: bool, folds: dict[str, Fold]) -> DataFrame:
         # Copies of one row cannot be cut apart. Where they fill a slice, they are combined before the shuffle.
         has_hot_copies = len(set(self._cuts)) < len(self._cuts)
@@ -137,7 +146,10 @@ class Timeline:
         carried = summaries.select(
             *group, *(fold.over(F.col(name), across).alias(f"_carried_{name}") for name, fold in folds.items())
         )
-        return self._windowed(sliced, group, distinct, folds).join(carried, group).select(
+        # One key's rows compress so well that adaptive execution would merge its slices again.
+        spread = sliced.repartition(shuffle_width(rows.sparkSession), *group)
+        scanned = self._windowed(spread, group, distinct, folds)
+        return scanned.join(carried, group).select(
             *rows.columns,
             *(fold.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, fold in folds.items()),
         )

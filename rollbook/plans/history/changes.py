@@ -13,9 +13,17 @@ from rollbook.sources.tables import for_both_inputs, read_changes, read_table
 
 def student_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each incoming student record, the version that is current. A stale record repeats the standing one."""
-    steps = table_changelog(read_changes(spark, data_dir, STUDENT), STUDENT.key)
-    fields = (f"after.{name}" for name in STUDENT.fields)
-    return steps.selectExpr("arrival.seq", "after.arrival.seq AS winner_seq", *fields)
+    return _winners_so_far(read_changes(spark, data_dir, STUDENT), STUDENT)
+
+
+def enrollment_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each incoming enrollment record, the version that is current. A stale record repeats the standing one."""
+    return _winners_so_far(read_changes(spark, data_dir, ENROLLMENT), ENROLLMENT)
+
+
+def _winners_so_far(changes: DataFrame, entity: Entity) -> DataFrame:
+    fields = (f"after.{name}" for name in entity.fields)
+    return table_changelog(changes, entity.key).selectExpr("arrival.seq", "after.arrival.seq AS winner_seq", *fields)
 
 
 def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

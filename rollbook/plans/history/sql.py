@@ -1,11 +1,23 @@
 """The results of the history jobs in DuckDB SQL."""
 
-from rollbook.plans.common_sql import FROM_CHANGES, STUDENT_COLUMNS, STUDENT_TEXT, each, first_per, utc
+from rollbook.plans.common_sql import (
+    ENROLLMENT_COLUMNS,
+    FROM_CHANGES,
+    STUDENT_COLUMNS,
+    STUDENT_TEXT,
+    each,
+    first_per,
+    utc,
+)
 
 STUDENT_TABLE_CHANGELOG = f"""{FROM_CHANGES}
 SELECT causes.seq, steps.seq AS winner_seq, {STUDENT_COLUMNS} FROM student_steps steps JOIN causes USING (turn)
 """
 
+ENROLLMENT_TABLE_CHANGELOG = f"""{FROM_CHANGES}
+SELECT causes.seq, steps.seq AS winner_seq, {ENROLLMENT_COLUMNS} FROM enrollment_steps steps JOIN causes USING (turn)
+"""
+
 STUDENT_VERSION_HISTORY = f"""
 WITH versions AS (
     SELECT *, coalesce(updated_at, 0) AS valid_from FROM student_changes

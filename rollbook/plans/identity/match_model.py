@@ -7,15 +7,15 @@ likelier it is for two records of one child (m) than for two students picked at
 import math
 from collections import Counter
 from dataclasses import dataclass
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import valid_date
 from rollbook.functions.text import folded_name, unless_blank, within_one_edit
 from rollbook.model import STUDENT
-from rollbook.operators.similarity import one_edit_pairs
+from rollbook.operators.similarity import one_edit_pairs, pair_up
 from rollbook.operators.timeline import previous, scan
 from rollbook.sinks.store import Store
 from rollbook.sources.tables import read_current
@@ -73,28 +73,26 @@ def cleaned(students: DataFrame) -> DataFrame:
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """The pairs worth scoring, as structs `a` and `b`. Their number grows with the students, not with its square.
 
-    Each block is sorted so that like records are neighbours, and strung into a chain. Names one edit
-    apart need not sort together, so those pairs are searched for exactly.
+    Each block is strung into a chain in which equal records are neighbours, and names one edit apart
+    are searched for exactly. So students who agree on birth date and names, but for one edit, are
+    always connected.
     """
-    whole = F.struct(*records.columns)
-    keys = [
-        F.when(F.concat(*block).isNotNull(), F.xxhash64(F.lit(number), *block)) for number, block in enumerate(BLOCKS)
-    ]
-    blocked = records.select("*", F.explode(F.array_compact(F.array(*keys))).alias("block"))
-    chained = scan(blocked, "block", [*FIELDS, STUDENT.key], a=previous(*records.columns))
-    chained = chained.where("a IS NOT NULL").select("a", whole.alias("b"))
-
-    # Each spelling enters twice: once with its first name as the text to vary, once with its last.
-    names = ["first", "last", "born"]
-    spellings = records.dropna(subset=names).groupBy(*names).agg(F.min_by(whole, STUDENT.key).alias("record"))
-    items = spellings.selectExpr("record", "born", "stack(2, 0, first, last, 1, last, first) AS (role, varied, fixed)")
-    items = items.withColumn("item", F.concat("role", "record.student_id"))
-    near = one_edit_pairs(items, "item", ["role", "born", "fixed"], "varied")
-    return chained.union(near.select("a.record", "b.record"))
+    blocks = (F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(n), *fields)) for n, fields in enumerate(BLOCKS))
+    hashes = (F.hash(field).alias(field) for field in FIELDS)
+    blocked = records.select(STUDENT.key, *hashes, F.explode(F.array(*blocks)).alias("block")).dropna()
+    chained = scan(blocked, "block", [*FIELDS, STUDENT.key], a=previous(STUDENT.key)).where("a IS NOT NULL")
+
+    # Each student enters twice: once with the first name as the text to vary, once with the last.
+    roles = "stack(2, 0, first, xxhash64(0, last, born), 1, last, xxhash64(1, first, born)) AS (role, text, block)"
+    spellings = records.dropna(subset=["first", "last", "born"]).selectExpr(STUDENT.key, roles)
+    spellings = spellings.groupBy("block", "role", "text").agg(F.min(STUDENT.key).alias(STUDENT.key))
+    near = one_edit_pairs(spellings.withColumn("item", F.concat("role", STUDENT.key)), "item", ["block"], "text")
+    ids = chained.select("a.student_id", STUDENT.key).union(near.select("a.student_id", "b.student_id"))
+    return pair_up(ids, records, STUDENT.key)
 
 
 def compare(pairs: DataFrame) -> DataFrame:
-    """Each distinct pair with the level of each field, null where either side lacks it."""
+    """Each pair with the level of each field, null where either side lacks it."""
     by_rules = F.expr("a.state = b.state") | (
         F.expr("a.born_by_rules = b.born_by_rules AND a.last = b.last")
         & within_one_edit(F.col("a.first"), F.col("b.first"))
@@ -104,7 +102,7 @@ def compare(pairs: DataFrame) -> DataFrame:
         F.greatest("a.student_id", "b.student_id").alias("student_id_b"),
         *(_level(field).alias(f"{field}_level") for field in FIELDS),
         F.coalesce(by_rules, F.lit(False)).alias("found_by_rules"),
-    ).distinct()
+    )
 
 
 def _level(field: str) -> Column:
@@ -153,18 +151,24 @@ class MatchModel:
             for field in FIELDS
             for level in LEVELS
         )
-        weighted = compared.withColumn("match_weight", F.round(reduce(lambda a, b: a + b, terms), 6))
+        weighted = compared.withColumn("match_weight", sum(terms))
         odds = F.pow(2.0, "match_weight") * self.prior_odds
-        return weighted.withColumn("match_probability", F.round(odds / (1 + odds), 6))
+        return weighted.withColumn("match_probability", odds / (1 + odds))
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         rows = [
-            (field, level, self.m[field][level], self.u[field][level], self.weight(field, level), self.prior_odds)
+            {
+                "field": field,
+                "level": level,
+                "m": self.m[field][level],
+                "u": self.u[field][level],
+                "weight": self.weight(field, level),
+                "prior_odds": self.prior_odds,
+            }
             for field in FIELDS
             for level in LEVELS
         ]
-        schema = "field string, level string, m double, u double, weight double, prior_odds double"
-        return spark.createDataFrame(rows, schema)
+        return spark.createDataFrame(pa.Table.from_pylist(rows))
 
     def _likelihood_ratio(self, pattern: tuple[str | None, ...]) -> float:
         return 2 ** sum(self.weight(field, level) for field, level in zip(FIELDS, pattern, strict=True) if level)

@@ -16,6 +16,7 @@ from rollbook.sources.tables import read_change_feed, read_changes, read_request
 from rollbook.streaming.batches import start_stream
 from rollbook.streaming.replay import DEFAULT_BATCHES, Replay
 from rollbook.views import entity_table
+from rollbook.workspace import stage
 
 ANSWERS = "answers"
 _STORE_NAMES = {"students": STUDENT, "enrollments": ENROLLMENT}
@@ -24,7 +25,7 @@ _STORE_NAMES = {"students": STUDENT, "enrollments": ENROLLMENT}
 def student_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request for one student with their current record. Keys compare exactly."""
     requests = read_requests(spark, data_dir, "get", "students").select("request_id", "first_key")
-    wanted = KeyFilter(requests.select("first_key")).matching(read_changes(spark, data_dir, STUDENT), STUDENT.key)
+    wanted = KeyFilter(requests, "first_key").matching(read_changes(spark, data_dir, STUDENT), STUDENT.key)
     answers = lookup_keys(requests, current(wanted, STUDENT.key), STUDENT.key)
     return answers.select("request_id", "is_found", *STUDENT.fields)
 
@@ -42,7 +43,7 @@ def enrollment_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "first_key AS enrollment_id", "requested_at AS at"
     )
     changes = read_changes(spark, data_dir, ENROLLMENT)
-    versions = KeyFilter(requests.select(ENROLLMENT.key)).matching(changes, ENROLLMENT.key)
+    versions = KeyFilter(requests, ENROLLMENT.key).matching(changes, ENROLLMENT.key)
     versions = versions.selectExpr(
         ENROLLMENT.key, "arrival.arrived_at AS at", f"{VERSION} AS version", "struct(*) AS record"
     )
@@ -70,12 +71,14 @@ def live_view_queries(
     requests = requests.where(F.col("verb").isin("get", "range") & F.col("store_name").isin(*_STORE_NAMES))
 
     replay = Replay(read_change_feed(spark, data_dir), views, batches, "arrival.arrived_at")
-    query = start_stream(replay.stream, views, _upsert_entities, every="50 milliseconds")
+    query = start_stream(replay.stream, views, _upsert_entities, every="200 milliseconds")
     try:
         pinned = views.snapshot()
         for _ in replay.deliveries():
             if pinned.progress.get("as_of") is not None:
                 _answer(requests, pinned, answers, through=pinned.progress["as_of"])
+            # The first wait can be ended by a poll that began just before the delivery.
+            query.processAllAvailable()
             query.processAllAvailable()
             pinned = views.snapshot()
     finally:
@@ -111,10 +114,10 @@ def _answer(requests: DataFrame, views: Snapshot, answers: Store, through: int)
 
 def _answers_from(requests: DataFrame, views: Snapshot, entity: Entity) -> DataFrame:
     gets, ranges = requests.where("verb = 'get'"), requests.where("verb = 'range'")
-    rows = lookup_keys(gets, views.read(entity.view, KeyFilter(gets.select("first_key"))), entity.key)
+    rows = lookup_keys(gets, views.read(entity.view, KeyFilter(gets, "first_key")), entity.key)
     rows = rows.withColumn("row_no", F.lit(1).cast("long"))
     if not ranges.isEmpty():
-        hits = lookup_ranges(ranges, views.read(entity.view), entity.key).withColumn("is_found", F.lit(True))
+        hits = lookup_ranges(ranges, stage(views.read(entity.view)), entity.key).withColumn("is_found", F.lit(True))
         misses = ranges.join(hits.where("row_no = 1").select("request_id"), "request_id", "left_anti")
         misses = misses.withColumns({"is_found": F.lit(False), "row_no": F.lit(1)})
         rows = rows.unionByName(hits).unionByName(misses, allowMissingColumns=True)

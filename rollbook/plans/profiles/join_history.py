@@ -46,7 +46,7 @@ def join_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = f"IF({in_time}, greatest(arrival, known_since), NULL)"
     firsts = (
         _links(spark, data_dir)
-        .child_effects()
+        .child_steps()
         .groupBy(ENROLLMENT.key)
         .agg(F.min("arrival").alias("seen"), F.min(F.expr(joined)).alias("joined"))
     )

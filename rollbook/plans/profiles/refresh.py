@@ -11,7 +11,7 @@ from rollbook.sinks.store import Store, Table, Transaction
 from rollbook.sources.tables import for_both_inputs, read_change_feed, read_change_logs, read_changes, split_feed
 from rollbook.streaming.replay import DEFAULT_BATCHES, Replay, arrival_batch
 from rollbook.views import PROFILES, entity_table, merge_changes, refresh_views
-from rollbook.workspace import row_count, stage
+from rollbook.workspace import stage
 
 HEADCOUNTS = Table("school_headcounts", ("school_year", "school_id", "grade_level"))
 
@@ -106,8 +106,7 @@ def _update_headcounts(changes: DataFrame, transaction: Transaction) -> None:
     totals = _added_up(amounts)
     if transaction.base.has(HEADCOUNTS):
         steps = stage(totals.where("active_profiles != 0"))
-        groups = KeyFilter(steps.select(*HEADCOUNTS.key), row_count(steps))
-        totals = _added_up(steps.unionByName(transaction.base.read(HEADCOUNTS, groups)))
+        totals = _added_up(steps.unionByName(transaction.base.read(HEADCOUNTS, KeyFilter(steps, HEADCOUNTS.key))))
     transaction.write(HEADCOUNTS, totals, deleted=F.col("active_profiles") == 0)
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import instant
-from rollbook.model import ENROLLMENT, PROFILE, STUDENT
+from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT
 from rollbook.operators.logs import LOG_ORDER, last_messages
-from rollbook.operators.tables import changed_fields, current, current_first_wins, fingerprint, table_diff
-from rollbook.profiles import current_profiles
+from rollbook.operators.tables import before_and_after, changed_fields, current, current_first_wins, fingerprint
+from rollbook.profiles import current_profiles, profile_changes
 from rollbook.sinks.store import Store, Table
 from rollbook.sources.messages import dead_letters, decode
 from rollbook.sources.registry import read_registry
-from rollbook.sources.tables import read_change_logs, read_changes, read_table, read_topic
+from rollbook.sources.tables import read_change_logs, read_changes, read_current, read_table, read_topic
 from rollbook.views import PROFILES
 from rollbook.workspace import stage
 
@@ -50,7 +50,12 @@ def profiles_as_of(spark: SparkSession, data_dir: str, moment: str = "2025-10-01
 
 def profile_snapshot_diff(spark: SparkSession, data_dir: str, since: str = "2025-01-01") -> DataFrame:
     """The profiles added, removed or changed `since` a past moment, with the names of the fields that changed."""
-    diff = table_diff(profiles_as_of(spark, data_dir, since), profile_fk_join(spark, data_dir), PROFILE.key)
+    logs, is_old = read_change_logs(spark, data_dir), F.col("arrival.arrived_at") < instant(since)
+    students, enrollments = (
+        before_and_after(log.where(is_old), log.where(~is_old), entity.key)
+        for entity, log in zip(INPUTS, logs, strict=True)
+    )
+    diff = profile_changes(students, enrollments, like=read_changes(spark, data_dir, ENROLLMENT))
     kind = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
     fields = F.array_join(changed_fields("before", "after", sorted(PROFILE.fields)), ",")
     return diff.select(
@@ -64,8 +69,7 @@ def profile_snapshot_diff(spark: SparkSession, data_dir: str, since: str = "2025
 
 def view_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the three views and of the serving table, the usual check that data has landed."""
-    students, enrollments = read_change_logs(spark, data_dir)
-    owners = current(enrollments.select(ENROLLMENT.key, STUDENT.key, "updated_at", "arrival"), ENROLLMENT.key)
+    students, owners = read_changes(spark, data_dir, STUDENT), read_current(spark, data_dir, ENROLLMENT, [STUDENT.key])
     per_student = (
         owners.selectExpr(STUDENT.key, "0 AS known", "1 AS enrollments")
         .unionByName(students.selectExpr(STUDENT.key, "1 AS known", "0 AS enrollments"))

@@ -25,7 +25,9 @@ CATEGORY_FEATURES = ["district_id", "school_id"]
 
 # Each weight is pulled towards zero as by a normal prior of this precision, which steadies small schools.
 PRIOR_PRECISION = 8.0
-RISK_DECIMALS = 4
+
+# Risks are given in steps of one in this many.
+RISK_STEPS = 10_000
 
 
 def enrollment_exit_risk(
@@ -87,18 +89,18 @@ def train(examples: DataFrame) -> PipelineModel:
     labelled = examples.unionByName(prior, allowMissingColumns=True).selectExpr("*", "double(left_early) AS label")
     width = min(1 << (16 * schools + 1024).bit_length(), 1 << 22)
     hasher = FeatureHasher(inputCols=NUMERIC_FEATURES + CATEGORY_FEATURES, outputCol="features", numFeatures=width)
-    regression = LogisticRegression(regParam=PRIOR_PRECISION / (count + 2), standardization=False, tol=1e-4)
+    regression = LogisticRegression(regParam=PRIOR_PRECISION / (count + 2), standardization=False, maxIter=20)
     return Pipeline(stages=[hasher, regression]).fit(labelled)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    risk = F.round(vector_to_array(F.col("probability"))[1], RISK_DECIMALS)
+    risk = F.rint(vector_to_array(F.col("probability"))[1] * RISK_STEPS) / RISK_STEPS
     return model.transform(examples).select("enrollment_id", "student_id", "left_early", risk.alias("risk"))
 
 
 def quality(scores: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve, the Brier score, and the predicted and actual exit rates."""
-    # Risks have few decimals, so the window sees about ten thousand rows at most.
+    # The window sees one row per step of risk.
     levels = scores.groupBy("risk").agg(
         F.count_if("left_early").alias("left"), F.count_if(~F.col("left_early")).alias("stayed")
     )

@@ -62,31 +62,26 @@ def flow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     without being produced, so a student with very many enrollments costs no more than their records.
     """
     registry = read_registry(spark, data_dir)
-    topics = [
-        decode(read_topic(spark, data_dir, entity), registry, entity, entity.link_fields).drop("msg_key", "msg_value")
-        for entity in INPUTS
-    ]
-    logs, counts = [], []
-    for entity, decoded in zip(INPUTS, stage_all(topics), strict=True):
-        log = change_log(decoded, entity)
-        topic = f"'{entity.topic}' AS topic"
-        logs.append(log)
-        counts += [
-            decoded.selectExpr(
-                topic, "count(*) AS consumed", "count_if(reason IS NULL) AS decoded", "count(reason) AS dead_letters"
-            ),
-            table_changelog(log, entity.key).selectExpr(
-                topic, "count_if(outcome = 'first') AS current_rows", "count_if(outcome = 'stale') AS stale"
-            ),
-        ]
-    join = profile_join(*logs)
-    counts += [
-        join.fan_out().selectExpr(f"'{STUDENT.topic}' AS topic", "sum(fan_out) AS upserts"),
-        join.child_effects().selectExpr(
-            f"'{ENROLLMENT.topic}' AS topic",
+    topics = (decode(read_topic(spark, data_dir, entity), registry, entity, entity.link_fields) for entity in INPUTS)
+    students, enrollments = stage_all([decoded.drop("msg_key", "msg_value") for decoded in topics])
+    join = profile_join(change_log(students, STUDENT), change_log(enrollments, ENROLLMENT))
+
+    of_students, of_enrollments = (f"'{entity.topic}' AS topic" for entity in INPUTS)
+    intake = ["count(*) AS consumed", "count_if(reason IS NULL) AS decoded", "count(reason) AS dead_letters"]
+    counts = [
+        students.selectExpr(of_students, *intake),
+        enrollments.selectExpr(of_enrollments, *intake),
+        table_changelog(join.parents, STUDENT.key).selectExpr(
+            of_students, "count_if(outcome = 'first') AS current_rows", "count_if(outcome = 'stale') AS stale"
+        ),
+        join.fan_out().selectExpr(of_students, "sum(fan_out) AS upserts"),
+        join.child_steps().selectExpr(
+            of_enrollments,
+            "count_if(old_parent IS NULL) AS current_rows",
+            "count_if(is_stale) AS stale",
             "count_if(is_joined) AS upserts",
-            "count_if(was_joined AND NOT is_joined) AS deletes",
         ),
+        join.moves().selectExpr(of_enrollments, "count_if(was_joined AND NOT is_joined) AS deletes"),
     ]
     partial = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
     return partial.groupBy("topic").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in partial.columns[1:]))

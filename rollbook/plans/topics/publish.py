@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import first_name_where
 from rollbook.model import INPUTS, PROFILE, STUDENT, Entity
 from rollbook.profiles import feed_label, profile_changelog, profile_columns, profile_join
-from rollbook.service import OVERSIZE, publish_profiles
+from rollbook.service import OVERSIZE, publish_profiles, with_message_bytes
 from rollbook.sinks.store import Store
 from rollbook.sinks.topics import DEFAULT_PARTITIONS, MAX_MESSAGE_BYTES, change_messages, framed
 from rollbook.sources.registry import Registry, read_registry
@@ -87,14 +87,15 @@ def profile_topic_publish(
     Messages over `max_bytes` are counted and left out. Run again on the same store, it appends only
     the updates caused by later changes. Lists the topic's messages with the change that caused each.
     """
-    store, updates = Store(spark, out_dir), profile_changelog(*read_change_logs(spark, data_dir))
+    store, registry = Store(spark, out_dir), read_registry(spark, data_dir)
+    updates = profile_changelog(*read_change_logs(spark, data_dir))
     with store.transaction() as transaction:
         published = transaction.base
         if published.has(PROFILE.topic):
             handled = published.read(PROFILE.topic).select("cause").union(published.read(OVERSIZE).select("arrival"))
             last_cause = handled.select(F.max("cause")).scalar()
             updates = updates.where(F.coalesce(F.col("arrival") > last_cause, F.lit(True)))
-        publish_profiles(stage(updates), read_registry(spark, data_dir), transaction, max_bytes=max_bytes)
+        publish_profiles(stage(with_message_bytes(updates, registry)), registry, transaction, max_bytes=max_bytes)
     return store.read(PROFILE.topic).select(
         feed_label("cause").alias("cause"),
         "cause.seq",
@@ -109,9 +110,9 @@ def oversize_profile_guard(
     """Publish all current profiles to a new topic for a new consumer, and account for those too large to send."""
     pairs = profile_join(*read_change_logs(spark, data_dir)).result()
     profiles = pairs.selectExpr(*profile_columns(), "greatest(child.arrival, parent.arrival) AS arrival")
-    store = Store(spark, out_dir)
+    store, registry = Store(spark, out_dir), read_registry(spark, data_dir)
     with store.transaction(afresh=True) as transaction:
-        publish_profiles(stage(profiles), read_registry(spark, data_dir), transaction, max_bytes=max_bytes)
+        publish_profiles(stage(with_message_bytes(profiles, registry)), registry, transaction, max_bytes=max_bytes)
     sent = store.read(PROFILE.topic).selectExpr(
         "string(msg_key) AS enrollment_id",
         "student_id",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.model import ENROLLMENT, INPUTS, PROFILE, SERVING_FIELDS, STUDENT, STUDENT_ATTRIBUTES
 from rollbook.operators.foreign_key import ForeignKeyJoin
+from rollbook.operators.skew import HotKeys
 from rollbook.operators.tables import latest
 
 
@@ -30,6 +31,29 @@ def profile_changelog(students: DataFrame, enrollments: DataFrame) -> DataFrame:
     return updates.selectExpr("arrival", "op", *profile_columns(enrollment_id="enrollment_id"))
 
 
+def profile_changes(students: DataFrame, enrollments: DataFrame, like: DataFrame) -> DataFrame:
+    """From both entities' `before_and_after`, the profiles that differ, as `enrollment_id`, `before` and `after`.
+
+    Each enrollment as it was is joined to its student as they were, and as it is to its student as
+    they are. Hot students are looked for in `like`.
+    """
+    hot, now = HotKeys(like, STUDENT.key), "coalesce(after, before)"
+    # A new enrollment looks up its student twice, so that null is not a hot key.
+    pairs = enrollments.selectExpr(
+        ENROLLMENT.key, "before AS old", f"{now} AS new", "coalesce(before, after).student_id AS student_id"
+    )
+    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, "before AS old_student"), "left")
+    pairs = pairs.withColumn(STUDENT.key, F.col("new.student_id"))
+    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, f"{now} AS new_student"), "left")
+
+    def profile(side: str) -> str:
+        fields = ", ".join(profile_columns(student=f"{side}_student", enrollment=side))
+        return f"IF({side} IS NULL OR {side}_student IS NULL, NULL, struct({fields}))"
+
+    profiles = pairs.selectExpr(PROFILE.key, f"{profile('old')} AS before", f"{profile('new')} AS after")
+    return profiles.where("NOT before <=> after")
+
+
 def final_profiles(changelog: DataFrame) -> DataFrame:
     """Each enrollment's last update. `student_id` is null where that is a delete."""
     return latest(changelog, PROFILE.key, "arrival").select(*PROFILE.fields)

@@ -26,7 +26,7 @@ from rollbook.sources.messages import change_log, dead_letters, decode, without_
 from rollbook.sources.registry import Registry
 from rollbook.streaming.batches import start_stream
 from rollbook.views import PROFILES, SERVING, affected_records, entity_table
-from rollbook.workspace import stage_all
+from rollbook.workspace import bounded_union, row_bound, stage_all, with_row_bound
 
 # Every profile update as typed columns, whatever its size.
 CHANGELOG = "profile-changelog"
@@ -35,6 +35,11 @@ CHANGELOG = "profile-changelog"
 OVERSIZE = "oversize-profiles"
 
 
+def batch_number(transaction: Transaction) -> int:
+    """Rises from commit to commit, but is 0 whenever the outputs start empty, so that a rerun repeats exactly."""
+    return transaction.number if transaction.base.tables else 0
+
+
 def ingest(
     messages: DataFrame, registry: Registry, entities: Sequence[Entity], transaction: Transaction
 ) -> list[DataFrame]:
@@ -45,12 +50,18 @@ def ingest(
     topics = [decode(messages.where(F.col("topic") == entity.topic), registry, entity) for entity in entities]
     logs = []
     for entity, decoded in zip(entities, stage_all([without_read_bytes(topic) for topic in topics]), strict=True):
-        logs.append(change_log(decoded, entity, batch=transaction.number))
+        log = change_log(decoded, entity, batch_number(transaction))
         transaction.write(entity.dead_letter_topic, dead_letters(decoded))
-        transaction.write(entity_table(entity), current(logs[-1], entity.key))
+        transaction.write(entity_table(entity), current(log, entity.key))
+        logs.append(with_row_bound(log, row_bound(decoded)))
     return logs
 
 
+def with_message_bytes(updates: DataFrame, registry: Registry) -> DataFrame:
+    """Add the size of each profile's message. Once stored, it finds the oversize ones without reading any text."""
+    return updates.withColumn("message_bytes", message_size(PROFILE.key, registry[PROFILE.value_schema_id]))
+
+
 def publish_profiles(
     updates: DataFrame,
     registry: Registry,
@@ -58,25 +69,23 @@ def publish_profiles(
     partitions: int = DEFAULT_PARTITIONS,
     max_bytes: int = MAX_MESSAGE_BYTES,
 ) -> None:
-    """Append profiles to the profile topic in order of their `arrival`, keyed by enrollment.
+    """Append profiles with their `message_bytes` to the profile topic in order of `arrival`, keyed by enrollment.
 
     A row with nothing but its key becomes a null value, which retracts the profile. A message over
     `max_bytes` is left out whole and noted in `OVERSIZE`. Any other error fails the transaction.
     """
-    schema = registry[PROFILE.value_schema_id]
-    size = message_size(PROFILE.key, schema)
-    oversize = updates.select(PROFILE.key, STUDENT.key, size.alias("message_bytes"), "arrival")
-    transaction.write(OVERSIZE, oversize.where(F.col("message_bytes") > max_bytes))
+    fits = F.col("message_bytes") <= max_bytes
+    transaction.write(OVERSIZE, updates.where(~fits).select(PROFILE.key, STUDENT.key, "message_bytes", "arrival"))
 
     # No partition holds more messages than the whole topic, so offsets go on rising from that number.
     start = transaction.base.stored_rows(PROFILE.topic) + transaction.base.stored_rows(OVERSIZE)
     placed = with_positions(updates, PROFILE.key, ["arrival", PROFILE.key], partitions, start)
-    messages = placed.where(size <= max_bytes).select(
+    messages = placed.where(fits).select(
         "log_offset",
         "partition_no",
         "arrival.arrived_at",
         F.col(PROFILE.key).cast("binary").alias("msg_key"),
-        framed(schema).alias("msg_value"),
+        framed(registry[PROFILE.value_schema_id]).alias("msg_value"),
         STUDENT.key,
         F.col("arrival").alias("cause"),
     )
@@ -126,9 +135,9 @@ class ProfileService:
 
     def update_entities(self, messages: DataFrame, transaction: Transaction) -> DataFrame:
         """Write the dead letters, both entity views and the changelog; return the changelog's new rows."""
-        students, enrollments = ingest(messages, self.registry, INPUTS, transaction)
+        logs = ingest(messages, self.registry, INPUTS, transaction)
         # The affected records are replayed ahead of the batch, and what they emit themselves is dropped.
-        held_students, held_enrollments = affected_records(transaction.base, students, enrollments)
-        updates = profile_changelog(held_students.unionByName(students), held_enrollments.unionByName(enrollments))
-        transaction.write(CHANGELOG, updates.where(F.col("arrival.batch") == transaction.number))
+        updates = profile_changelog(*map(bounded_union, affected_records(transaction.base, *logs), logs))
+        updates = updates.where(F.col("arrival.batch") == batch_number(transaction))
+        transaction.write(CHANGELOG, with_message_bytes(updates, self.registry))
         return transaction.written(CHANGELOG)

@@ -30,6 +30,7 @@ SINGLE_MACHINE = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1500m"
+        " -XX:MetaspaceSize=512m"
     ),
     "spark.ui.showConsoleProgress": "false",
 }

@@ -27,5 +27,5 @@ DIRECT_JOIN_MAX_VERSIONS = Setting("spark.rollbook.join.maxDirectVersions", 2_00
 # times its rows. Otherwise it affects so many that it takes them all.
 NARROW_VIEWS_RATIO = Setting("spark.rollbook.views.narrowRatio", 4)
 
-# A stored table merges its newest folders whenever this many of one generation have piled up.
+# A stored table merges its newest folders once at least this many have piled up.
 MERGE_FAN_IN = Setting("spark.rollbook.store.mergeFanIn", 8)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from rollbook import settings
 from rollbook.operators.skew import KeyFilter
 from rollbook.operators.tables import latest
-from rollbook.workspace import Folder, new_location, staging_scope, with_known_count, write_counted
+from rollbook.workspace import Folder, new_location, staging_scope, with_row_bound, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -44,17 +44,21 @@ class Table:
     key: tuple[str, ...] = ()
     newest: str = "_commit"
 
+    @property
+    def view_name(self) -> str:
+        """The name in SQL. The suffix tells a topic such as `student-profiles` from the keyed table it feeds."""
+        return self.name.replace("-", "_") + ("" if self.key else "_log")
+
     def newest_rows(self, versions: DataFrame) -> DataFrame:
         return latest(versions, self.key, F.expr(self.newest))
 
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. `rows` counts the write that made it; merging parts raises `generation`."""
+    """One folder of a table. `rows` counts the whole write that made it."""
 
     path: str
     rows: int
-    generation: int = 0
     partition: str | None = None
 
 
@@ -74,6 +78,10 @@ def _name(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables as of one commit. It stays readable while later commits are made."""
@@ -94,24 +102,20 @@ class Snapshot:
         """A table's rows. `keys` narrows a keyed table before its versions are compared."""
         contents = self.tables[_name(table)]
         table, parts = contents.table, contents.parts
+        rows = self.store.scan(contents)
         if not table.key:
-            return self.versions(table)
-
-        def scan(some: list[Part]) -> DataFrame:
-            rows = self.store.scan(replace(contents, parts=some))
-            return keys.matching(rows, table.key) if keys else rows
-
+            return rows
         upserted = sum(part.rows for part in parts[1:])
-        if not upserted:
-            rows = scan(parts)
-        elif upserted <= min(parts[0].rows // 2, settings.BROADCAST_MAX_KEYS.get(self.store.spark)):
+        if keys:
+            rows = table.newest_rows(keys.matching(rows, table.key))
+        elif upserted and upserted <= min(parts[0].rows // 4, settings.BROADCAST_MAX_KEYS.get(self.store.spark)):
             # Most of a large first part has never been touched since, and need not be shuffled.
-            first, later = scan(parts[:1]), scan(parts[1:])
-            touched = KeyFilter(later.select(*table.key), upserted)
+            first, later = (self.store.scan(replace(contents, parts=some)) for some in (parts[:1], parts[1:]))
+            touched = KeyFilter(with_row_bound(later, upserted), table.key)
             contested = touched.matching(first, table.key).union(later)
             rows = touched.others(first, table.key).union(table.newest_rows(contested))
-        else:
-            rows = table.newest_rows(scan(parts))
+        elif upserted:
+            rows = table.newest_rows(rows)
         return rows.where("NOT _deleted").drop("_commit", "_deleted")
 
     def versions(self, table: Table | str) -> DataFrame:
@@ -146,7 +150,7 @@ class Transaction:
     def written(self, table: Table | str) -> DataFrame:
         """Wait for the write to a table and read back its rows, to derive further outputs from them."""
         added = self._writes[_name(table)].result()
-        return with_known_count(self._store.scan(added).drop("_commit", "_deleted"), added.parts[0].rows)
+        return with_row_bound(self._store.scan(added).drop("_commit", "_deleted"), added.parts[0].rows)
 
     def outcomes(self, table: Table, existing: str, new: str) -> DataFrame:
         """Each key written to a table, with an `outcome` that says whether the table had it before."""
@@ -187,14 +191,17 @@ class Transaction:
         return Part(path, write_counted(rows, self._store.path(path), list(folders)))
 
     def _merge_small_parts(self, contents: _Contents, parts: list[Part]) -> list[Part]:
-        """Keep the number of folders, and of times a row is rewritten, logarithmic in the number of commits."""
+        """Merge the newest parts once there are enough of them and they outweigh the oldest among them.
+
+        So the number of folders, and of times a row is rewritten, stays logarithmic in the table's size.
+        """
         table, fan_in = contents.table, max(settings.MERGE_FAN_IN.get(self._store.spark), 2)
-        while len(parts) >= fan_in and parts[-fan_in].generation == parts[-1].generation:
-            rows = self._store.scan(replace(contents, parts=parts[-fan_in:]))
-            if table.key:
-                rows = table.newest_rows(rows).sortWithinPartitions(*table.key)
-            merged = replace(self._write_part(table, rows, {}), generation=parts[-1].generation + 1)
-            parts = [*parts[:-fan_in], merged]
+        for start in range(len(parts) - fan_in + 1):
+            if parts[start].rows <= sum(part.rows for part in parts[start + 1 :]):
+                rows = self._store.scan(replace(contents, parts=parts[start:]))
+                if table.key:
+                    rows = table.newest_rows(rows).sortWithinPartitions(*table.key)
+                return [*parts[:start], self._write_part(table, rows, {})]
         return parts
 
 
@@ -211,12 +218,16 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The last commit."""
-        for name in self.folder.names("_commits/*.json", last=1):
-            number = int(name.removesuffix(".json"))
-            if number != self._known.number:
-                saved = json.loads(self.folder.read_text(f"_commits/{name}"))
-                tables = {name: _Contents.parse(contents) for name, contents in saved["tables"].items()}
-                self._known = Snapshot(self, number, saved["progress"], tables)
+        number = self._known.number
+        if not number:
+            last = self.folder.last_name("_commits/*.json")
+            number = int(last.removesuffix(".json")) if last else 0
+        while self.folder.has(_commit_file(number + 1)):
+            number += 1
+        if number != self._known.number:
+            saved = json.loads(self.folder.read_text(_commit_file(number)))
+            tables = {name: _Contents.parse(contents) for name, contents in saved["tables"].items()}
+            self._known = Snapshot(self, number, saved["progress"], tables)
         return self._known
 
     def read(self, table: Table | str) -> DataFrame:
@@ -242,9 +253,12 @@ class Store:
             transaction = Transaction(replace(base, tables={}) if afresh else base, pool)
             yield transaction
             written = transaction.finish()
+        for name in written.keys() & base.tables.keys():
+            if written[name].table != base.tables[name].table:
+                raise ValueError(f"{self.folder.location} already holds another kind of table named {name}")
         tables = {name: asdict(contents) for name, contents in (base.tables | written).items()}
         record = json.dumps({"progress": transaction.progress, "tables": tables})
-        self.folder.create_text(f"_commits/{transaction.number:010d}.json", record)
+        self.folder.create_text(_commit_file(transaction.number), record)
         self.register_views([name for name, contents in written.items() if contents.table.key])
 
     def save(self, table: Table | str, rows: DataFrame) -> DataFrame:
@@ -254,10 +268,10 @@ class Store:
         return self.read(table)
 
     def register_views(self, names: list[str] | None = None) -> None:
-        """Make tables available to `spark.sql`, with underscores for the hyphens in their names."""
+        """Make tables available to `spark.sql` under their `view_name`."""
         snapshot = self.snapshot()
         for name in snapshot.tables if names is None else names:
-            snapshot.read(name).createOrReplaceTempView(name.replace("-", "_"))
+            snapshot.read(name).createOrReplaceTempView(snapshot.tables[name].table.view_name)
 
     def unlisted_folders(self) -> list[str]:
         """Folders that the last commit no longer needs, for a retention policy to remove."""

@@ -3,16 +3,18 @@
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.session import streaming_session
 from rollbook.sinks.store import Store
 from rollbook.streaming.batches import BatchWriter, start_stream
-from rollbook.workspace import Folder
+from rollbook.workspace import Folder, write_counted
 
 DEFAULT_BATCHES = 3
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def arrival_batch(rows: DataFrame, batches: int, time: str) -> Column:
     """Numbers rows from 0 into about equal batches by their `time`. Equal times stay together."""
@@ -22,6 +24,12 @@ def arrival_batch(rows: DataFrame, batches: int, time: str) -> Column:
     return sum(((arrived > cut).cast("int") for cut in cuts or []), F.lit(0))
 
 
+def _size_state(session: SparkSession, rows: int) -> None:
+    """Spark never merges small state partitions, and each costs files in every batch, so a short log gets fewer."""
+    useful = max(session.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
+    session.conf.set("spark.sql.shuffle.partitions", min(useful, int(session.conf.get("spark.sql.shuffle.partitions"))))
+
+
 class Replay:
     """Delivers rows, batch after batch, to a folder that Spark's file source watches.
 
@@ -32,13 +40,14 @@ class Replay:
     def __init__(self, rows: DataFrame, store: Store, batches: int = DEFAULT_BATCHES, time: str = "arrived_at"):
         self._store = store
         self._folder = Folder(store.spark, store.path("_replay"))
+        session = streaming_session(store.spark)
         if not self._folder.has("pending"):
             draft = f"draft-{uuid.uuid4().hex}"
             numbered = rows.withColumn("batch", arrival_batch(rows, batches, time))
-            numbered.write.partitionBy("batch").parquet(f"{self._folder.location}/{draft}")
+            _size_state(session, write_counted(numbered, f"{self._folder.location}/{draft}", ["batch"]))
             self._folder.publish(draft, "pending")
         self._folder.make("inbox")
-        reader = streaming_session(store.spark).readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = session.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(f"{self._folder.location}/inbox")
 
     def deliveries(self) -> Iterator[bool]:

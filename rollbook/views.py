@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT, Entity
-from rollbook.operators.skew import HotKeys, KeyFilter
+from rollbook.operators.skew import KeyFilter
 from rollbook.operators.tables import VERSION, before_and_after
-from rollbook.profiles import profile_columns
+from rollbook.profiles import profile_changes
 from rollbook.sinks.store import Snapshot, Table, Transaction
-from rollbook.workspace import row_count, stage, stage_all, with_known_count
+from rollbook.workspace import bounded_union, row_bound, stage, stage_all, with_row_bound
 
 PROFILES = Table(PROFILE.view, (PROFILE.key,))
 
@@ -38,13 +38,11 @@ def affected_records(views: Snapshot, students: DataFrame, enrollments: DataFram
     if not _worth_narrowing(views, INPUTS, [students, enrollments]):
         return held_students, held_enrollments
 
-    changed_students = students.select(STUDENT.key)
-    naming_them = KeyFilter(changed_students, row_count(students)).matching(held_enrollments, STUDENT.key)
-    enrollment_ids = enrollments.select(ENROLLMENT.key).union(naming_them.select(ENROLLMENT.key))
-    held_enrollments = stage(KeyFilter(enrollment_ids).matching(held_enrollments, ENROLLMENT.key))
+    naming_them = KeyFilter(students, STUDENT.key).matching(held_enrollments, STUDENT.key)
+    affected = KeyFilter(enrollments.union(naming_them), ENROLLMENT.key)
+    held_enrollments = stage(affected.matching(held_enrollments, ENROLLMENT.key))
 
-    student_ids = changed_students.union(enrollments.select(STUDENT.key)).union(held_enrollments.select(STUDENT.key))
-    named = KeyFilter(student_ids, sum(map(row_count, (students, enrollments, held_enrollments))))
+    named = KeyFilter(bounded_union(students, enrollments, held_enrollments), STUDENT.key)
     return stage(named.matching(held_students, STUDENT.key)), held_enrollments
 
 
@@ -52,7 +50,7 @@ def merge_changes(changes: DataFrame, entity: Entity, transaction: Transaction)
     """Upsert into an entity's view exactly those records that beat the stored ones."""
     held = _stored(transaction.base, entity, changes)
     if _worth_narrowing(transaction.base, [entity], [changes]):
-        held = KeyFilter(changes.select(entity.key), row_count(changes)).matching(held, entity.key)
+        held = KeyFilter(changes, entity.key).matching(held, entity.key)
     _write_winners(before_and_after(held, changes, entity.key), entity, transaction)
 
 
@@ -71,40 +69,23 @@ def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Tran
     _write_winners(students, STUDENT, transaction)
     _write_winners(enrollments, ENROLLMENT, transaction)
 
-    changed = _profile_changes(students, enrollments)
+    named = enrollments.selectExpr(
+        "stack(2, coalesce(before, after).student_id, coalesce(after, before).student_id) AS student_id"
+    )
+    changed = profile_changes(students, enrollments, like=with_row_bound(named, 2 * row_bound(enrollments)))
     fields = [name if name == PROFILE.key else f"after.{name}" for name in PROFILE.fields]
     transaction.write(PROFILES, changed.select(*fields), deleted=F.isnull(STUDENT.key))
     return changed
 
 
-def _profile_changes(students: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Join each enrollment as it was to its student as they were, then as it is to its student as they are."""
-    now = "coalesce(after, before)"
-    # A new enrollment looks up its student twice, so that null is not a hot key.
-    pairs = enrollments.selectExpr(
-        ENROLLMENT.key, "before AS e0", f"{now} AS e1", "coalesce(before, after).student_id AS student_id"
-    )
-    named = pairs.selectExpr("explode(array(student_id, e1.student_id)) AS student_id")
-    hot = HotKeys(with_known_count(named, 2 * row_count(enrollments)), STUDENT.key)
-    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, "before AS s0"), "left")
-    pairs = pairs.withColumn(STUDENT.key, F.col("e1.student_id"))
-    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, f"{now} AS s1"), "left")
-
-    def profile(student: str, enrollment: str) -> str:
-        fields = ", ".join(profile_columns(student, enrollment))
-        return f"IF({student} IS NULL OR {enrollment} IS NULL, NULL, struct({fields}))"
-
-    profiles = pairs.selectExpr(PROFILE.key, f"{profile('s0', 'e0')} AS before", f"{profile('s1', 'e1')} AS after")
-    return profiles.where("NOT before <=> after")
-
-
 def _stored(views: Snapshot, entity: Entity, changes: DataFrame) -> DataFrame:
-    return views.versions(entity.view).select(*changes.columns) if views.has(entity.view) else changes.limit(0)
+    versions = views.versions(entity.view).select(*changes.columns) if views.has(entity.view) else changes.limit(0)
+    return with_row_bound(versions, views.stored_rows(entity.view))
 
 
 def _worth_narrowing(views: Snapshot, entities: Sequence[Entity], batch: list[DataFrame]) -> bool:
     stored = sum(views.stored_rows(entity.view) for entity in entities)
-    return stored > 0 and stored > settings.NARROW_VIEWS_RATIO.get(views.store.spark) * sum(map(row_count, batch))
+    return stored > 0 and stored > settings.NARROW_VIEWS_RATIO.get(views.store.spark) * sum(map(row_bound, batch))
 
 
 def _write_winners(merged: DataFrame, entity: Entity, transaction: Transaction) -> None:

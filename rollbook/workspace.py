@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _staged_in_scope: ContextVar[list["Folder"] | None] = ContextVar("staged_in_scope", default=None)
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 class Folder:
@@ -33,11 +34,13 @@ class Folder:
     def make(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 
-    def names(self, pattern: str = "*", last: int | None = None) -> list[str]:
-        """The names that match a glob pattern, sorted, or only the `last` few of them."""
-        found = self._files.globStatus(self._child(pattern)) or []
-        start = 0 if last is None else max(len(found) - last, 0)
-        return [found[index].getPath().getName() for index in range(start, len(found))]
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, sorted."""
+        return [status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or []]
+
+    def last_name(self, pattern: str) -> str | None:
+        found = self._files.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -93,18 +96,25 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def row_count(rows: DataFrame) -> int:
-    """`rows.count()`, but only once per DataFrame, and not at all if it was counted while being written."""
-    if rows not in _row_counts:
-        _row_counts[rows] = rows.count()
-    return _row_counts[rows]
+def row_bound(rows: DataFrame) -> int:
+    """A close upper bound on the number of rows. They are counted, once, unless a bound is already known."""
+    if rows not in _row_bounds:
+        _row_bounds[rows] = rows.count()
+    return _row_bounds[rows]
 
 
-def with_known_count(rows: DataFrame, count: int) -> DataFrame:
-    _row_counts[rows] = count
+def with_row_bound(rows: DataFrame, at_most: int) -> DataFrame:
+    """Note a bound for `row_bound`, such as the count taken while the rows were written."""
+    _row_bounds[rows] = at_most
     return rows
 
 
+def bounded_union(*tables: DataFrame) -> DataFrame:
+    """The tables together, with nulls for columns that one lacks, and with the sum of their row bounds."""
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return with_row_bound(united, sum(map(row_bound, tables)))
+
+
 def write_counted(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> int:
     """Write Parquet to a folder that does not exist yet, and return the number of rows."""
     counter = Observation()
@@ -134,7 +144,7 @@ def stage_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
     @inheritable_thread_target(spark)
     def copy(rows: DataFrame, folder: Folder) -> DataFrame:
         count = write_counted(rows, folder.location)
-        return with_known_count(spark.read.schema(rows.schema).parquet(folder.location), count)
+        return with_row_bound(spark.read.schema(rows.schema).parquet(folder.location), count)
 
     with ThreadPoolExecutor(len(tables)) as pool:
         return list(pool.map(copy, tables, folders))

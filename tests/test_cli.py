@@ -13,9 +13,11 @@ def test_generate_serve_and_query(spark, tmp_path):
     data, out, result = (str(tmp_path / name) for name in ("data", "out", "result"))
     main(["generate", data, "--students", "40"], spark)
     main(["serve", "--data-dir", data, "--out-dir", out], spark)
-    query = "SELECT count(*) AS served, (SELECT count(*) FROM students_dlq) AS dead FROM serving_profiles"
+    query = """SELECT (SELECT count(school_id) FROM student_profiles) AS profiles,
+                      (SELECT count(msg_value) FROM student_profiles_log) AS messages,
+                      (SELECT count(*) FROM students_dlq_log) AS dead_letters"""
     main(["sql", out, query, "--result", result], spark.newSession())
-    assert spark.read.parquet(result).collect() == [(40, 0)]
+    assert spark.read.parquet(result).collect() == [(40, 40, 0)]
 
 
 def test_json_from_a_producer_without_a_registry_can_be_recovered(spark, tmp_path):

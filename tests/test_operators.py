@@ -88,7 +88,7 @@ def test_salted_join_equals_a_plain_join(large_spark, how):
 def test_key_filter_broadcasts_only_within_its_bound(large_spark):
     rows = skewed_rows(large_spark, 900).dropna(subset="key")
     for keys, broadcast in ((["hot", "5"], True), (["hot", "5", "8", "absent"], False)):
-        chosen = KeyFilter(large_spark.createDataFrame(keys, "string"))
+        chosen = KeyFilter(large_spark.createDataFrame(keys, "string"), "value")
         assert ("Broadcast" in plan_of(chosen.matching(rows, "key"))) == broadcast
         assert bag(chosen.matching(rows, "key")) == bag(rows.where(F.col("key").isin(keys)))
         assert bag(chosen.others(rows, "key")) == bag(rows.where(~F.col("key").isin(keys)))

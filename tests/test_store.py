@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.skew import KeyFilter
 from rollbook.sinks.store import Store, Table
-from rollbook.workspace import row_count, shared_root, stage, staging_scope
+from rollbook.workspace import row_bound, shared_root, stage, staging_scope
 from tests.support import plan_of
 
 SCORES = Table("scores", ("key",))
@@ -34,7 +34,7 @@ def test_upserts_and_deletes_act_like_a_dict_while_folders_are_merged(large_spar
         assert sorted(store.read(SCORES).collect()) == sorted(expected.items())
     reopened = Store(large_spark, str(tmp_path))
     assert reopened.read("history").count() == reopened.snapshot().stored_rows("history") == 35
-    assert len(reopened.read(SCORES).inputFiles()) == 3
+    assert [part.rows for part in reopened.snapshot().tables["history"].parts] == [20, 10, 5]
     in_use = " ".join(reopened.read(SCORES).inputFiles() + reopened.read("history").inputFiles())
     assert reopened.unlisted_folders() and not any(folder in in_use for folder in reopened.unlisted_folders())
 
@@ -46,10 +46,26 @@ def test_a_small_upsert_leaves_the_rest_unwritten_and_unshuffled(spark, tmp_path
     assert store.snapshot().stored_rows(SCORES) == 53
     assert "LeftAnti" in plan_of(store.read(SCORES))
     assert sorted(store.read(SCORES).collect()) == sorted((first | {1: 7, 99: 8}).items())[1:]
-    some = KeyFilter(spark.createDataFrame([0, 1, 2], "int"))
+    some = KeyFilter(spark.createDataFrame([0, 1, 2], "int"), "value")
     assert sorted(store.snapshot().read(SCORES, some).collect()) == [(1, 7), (2, 0)]
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_load(large_spark, tmp_path):
+    store = Store(large_spark, str(tmp_path))
+    for size in (100, 1, 1, 1, 1):
+        upsert(store, dict.fromkeys(range(size), 0))
+    load, merged = store.snapshot().tables["history"].parts
+    assert (load.rows, merged.rows) == (100, 4) and "/0000000001-" in load.path
+
+
+def test_a_log_cannot_take_the_place_of_a_keyed_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    upsert(store, {1: 1})
+    with pytest.raises(ValueError, match="another kind of table"):
+        store.save(SCORES.name, scores(spark, {2: 2}))
+    assert store.read(SCORES).collect() == [(1, 1)]
+
+
 def test_views_follow_commits_and_snapshots_do_not(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     upsert(store, {1: 1})
@@ -91,7 +107,7 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own_copies(spark):
     kept = stage(spark.range(3))
     before = set(shared.iterdir())
     with staging_scope():
-        assert row_count(stage(spark.range(5))) == 5
+        assert row_bound(stage(spark.range(5))) == 5
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before and kept.count() == 3
 
