@@ -49,27 +49,19 @@ class ForeignKeyJoin:
         """Every emission: the `arrival` of the record that caused it, `op`, the child's key and both records.
 
         A child version is emitted with every version of its parent that stands at some point of its
-        life. Nearly all parents have a short history, and an equi-join on the parent can try it all.
-        Long histories go through a range join, which takes more shuffles but tries nothing in vain.
+        life. For nearly all parents an equi-join can try every such pair. The few with too many pairs
+        go through a range join, which takes more shuffles but tries next to nothing in vain.
         """
-        long_lived = self._long_lived_parents()
-        if long_lived is None:
-            spans = self._child_spans
-            overlaps = self._direct_overlaps(spans, self._parent_spans(self.parents))
+        key, crowded = self.parent_key, self._crowded_parents()
+        spans = self._child_spans.drop("next_parent")
+        if crowded is None:
+            overlaps = self._direct_overlaps(spans, self.parents)
         else:
-            long_versions = self._parent_spans(long_lived.matching(self.parents, self.parent_key)).drop("parent_until")
-            spans, long_versions = stage_all([self._child_spans.drop("next_parent"), long_versions])
-            short_spans, short_parents = (long_lived.others(side, self.parent_key) for side in (spans, self.parents))
-            ranged = range_join(
-                long_lived.matching(spans.drop("old_parent"), self.parent_key),
-                long_versions,
-                self.parent_key,
-                at="parent_arrival",
-                low="arrival",
-                high="until",
-                with_previous=True,
-            )
-            direct = self._direct_overlaps(short_spans, self._parent_spans(short_parents))
+            versions = self._parent_spans(crowded.matching(self.parents, key)).drop("parent_until")
+            spans, versions = stage_all([spans, versions])
+            lives = crowded.matching(spans.drop("old_parent"), key)
+            ranged = range_join(lives, versions, key, "parent_arrival", low="arrival", high="until", with_previous=True)
+            direct = self._direct_overlaps(crowded.others(spans, key), crowded.others(self.parents, key))
             overlaps = direct.unionByName(ranged, allowMissingColumns=True)
 
         upserts = overlaps.selectExpr(
@@ -133,15 +125,19 @@ class ForeignKeyJoin:
         )
         return latest(emissions, key, F.struct("arrival", self.child_key))
 
-    def _long_lived_parents(self) -> KeyFilter | None:
-        most = settings.DIRECT_JOIN_MAX_VERSIONS.get(self.parents.sparkSession)
-        keys = self.parents.groupBy(self.parent_key).count().where(F.col("count") > most).select(self.parent_key)
-        if row_bound(self.parents) <= most or not keys.count():
+    def _crowded_parents(self) -> KeyFilter | None:
+        """The parents for which trying every pair of versions is neither a linear nor a small amount of work."""
+        key, spark = self.parent_key, self.parents.sparkSession
+        versions, pairs = settings.DIRECT_JOIN_MAX_VERSIONS.get(spark), settings.DIRECT_JOIN_MAX_PAIRS.get(spark)
+        if row_bound(self.parents) <= versions:
             return None
-        return KeyFilter(stage(keys), self.parent_key)
+        mentions = self.parents.selectExpr(key, "true AS own").union(self.children.selectExpr(key, "false"))
+        counts = mentions.groupBy(key).agg(F.count_if("own").alias("versions"), F.count("*").alias("mentions"))
+        crowded = counts.where(f"versions > {versions} AND mentions - versions + 1 > {pairs} / versions").select(key)
+        return KeyFilter(stage(crowded), key) if crowded.count() else None
 
-    def _direct_overlaps(self, spans: DataFrame, versions: DataFrame) -> DataFrame:
-        return self._hot_parents.join(spans, versions).where(
+    def _direct_overlaps(self, spans: DataFrame, parents: DataFrame) -> DataFrame:
+        return self._hot_parents.join(spans, self._parent_spans(parents)).where(
             "(until IS NULL OR parent_arrival < until) AND (parent_until IS NULL OR arrival < parent_until)"
         )
 

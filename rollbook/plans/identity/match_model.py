@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import valid_date
 from rollbook.functions.text import folded_name, unless_blank, within_one_edit
 from rollbook.model import STUDENT
+from rollbook.operators.graph import connected_components
 from rollbook.operators.similarity import one_edit_pairs, pair_up
 from rollbook.operators.timeline import previous, scan
 from rollbook.sinks.store import Store
@@ -42,7 +43,9 @@ def student_match_model(
     """Learn match weights for names, birth dates and state ids, and score likely pairs of students with them.
 
     Unlike the fixed rules, the model can outweigh a changed last name or a mistyped birth date.
-    `found_by_rules` is false for the pairs that those rules miss. The weights go to `match-weights`.
+    `found_by_rules` is false for the pairs that those rules miss. A child's ids are linked by a chain
+    of matches and not pair by pair, so each match names the smallest id on its chain as `cluster_id`.
+    The weights go to `match-weights`.
     """
     store = Store(spark, out_dir)
     students = read_current(spark, data_dir, STUDENT, ["state_student_id", "first_name", "last_name", "date_of_birth"])
@@ -51,11 +54,17 @@ def student_match_model(
         compared = stage(compare(candidate_pairs(records)))
         model = MatchModel.fit(records, compared)
         transaction.write(WEIGHTS, model.as_table(spark))
-        scored = model.score(compared)
-        transaction.write(MATCHES, scored.withColumn("is_match", F.col("match_probability") >= threshold))
+        scored = model.score(compared).withColumn("is_match", F.col("match_probability") >= threshold)
+        transaction.write(MATCHES, _with_clusters(scored))
     return store.read(MATCHES)
 
 
+def _with_clusters(scored: DataFrame) -> DataFrame:
+    components = connected_components(scored.where("is_match").select("student_id_a", "student_id_b"))
+    labelled = scored.join(components, F.col("student_id_b") == F.col("node"), "left")
+    return labelled.selectExpr(*scored.columns, "IF(is_match, component, NULL) AS cluster_id")
+
+
 def cleaned(students: DataFrame) -> DataFrame:
     """The fields as they are compared. Birth dates may be padded, carry a time or be written 12/31/2015."""
     year_first = F.regexp_replace(F.trim("date_of_birth"), r"\A(\d\d?)/(\d\d?)/(\d{4})\z", "$3-$1-$2")

@@ -20,8 +20,10 @@ SKEW_MIN_ROWS = Setting("spark.rollbook.skew.minRows", 250_000)
 # Key sets are broadcast as 8-byte hashes up to this many keys, and joined by shuffle beyond it.
 BROADCAST_MAX_KEYS = Setting("spark.rollbook.broadcast.maxKeys", 2_000_000)
 
-# The join changelog compares versions directly for parents with at most this many records.
-DIRECT_JOIN_MAX_VERSIONS = Setting("spark.rollbook.join.maxDirectVersions", 2_000)
+# The join changelog compares each of a parent's records with each child record that names it, as long
+# as the parent has at most this many records or that makes at most this many pairs.
+DIRECT_JOIN_MAX_VERSIONS = Setting("spark.rollbook.join.maxDirectVersions", 64)
+DIRECT_JOIN_MAX_PAIRS = Setting("spark.rollbook.join.maxDirectPairs", 2_000_000)
 
 # A batch first picks the records that it affects out of the stored views if those have over this many
 # times its rows. Otherwise it affects so many that it takes them all.

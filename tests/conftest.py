@@ -28,6 +28,7 @@ def large_spark(spark):
     session.conf.set(settings.SKEW_MIN_ROWS.name, 0)
     session.conf.set(settings.BROADCAST_MAX_KEYS.name, 3)
     session.conf.set(settings.DIRECT_JOIN_MAX_VERSIONS.name, 12)
+    session.conf.set(settings.DIRECT_JOIN_MAX_PAIRS.name, 0)
     session.conf.set(settings.NARROW_VIEWS_RATIO.name, 0)
     session.conf.set(settings.MERGE_FAN_IN.name, 2)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -128,6 +128,13 @@ def test_the_match_model_takes_odd_records(large_spark, awkward_dir):
     assert sound.dropDuplicates(["student_id_a", "student_id_b"]).count() == pairs.count() > 0
 
 
+def test_many_ids_of_one_child_form_one_cluster_without_being_paired_in_full(spark, tmp_path):
+    roster, _ = made_up_roster(1000)
+    roster += [roster[0] | {"student_id": f"C{number}"} for number in range(20)]
+    matches = student_match_model(spark, write_history(tmp_path, roster)).where("student_id_b LIKE 'C%'").collect()
+    assert len(matches) == 20 and {row.cluster_id for row in matches} == {"A0"}
+
+
 def test_a_large_group_of_namesakes_is_paired_in_full(spark, tmp_path):
     names = ["Ann"] * 600 + ["Anna"] * 300
     roster = [student(f"S{number}", first_name=name, date_of_birth="2015-01-01") for number, name in enumerate(names)]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rollbook.plans.front_desk import sql
-from rollbook.plans.front_desk.messages import read_profile_messages
+from rollbook.plans.front_desk.messages import VISIT, read_profile_messages
 from rollbook.plans.front_desk.stored import json_profile_backfill
 from rollbook.plans.front_desk.streamed import (
     JSON_PROFILES,
@@ -21,6 +21,7 @@ from rollbook.plans.front_desk.streamed import (
 from rollbook.plans.lookups.requests import live_view_queries
 from rollbook.sinks.store import Store, Table
 from rollbook.sources.tables import read_table
+from rollbook.streaming.batches import start_stream
 from rollbook.streaming.replay import Replay
 from tests.made_up import write_tables
 from tests.support import assert_same, bag, records, run_sql
@@ -66,6 +67,19 @@ def test_the_live_join_loses_only_pairs_with_a_late_message(inputs, tmp_path):
     assert store.read(NOT_OBJECTS).count() == outcomes["null_value"] + outcomes["not_object"]
 
 
+@pytest.mark.parametrize("join", [VISIT.pairs, VISIT.unmatched])
+def test_messages_are_forgotten_once_window_and_grace_have_passed(spark, tmp_path, join):
+    minutes = spark.range(1000).selectExpr("string(id % 7) AS msg_key", "timestamp_seconds(60 * id) AS arrived_at")
+    store = Store(spark, str(tmp_path))
+    replay = Replay(minutes, store, batches=1)
+    sides = (replay.stream.withColumnRenamed("arrived_at", time) for time in (VISIT.left_time, VISIT.right_time))
+    next(replay.deliveries())
+    query = start_stream(join(*sides), store, lambda rows, transaction: transaction.write("joined", rows))
+    query.awaitTermination()
+    remembered = [sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress]
+    assert remembered[0] > 2000 and remembered[-1] < 100
+
+
 def test_the_backfill_has_every_pair(inputs):
     profiles = read_profile_messages(json_profile_backfill(*inputs)).drop("processed_ms")
     assert_same(profiles, run_sql(sql.VISIT_PROFILES, inputs[1]).drop_columns("is_optional"))
