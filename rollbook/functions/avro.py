@@ -46,20 +46,6 @@ def to_frame(schema_id: int, fields: Sequence[WriterField]) -> Column:
     return F.expr(f"concat({', '.join(parts)})")
 
 
-def frame_size(fields: Sequence[WriterField]) -> Column:
-    """The length of what `to_frame` gives, worked out without building the bytes."""
-    parts = [f"{HEADER_BYTES}L"]
-    for field in fields:
-        column = f"`{field.name}`"
-        if field.is_text:
-            length = f"octet_length({column})"
-            size = f"{length} + IF({length} < 64, 1, {_varint_size(f'2L * {length}', 5)})"
-        else:
-            size = _varint_size(_zigzag(column), MAX_VARINT_BYTES)
-        parts.append(f"IF({column} IS NULL, 1, 1 + {size})" if field.optional else size)
-    return F.expr(" + ".join(parts))
-
-
 def _zigzag(number: str) -> str:
     return f"(shiftleft({number}, 1) ^ shiftright({number}, 63))"
 
@@ -81,8 +67,3 @@ def _length_prefix(text: str) -> str:
     digit = f"chr(shiftright({doubled}, bits) & 127 | IF(shiftright({doubled}, bits) > 127, 128, 0))"
     digits = f"array_join(transform(sequence(0, length(bin({doubled})) - 1, 7), bits -> {digit}), '')"
     return f"IF({doubled} < 128, binary(chr({doubled})), encode({digits}, 'ISO-8859-1'))"
-
-
-def _varint_size(unsigned: str, most: int) -> str:
-    cases = " ".join(f"WHEN shiftrightunsigned({unsigned}, {7 * size}) = 0 THEN {size}" for size in range(1, most))
-    return f"CASE {cases} WHEN {unsigned} IS NOT NULL THEN {most} END"

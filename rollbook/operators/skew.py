@@ -37,6 +37,13 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0).cast("long")
 
 
+def _require_same_types(keys: DataFrame, other_keys: DataFrame) -> None:
+    """Equal values of different types have different hashes, and would silently fail to match."""
+    types, other_types = ([kind for _, kind in side.dtypes] for side in (keys, other_keys))
+    if types != other_types:
+        raise TypeError(f"Cannot match keys of types {types} with keys of types {other_types}")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,11 +80,12 @@ class HotKeys:
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
         """Equi-join on the key, spreading each hot key's rows of `many` and copying its rows of `few`.
 
-        Adaptive execution cannot split a skewed join when one side is an aggregate or a window on
-        the join key, which is the usual case here. `how` must not preserve the rows of `few`.
+        `how` must not preserve the rows of `few`. Both sides are shuffled afresh, so adaptive
+        execution can still split what salting cannot, such as a flood of identical rows.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted join cannot be of type {how}")
+        _require_same_types(many.select(*self.key), few.select(*self.key))
         hashed = key_hash(self.key)
         if self.pieces:
             entries = ", ".join(f"{hot}L, {pieces}" for hot, pieces in self.pieces.items())
@@ -109,7 +117,7 @@ class KeyFilter:
     def __init__(self, rows: DataFrame, key: str | Sequence[str]):
         """The keys are the values of `key` in `rows`."""
         self._at_most = row_bound(rows)
-        self._hashes = rows.select(key_hash(as_list(key)).alias("_key_hash"))
+        self._keys = rows.select(*as_list(key))
 
     def matching(self, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
         return self._join(rows, key, "left_semi")
@@ -119,8 +127,9 @@ class KeyFilter:
         return self._join(rows, key, "left_anti")
 
     def _join(self, rows: DataFrame, key: str | Sequence[str], how: str) -> DataFrame:
+        _require_same_types(rows.select(*as_list(key)), self._keys)
         hashed = rows.withColumn("_key_hash", key_hash(as_list(key)))
-        hashes = self._hashes.distinct()
+        hashes = self._keys.select(key_hash(self._keys.columns).alias("_key_hash")).distinct()
         if self._at_most <= settings.BROADCAST_MAX_KEYS.get(rows.sparkSession):
             return hashed.join(F.broadcast(hashes), "_key_hash", how).select(*rows.columns)
         return salted_join(hashed, hashes, "_key_hash", how).select(*rows.columns)

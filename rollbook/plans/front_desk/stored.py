@@ -56,7 +56,7 @@ def json_student_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per partition how far behind the newest earlier one messages come, to judge window and grace."""
+    """Measure how far out of order each partition's messages are, to see whether window and grace suffice."""
     times = read_json_topics(spark, data_dir).selectExpr(
         "topic", "partition_no", "log_offset", "unix_micros(msg_ts) AS ts"
     )

@@ -17,14 +17,17 @@ from rollbook.views import PROFILES
 from rollbook.workspace import stage_all
 
 
-def profile_build_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def profile_build_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, handover: str | None = None
+) -> DataFrame:
     """Run the whole service once and return the stored profile view.
 
     Writes a dead-letter log per topic, the three views, the changelog, the profile topic and the
-    serving table in one commit. Running it again gives the same outputs.
+    serving table in one commit. Running it again gives the same outputs. To go on with a stream
+    afterwards, give a `handover` time: later messages are then left to the stream.
     """
     service = ProfileService(Store(spark, out_dir), read_registry(spark, data_dir))
-    service.load(read_input_topics(spark, data_dir))
+    service.load(read_input_topics(spark, data_dir), handover)
     return service.store.read(PROFILES)
 
 

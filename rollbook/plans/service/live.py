@@ -30,7 +30,7 @@ def profile_service_stream(
     Where the stream is cut into batches makes no difference.
     """
     service = ProfileService(Store(spark, out_dir), read_registry(spark, data_dir))
-    Replay(read_input_topics(spark, data_dir), service.store, batches).run(service.apply)
+    Replay(service.not_loaded(read_input_topics(spark, data_dir)), service.store, batches).run(service.apply)
     return service.store.read(SERVING)
 
 

@@ -24,7 +24,7 @@ from rollbook.sinks.store import Store, Transaction
 from rollbook.sinks.topics import DEFAULT_PARTITIONS, MAX_MESSAGE_BYTES, framed, message_size, with_positions
 from rollbook.sources.messages import change_log, dead_letters, decode, without_read_bytes
 from rollbook.sources.registry import Registry
-from rollbook.streaming.batches import start_stream
+from rollbook.streaming.batches import has_stream, start_stream
 from rollbook.views import PROFILES, SERVING, affected_records, entity_table
 from rollbook.workspace import bounded_union, row_bound, stage_all, with_row_bound
 
@@ -108,6 +108,8 @@ class ProfileService:
         With a `handover` time, only the messages that arrived before it are loaded. The time is
         committed with the outputs, and a stream on the same store takes just the others.
         """
+        if has_stream(self.store):
+            raise ValueError("A stream writes to this store and would not notice a reload; load into a new store")
         with self.store.transaction(afresh=True) as transaction:
             self.apply(messages.where(F.col("arrived_at") < instant(handover)) if handover else messages, transaction)
             transaction.progress["handover"] = handover
@@ -117,7 +119,9 @@ class ProfileService:
         return self.store.snapshot().progress.get("handover")
 
     def not_loaded(self, messages: DataFrame) -> DataFrame:
-        """The messages from the handover time on, or all of them if there was no handover."""
+        """The messages from the handover time on, or all of them if nothing was loaded in bulk."""
+        if not self.handover and "handover" in self.store.snapshot().progress:
+            raise ValueError("This store was loaded without a handover time, so a stream would repeat its messages")
         return messages.where(F.col("arrived_at") >= instant(self.handover)) if self.handover else messages
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -20,7 +20,7 @@ def read_frame(column: str, registry: Registry, subject: str, entity: Entity, fi
 def decode(messages: DataFrame, registry: Registry, entity: Entity, fields: list[str] | None = None) -> DataFrame:
     """Add to each message its `schema_id` and either a `record` or the `reason` why it has none.
 
-    Bad bytes never raise an error. The key plays no part, and content is not judged: an impossible
+    Bad bytes never raise an error. The key plays no part, and content is not checked: an impossible
     date is readable, while a null value is not and deletes nothing. The whole body is always
     checked, even if only some `fields` are wanted.
     """

@@ -9,6 +9,13 @@ from rollbook.sinks.store import Store, Transaction
 
 BatchWriter = Callable[[DataFrame, Transaction], object]
 
+_CHECKPOINT = "_progress"
+
+
+def has_stream(store: Store) -> bool:
+    """Whether a stream has saved its progress in the store."""
+    return store.folder.has(_CHECKPOINT)
+
 
 def start_stream(
     stream: DataFrame, store: Store, write: BatchWriter, output_mode: str = "append", every: str | None = None
@@ -33,4 +40,4 @@ def start_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", store.path("_progress")).start()
+    return writer.option("checkpointLocation", store.path(_CHECKPOINT)).start()

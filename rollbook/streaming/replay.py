@@ -44,7 +44,7 @@ class Replay:
         if not self._folder.has("pending"):
             draft = f"draft-{uuid.uuid4().hex}"
             numbered = rows.withColumn("batch", arrival_batch(rows, batches, time))
-            _size_state(session, write_counted(numbered, f"{self._folder.location}/{draft}", ["batch"]))
+            _size_state(session, write_counted(numbered, f"{self._folder.location}/{draft}", ["batch"], lasting=False))
             self._folder.publish(draft, "pending")
         self._folder.make("inbox")
         reader = session.readStream.schema(rows.schema).option("recursiveFileLookup", True)

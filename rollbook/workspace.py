@@ -115,10 +115,14 @@ def bounded_union(*tables: DataFrame) -> DataFrame:
     return with_row_bound(united, sum(map(row_bound, tables)))
 
 
-def write_counted(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> int:
-    """Write Parquet to a folder that does not exist yet, and return the number of rows."""
+def write_counted(rows: DataFrame, location: str, partition_by: Sequence[str] = (), lasting: bool = True) -> int:
+    """Write Parquet to a folder that does not exist yet, and return the number of rows.
+
+    Dictionary encoding saves space but takes a third of the time, so only `lasting` files get it.
+    """
     counter = Observation()
-    rows.observe(counter, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(location)
+    writer = rows.observe(counter, F.count("*").alias("rows")).write.option("parquet.enable.dictionary", lasting)
+    writer.partitionBy(*partition_by).parquet(location)
     return counter.get["rows"]
 
 
@@ -143,7 +147,7 @@ def stage_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
 
     @inheritable_thread_target(spark)
     def copy(rows: DataFrame, folder: Folder) -> DataFrame:
-        count = write_counted(rows, folder.location)
+        count = write_counted(rows, folder.location, lasting=False)
         return with_row_bound(spark.read.schema(rows.schema).parquet(folder.location), count)
 
     with ThreadPoolExecutor(len(tables)) as pool:

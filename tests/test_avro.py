@@ -7,10 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.functions.avro import frame_size
 from rollbook.functions.avro_body import read_bodies
 from rollbook.model import STUDENT
-from rollbook.sinks.topics import framed
+from rollbook.sinks.topics import framed, message_size
 from rollbook.sources.messages import dead_letters, decode, readable
 from rollbook.sources.registry import Registry, WriterSchema, initial_registry, read_registry
 from rollbook.sources.tables import RAW_LOG_SCHEMA
@@ -80,8 +79,10 @@ def test_encoding_and_size_at_every_change_of_width(spark):
     numbers = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)]
     rows = [student("S", number) for number in [*numbers, 2**63 - 1, -(2**63), None]]
     rows += [student("x" * length) for length in (0, 63, 64, 8191, 8192, 2**20 - 1, 2**20)] + [student("é" * 32)]
-    encoded = spark.createDataFrame(rows, STUDENT.schema).select(framed(REGISTRY[1]), frame_size(REGISTRY[1].fields))
-    assert [tuple(row) for row in encoded.collect()] == [(frame(1, row), len(frame(1, row))) for row in rows]
+    encoded = spark.createDataFrame(rows, STUDENT.schema).select(
+        framed(REGISTRY[1]), message_size("student_id", REGISTRY[1])
+    )
+    assert encoded.collect() == [(frame(1, row), len(row["student_id"].encode() + frame(1, row))) for row in rows]
 
 
 @settings(deadline=None, database=None)

@@ -85,6 +85,14 @@ def test_salted_join_equals_a_plain_join(large_spark, how):
     assert bag(hot.join(many, few, how)) == bag(many.join(few, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    longs, ints = spark.range(3), spark.range(3).selectExpr("int(id) AS id")
+    with pytest.raises(TypeError):
+        salted_join(longs, ints, "id")
+    with pytest.raises(TypeError):
+        KeyFilter(ints, "id").matching(longs, "id")
+
+
 def test_key_filter_broadcasts_only_within_its_bound(large_spark):
     rows = skewed_rows(large_spark, 900).dropna(subset="key")
     for keys, broadcast in ((["hot", "5"], True), (["hot", "5", "8", "absent"], False)):

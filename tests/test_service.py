@@ -91,9 +91,12 @@ def test_the_model_and_the_join_tell_the_story(spark, story_dir):
 
 
 def test_a_bulk_run_and_its_rerun(spark, data_dir, history, tmp_path):
+    store, runs = Store(spark, str(tmp_path)), []
     for _ in range(2):
         profile_build_batch(spark, data_dir, str(tmp_path))
-    assert_all_outputs_match(Store(spark, str(tmp_path)), history)
+        runs.append({table: bag(store.read(table)) for table in store.snapshot().tables})
+    assert runs[0] == runs[1]
+    assert_all_outputs_match(store, history)
 
 
 def test_a_restart_loses_and_repeats_nothing(spark, data_dir, history, tmp_path):
@@ -119,6 +122,17 @@ def test_a_stream_over_whole_topics_skips_what_was_loaded(spark, data_dir, histo
     assert_all_outputs_match(service.store, history)
 
 
+def test_bulk_runs_and_streams_share_a_store_only_through_a_handover(spark, story_dir, tmp_path):
+    loaded, streamed = (ProfileService(Store(spark, str(tmp_path / name)), REGISTRY) for name in ("loaded", "streamed"))
+    loaded.load(read_input_topics(spark, story_dir))
+    with pytest.raises(ValueError, match="without a handover time"):
+        loaded.start(stream_input_topics(spark, story_dir))
+
+    streamed.start(stream_input_topics(spark, story_dir)).awaitTermination()
+    with pytest.raises(ValueError, match="load into a new store"):
+        streamed.load(read_input_topics(spark, story_dir))
+
+
 def test_a_message_of_exactly_the_limit_is_sent_and_a_longer_one_only_stored(spark, tmp_path):
     known, fitting, longer = student("S1"), enrollment("E1", "S1", exit_date=""), enrollment("E2", "S1", exit_date="x")
     limit = len(b"E1" + frame(3, profile(known, fitting)))
