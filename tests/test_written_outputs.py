@@ -11,10 +11,17 @@ from rollbook.plans.serving.repairs import serving_reconciliation, student_erasu
 from rollbook.plans.serving.writes import serving_delete_by_key, serving_table_upsert
 from rollbook.plans.topics import sql
 from rollbook.plans.topics.publish import profile_topic_publish, records_publish_avro, records_publish_json
-from rollbook.plans.topics.rewrite import ARCHIVE, enrollment_avro_decode, topic_rekey, topic_schema_migration
+from rollbook.plans.topics.rewrite import (
+    ARCHIVE,
+    compact_log,
+    dead_letter_recovery,
+    enrollment_avro_decode,
+    topic_rekey,
+    topic_schema_migration,
+)
 from rollbook.sinks.store import Store
 from rollbook.sources.tables import read_topic
-from tests.made_up import enrollment, student, write_history, write_tables
+from tests.made_up import enrollment, frame, message, student, write_history, write_tables
 from tests.support import assert_same, bag, records, run_sql
 
 
@@ -70,6 +77,24 @@ def test_migration_keeps_or_quarantines_every_message(spark, awkward_dir, tmp_pa
         assert_same(both, read_topic(spark, awkward_dir, entity).select(kept))
 
 
+def test_compaction_keeps_deletes_unless_told_otherwise(spark, tmp_path):
+    log = [message(0, b"old", b"a"), message(1, None, b"a"), message(2, b"kept", b""), message(3, b"keyless")]
+    data_dir = write_tables(tmp_path, student_topic=log)
+    for drop_deletes, offsets in ((False, {1, 2}), (True, {2})):
+        assert {row.log_offset for row in compact_log(spark, data_dir, drop_deletes=drop_deletes).collect()} == offsets
+
+
+def test_recovery_resends_what_fits_and_keeps_the_rest_unchanged(spark, tmp_path):
+    # The flawed message is made up for the test.
+    fitting, flawed = (json.dumps(student("S1", clock)).encode() for clock in (5, "yesterday"))
+    data_dir = write_tables(tmp_path, student_topic=[message(0, fitting, b"k0"), message(1, flawed, b"k1")])
+    store = Store(spark, str(tmp_path / "out"))
+    dead_letter_recovery(spark, data_dir, store.folder.location)
+    outputs = {"students-resend": (b"k0", frame(1, student("S1", 5))), "students-dlq": (b"k1", flawed)}
+    for table, expected in outputs.items():
+        assert store.read(table).select("msg_key", "msg_value").collect() == [expected]
+
+
 def test_restoring_sets_skipped_messages_aside_unchanged(spark, awkward_dir, tmp_path):
     profile_view_restore(spark, awkward_dir, str(tmp_path))
     skipped = Store(spark, str(tmp_path)).read(PROFILE.dead_letter_topic).drop("reason")
