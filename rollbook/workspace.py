@@ -50,11 +50,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear whole, or fail if the name is taken."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
@@ -76,6 +79,8 @@ class _StagingFolder(Folder):
         self._files.delete(self._path(self.location), True)
 
     def remove_on_exit(self) -> None:
+        # Hadoop ignores the request for a path that does not exist yet.
+        self._files.mkdirs(self._path(self.location))
         self._files.deleteOnExit(self._path(self.location))
 
 
@@ -126,29 +131,35 @@ def write_counted(rows: DataFrame, location: str, partition_by: Sequence[str] =
     return counter.get["rows"]
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new shared folder that lasts until the enclosing `staging_scope` ends, or else the application does."""
+    folder, scope = _StagingFolder(spark), _staged_in_scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors, and later readers still prune
-    columns. The copy lasts until the enclosing `staging_scope` ends, or else the application does.
+    columns. The copy lasts as long as a `scratch_folder` does.
     """
     return stage_all([rows])[0]
 
 
 def stage_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
     """`stage` for tables that do not depend on each other, as concurrent jobs."""
-    spark, scope = tables[0].sparkSession, _staged_in_scope.get()
-    folders = [_StagingFolder(spark) for _ in tables]
-    for folder in folders:
-        if scope is None:
-            folder.remove_on_exit()
-        else:
-            scope.append(folder)
+    spark = tables[0].sparkSession
+    folders = [scratch_folder(spark) for _ in tables]
 
     @inheritable_thread_target(spark)
     def copy(rows: DataFrame, folder: Folder) -> DataFrame:
-        count = write_counted(rows, folder.location, lasting=False)
-        return with_row_bound(spark.read.schema(rows.schema).parquet(folder.location), count)
+        location = f"{folder.location}/rows"
+        count = write_counted(rows, location, lasting=False)
+        return with_row_bound(spark.read.schema(rows.schema).parquet(location), count)
 
     with ThreadPoolExecutor(len(tables)) as pool:
         return list(pool.map(copy, tables, folders))
