@@ -1,7 +1,8 @@
 """Byte n-gram language models, one per language, with interpolated modified Kneser-Ney smoothing.
 
-Spark counts every n-gram of the corpus and derives the model from those counts; nothing is sampled or pruned.
-Tasks look probabilities up in sorted arrays of hashes. Bytes serve all scripts alike and need no vocabulary.
+Spark counts every n-gram of the corpus and derives the model from those counts. Tasks look probabilities up in
+sorted arrays of hashes. Bytes serve all scripts alike and need no vocabulary. An n-gram that occurs just once
+leaves all its mass to the shorter ones, since otherwise gibberish in the corpus would vouch for itself.
 
 An n-gram is a number, its *gram*: a 1 followed by its bytes as base-256 digits. A text is preceded by zero bytes.
 A model is a table of `language`, `gram` and `weight`. A positive gram has the discounted probability of its last
@@ -177,7 +178,7 @@ def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _adjusted_counts(corpus: DataFrame, order: int) -> DataFrame:
-    """How often each longest n-gram occurs, and after how many different bytes each shorter one does."""
+    """Each n-gram's `occurrences` and `count`, which for a shorter one is the number of different bytes before it."""
 
     def merged(held: dict[np.int64, list]) -> Iterator[pa.RecordBatch]:
         while held:
@@ -200,9 +201,11 @@ def _adjusted_counts(corpus: DataFrame, order: int) -> DataFrame:
         yield from merged(held)
 
     partial = map_batches(corpus, count_grams, "language long, gram long, count long")
-    levels = {order: stage(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))}
+    longest = stage(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+    levels = {order: longest.withColumn("occurrences", F.col("count"))}
     for n in range(order - 1, 0, -1):
-        levels[n] = levels[n + 1].groupBy("language", (F.col("gram") % 256**n + 256**n).alias("gram")).count()
+        suffixes = levels[n + 1].groupBy("language", (F.col("gram") % 256**n + 256**n).alias("gram"))
+        levels[n] = suffixes.agg(F.count("*").alias("count"), F.sum("occurrences").alias("occurrences"))
     return reduce(DataFrame.unionByName, (counts.withColumn("n", F.lit(n)) for n, counts in levels.items()))
 
 
@@ -217,7 +220,7 @@ def _discounts() -> Column:
 def _estimate(counts: DataFrame) -> DataFrame:
     discounts = counts.groupBy("language", "n").agg(_discounts().alias("discounts"))
     counts = salted_join(counts, stage(discounts), ["language", "n"])
-    counts = counts.withColumn("discount", F.element_at("discounts", F.least("count", F.lit(3)).cast("int")))
+    counts = counts.withColumn("discount", F.expr("IF(occurrences = 1, 1D, discounts[int(least(count, 3)) - 1])"))
     # A context has at most 256 successors.
     contexts = counts.groupBy("language", F.shiftright("gram", 8).alias("context")).agg(
         F.collect_list(F.struct("gram", (F.col("count") - F.col("discount")).alias("mass"))).alias("successors"),
@@ -226,4 +229,7 @@ def _estimate(counts: DataFrame) -> DataFrame:
     )
     own_entry = F.struct((-F.col("context")).alias("gram"), F.col("left").alias("mass"))
     masses = contexts.select("language", "total", F.inline(F.array_append("successors", own_entry)))
-    return masses.selectExpr("language", "gram", "CAST(mass / total AS FLOAT) AS weight")
+    # What is not listed has no probability of its own and, as a context, leaves everything.
+    return masses.where("IF(gram > 0, mass > 0, mass < total)").selectExpr(
+        "language", "gram", "CAST(mass / total AS FLOAT) AS weight"
+    )
