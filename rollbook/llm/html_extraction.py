@@ -118,9 +118,11 @@ def _content_region(page: LineReader, dense: list[int], furniture: set[Element])
         region = _within(page, lambda element: element is article)
         return [line for line in lines if line.element in region and not _is_link_list(line)]
 
+    with_prose = {lines[number].element.container for number in dense if lines[number].element.block.tag == "p"}
+
     def continues(element: Element) -> bool:
         alike = (element.parent, element.tag, element.classes) == (core.parent, core.tag, core.classes)
-        return element is core or alike and element in weights
+        return element is core or alike and element in with_prose
 
     region = _within(page, continues)
     inside = [number for number, line in enumerate(lines) if line.element in region]
