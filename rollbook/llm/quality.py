@@ -40,7 +40,8 @@ def judge_quality(
     worded lines that equal an earlier one, and `n_repeat_words` the words in three-word runs that occur twice.
     `base_failed` means under `min_words` words, or over `max_repeat_percent` repeated ones. Other documents are
     `kept` if their log perplexity is within `fence` interquartile ranges, or at least `min_margin`, of the
-    quartiles of such documents in their `lang`. The models, of byte n-grams of `order`, are counted on `docs`.
+    quartiles of such documents in their `lang`. A short text's figure is noisier, so each gets a further
+    1 / sqrt(n_words) on both sides. The models, of byte n-grams of `order`, are counted on all of `docs`.
 
     A null text is empty. A text without letters has no perplexity and is not kept. Rows with a null `lang` are a
     language of their own, and a language in which all fail has null limits. Long texts are measured whole. A
@@ -53,7 +54,10 @@ def judge_quality(
     measured = stage(measured.withColumn("base_failed", failed))
 
     bands = _bands(measured.where("NOT base_failed AND perplexity IS NOT NULL"), fence, min_margin)
-    return salted_join(measured, stage(bands), "language", "left").selectExpr(
+    noise = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
+    limits = {"min_perplexity": F.exp(F.col("low") - noise), "max_perplexity": F.exp(F.col("high") + noise)}
+    judged = salted_join(measured, stage(bands), "language", "left").withColumns(limits)
+    return judged.selectExpr(
         "doc_id",
         "lang",
         *MEASURES,
@@ -66,13 +70,13 @@ def judge_quality(
 
 
 def _bands(measured: DataFrame, fence: float, min_margin: float) -> DataFrame:
-    """Each language's limits, from a histogram whose size depends on the range of perplexities and not on the rows."""
+    """Each language's limits of the log perplexity, from a histogram whose size does not depend on the rows."""
     histogram = measured.groupBy("language", F.round(F.log("perplexity") / _STEP).alias("step")).count()
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
     low, high = (_STEP * F.min(F.when(F.col("share") >= quartile, F.col("step"))) for quartile in (0.25, 0.75))
     margin = F.greatest(fence * (high - low), F.lit(min_margin))
-    limits = F.exp(low - margin).alias("min_perplexity"), F.exp(high + margin).alias("max_perplexity")
+    limits = (low - margin).alias("low"), (high + margin).alias("high")
     return histogram.withColumn("share", share).groupBy("language").agg(*limits)
 
 
