@@ -1,31 +1,58 @@
 """Strict JSON objects in and out of text columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEAL = "seal_5f0c1e7a9b3d4c28"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# Everything from the end of the last match up to the next number that is not inside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"{skipped})*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_SHORT_NUMBER = r"|[0-9.eE+-]{1,99}+(?![0-9.eE+-])"
+
 
 def json_object(text: Column, members: list[str], member_type: str = "string") -> Column:
     """A struct of the named top-level members, or null unless `text` is exactly one JSON object.
 
-    As `string`, members that are not strings give their JSON text. As `variant` they keep their
-    JSON type, for `is_json_type`. Absent members are null, and of a repeated name the last counts.
-
-    `from_json` stops at the end of the first value and would accept trailing junk. So the text is
-    parsed as the first item of an array whose second and last item must be a known seal.
+    As `string`, members that are not strings give their JSON text, without spacing and with every number as it
+    was written. As `variant` they keep their JSON type, for `is_json_type`, unless they are numbers of a hundred
+    digits. Absent members are null, and of a repeated name the last counts. Nesting may be 1,000 levels deep.
     """
-    fields = ", ".join(f"`{name}`: {member_type}" for name in members)
-    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, broken string"
-    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def unwrap(parsed: Column) -> Column:
-        items = parsed[_SEAL]
-        sealed = parsed["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL]
-        return F.when(sealed, F.get(items, 0).dropFields(_SEAL))
+    def parse(mark: int, skipped: str = "") -> Column:
+        # The parser would round a number, or refuse a long one. So it gets to see ["1.50",0] for 1.50.
+        shielded = F.regexp_replace(text, _UP_TO_NUMBER.format(skipped=skipped), f'$1["$2",{mark}]')
+        return _parse(shielded, ", ".join(f"`{name}`: {member_type}" for name in members))
+
+    def restore(parsed: Column) -> Column:
+        def member(name: str) -> Column:
+            # A string may happen to look shielded, but then it does not change with the mark.
+            has_numbers = parsed[name].contains('",0]') & (parsed[name] != parse(mark=1)[name])
+            bare = F.regexp_replace(parsed[name], r'\["([0-9.eE+-]++)",0]', "$1")
+            return F.when(has_numbers, bare).otherwise(parsed[name]).alias(name)
+
+        return F.when(parsed.isNotNull(), F.struct(*map(member, members)))
+
+    # Parsers stop at the end of the first value, so junk after a bracket that ends the array early would pass.
+    ends_early = text.contains("]") & F.json_array_length(F.concat(F.lit("["), text)).isNotNull()
+    parsed = _let(parse(mark=0), restore) if member_type == "string" else parse(0, _SHORT_NUMBER)
+    return F.when(~ends_early, parsed)
+
+
+def _parse(text: Column, fields: str) -> Column:
+    """The text as the only item of an array, where anything after its first value is an error."""
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit("]}"))
+
+    def only_item(parsed: Column) -> Column:
+        return F.when(parsed["broken"].isNull() & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+
+    return _let(F.from_json(wrapped, f"items array<struct<{fields}>>, broken string", _STRICT), only_item)
+
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing the value once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_json_type(member: Column, *types: str) -> Column:

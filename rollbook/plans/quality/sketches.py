@@ -14,8 +14,8 @@ STUDENT_SKETCHES = Table("district_student_sketches", ("district_id", "month"))
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
-# A quantile is off by at most this fraction's inverse of the rows.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size places a quantile within about 0.04% of the rows.
+_QUANTILE_SKETCH_SIZE = 8192
 
 # With this many counters, a count is too high by less than 0.1% of the rows.
 _TRACKED_VALUES = 3000
@@ -53,9 +53,11 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per district the median and tail delay between a source's update and its arrival."""
     stamped = read_table(spark, data_dir, "enrollment_changes").where("updated_at > 0")
     lags = stamped.selectExpr("seq", "district_id", "unix_millis(arrived_at) - updated_at AS lag").distinct()
+    # Unlike `percentile_approx`, this sketch does not round its values to doubles.
+    sketch = f"kll_sketch_agg_bigint(lag, {_QUANTILE_SKETCH_SIZE})"
     summary = lags.groupBy("district_id").agg(
         F.count("*").alias("records"),
-        F.percentile_approx("lag", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
+        F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array(0.5D, 0.9D, 0.99D))").alias("quantiles"),
         F.max("lag").alias("max_lag_ms"),
     )
     quantiles = (f"quantiles[{place}] AS p{percent}_ms" for place, percent in enumerate((50, 90, 99)))

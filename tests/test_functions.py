@@ -1,8 +1,10 @@
 """Column functions. The broken JSON is made up for the tests."""
 
 import itertools
+import json
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import instant, school_year_start, utc_day, utc_hour, utc_month, valid_date
@@ -31,6 +33,22 @@ def test_only_one_strict_json_object_is_an_object(spark):
     assert_maps(spark, json_object(F.col("text"), ["a"]), dict.fromkeys(broken) | members)
 
 
+def test_json_numbers_keep_their_text(spark):
+    numbers = ["20260001.0", "12345678901234567890.5", "1e400", "-0", "1.50", "1E+2", "9" * 1200]
+    values = {number: number for number in numbers} | {'{"n": [1.10, "2"]}': '{"n":[1.10,"2"]}', '["1",0]': '["1",0]'}
+    values |= {json.dumps(text): text for text in ('["1.0",0]', 'say "1.0" \\', "1.0")}
+    assert_maps(spark, json_object(F.col("text"), ["a"])["a"], {f'{{"a": {x}}}': text for x, text in values.items()})
+
+
+@pytest.mark.parametrize("member_type", ["string", "variant"])
+def test_extra_json_members_do_not_matter_and_no_junk_passes(spark, member_type):
+    extras = [f'"b": {"9" * 1200}', f'"b": {"[" * 900}{"]" * 900}', '"items": "x", "broken": "y"']
+    broken = ['{"a": "x"}]}', '{"a": "x"}],"items":[{}', '{1: 2}', '{"a": 1.}', '{"a": -}', '{"a": 1 2}', '{"a": +1}']
+    expected = {f'{{{extra}, "a": "x"}}': "x" for extra in extras} | dict.fromkeys(broken, "no object")
+    parsed = json_object(F.col("text"), ["a"], member_type)
+    assert_maps(spark, F.when(parsed.isNull(), "no object").otherwise(parsed["a"].cast("string")), expected)
+
+
 def test_json_integers_have_64_bits_and_no_fraction_or_exponent(spark):
     verdicts = {"-1": True, str(2**63 - 1): True, str(2**63): False, "1.0": False, "1e3": False, '"1"': False}
     is_integer = is_json_type(json_object(F.col("text"), ["a"], "variant")["a"], "BIGINT")
