@@ -7,6 +7,7 @@ each of its code points, and an equi-join on those hashes meets only true pairs.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +28,19 @@ def deletion_hashes(text: str) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def hash_deletions(texts: pa.Array) -> pa.Array:
-        hashes = []
-        for value in texts.to_pylist():
-            codes = np.frombuffer(value.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
-            heads = np.zeros(len(codes) + 1, dtype=np.uint64)
-            np.cumsum(codes * np.cumprod(np.full(len(codes), base)), out=heads[1:])
-            whole = heads[-1:]
-            hashes.append(np.concatenate([whole, heads[:-1] + (whole - heads[1:]) * inverse]).view(np.int64))
-        return pa.array(hashes, pa.list_(pa.int64()))
+        # One extra place before each text holds the hash of the whole.
+        sizes = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), " ")[0].as_py()
+        codes = np.frombuffer(f" {joined}".encode("utf-32-le"), np.uint32)[: offsets[-1]] + np.uint64(1)
+        codes[offsets[:-1]] = 0
+        terms = codes * np.cumprod(np.full(len(codes), base))
+        sums = np.cumsum(terms)
+        start, end = (np.repeat(at, sizes) for at in (offsets[:-1], offsets[1:] - 1))
+        rest_shift = np.where(codes > 0, inverse, np.uint64(1))
+        hashes = sums - terms - sums[start] + (sums[end] - sums) * rest_shift
+        hashes *= np.cumprod(np.full(len(codes), inverse))[start]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
 
     return hash_deletions(text)
 
@@ -53,16 +59,17 @@ def one_edit_pairs(items: DataFrame, item_id: str, block: list[str], text: str)
     variants = stage(hopeful.select("_block", F.col(item_id).alias("_id"), hashes))
 
     shortened, others = variants.where("_lost > 0"), variants.withColumnRenamed("_id", "_other")
-    replaced = shortened.join(others, ["_block", "_hash", "_lost"]).where("_id < _other")
-    inserted = shortened.join(others.where("_lost = 0").drop("_lost"), ["_block", "_hash"]).where("_id != _other")
-    pairs = pair_up(replaced.unionByName(inserted).select("_id", "_other"), items.drop("_block"), item_id)
+    whole = others.where("_lost = 0").drop("_lost")
+    replaced = salted_join(shortened, others, ["_block", "_hash", "_lost"], like=variants).where("_id < _other")
+    inserted = salted_join(shortened, whole, ["_block", "_hash"], like=variants).where("_id != _other")
+    pairs = _pair_up(replaced.unionByName(inserted).select("_id", "_other"), items.drop("_block"), item_id)
 
     # Hashes can collide, so the texts have the last word.
     same_block = " AND ".join(f"a.{name} = b.{name}" for name in block)
     return pairs.where(same_block).where(within_one_edit(F.col(f"a.{text}"), F.col(f"b.{text}")))
 
 
-def pair_up(ids: DataFrame, items: DataFrame, item_id: str) -> DataFrame:
+def _pair_up(ids: DataFrame, items: DataFrame, item_id: str) -> DataFrame:
     """Each distinct pair in two columns of `ids` as its items, the structs `a` and `b`, smaller id first."""
     pairs = ids.toDF("one", "other").selectExpr("least(one, other) AS _a", "greatest(one, other) AS _b").distinct()
     for side in ("a", "b"):

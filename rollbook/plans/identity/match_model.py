@@ -16,7 +16,7 @@ from rollbook.functions.dates import valid_date
 from rollbook.functions.text import folded_name, unless_blank, within_one_edit
 from rollbook.model import STUDENT
 from rollbook.operators.graph import connected_components
-from rollbook.operators.similarity import one_edit_pairs, pair_up
+from rollbook.operators.skew import salted_join
 from rollbook.operators.timeline import previous, scan
 from rollbook.sinks.store import Store
 from rollbook.sources.tables import read_current
@@ -31,6 +31,8 @@ LEVELS = ["same", "close", "different"]
 # Students who agree on one of these sets of fields are worth comparing.
 BLOCKS = (["state"], ["last", "born"], ["first", "born"], ["first", "last"])
 
+_TILE_RECORDS = 512
+
 # Sources write these when they do not know a birth date.
 UNKNOWN_BIRTH_DATES = ("1900-01-01", "9999-12-31")
 
@@ -38,23 +40,26 @@ Patterns = dict[tuple[str | None, ...], int]
 
 
 def student_match_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.9
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.9, listed_from: float = 0.001
 ) -> DataFrame:
     """Learn match weights for names, birth dates and state ids, and score likely pairs of students with them.
 
     Unlike the fixed rules, the model can outweigh a changed last name or a mistyped birth date.
-    `found_by_rules` is false for the pairs that those rules miss. A child's ids are linked by a chain
-    of matches and not pair by pair, so each match names the smallest id on its chain as `cluster_id`.
-    The weights go to `match-weights`.
+    `found_by_rules` is false for the pairs that those rules miss. All candidates are scored; those that the rules
+    find or whose probability is at least `listed_from` get a row. Each match names the smallest id that a chain
+    of matches leads to as `cluster_id`. The weights go to `match-weights`.
     """
     store = Store(spark, out_dir)
     students = read_current(spark, data_dir, STUDENT, ["state_student_id", "first_name", "last_name", "date_of_birth"])
     with store.transaction(afresh=True) as transaction:
         records = stage(cleaned(students))
-        compared = stage(compare(candidate_pairs(records)))
+        # Most candidates are namesakes. They are only counted, which is cheaper to do twice than to store.
+        compared = compare(candidate_pairs(records))
         model = MatchModel.fit(records, compared)
         transaction.write(WEIGHTS, model.as_table(spark))
-        scored = model.score(compared).withColumn("is_match", F.col("match_probability") >= threshold)
+        probability = F.col("match_probability")
+        scored = model.score(compared).where(F.col("found_by_rules") | (probability >= min(listed_from, threshold)))
+        scored = stage(scored.withColumn("is_match", probability >= threshold))
         transaction.write(MATCHES, _with_clusters(scored))
     return store.read(MATCHES)
 
@@ -80,24 +85,30 @@ def cleaned(students: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The pairs worth scoring, as structs `a` and `b`. Their number grows with the students, not with its square.
+    """Every pair of different records that share a block, once, as structs `a` and `b`.
 
-    Each block is strung into a chain in which equal records are neighbours, and names one edit apart
-    are searched for exactly. So students who agree on birth date and names, but for one edit, are
-    always connected.
+    Students with equal records are first collapsed into the one with the least id, and each is paired with that
+    one alone. A large block is cut into tiles that any task can take, so none is cut short or overloads a task.
     """
-    blocks = (F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(n), *fields)) for n, fields in enumerate(BLOCKS))
-    hashes = (F.hash(field).alias(field) for field in FIELDS)
-    blocked = records.select(STUDENT.key, *hashes, F.explode(F.array(*blocks)).alias("block")).dropna()
-    chained = scan(blocked, "block", [*FIELDS, STUDENT.key], a=previous(STUDENT.key)).where("a IS NOT NULL")
-
-    # Each student enters twice: once with the first name as the text to vary, once with the last.
-    roles = "stack(2, 0, first, xxhash64(0, last, born), 1, last, xxhash64(1, first, born)) AS (role, text, block)"
-    spellings = records.dropna(subset=["first", "last", "born"]).selectExpr(STUDENT.key, roles)
-    spellings = spellings.groupBy("block", "role", "text").agg(F.min(STUDENT.key).alias(STUDENT.key))
-    near = one_edit_pairs(spellings.withColumn("item", F.concat("role", STUDENT.key)), "item", ["block"], "text")
-    ids = chained.select("a.student_id", STUDENT.key).union(near.select("a.student_id", "b.student_id"))
-    return pair_up(ids, records, STUDENT.key)
+    fields = [name for name in records.columns if name != STUDENT.key]
+    blocks = (F.when(F.concat(*block).isNotNull(), F.xxhash64(F.lit(n), *block)) for n, block in enumerate(BLOCKS))
+    blocks = F.array(*blocks)
+    records = records.where(F.exists(blocks, F.isnotnull)).select(STUDENT.key, F.struct(*fields).alias("record"))
+    firsts = stage(records.groupBy("record").agg(F.min(STUDENT.key).alias("first_id")))
+    equal = salted_join(records, firsts, "record").where("student_id != first_id")
+    equal = equal.selectExpr("struct(first_id AS student_id, record.*) AS a", "struct(student_id, record.*) AS b")
+
+    members = firsts.selectExpr("first_id AS student_id", "record.*")
+    members = members.select(F.struct("*").alias("member"), F.posexplode(blocks).alias("kind", "block")).dropna()
+    sizes = members.groupBy("block").count().where("count > 1")
+    members = stage(salted_join(members, sizes, "block").withColumn("tiles", F.ceil(F.col("count") / _TILE_RECORDS)))
+    own, every = "pmod(hash(member.student_id), tiles)", "explode(sequence(0, tiles - 1))"
+    rows = members.selectExpr("block", "kind", f"{own} AS row", f"{every} AS column", "member AS a")
+    columns = members.selectExpr("block", f"{every} AS row", f"{own} AS column", "member AS b")
+    shares = (F.expr(" AND ".join(f"a.{name} = b.{name}" for name in block)) for block in BLOCKS)
+    is_first_shared = F.col("kind") == F.coalesce(*(F.when(shared, kind) for kind, shared in enumerate(shares)))
+    pairs = rows.join(columns, ["block", "row", "column"]).where("a.student_id < b.student_id").where(is_first_shared)
+    return pairs.select("a", "b").union(equal)
 
 
 def compare(pairs: DataFrame) -> DataFrame:

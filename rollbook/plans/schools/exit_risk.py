@@ -4,9 +4,9 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import school_year_start, valid_date
@@ -39,8 +39,9 @@ def enrollment_exit_risk(
 ) -> DataFrame:
     """Learn from one year's profiles which enrollments end early, and give each of another year's its risk.
 
-    The model is a logistic regression on age, late entry, school and district. It is saved in the
-    store, and the saved copy does the scoring. Its quality on the scored year goes to `exit-risk-quality`.
+    The model is a logistic regression on age and late entry, shifted by an effect of the district and one of the
+    school. Those are tables, so there may be any number of schools. The model is saved in the store, and the saved
+    copy does the scoring. Its quality on the scored year goes to `exit-risk-quality`.
     """
     store = Store(spark, out_dir)
     students = read_current(spark, data_dir, STUDENT, ["date_of_birth"])
@@ -51,9 +52,16 @@ def enrollment_exit_risk(
         examples = stage(as_examples(profiles.where(F.col("school_year").isin(training_year, scored_year))))
         transaction.progress["model"] = f"models/exit-risk-{uuid.uuid4().hex[:12]}"
         location = store.path(transaction.progress["model"])
-        train(examples.where(F.col("school_year") == training_year)).save(location)
-        model = PipelineModel.load(location)
-        transaction.write(SCORES, score(model, examples.where(F.col("school_year") == scored_year)))
+        is_training = F.col("school_year") == training_year
+        train(examples.where(is_training)).save(location)
+        rated = with_log_odds(PipelineModel.load(location), examples)
+        for category in CATEGORY_FEATURES:
+            transaction.write(f"{SCORES}-by-{category}", effects(rated.where(is_training), category))
+            rated = salted_join(rated, transaction.written(f"{SCORES}-by-{category}"), category, "left", like=examples)
+            rated = rated.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect")).drop("effect")
+        risk = (F.rint(_risk() * RISK_STEPS) / RISK_STEPS).alias("risk")
+        scores = rated.where(F.col("school_year") == scored_year)
+        transaction.write(SCORES, scores.select("enrollment_id", "student_id", "left_early", risk))
         transaction.write(QUALITY, quality(transaction.written(SCORES)))
     return store.read(SCORES)
 
@@ -81,21 +89,29 @@ def as_examples(profiles: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    count, schools = examples.select(F.count("*"), F.approx_count_distinct("school_id")).first()
     # One featureless example of each outcome keeps the model defined for an empty or one-sided year.
     prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         "id = 1 AS left_early", *(f"0D AS {name}" for name in NUMERIC_FEATURES)
     )
-    labelled = examples.unionByName(prior, allowMissingColumns=True).selectExpr("*", "double(left_early) AS label")
-    width = min(1 << (16 * schools + 1024).bit_length(), 1 << 22)
-    hasher = FeatureHasher(inputCols=NUMERIC_FEATURES + CATEGORY_FEATURES, outputCol="features", numFeatures=width)
-    regression = LogisticRegression(regParam=PRIOR_PRECISION / (count + 2), standardization=False, maxIter=20)
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    labelled = examples.select(*prior.columns).union(prior).selectExpr("*", "double(left_early) AS label")
+    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features")
+    regression = LogisticRegression(regParam=PRIOR_PRECISION / labelled.count(), standardization=False, maxIter=20)
+    return Pipeline(stages=[assembler, regression]).fit(labelled)
 
 
-def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    risk = F.rint(vector_to_array(F.col("probability"))[1] * RISK_STEPS) / RISK_STEPS
-    return model.transform(examples).select("enrollment_id", "student_id", "left_early", risk.alias("risk"))
+def with_log_odds(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    log_odds = vector_to_array(F.col("rawPrediction"))[1]
+    return model.transform(examples).select(*examples.columns, log_odds.alias("log_odds"))
+
+
+def _risk() -> Column:
+    return 1 / (1 + F.exp(-F.col("log_odds")))
+
+
+def effects(examples: DataFrame, category: str) -> DataFrame:
+    """Per value of `category`, the smoothed shift in log odds that explains its exits beyond those expected."""
+    surplus, information = F.sum(F.col("left_early").cast("int") - _risk()), F.sum(_risk() * (1 - _risk()))
+    return examples.groupBy(category).agg((surplus / (information + PRIOR_PRECISION)).alias("effect"))
 
 
 def quality(scores: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from rollbook.plans.identity.match_model import WEIGHTS, student_match_model
+from rollbook.plans.identity.match_model import WEIGHTS, candidate_pairs, student_match_model
 from rollbook.plans.identity.rules import duplicate_student_pairs
 from rollbook.plans.quality import sql
 from rollbook.plans.quality.sketches import (
@@ -19,7 +19,7 @@ from rollbook.plans.quality.sketches import (
 from rollbook.plans.schools.exit_risk import QUALITY, enrollment_exit_risk
 from rollbook.plans.schools.sql import EARLY_EXITS
 from rollbook.sinks.store import Store
-from tests.made_up import AwkwardData, student, write_history, write_tables
+from tests.made_up import START, AwkwardData, enrollment, student, write_history, write_tables
 from tests.support import assert_same, bag, records, run_sql
 
 
@@ -44,6 +44,12 @@ def test_lag_quantiles_stand_near_their_places(inputs):
     assert not exact
 
 
+def test_a_lag_too_large_for_a_double_is_given_exactly(spark, tmp_path):
+    nanoseconds = 1_750_000_000_123_456_789
+    (row,) = approx_arrival_lag(spark, write_history(tmp_path, [enrollment("E1", "S1", nanoseconds)])).collect()
+    assert set(row[2:]) == {int(START.timestamp()) * 1000 - nanoseconds}
+
+
 def test_hot_keys_are_all_found_and_no_rare_ones(inputs):
     found = {row[:2]: row[2:] for row in bag(approx_hot_keys(*inputs))}
     for column, value, count, total in bag(run_sql(sql.EXACT_KEY_COUNTS, inputs[1])):
@@ -122,6 +128,24 @@ def test_the_match_model_finds_what_rules_miss_and_leaves_twins_apart(spark, tmp
     assert weights["last", "same"] > weights["first", "same"] > 0 > weights["first", "different"]
 
 
+def test_a_twin_cannot_hide_a_duplicate(spark, tmp_path):
+    roster, truth = made_up_roster(3000)
+    for child in [child for child in roster if child["student_id"].startswith("A")][1:1500:5]:
+        own_id, first = child["student_id"], child["first_name"]
+        roster.append(child | {"student_id": f"U{own_id}", "first_name": first[::-1], "state_student_id": own_id})
+        roster.append(child | {"student_id": f"D{own_id}", "first_name": f"{first} jo", "state_student_id": None})
+        truth.add((own_id, f"D{own_id}"))
+    scored = student_match_model(spark, write_history(tmp_path, roster))
+    assert truth <= bag(scored.select("student_id_a", "student_id_b")).keys()
+
+
+def test_every_pair_in_a_block_of_several_tiles_is_compared_once(spark):
+    fields = "'ann' AS first", "'lee' AS last", "string(id % 50) AS born", "string(id DIV 2) AS state"
+    pairs = candidate_pairs(spark.range(1100).selectExpr("string(id) AS student_id", *fields))
+    counts = pairs.selectExpr("count(*)", "count(DISTINCT a.student_id, b.student_id)").first()
+    assert set(counts) == {1100 * 1099 // 2}
+
+
 def test_the_match_model_takes_odd_records(large_spark, awkward_dir):
     pairs = student_match_model(large_spark, awkward_dir)
     sound = pairs.where("student_id_a < student_id_b AND match_probability BETWEEN 0 AND 1")
