@@ -46,6 +46,21 @@ def to_frame(schema_id: int, fields: Sequence[WriterField]) -> Column:
     return F.expr(f"concat({', '.join(parts)})")
 
 
+def frame_size(fields: Sequence[WriterField]) -> Column:
+    """The length of `to_frame`, worked out without encoding anything."""
+    sizes = [f"{HEADER_BYTES}L"]
+    for field in fields:
+        column = f"`{field.name}`"
+        length = f"bigint(octet_length({column}))"
+        size = f"{_varint_size(f'2 * {length}')} + {length}" if field.is_text else _varint_size(_zigzag(column))
+        sizes.append(f"coalesce(1 + {size}, 1)" if field.optional else size)
+    return F.expr(" + ".join(sizes))
+
+
+def _varint_size(unsigned: str) -> str:
+    return f"IF({unsigned} & -128 = 0, 1, (length(bin({unsigned})) + 6) DIV 7)"
+
+
 def _zigzag(number: str) -> str:
     return f"(shiftleft({number}, 1) ^ shiftright({number}, 63))"
 

@@ -66,12 +66,17 @@ def _text_column(data: pa.Buffer, spans: np.ndarray, present: np.ndarray) -> pa.
     """Cut the buffer at every span's start and end, and keep every other piece."""
     offsets = pa.py_buffer(spans.ravel())
     pieces = pa.Array.from_buffers(pa.large_binary(), spans.size - 1, [None, offsets, data])
-    values = pieces.take(pa.array(np.arange(0, spans.size, 2), mask=~present))
+    return _as_text(pieces.take(pa.array(np.arange(0, spans.size, 2), mask=~present)))
+
+
+def _as_text(values: pa.Array) -> pa.Array:
+    """Bytes that are not UTF-8 become U+FFFD. Halving finds their rows, so the others are never looked at singly."""
     try:
         return values.cast(pa.string())
     except pa.ArrowInvalid:
-        repaired = [None if raw is None else raw.decode(errors="replace") for raw in values.to_pylist()]
-        return pa.array(repaired, pa.string())
+        if len(values) == 1:
+            return pa.array([values[0].as_py().decode(errors="replace")])
+        return pa.concat_arrays([_as_text(values[: len(values) // 2]), _as_text(values[len(values) // 2 :])])
 
 
 def read_bodies(

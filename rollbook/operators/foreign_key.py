@@ -19,7 +19,7 @@ from rollbook.operators.joins import range_join
 from rollbook.operators.skew import HotKeys, KeyFilter, key_hash
 from rollbook.operators.tables import VERSION, current, latest, table_changelog
 from rollbook.operators.timeline import Timeline, max_before, sum_before
-from rollbook.workspace import row_bound, stage, stage_all
+from rollbook.workspace import row_bound, stage
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,12 +53,11 @@ class ForeignKeyJoin:
         go through a range join, which takes more shuffles but tries next to nothing in vain.
         """
         key, crowded = self.parent_key, self._crowded_parents()
-        spans = self._child_spans.drop("next_parent")
+        spans = stage(self._child_spans.drop("next_parent"))
         if crowded is None:
             overlaps = self._direct_overlaps(spans, self.parents)
         else:
-            versions = self._parent_spans(crowded.matching(self.parents, key)).drop("parent_until")
-            spans, versions = stage_all([spans, versions])
+            versions = stage(self._parent_spans(crowded.matching(self.parents, key)).drop("parent_until"))
             lives = crowded.matching(spans.drop("old_parent"), key)
             ranged = range_join(lives, versions, key, "parent_arrival", low="arrival", high="until", with_previous=True)
             direct = self._direct_overlaps(crowded.others(spans, key), crowded.others(self.parents, key))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.avro import to_frame
+from rollbook.functions.avro import frame_size, to_frame
 from rollbook.functions.json_text import to_json_object
 from rollbook.model import Entity
 from rollbook.operators.timeline import count_before, scan
@@ -25,7 +25,7 @@ def framed(schema: WriterSchema) -> Column:
 
 def message_size(key: str, schema: WriterSchema) -> Column:
     """Bytes of a UTF-8 key plus `framed(schema)`. A row that gives a null value counts its key alone."""
-    return F.octet_length(key).cast("long") + F.coalesce(F.length(framed(schema)), F.lit(0))
+    return F.octet_length(key).cast("long") + F.coalesce(frame_size(schema.fields), F.lit(0))
 
 
 def partition_of(key: Column | str, partitions: int) -> Column:
