@@ -6,6 +6,7 @@ Hot keys come from a sample whose size depends on the shuffle width and not on t
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ MAX_PARTITIONS = 4096
 # a modest batch on a wide cluster would be cut into crumbs that take longer to plan than to process.
 PARTITIONS_AT_MIN_ROWS = 64
 
+MAX_BUCKETS = 1 << 16
+
 
 def as_list(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -37,6 +40,11 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0).cast("long")
 
 
+def key_bucket(key: Sequence[str], buckets: int) -> Column:
+    """A key's bucket. Among any smaller power of two of them, it is this one's remainder."""
+    return F.pmod(key_hash(key), F.lit(buckets))
+
+
 def _require_same_types(keys: DataFrame, other_keys: DataFrame) -> None:
     """Equal values of different types have different hashes, and would silently fail to match."""
     types, other_types = ([kind for _, kind in side.dtypes] for side in (keys, other_keys))
@@ -119,6 +127,11 @@ class KeyFilter:
         self._at_most = row_bound(rows)
         self._keys = rows.select(*as_list(key))
 
+    @cached_property
+    def buckets(self) -> list[int]:
+        """The keys' buckets out of `MAX_BUCKETS`, which bounds what is collected."""
+        return [row[0] for row in self._keys.select(key_bucket(self._keys.columns, MAX_BUCKETS)).distinct().collect()]
+
     def matching(self, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
         return self._join(rows, key, "left_semi")
 

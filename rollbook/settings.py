@@ -31,3 +31,19 @@ NARROW_VIEWS_RATIO = Setting("spark.rollbook.views.narrowRatio", 4)
 
 # A stored table merges its newest folders once at least this many have piled up.
 MERGE_FAN_IN = Setting("spark.rollbook.store.mergeFanIn", 8)
+
+# A write of more rows than this to a keyed table is split by key into folders of at most about this many.
+BUCKET_ROWS = Setting("spark.rollbook.store.bucketRows", 100_000)
+
+# A replay delivers at most about this many rows in one batch, and so does a Kafka source unless told otherwise.
+BATCH_ROWS = Setting("spark.rollbook.stream.batchRows", 20_000_000)
+
+# A stream over landing folders takes at most about this many bytes of each in one batch.
+BATCH_BYTES = Setting("spark.rollbook.stream.batchBytes", 2 << 30)
+
+# A stream keeps the number of state partitions that it first started with, so choose it for the volume to come.
+# With 0 it is `spark.sql.shuffle.partitions` if that is set, and else the number of cores.
+STATE_PARTITIONS = Setting("spark.rollbook.stream.statePartitions", 0)
+
+# The ids of up to this many schemas become part of query plans. A larger registry is joined instead.
+INLINE_SCHEMA_IDS = Setting("spark.rollbook.registry.inlineIds", 10_000)

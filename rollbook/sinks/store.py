@@ -2,17 +2,18 @@
 
 Every write goes to a new folder. A commit is one small JSON file that lists the folders of each
 table, so readers never see half a write and a failed job leaves only unlisted folders behind.
-Nothing is overwritten or removed. An upsert appends the changed rows, and reading a keyed table
-keeps the newest row per key.
+Nothing is overwritten. An upsert appends the changed rows, and reading a keyed table keeps the newest
+row per key. A large write to a keyed table is split into buckets by key, so that a reader who wants
+a few keys opens a few files.
 
     <root>/_commits/0000000007.json
     <root>/<table>/0000000007-<random>/part-*.parquet
+    <root>/<table>/0000000001-<random>/{rows,index}/bucket=<number>/part-*.parquet
 """
 
 import json
 import logging
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import settings
-from rollbook.operators.skew import KeyFilter
+from rollbook.operators.skew import MAX_BUCKETS, KeyFilter, key_bucket
 from rollbook.operators.tables import latest
-from rollbook.workspace import Folder, new_location, staging_scope, with_row_bound, write_counted
+from rollbook.workspace import Folder, FreshFolder, new_location, staging_scope, with_row_bound, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +38,13 @@ class Table:
     """A keyed table, in which the row with the greatest `newest` (an SQL expression) wins.
 
     By default that is the row written last. Without a key the table is an append-only log, and
-    its name alone can stand for it.
+    its name alone can stand for it. Keys can also be looked up by the value of an `indexed` column.
     """
 
     name: str
     key: tuple[str, ...] = ()
     newest: str = "_commit"
+    indexed: str | None = field(default=None, compare=False)
 
     @property
     def view_name(self) -> str:
@@ -60,6 +62,13 @@ class Part:
     path: str
     rows: int
     partition: str | None = None
+    buckets: int = 0
+    index: str | None = None
+
+    @property
+    def by_index(self) -> "Part":
+        """Where to search by the indexed column: in the index's buckets, or for want of one in all rows."""
+        return replace(self, path=self.index) if self.index else replace(self, buckets=0)
 
 
 @dataclass(frozen=True)
@@ -70,7 +79,7 @@ class _Contents:
 
     @classmethod
     def parse(cls, saved: dict) -> "_Contents":
-        table = Table(saved["table"]["name"], tuple(saved["table"]["key"]), saved["table"]["newest"])
+        table = Table(**saved["table"] | {"key": tuple(saved["table"]["key"])})
         return cls(table, saved["schema"], [Part(**part) for part in saved["parts"]])
 
 
@@ -102,12 +111,12 @@ class Snapshot:
         """A table's rows. `keys` narrows a keyed table before its versions are compared."""
         contents = self.tables[_name(table)]
         table, parts = contents.table, contents.parts
-        rows = self.store.scan(contents)
+        rows = self.versions(table, keys)
         if not table.key:
             return rows
         upserted = sum(part.rows for part in parts[1:])
         if keys:
-            rows = table.newest_rows(keys.matching(rows, table.key))
+            rows = table.newest_rows(rows)
         elif upserted and upserted <= min(parts[0].rows // 4, settings.BROADCAST_MAX_KEYS.get(self.store.spark)):
             # Most of a large first part has never been touched since, and need not be shuffled.
             first, later = (self.store.scan(replace(contents, parts=some)) for some in (parts[:1], parts[1:]))
@@ -118,9 +127,17 @@ class Snapshot:
             rows = table.newest_rows(rows)
         return rows.where("NOT _deleted").drop("_commit", "_deleted")
 
-    def versions(self, table: Table | str) -> DataFrame:
-        """All rows on disk. Those of a keyed table may be superseded, and carry `_commit` and `_deleted`."""
-        return self.store.scan(self.tables[_name(table)])
+    def versions(self, table: Table | str, keys: KeyFilter | None = None) -> DataFrame:
+        """The rows on disk, all or those of some `keys`. A keyed table's carry `_commit` and `_deleted`."""
+        contents = self.tables[_name(table)]
+        rows = self.store.scan(contents, keys)
+        return keys.matching(rows, contents.table.key) if keys else rows
+
+    def keys_with(self, table: Table | str, values: KeyFilter) -> DataFrame:
+        """The keys of the stored versions, superseded ones too, whose indexed column has one of `values`."""
+        contents = self.tables[_name(table)]
+        entries = self.store.scan(replace(contents, parts=[part.by_index for part in contents.parts]), values)
+        return values.matching(entries, contents.table.indexed).select(*contents.table.key)
 
 
 class Transaction:
@@ -147,6 +164,13 @@ class Transaction:
         """Write a log in subfolders. Top-level folders that get rows replace those of the same name."""
         self._start(Table(name), rows, folders)
 
+    def compact(self, table: Table | str) -> None:
+        """Rewrite a keyed table as just its live rows, without old versions or delete markers."""
+        stored = self.base.tables[_name(table)]
+        live = stored.table.newest_rows(self._store.scan(stored)).where("NOT _deleted")
+        self.base = replace(self.base, tables=self.base.tables | {_name(table): replace(stored, parts=[])})
+        self._start(stored.table, live.sortWithinPartitions(*stored.table.key), {})
+
     def written(self, table: Table | str) -> DataFrame:
         """Wait for the write to a table and read back its rows, to derive further outputs from them."""
         added = self._writes[_name(table)].result()
@@ -154,8 +178,9 @@ class Transaction:
 
     def outcomes(self, table: Table, existing: str, new: str) -> DataFrame:
         """Each key written to a table, with an `outcome` that says whether the table had it before."""
-        held = self.base.read(table).select(*table.key, F.lit(existing).alias("outcome"))
-        return self.written(table).select(*table.key).join(held, list(table.key), "left").fillna({"outcome": new})
+        written = self.written(table)
+        held = self.base.read(table, KeyFilter(written, table.key)).select(*table.key, F.lit(existing).alias("outcome"))
+        return written.select(*table.key).join(held, list(table.key), "left").fillna({"outcome": new})
 
     def finish(self) -> dict[str, _Contents]:
         """Wait for all writes, and raise the first failure."""
@@ -184,11 +209,29 @@ class Transaction:
         return added
 
     def _write_part(self, table: Table, rows: DataFrame, folders: Mapping[str, Column]) -> Part:
-        path = f"{table.name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
         if folders:
             # Rebalancing gives a small folder one file and splits a large one among tasks.
             rows = rows.withColumns(dict(folders)).hint("rebalance", *folders)
-        return Part(path, write_counted(rows, self._store.path(path), list(folders)))
+        path = self._store.new_part(table, self.number)
+        part = Part(path, write_counted(rows, self._store.path(path), list(folders)))
+        overflow = max(part.rows - 1, 0) // settings.BUCKET_ROWS.get(self._store.spark)
+        if table.key and overflow:
+            written = self._store.scan(_Contents(table, rows.schema.jsonValue(), [part]))
+            part = self._split(table, written, part.rows, min(1 << overflow.bit_length(), MAX_BUCKETS))
+            self._store.discard(path)
+        return part
+
+    def _split(self, table: Table, rows: DataFrame, count: int, buckets: int) -> Part:
+        folder = self._store.new_part(table, self.number)
+
+        def write(name: str, entries: DataFrame, key: Sequence[str]) -> str:
+            entries = entries.withColumn("bucket", key_bucket(key, buckets)).hint("rebalance", "bucket")
+            path = f"{folder}/{name}"
+            write_counted(entries.sortWithinPartitions("bucket", *key), self._store.path(path), ["bucket"])
+            return path
+
+        index = table.indexed and write("index", rows.select(table.indexed, *table.key), [table.indexed])
+        return Part(write("rows", rows, table.key), count, buckets=buckets, index=index)
 
     def _merge_small_parts(self, contents: _Contents, parts: list[Part]) -> list[Part]:
         """Merge the newest parts once there are enough of them and they outweigh the oldest among them.
@@ -212,6 +255,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root or new_location(spark, "store"))
         self._known = Snapshot(self)
+        self._own_parts: dict[str, FreshFolder] = {}
 
     def path(self, relative: str) -> str:
         return f"{self.folder.location}/{relative}"
@@ -225,20 +269,58 @@ class Store:
         while self.folder.has(_commit_file(number + 1)):
             number += 1
         if number != self._known.number:
-            saved = json.loads(self.folder.read_text(_commit_file(number)))
-            tables = {name: _Contents.parse(contents) for name, contents in saved["tables"].items()}
-            self._known = Snapshot(self, number, saved["progress"], tables)
+            self._known = self.as_of(number)
         return self._known
 
+    def as_of(self, number: int) -> Snapshot:
+        """An earlier commit, which is readable until its folders are removed."""
+        saved = json.loads(self.folder.read_text(_commit_file(number)))
+        tables = {name: _Contents.parse(contents) for name, contents in saved["tables"].items()}
+        return Snapshot(self, number, saved["progress"], tables)
+
     def read(self, table: Table | str) -> DataFrame:
         return self.snapshot().read(table)
 
-    def scan(self, contents: _Contents) -> DataFrame:
-        schema = StructType.fromJson(contents.schema)
-        if not contents.parts:
+    def scan(self, contents: _Contents, keys: KeyFilter | None = None) -> DataFrame:
+        """The rows of some parts, without the buckets that cannot hold any of `keys`."""
+        schema, paths = StructType.fromJson(contents.schema), []
+        for part in contents.parts:
+            wanted = {f"bucket={number % part.buckets}" for number in keys.buckets} if keys and part.buckets else None
+            if wanted is None or 2 * len(wanted) > part.buckets:
+                paths.append(part.path)
+            else:
+                paths += filter(self.folder.has, (f"{part.path}/{name}" for name in sorted(wanted)))
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(self.path(part.path) for part in contents.parts))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(self.path, paths))
+
+    def files_of(self, table: Table | str) -> DataFrame:
+        """The rows in all of a table's files, whether the last commit lists them or not."""
+        return self.scan(replace(self.snapshot().tables[_name(table)], parts=[Part(_name(table), 0)]))
+
+    def new_part(self, table: Table, commit: int) -> str:
+        folder = FreshFolder(self.spark, self.path(f"{table.name}/{commit:010d}"))
+        self._own_parts[folder.location] = folder
+        return folder.location.removeprefix(self.path(""))
+
+    def discard(self, part: str) -> None:
+        """Remove a part if this very object made it. Those of other runs are never touched."""
+        if folder := self._own_parts.pop(self.path(part), None):
+            folder.remove()
+
+    def purge(self, table: Table | str) -> None:
+        """Leave only a keyed table's live rows in its listed files. Readers see one commit or the next.
+
+        The replaced folders are removed if this object wrote them, which ends the life of older snapshots. Any
+        others appear in `unlisted_folders`.
+        """
+        snapshot = self.snapshot()
+        if len(snapshot.tables[_name(table)].parts) > 1 or not snapshot.versions(table).where("_deleted").isEmpty():
+            with self.transaction() as transaction:
+                transaction.compact(table)
+        for location in self.unlisted_folders():
+            if location.startswith(self.path(f"{_name(table)}/")):
+                self.discard(location.removeprefix(self.path("")))
 
     @contextmanager
     def transaction(self, afresh: bool = False) -> Iterator[Transaction]:

@@ -1,7 +1,7 @@
 """The stored student, enrollment and profile views, and how a batch of changes reaches them.
 
-A small batch does not shuffle the stored views. It scans them for the records that it can affect,
-works on those, and appends what changed.
+A small batch costs what it changes. It opens only the buckets of the stored views that hold its keys, finds
+a student's enrollments through an index, works on those records, and appends what changed.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT, Entity
-from rollbook.operators.skew import KeyFilter
+from rollbook.operators.skew import KeyFilter, salted_join
 from rollbook.operators.tables import VERSION, before_and_after
 from rollbook.profiles import profile_changes
 from rollbook.sinks.store import Snapshot, Table, Transaction
@@ -22,10 +22,22 @@ PROFILES = Table(PROFILE.view, (PROFILE.key,))
 # One row per student, holding whichever of their profiles was written last. Rows are never retracted.
 SERVING = Table("serving_profiles", (STUDENT.key,))
 
+# The profiles by their message key, as a replay of the profile topic leaves them.
+RESTORED = Table("restored_profiles", ("msg_key",))
+
 
 def entity_table(entity: Entity) -> Table:
     """An entity's current records with their `arrival`. A stale or repeated write does no harm."""
-    return Table(entity.view, (entity.key,), newest=VERSION)
+    return Table(entity.view, (entity.key,), newest=VERSION, indexed=STUDENT.key if entity is ENROLLMENT else None)
+
+
+def profiles_with_arrivals(views: Snapshot) -> DataFrame:
+    """The stored profiles with the `student_arrival` and `enrollment_arrival` of their two records."""
+    students, enrollments = (
+        views.read(entity.view).selectExpr(entity.key, f"arrival AS {entity.name}_arrival") for entity in INPUTS
+    )
+    profiles = views.read(PROFILES).join(enrollments, ENROLLMENT.key)
+    return salted_join(profiles, students, STUDENT.key, like=views.versions(PROFILES))
 
 
 def affected_records(views: Snapshot, students: DataFrame, enrollments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,23 +46,21 @@ def affected_records(views: Snapshot, students: DataFrame, enrollments: DataFram
     They include the enrollments that change or whose student does, and every student named by them
     or by the batch. Superseded versions are searched too, which may add a record but cannot miss one.
     """
-    held_students, held_enrollments = _stored(views, STUDENT, students), _stored(views, ENROLLMENT, enrollments)
     if not _worth_narrowing(views, INPUTS, [students, enrollments]):
-        return held_students, held_enrollments
+        return _stored(views, STUDENT, students), _stored(views, ENROLLMENT, enrollments)
 
-    naming_them = KeyFilter(students, STUDENT.key).matching(held_enrollments, STUDENT.key)
-    affected = KeyFilter(enrollments.union(naming_them), ENROLLMENT.key)
-    held_enrollments = stage(affected.matching(held_enrollments, ENROLLMENT.key))
+    naming_them = views.keys_with(ENROLLMENT.view, KeyFilter(students, STUDENT.key))
+    affected = KeyFilter(stage(enrollments.select(ENROLLMENT.key).union(naming_them)), ENROLLMENT.key)
+    held_enrollments = stage(_stored(views, ENROLLMENT, enrollments, affected))
 
     named = KeyFilter(bounded_union(students, enrollments, held_enrollments), STUDENT.key)
-    return stage(named.matching(held_students, STUDENT.key)), held_enrollments
+    return stage(_stored(views, STUDENT, students, named)), held_enrollments
 
 
 def merge_changes(changes: DataFrame, entity: Entity, transaction: Transaction) -> None:
     """Upsert into an entity's view exactly those records that beat the stored ones."""
-    held = _stored(transaction.base, entity, changes)
-    if _worth_narrowing(transaction.base, [entity], [changes]):
-        held = KeyFilter(changes, entity.key).matching(held, entity.key)
+    keys = KeyFilter(changes, entity.key) if _worth_narrowing(transaction.base, [entity], [changes]) else None
+    held = _stored(transaction.base, entity, changes, keys)
     _write_winners(before_and_after(held, changes, entity.key), entity, transaction)
 
 
@@ -78,9 +88,9 @@ def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Tran
     return changed
 
 
-def _stored(views: Snapshot, entity: Entity, changes: DataFrame) -> DataFrame:
-    versions = views.versions(entity.view).select(*changes.columns) if views.has(entity.view) else changes.limit(0)
-    return with_row_bound(versions, views.stored_rows(entity.view))
+def _stored(views: Snapshot, entity: Entity, changes: DataFrame, keys: KeyFilter | None = None) -> DataFrame:
+    versions = views.versions(entity.view, keys) if views.has(entity.view) else changes.limit(0)
+    return with_row_bound(versions.select(*changes.columns), views.stored_rows(entity.view))
 
 
 def _worth_narrowing(views: Snapshot, entities: Sequence[Entity], batch: list[DataFrame]) -> bool:

@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_staged_in_scope: ContextVar[list["Folder"] | None] = ContextVar("staged_in_scope", default=None)
+_staged_in_scope: ContextVar[list["FreshFolder"] | None] = ContextVar("staged_in_scope", default=None)
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -69,11 +69,11 @@ class Folder:
             raise FileExistsError(f"{self.location}/{name} was created by another writer")
 
 
-class _StagingFolder(Folder):
-    """A folder under a fresh random name: the only kind that Rollbook ever removes."""
+class FreshFolder(Folder):
+    """A folder whose path is `prefix` and a new random ending: the only kind that Rollbook ever removes."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_location(spark, "staged"))
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._path(self.location), True)
@@ -133,7 +133,7 @@ def write_counted(rows: DataFrame, location: str, partition_by: Sequence[str] =
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new shared folder that lasts until the enclosing `staging_scope` ends, or else the application does."""
-    folder, scope = _StagingFolder(spark), _staged_in_scope.get()
+    folder, scope = FreshFolder(spark, f"{shared_root(spark).rstrip('/')}/staged"), _staged_in_scope.get()
     if scope is None:
         folder.remove_on_exit()
     else:
@@ -168,7 +168,7 @@ def stage_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove what `stage` writes within the block, so that a long-lived stream leaves nothing behind."""
-    staged: list[_StagingFolder] = []
+    staged: list[FreshFolder] = []
     token = _staged_in_scope.set(staged)
     try:
         yield

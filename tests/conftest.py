@@ -31,6 +31,7 @@ def large_spark(spark):
     session.conf.set(settings.DIRECT_JOIN_MAX_PAIRS.name, 0)
     session.conf.set(settings.NARROW_VIEWS_RATIO.name, 0)
     session.conf.set(settings.MERGE_FAN_IN.name, 2)
+    session.conf.set(settings.BUCKET_ROWS.name, 60)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
@@ -42,6 +43,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.skew import KeyFilter
 from rollbook.sinks.store import Store, Table
 from rollbook.workspace import row_bound, shared_root, stage, staging_scope
-from tests.support import plan_of
+from tests.support import bag, plan_of
 
 SCORES = Table("scores", ("key",))
 
@@ -58,6 +58,19 @@ def test_small_appends_are_merged_without_rewriting_a_large_load(large_spark, tm
     assert (load.rows, merged.rows) == (100, 4) and "/0000000001-" in load.path
 
 
+def test_a_purge_leaves_only_live_rows_and_removes_only_its_own_folders(either_spark, tmp_path):
+    upsert(Store(either_spark, str(tmp_path)), dict.fromkeys(range(200), 0))
+    (earlier_run,) = (tmp_path / SCORES.name).iterdir()
+    store = Store(either_spark, str(tmp_path))
+    upsert(store, {0: None, 1: 7})
+    live = bag(store.read(SCORES))
+    for _ in range(2):
+        store.purge(SCORES)
+        assert bag(store.snapshot().versions(SCORES).select("key", "score")) == bag(store.read(SCORES)) == live
+        assert store.snapshot().number == 3 and store.unlisted_folders() == [str(earlier_run)]
+    assert store.files_of(SCORES).count() == 200 + 199
+
+
 def test_a_log_cannot_take_the_place_of_a_keyed_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     upsert(store, {1: 1})
