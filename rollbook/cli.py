@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import jobs
 from rollbook.demo import write_demo_data
-from rollbook.model import ENROLLMENT, PROFILE, STUDENT
+from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT
 from rollbook.service import ProfileService
 from rollbook.session import build_session
 from rollbook.sinks.delivery import Destination, data_source_writer
-from rollbook.sinks.kafka import kafka_writer
+from rollbook.sinks.kafka import kafka_destinations
 from rollbook.sinks.store import Store
 from rollbook.sinks.topics import MAX_MESSAGE_BYTES
 from rollbook.sources.generator import Generator
@@ -47,10 +47,12 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--out-dir", required=True, help="the store for all outputs and the saved progress")
     serve.add_argument("--every", help='a trigger interval such as "10 seconds"; without it, catch up and stop')
     serve.add_argument("--max-bytes", type=int, default=MAX_MESSAGE_BYTES, help="the largest profile message")
-    serve.add_argument("--kafka", metavar="SERVERS", help="read the inputs from Kafka and publish the profiles there")
+    serve.add_argument("--kafka", metavar="SERVERS", help="read from Kafka, and send profiles and dead letters there")
     _add_settings(serve, "--kafka-option", "an option of the Kafka source")
     for entity in (STUDENT, ENROLLMENT, PROFILE):
         serve.add_argument(f"--{entity.name}-topic", default=entity.topic, help="default: %(default)s")
+    for entity in INPUTS:
+        serve.add_argument(f"--{entity.name}-dlq", default=entity.dead_letter_topic, help="default: %(default)s")
     serve.add_argument("--cassandra", metavar="KEYSPACE.TABLE", help="also upsert the serving rows there")
     serve.add_argument("--on-serving-error", choices=("fail", "continue"), default="fail")
     serve.set_defaults(action=_serve)
@@ -65,6 +67,11 @@ def _parser() -> argparse.ArgumentParser:
     unlisted.add_argument("store")
     unlisted.set_defaults(action=_print_unlisted)
 
+    purge = commands.add_parser("purge", help="rewrite a keyed table without old and deleted rows, then as unlisted")
+    purge.add_argument("store")
+    purge.add_argument("table")
+    purge.set_defaults(action=_purge)
+
     generate = commands.add_parser("generate", help="write a data folder of invented students")
     generate.add_argument("data_dir")
     generate.add_argument("--students", type=int, default=1000)
@@ -121,7 +128,8 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         topics = {args.student_topic: STUDENT.topic, args.enrollment_topic: ENROLLMENT.topic}
         options = dict(args.kafka_option)
         messages = read_kafka_stream(spark, args.kafka, topics, options)
-        destinations[PROFILE.topic] = Destination("kafka", kafka_writer(args.kafka, args.profile_topic, options))
+        outputs = {entity.dead_letter_topic: getattr(args, f"{entity.name}_dlq") for entity in INPUTS}
+        destinations = kafka_destinations(args.kafka, outputs | {PROFILE.topic: args.profile_topic}, options)
     else:
         messages = stream_input_topics(spark, args.data_dir)
     if args.cassandra:
@@ -143,6 +151,11 @@ def _print_unlisted(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    Store(spark, args.store).purge(args.table)
+    _print_unlisted(spark, args)
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     generator = Generator(args.as_of, args.seed)
     write_demo_data(spark, args.data_dir, generator, args.students, args.students_only, args.json)

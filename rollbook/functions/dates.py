@@ -12,10 +12,14 @@ def microseconds(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def instant(iso_text: str) -> Column:
-    """A timestamp literal from an ISO date or time, in UTC unless the text names an offset."""
+def epoch_micros(iso_text: str) -> int:
+    """An ISO date or time, in UTC unless the text names an offset."""
     moment = datetime.fromisoformat(iso_text)
-    return F.timestamp_micros(F.lit(microseconds(moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH)))
+    return microseconds(moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH)
+
+
+def instant(iso_text: str) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(iso_text)))
 
 
 def period_number(timestamp: str, width: timedelta, shift: timedelta = timedelta(0)) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import microseconds, period_number
 from rollbook.operators.skew import as_list, salted_join
 from rollbook.operators.timeline import max_before, scan, sum_before
-from rollbook.workspace import stage
+from rollbook.workspace import row_bound, stage, with_row_bound
 
 # A range is joined to whole pages of consecutive points, so it meets fewer than two pages of misses.
 PAGE_POINTS = 64
@@ -59,7 +59,7 @@ def range_join(
     events = usable.selectExpr("*", "hash(*) AS _tie", ends).unionByName(
         points.selectExpr("*", "0 AS _tie", "false AS _endless", f"{at} AS _at", "0 AS _side"), allowMissingColumns=True
     )
-    is_point = F.col("_side") == 0
+    events, is_point = with_row_bound(events, 2 * row_bound(ranges) + row_bound(points)), F.col("_side") == 0
     counted = scan(events, key, ["_endless", "_at", "_side", "_tie"], _passed=sum_before(is_point.cast("long")))
     counted = stage(counted.drop("_endless", "_at", "_tie").withColumn("_page", F.expr(f"_passed DIV {PAGE_POINTS}")))
 

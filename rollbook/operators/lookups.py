@@ -1,10 +1,19 @@
 """Answering a table of requests from a keyed table. Requests have `first_key`, and ranges also `last_key`."""
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+from itertools import batched
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import range_join
 from rollbook.operators.skew import salted_join
+from rollbook.workspace import row_bound, with_row_bound
+
+MAX_SPANS = 32
+_COLLECTED_RANGES = 50_000
 
 
 def lookup_keys(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -13,10 +22,32 @@ def lookup_keys(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return answered.withColumn("is_found", F.isnotnull(key))
 
 
+def near_ranges(requests: DataFrame, key: str) -> Column:
+    """A condition on `key` that holds within all requested ranges, and that Spark can push into a scan.
+
+    It is exact for up to `MAX_SPANS` ranges. Of more, neighbouring ones are covered by one span together.
+    """
+    ends = requests.where("first_key <= last_key").select("first_key", "last_key")
+    ranges = ends.take(_COLLECTED_RANGES + 1)
+    if len(ranges) > _COLLECTED_RANGES:
+        neighbours = ends.repartitionByRange(MAX_SPANS, "first_key").groupBy(F.spark_partition_id().alias("span"))
+        ranges = neighbours.agg(F.min("first_key"), F.max("last_key")).drop("span").collect()
+    spans = []
+    for first, last in sorted(ranges):
+        if spans and first <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+    groups = batched(spans, max(math.ceil(len(spans) / MAX_SPANS), 1))
+    return reduce(or_, (F.col(key).between(group[0][0], group[-1][1]) for group in groups), F.lit(False))
+
+
 def lookup_ranges(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Each request with every row from its first through its last key, numbered in key order as `row_no`.
 
-    A request with a null end, reversed ends or no match gives no rows.
+    A request with a null end, reversed ends or no match gives no rows. Only keys are sorted and numbered;
+    the rows are fetched for the hits, so `table` is read twice and should be cheap to read.
     """
-    matched = range_join(requests.where("first_key <= last_key"), table, [], key, "first_key", "last_key")
-    return matched.withColumnRenamed("point_no", "row_no")
+    keys = with_row_bound(table.select(key), row_bound(table))
+    hits = range_join(requests.where("first_key <= last_key"), keys, [], key, "first_key", "last_key")
+    return hits.join(table, key).withColumnRenamed("point_no", "row_no")

@@ -120,6 +120,20 @@ def record_columns(columns: str) -> str:
     )
 
 
+def json_record(columns: str) -> tuple[str, str]:
+    """The typed columns of a JSON `object`, and a condition on them that its members have the record's types."""
+    fits, values = [], []
+    for name in columns.split(", "):
+        kind = f"coalesce(json_type(object, '{name}'), 'NULL')"
+        if name == "updated_at":
+            values.append(f"try_cast(object ->> '{name}' AS BIGINT) AS {name}")
+            fits.append(f"({kind} = 'NULL' OR {kind} LIKE '%BIGINT' AND {name} IS NOT NULL)")
+        else:
+            values.append(f"object ->> '{name}' AS {name}")
+            fits.append(f"{kind} = 'VARCHAR'" if name in REQUIRED else f"{kind} IN ('VARCHAR', 'NULL')")
+    return ", ".join(values), " AND ".join(fits)
+
+
 def _replayed(entity: str) -> str:
     """Defines `<entity>_steps`: each record's `turn`, the key's `next_turn`, and the record then current."""
     return f"""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.columns import computed_once
 from rollbook.functions.json_text import json_object, to_json_object
-from rollbook.model import PLACEHOLDER_STUDENT
 from rollbook.sources.tables import ENROLLMENTS_JSON, STUDENTS_JSON
 from rollbook.streaming.windows import JoinWindow
 
@@ -17,7 +16,6 @@ VISIT = JoinWindow(
     right_time="enrollment_ts",
     within=timedelta(minutes=5),
     grace=timedelta(minutes=1),
-    hot_keys=(PLACEHOLDER_STUDENT,),
 )
 
 TOPICS = {"student": STUDENTS_JSON, "enrollment": ENROLLMENTS_JSON}

@@ -1,11 +1,13 @@
 """The front-desk topics as streams, fed by a replay of the stored messages."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.logs import last_messages
+from rollbook.functions.dates import microseconds
+from rollbook.operators.logs import LOG_ORDER, last_messages
 from rollbook.plans.front_desk.messages import (
-    TOPICS,
     VISIT,
     join_sides,
     profile_messages,
@@ -15,11 +17,13 @@ from rollbook.plans.front_desk.messages import (
 from rollbook.sinks.store import Store, Table, Transaction
 from rollbook.sources.tables import read_json_topics, read_table
 from rollbook.streaming.replay import DEFAULT_BATCHES, Replay
+from rollbook.streaming.windows import JoinWindow
 from rollbook.workspace import stage
 
 JSON_PROFILES = "profiles-json"
 NOT_OBJECTS = "json-dlq"
 UNMATCHED = "unmatched-students"
+UNMATCHED_AT_END = "unmatched-students-at-end"
 STUDENT_TABLE = Table("json_students", ("msg_key",), newest="struct(arrived_at, partition_no, log_offset)")
 STUDENT_UPDATES = "json-student-updates"
 
@@ -31,10 +35,10 @@ def json_profile_stream(
 
     Values that are not JSON objects are set aside. Returns the published profiles, parsed.
     """
-    store = Store(spark, out_dir)
-    replay = Replay(read_json_topics(spark, data_dir), store, batches)
-    parsed = with_payload(replay.stream)
-    profiles = profile_messages(VISIT.pairs(*join_sides(parsed, "payload")), F.current_timestamp())
+    store, messages = Store(spark, out_dir), read_json_topics(spark, data_dir)
+    replay = Replay(messages, store, batches)
+    visit, parsed = _visit_window(messages, replay, store), with_payload(replay.stream)
+    profiles = profile_messages(visit.pairs(*join_sides(parsed, "payload")), F.current_timestamp())
     rejected = parsed.where("payload IS NULL").drop("payload")
     # One query carries both outputs, so that they are committed together.
     outputs = profiles.select(F.struct("*").alias("profile")).unionByName(
@@ -53,29 +57,46 @@ def json_profile_stream(
 def stream_unmatched_students(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Report the live student messages that the five-minute join drops because no enrollment came in time."""
+    """Report the live student messages that the five-minute join drops because no enrollment came in time.
+
+    The windows that are still open at the end of the input are closed outside the stream, into a table of their
+    own that each run replaces. The stream itself goes on waiting, so a later run can still find their partners.
+    """
     store, messages = Store(spark, out_dir), read_json_topics(spark, data_dir)
-    replay = Replay(messages.unionByName(_end_markers(messages)), store, batches)
-    students, enrollments = join_sides(replay.stream, "msg_value")
-    unmatched = VISIT.unmatched(students.drop("student"), enrollments).selectExpr(
-        "student_partition AS partition_no", "student_offset AS log_offset", "msg_key", "student_ts AS msg_ts"
-    )
+    replay = Replay(messages, store, batches)
+    unmatched = _unmatched(_visit_window(messages, replay, store), replay.stream)
     replay.run(lambda batch, transaction: transaction.write(UNMATCHED, batch), unmatched)
-    return store.read(UNMATCHED)
-
-
-def _end_markers(messages: DataFrame) -> DataFrame:
-    """A last message for each topic, late enough to close every window but its own."""
-    end = messages.select(F.max("arrived_at").alias("arrived_at"), F.max("msg_ts").alias("msg_ts"))
-    return end.where("msg_ts IS NOT NULL").select(
-        "arrived_at",
-        (F.col("msg_ts") + VISIT.closing_delay).alias("msg_ts"),
-        F.explode(F.lit(list(TOPICS.values()))).alias("topic"),
-        *(F.lit(-1).alias(name) for name in ("partition_no", "log_offset")),
-        *(F.lit("end of input").alias(name) for name in ("msg_key", "msg_value")),
+
+    if store.snapshot().progress.get("closed in commit") != store.snapshot().number:
+        sides = zip(join_sides(messages, "msg_value"), (VISIT.left_time, VISIT.right_time), strict=True)
+        ends = [side.select(F.max(F.unix_micros(time))).first()[0] for side, time in sides]
+        decided = -(2**62) if None in ends else min(ends) - microseconds(VISIT.closing_delay)
+        sent = F.unix_micros("msg_ts")
+        last = _unmatched(VISIT, messages.where(sent >= decided - microseconds(VISIT.within))).where(sent >= decided)
+        reported = store.read(UNMATCHED).where(sent >= decided)
+        with store.transaction(afresh=True) as transaction:
+            transaction.write(UNMATCHED_AT_END, last.join(reported, ["partition_no", "log_offset"], "left_anti"))
+            transaction.progress["closed in commit"] = transaction.number
+    return store.read(UNMATCHED).union(store.read(UNMATCHED_AT_END))
+
+
+def _unmatched(visit: JoinWindow, messages: DataFrame) -> DataFrame:
+    students, enrollments = join_sides(messages, "msg_value")
+    return visit.unmatched(students.drop("student"), enrollments).selectExpr(
+        "student_partition AS partition_no", "student_offset AS log_offset", "msg_key", "student_ts AS msg_ts"
     )
 
 
+def _visit_window(messages: DataFrame, replay: Replay, store: Store) -> JoinWindow:
+    """The window of a visit, spreading every key that has had a burst. The state depends on them, so they are saved."""
+    saved = replace(VISIT, hot_keys=tuple(map(tuple, store.snapshot().progress.get("hot keys", ()))))
+    visit = saved.with_bursts(join_sides(messages, "msg_key")[0], join_sides(replay.delivered, "msg_key")[1])
+    if visit != saved:
+        with store.transaction() as transaction:
+            transaction.progress["hot keys"] = visit.hot_keys
+    return visit
+
+
 def json_student_table_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -89,5 +110,5 @@ def json_student_table_stream(
         transaction.write(STUDENT_UPDATES, messages.where("msg_key IS NOT NULL"))
 
     store = Store(spark, out_dir)
-    Replay(read_table(spark, data_dir, "student_json_topic"), store, batches).run(apply)
+    Replay(read_table(spark, data_dir, "student_json_topic"), store, batches, LOG_ORDER).run(apply)
     return store.read(STUDENT_TABLE).select("msg_key", "msg_value", "partition_no", "log_offset")

@@ -1,22 +1,23 @@
 """Answering key and range requests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_text import to_json_object
 from rollbook.model import ENROLLMENT, INPUTS, STUDENT, Entity
 from rollbook.operators.joins import as_of_join
-from rollbook.operators.lookups import lookup_keys, lookup_ranges
+from rollbook.operators.lookups import lookup_keys, lookup_ranges, near_ranges
 from rollbook.operators.skew import KeyFilter
 from rollbook.operators.tables import VERSION, current
 from rollbook.sinks.store import Snapshot, Store, Transaction
 from rollbook.sources.tables import read_change_feed, read_changes, read_requests, read_table, split_feed
-from rollbook.streaming.batches import start_stream
-from rollbook.streaming.replay import DEFAULT_BATCHES, Replay
+from rollbook.streaming.replay import CHANGE, DEFAULT_BATCHES, Replay
 from rollbook.views import entity_table
-from rollbook.workspace import stage
+from rollbook.workspace import row_bound, stage
 
 ANSWERS = "answers"
 _STORE_NAMES = {"students": STUDENT, "enrollments": ENROLLMENT}
@@ -33,7 +34,8 @@ def student_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request for a range of student ids, both ends included, with the current records in id order."""
     requests = read_requests(spark, data_dir, "range", "students").select("request_id", "first_key", "last_key")
-    students = current(read_changes(spark, data_dir, STUDENT), STUDENT.key).select(*STUDENT.fields)
+    wanted = read_changes(spark, data_dir, STUDENT).where(near_ranges(requests, STUDENT.key))
+    students = stage(current(wanted, STUDENT.key).select(*STUDENT.fields))
     return lookup_ranges(requests, students, STUDENT.key).select("request_id", "row_no", *STUDENT.fields)
 
 
@@ -70,20 +72,17 @@ def live_view_queries(
     requests = read_table(spark, data_dir, "store_requests")
     requests = requests.where(F.col("verb").isin("get", "range") & F.col("store_name").isin(*_STORE_NAMES))
 
-    replay = Replay(read_change_feed(spark, data_dir), views, batches, "arrival.arrived_at")
-    query = start_stream(replay.stream, views, _upsert_entities, every="200 milliseconds")
-    try:
-        pinned = views.snapshot()
-        for _ in replay.deliveries():
-            if pinned.progress.get("as_of") is not None:
-                _answer(requests, pinned, answers, through=pinned.progress["as_of"])
-            # The first wait can be ended by a poll that began just before the delivery.
-            query.processAllAvailable()
-            query.processAllAvailable()
-            pinned = views.snapshot()
-    finally:
-        query.stop()
-    replay.ensure_outputs(_upsert_entities)
+    @inheritable_thread_target(spark)
+    def answer_from(pinned: Snapshot) -> None:
+        if pinned.progress["as_of"] is not None:
+            _answer(requests, pinned, answers, through=pinned.progress["as_of"])
+
+    with ThreadPoolExecutor(1) as reader:
+        readings = []
+        replay = Replay(read_change_feed(spark, data_dir), views, batches, CHANGE)
+        replay.run(_upsert_entities, on_commit=lambda pinned: readings.append(reader.submit(answer_from, pinned)))
+        for reading in readings:
+            reading.result()
     _answer(requests, views.snapshot(), answers, through=2**63 - 1)
     return answers.read(ANSWERS)
 
@@ -97,9 +96,12 @@ def _upsert_entities(changes: DataFrame, transaction: Transaction) -> None:
 
 def _answer(requests: DataFrame, views: Snapshot, answers: Store, through: int) -> None:
     """Answer the open requests that were asked up to a time, given in epoch microseconds."""
+    due = requests.where(F.unix_micros("requested_at") <= through)
+    if answers.snapshot().has(ANSWERS):
+        due = stage(due.join(answers.read(ANSWERS).where("row_no = 1"), "request_id", "left_anti"))
+        if not row_bound(due):
+            return
     with answers.transaction() as transaction:
-        asked, done = F.unix_micros("requested_at"), transaction.progress.get("answered_through", -(2**63))
-        due = requests.where((asked > done) & (asked <= through))
         found = [
             _answers_from(due.where(F.col("store_name") == name), views, entity)
             for name, entity in _STORE_NAMES.items()
@@ -109,7 +111,6 @@ def _answer(requests: DataFrame, views: Snapshot, answers: Store, through: int)
             "view_as_of": F.timestamp_micros(F.lit(views.progress["as_of"]).cast("long")),
         }
         transaction.write(ANSWERS, reduce(DataFrame.unionByName, found).withColumns(stamp))
-        transaction.progress["answered_through"] = max(done, through)
 
 
 def _answers_from(requests: DataFrame, views: Snapshot, entity: Entity) -> DataFrame:
@@ -117,7 +118,8 @@ def _answers_from(requests: DataFrame, views: Snapshot, entity: Entity) -> DataF
     rows = lookup_keys(gets, views.read(entity.view, KeyFilter(gets, "first_key")), entity.key)
     rows = rows.withColumn("row_no", F.lit(1).cast("long"))
     if not ranges.isEmpty():
-        hits = lookup_ranges(ranges, stage(views.read(entity.view)), entity.key).withColumn("is_found", F.lit(True))
+        wanted = stage(views.read(entity.view).where(near_ranges(ranges, entity.key)))
+        hits = lookup_ranges(ranges, wanted, entity.key).withColumn("is_found", F.lit(True))
         misses = ranges.join(hits.where("row_no = 1").select("request_id"), "request_id", "left_anti")
         misses = misses.withColumns({"is_found": F.lit(False), "row_no": F.lit(1)})
         rows = rows.unionByName(hits).unionByName(misses, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from rollbook.operators.skew import KeyFilter
 from rollbook.operators.tables import current
 from rollbook.sinks.store import Store, Table, Transaction
 from rollbook.sources.tables import for_both_inputs, read_change_feed, read_change_logs, read_changes, split_feed
-from rollbook.streaming.replay import DEFAULT_BATCHES, Replay, arrival_batch
+from rollbook.streaming.replay import CHANGE, DEFAULT_BATCHES, Replay, arrival_slices
 from rollbook.views import PROFILES, entity_table, merge_changes, refresh_views
 from rollbook.workspace import stage
 
@@ -23,11 +23,11 @@ def entity_tables_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     Lists the stored version of every record.
     """
     store, logs = Store(spark, out_dir), read_change_logs(spark, data_dir)
-    load_numbers = [arrival_batch(log, loads, "arrival.arrived_at") for log in logs]
-    for load in (*range(loads), 0):
+    slices = arrival_slices(read_change_feed(spark, data_dir), "arrival.arrived_at", lambda _: loads) or [F.lit(True)]
+    for is_loaded in (*slices, slices[0]):
         with store.transaction() as transaction:
-            for entity, log, number in zip(INPUTS, logs, load_numbers, strict=True):
-                merge_changes(log.where(number == load), entity, transaction)
+            for entity, log in zip(INPUTS, logs, strict=True):
+                merge_changes(log.where(is_loaded), entity, transaction)
     return for_both_inputs(
         lambda entity: store.read(entity.view).select(
             F.lit(entity.view).alias("table_name"), F.col(entity.key).alias("record_id"), "arrival.seq", "updated_at"
@@ -62,7 +62,7 @@ def stream_latest_students(
     There is no watermark, because forgetting a student would let a stale record win.
     """
     store = Store(spark, out_dir)
-    replay = Replay(read_changes(spark, data_dir, STUDENT), store, batches, "arrival.arrived_at")
+    replay = Replay(read_changes(spark, data_dir, STUDENT), store, batches, CHANGE)
     winners = current(replay.stream, STUDENT.key)
     replay.run(lambda changed, transaction: transaction.write(entity_table(STUDENT), changed), winners, "update")
     return store.read(STUDENT.view).select(*STUDENT.fields, "arrival.seq")
@@ -76,7 +76,7 @@ def stream_profile_join(
     After each batch the view equals the join of everything read so far, in whatever order it came.
     """
     store = Store(spark, out_dir)
-    replay = Replay(read_change_feed(spark, data_dir), store, batches, "arrival.arrived_at")
+    replay = Replay(read_change_feed(spark, data_dir), store, batches, CHANGE)
     replay.run(lambda changes, transaction: refresh_views(*split_feed(changes), transaction))
     return store.read(PROFILES)
 
@@ -90,7 +90,7 @@ def stream_school_headcounts(
     The counts are committed with the views, which is why a restart counts nothing twice.
     """
     store = Store(spark, out_dir)
-    Replay(read_change_feed(spark, data_dir), store, batches, "arrival.arrived_at").run(_update_headcounts)
+    Replay(read_change_feed(spark, data_dir), store, batches, CHANGE).run(_update_headcounts)
     return store.read(HEADCOUNTS)
 
 

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import instant
 from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT
-from rollbook.operators.logs import LOG_ORDER, last_messages
+from rollbook.operators.logs import last_messages
 from rollbook.operators.tables import before_and_after, changed_fields, current, current_first_wins, fingerprint
 from rollbook.profiles import current_profiles, profile_changes
-from rollbook.sinks.store import Store, Table
-from rollbook.sources.messages import dead_letters, decode
+from rollbook.service import ingest_profile_topic
+from rollbook.sinks.store import Store
 from rollbook.sources.registry import read_registry
 from rollbook.sources.tables import read_change_logs, read_changes, read_current, read_table, read_topic
-from rollbook.views import PROFILES
-from rollbook.workspace import stage
+from rollbook.views import PROFILES, RESTORED
 
 EXPORT = "profile-export"
-RESTORED = Table("restored_profiles", ("msg_key",))
 
 
 def profile_fk_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +90,7 @@ def profile_view_restore(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store, messages = Store(spark, out_dir), read_topic(spark, data_dir, PROFILE)
     with store.transaction(afresh=True) as transaction:
-        decoded = decode(messages, read_registry(spark, data_dir), PROFILE).withColumn(
-            "reason", F.expr("IF(msg_key IS NULL, 'null_key', nullif(reason, 'null_value'))")
-        )
-        decoded = stage(decoded.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value"))))
-        transaction.write(PROFILE.dead_letter_topic, dead_letters(decoded))
-        last = last_messages(decoded.where("reason IS NULL").select("msg_key", *LOG_ORDER, "record"))
+        last = last_messages(ingest_profile_topic(messages, read_registry(spark, data_dir), transaction))
         transaction.write(RESTORED, last.where("record IS NOT NULL").select("msg_key", "record.*"))
     return store.read(RESTORED).select(F.hex("msg_key").alias("key_hex"), *PROFILE.fields)
 

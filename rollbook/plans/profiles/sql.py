@@ -5,7 +5,9 @@ from rollbook.plans.common_sql import (
     ENROLLMENT_COLUMNS,
     FROM_CHANGES,
     PROFILE_COLUMNS,
+    RAW_MESSAGES,
     STUDENT_COLUMNS,
+    decoded,
     each,
     first_per,
     joined,
@@ -135,3 +137,42 @@ SELECT {STUDENT_COLUMNS},
         WHERE e.student_id = s.student_id) AS former_enrollments
 FROM students s WHERE student_id NOT IN (SELECT student_id FROM enrollments)
 """
+
+
+def _consolidated(entity: str, topic: str, columns: str) -> str:
+    fields, place = columns.removesuffix(", updated_at"), "[epoch_us(arrived_at), partition_no, log_offset]"
+    return f"""
+    FROM (
+        SELECT {record_columns(columns)}, 'topic' AS source, 1 AS rank, {place} AS place
+        FROM inputs WHERE topic = '{topic}' AND record IS NOT NULL
+        UNION ALL SELECT {columns}, 'export', 2, [seq] FROM {entity}_changes
+        UNION ALL SELECT {record_columns(f"{fields}, {entity}_updated_at")}, 'archive', 3, {place}
+        FROM last_messages WHERE record IS NOT NULL
+    ) {first_per(f"{entity}_id", "coalesce(updated_at, 0) DESC, rank, place DESC")}"""
+
+
+MULTI_SOURCE_CONSOLIDATION = f"""{DECODED_PROFILES}, {decoded("inputs", RAW_MESSAGES)},
+students AS ({_consolidated("student", "students", STUDENT_COLUMNS)}),
+enrollments AS ({_consolidated("enrollment", "student-enrollments", ENROLLMENT_COLUMNS)})
+SELECT p.*, s.source AS student_source, e.source AS enrollment_source
+FROM ({joined("students", "enrollments")}) p JOIN students s USING (student_id) JOIN enrollments e USING (enrollment_id)
+"""
+
+
+def _credible(entity: str) -> str:
+    is_credible = "coalesce(updated_at::HUGEINT * 1000 <= epoch_us(arrived_at) + 86400000000, true)"
+    return f"(FROM {entity}_changes WHERE {is_credible} {newest_per(f'{entity}_id')})"
+
+
+FUTURE_RECORD_ROLLBACK = f"""{FROM_CHANGES},
+repaired AS ({joined(_credible("student"), _credible("enrollment"))})
+SELECT 'upsert' AS op, * FROM (FROM repaired EXCEPT FROM profiles)
+UNION ALL BY NAME SELECT 'delete' AS op, enrollment_id FROM profiles ANTI JOIN repaired USING (enrollment_id)
+"""
+
+VIEW_STORAGE_PURGE = f"""{DECODED_PROFILES},
+counts AS (SELECT msg_key, count(*) AS applied FROM messages WHERE record IS NOT NULL OR msg_value IS NULL GROUP BY 1)
+SELECT hex(msg_key) AS key_hex, applied AS messages, (record IS NOT NULL)::BIGINT AS stored_rows,
+       {record_columns("student_id, enrollment_updated_at")}
+FROM last_messages JOIN counts USING (msg_key)
+"""

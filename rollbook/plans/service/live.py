@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import instant, utc_hour
-from rollbook.model import ENROLLMENT, PROFILE, STUDENT
-from rollbook.operators.skew import salted_join
+from rollbook.model import ENROLLMENT, PROFILE
 from rollbook.profiles import feed_label
 from rollbook.service import CHANGELOG, ProfileService, ingest
 from rollbook.sinks.store import Store, Table, Transaction
@@ -16,7 +15,7 @@ from rollbook.sources.messages import decode
 from rollbook.sources.registry import read_registry
 from rollbook.sources.tables import for_both_inputs, read_input_topics, read_topic
 from rollbook.streaming.replay import DEFAULT_BATCHES, Replay
-from rollbook.views import PROFILES, SERVING
+from rollbook.views import SERVING, profiles_with_arrivals
 
 DEAD_LETTER_RATES = Table("dead_letter_rates", ("topic", "hour_start"))
 
@@ -96,17 +95,9 @@ def stream_backfill_handover(
     if not service.handover:
         service.load(messages, handover)
     Replay(service.not_loaded(messages), store, batches).run(service.apply)
-
-    views = store.snapshot()
-    students, enrollments = (
-        views.read(entity.view)
-        .where(F.col("arrival.arrived_at") >= instant(service.handover))
-        .select(entity.key, F.lit(True).alias(f"streamed_{entity.name}"))
-        for entity in (STUDENT, ENROLLMENT)
-    )
-    profiles = views.read(PROFILES).join(enrollments, ENROLLMENT.key, "left")
-    profiles = salted_join(profiles, students, STUDENT.key, "left", like=views.versions(PROFILES))
-    return profiles.selectExpr(*PROFILE.fields, "coalesce(streamed_student, streamed_enrollment, false) AS from_stream")
+    arrived = F.greatest("student_arrival.arrived_at", "enrollment_arrival.arrived_at")
+    from_stream = (arrived >= instant(service.handover)).alias("from_stream")
+    return profiles_with_arrivals(store.snapshot()).select(*PROFILE.fields, from_stream)
 
 
 def enrollment_table_ingest(
@@ -130,7 +121,7 @@ def stream_dead_letter_rates(
     There is no watermark: two rows of state per hour are cheaper than losing a late message's count.
     """
     store, registry = Store(spark, out_dir), read_registry(spark, data_dir)
-    replay = Replay(read_input_topics(spark, data_dir).select("topic", "arrived_at", "msg_value"), store, batches)
+    replay = Replay(read_input_topics(spark, data_dir).drop("msg_key"), store, batches)
     verdicts = for_both_inputs(
         lambda entity: decode(replay.stream.where(F.col("topic") == entity.topic), registry, entity).select(
             "topic", utc_hour("arrived_at").alias("hour_start"), "reason"

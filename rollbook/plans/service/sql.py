@@ -4,9 +4,15 @@ from rollbook.plans.common_sql import (
     DECODED_MESSAGES,
     ENROLLMENT_COLUMNS,
     FROM_TOPICS,
+    LAST_MESSAGE_FIRST,
     PROFILE_COLUMNS,
     SERVING_COLUMNS,
     STUDENT_COLUMNS,
+    first_per,
+    joined,
+    json_object,
+    json_record,
+    record_columns,
     utc,
 )
 
@@ -55,3 +61,58 @@ SELECT topic, date_trunc('hour', {utc("arrived_at")}) AS hour_start, count(*) AS
        (count(*) - count(record)) / count(*) AS dead_share
 FROM messages GROUP BY 1, 2
 """
+
+_NEWEST = "coalesce(updated_at, 0) DESC"
+
+
+def _loaded(entity: str) -> str:
+    return f"""(
+    SELECT *, {utc("arrived_at")} >= '2025-07-01' AS is_late FROM {entity}_changes WHERE load_no = 3 OR NOT is_late
+    {first_per(f"{entity}_id", f"{_NEWEST}, is_late DESC, seq DESC")})"""
+
+
+SOURCE_LOADS_TO_PROFILES = f"""
+FROM (VALUES (1), (2), (3)) loads(load_no), LATERAL ({joined(_loaded("student"), _loaded("enrollment"))})
+"""
+
+
+def _accepted(topic: str, columns: str) -> str:
+    return f"""
+    SELECT schema_id, {record_columns(columns)} FROM accepted WHERE topic = '{topic}'
+    {first_per(columns.split(", ")[0], f"{_NEWEST}, {LAST_MESSAGE_FIRST}")}"""
+
+
+STREAM_SCHEMA_UPGRADE = f"""{DECODED_MESSAGES},
+accepted AS (
+    FROM messages JOIN writer_schemas USING (schema_id)
+    WHERE record IS NOT NULL AND (version_no <= 2 OR {utc("arrived_at")} >= '2025-07-01')
+),
+students AS ({_accepted("students", STUDENT_COLUMNS)}),
+enrollments AS ({_accepted("student-enrollments", ENROLLMENT_COLUMNS)})
+SELECT p.*, s.schema_id AS student_schema_id, e.schema_id AS enrollment_schema_id
+FROM ({joined("students", "enrollments")}) p JOIN students s USING (student_id) JOIN enrollments e USING (enrollment_id)
+"""
+
+
+def _redriven(topic: str, dlq_topic: str, columns: str) -> str:
+    key, (values, fits) = columns.split(", ")[0], json_record(columns)
+    return f"""
+    SELECT '{dlq_topic}' AS dlq_topic, partition_no, log_offset, remedy, record_id,
+           remedy != 'none' AND row_number() OVER (
+               PARTITION BY record_id ORDER BY coalesce(clock, 0) DESC, was_dead DESC, {LAST_MESSAGE_FIRST}
+           ) = 1 AS is_current
+    FROM (
+        SELECT *, CASE WHEN record IS NOT NULL THEN 'schema' WHEN {fits} THEN 'json' ELSE 'none' END AS remedy,
+               CASE remedy WHEN 'schema' THEN record['{key}'] WHEN 'json' THEN {key} END AS record_id,
+               if(remedy = 'json', updated_at, record['updated_at']::BIGINT) AS clock
+        FROM (SELECT *, {values} FROM judged WHERE topic = '{topic}')
+    )
+    QUALIFY was_dead"""
+
+
+DEAD_LETTER_REDRIVE = f"""{DECODED_MESSAGES},
+texts AS (SELECT *, try(decode(msg_value)) AS text FROM messages LEFT JOIN writer_schemas USING (schema_id)),
+judged AS (SELECT *, record IS NULL OR version_no > 2 AS was_dead, {json_object("text")} AS object FROM texts)
+{_redriven("students", "students-dlq", STUDENT_COLUMNS)}
+UNION ALL {_redriven("student-enrollments", "enrollments-dlq", ENROLLMENT_COLUMNS)}
+"""

@@ -13,7 +13,7 @@ from rollbook.service import OVERSIZE, publish_profiles, with_message_bytes
 from rollbook.sinks.store import Store
 from rollbook.sinks.topics import DEFAULT_PARTITIONS, MAX_MESSAGE_BYTES, change_messages, framed
 from rollbook.sources.registry import Registry, read_registry
-from rollbook.sources.tables import for_both_inputs, read_change_logs, read_table
+from rollbook.sources.tables import REGISTRY, for_both_inputs, read_change_logs, read_table
 from rollbook.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,10 @@ def records_publish_avro(
     students_only: bool = False,
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
-    """Load the exported changes into the input topics as framed Avro, keyed by id, and list the messages."""
+    """Load the exported changes into the input topics as framed Avro, keyed by id, and list the messages.
+
+    The registry is stored with them, so `out_dir` can be the `data_dir` of any job that reads the input topics.
+    """
     entities = (STUDENT,) if students_only else INPUTS
     store = Store(spark, out_dir)
     _publish_changes(store, data_dir, entities, read_registry(spark, data_dir), partitions)
@@ -74,9 +77,10 @@ def _publish_changes(
         for entity in entities:
             changes = read_table(store.spark, data_dir, f"{entity.name}_changes").distinct()
             transaction.write(entity.topic, change_messages(changes, entity, registry, partitions))
+        if registry:
+            transaction.write(REGISTRY, read_table(store.spark, data_dir, REGISTRY))
     for entity in entities:
         log.info("Published %d messages to %s", store.snapshot().stored_rows(entity.topic), entity.topic)
-    return store
 
 
 def profile_topic_publish(

@@ -94,8 +94,7 @@ def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("topic", "arrival_month", "schema_id")
         .agg(F.count("*").alias("messages"), F.count_if(F.isnull("reason")).alias("readable"))
     )
-    # Reading the registry has checked that this table is small.
-    versions = F.broadcast(read_table(spark, data_dir, "writer_schemas").select("schema_id", "subject", "version_no"))
+    versions = read_table(spark, data_dir, "writer_schemas").select("schema_id", "subject", "version_no")
     return usage.join(versions, "schema_id", "left").select(
         "topic", "arrival_month", "schema_id", "subject", "version_no", "messages", "readable"
     )

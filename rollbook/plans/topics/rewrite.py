@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from rollbook.functions.columns import computed_once
 from rollbook.functions.dates import utc_month
-from rollbook.functions.json_text import is_json_type, json_object
-from rollbook.functions.text import utf8_text
 from rollbook.model import ENROLLMENT, INPUTS, PROFILE, Entity
 from rollbook.operators.logs import LOG_ORDER, compact, drop_unchanged
 from rollbook.operators.timeline import count_before, scan
 from rollbook.sinks.store import Store
 from rollbook.sinks.topics import DEFAULT_PARTITIONS, framed, with_positions
-from rollbook.sources.messages import dead_letters, decode, readable
+from rollbook.sources.messages import dead_letters, decode, readable, with_json_record
 from rollbook.sources.registry import Registry, read_registry
-from rollbook.sources.tables import ENVELOPE, for_both_inputs, read_topic
+from rollbook.sources.tables import ENVELOPE, REGISTRY, for_both_inputs, read_table, read_topic
 from rollbook.workspace import stage
 
 ARCHIVE = "enrollment-archive"
@@ -73,6 +69,7 @@ def topic_schema_migration(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     store, registry = Store(spark, out_dir), read_registry(spark, data_dir)
     with store.transaction(afresh=True) as transaction:
+        transaction.write(REGISTRY, read_table(spark, data_dir, REGISTRY))
         for entity in INPUTS:
             messages = read_topic(spark, data_dir, entity)
             kept = decode(messages, registry, entity).where("record IS NOT NULL OR msg_value IS NULL")
@@ -136,9 +133,10 @@ def dead_letter_recovery(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store, registry = Store(spark, out_dir), read_registry(spark, data_dir)
     with store.transaction(afresh=True) as transaction:
+        transaction.write(REGISTRY, read_table(spark, data_dir, REGISTRY))
         for entity in INPUTS:
             letters = dead_letters(decode(read_topic(spark, data_dir, entity), registry, entity, [entity.key]))
-            tried = stage(_with_rescued_record(letters, entity))
+            tried = stage(with_json_record(letters, entity))
             transaction.write(entity.dead_letter_topic, tried.where("record IS NULL").drop("record"))
             transaction.write(f"{entity.topic}-resend", _as_resent(readable(tried), registry, entity))
 
@@ -157,18 +155,6 @@ def dead_letter_recovery(spark: SparkSession, data_dir: str, out_dir: str | None
     return for_both_inputs(outcomes)
 
 
-def _with_rescued_record(letters: DataFrame, entity: Entity) -> DataFrame:
-    members = json_object(utf8_text("msg_value"), entity.fields, "variant")
-    parsed = letters.withColumn("record", computed_once(members))
-    fits, values = F.lit(True), []
-    for field in entity.schema:
-        member = F.col("record")[field.name]
-        allowed = ["STRING" if field.dataType == StringType() else "BIGINT", *(["VOID"] if field.nullable else [])]
-        fits &= is_json_type(member, *allowed)
-        values.append(member.try_cast(field.dataType).alias(field.name))
-    return parsed.withColumn("record", F.when(fits, F.struct(*values)))
-
-
 def _as_resent(rescued: DataFrame, registry: Registry, entity: Entity) -> DataFrame:
     messages = rescued.select(*ENVELOPE, "record.*").withColumn("msg_value", framed(registry[entity.value_schema_id]))
     return messages.select(*ENVELOPE, F.col(entity.key).alias("record_id"))

@@ -13,6 +13,7 @@ from rollbook.plans.common_sql import (
     first_per,
     frame_hex,
     json_object,
+    json_record,
     record_columns,
     utc,
 )
@@ -112,20 +113,12 @@ QUALIFY msg_value IS DISTINCT FROM
 
 
 def _recovered(topic: str, schema_id: int, columns: str) -> str:
-    fits, values = [], []
-    for name in columns.split(", "):
-        kind = f"coalesce(json_type(object, '{name}'), 'NULL')"
-        if name == "updated_at":
-            values.append(f"try_cast(object ->> '{name}' AS BIGINT) AS {name}")
-            fits.append(f"({kind} = 'NULL' OR {kind} LIKE '%BIGINT' AND {name} IS NOT NULL)")
-        else:
-            values.append(f"object ->> '{name}' AS {name}")
-            fits.append(f"{kind} = 'VARCHAR'" if name in REQUIRED else f"{kind} IN ('VARCHAR', 'NULL')")
+    values, fits = json_record(columns)
     return f"""
-    SELECT topic, partition_no, log_offset, {" AND ".join(fits)} AS recovered,
+    SELECT topic, partition_no, log_offset, {fits} AS recovered,
            if(recovered, {columns.split(", ")[0]}, NULL) AS record_id,
            if(recovered, {frame_hex(schema_id, columns)}, NULL) AS value_hex
-    FROM (SELECT *, {", ".join(values)} FROM letters WHERE topic = '{topic}')"""
+    FROM (SELECT *, {values} FROM letters WHERE topic = '{topic}')"""
 
 
 DEAD_LETTER_RECOVERY = f"""{DECODED_MESSAGES},

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.dates import instant
 from rollbook.model import INPUTS, PROFILE, STUDENT, Entity
+from rollbook.operators.logs import LOG_ORDER
 from rollbook.operators.tables import current
 from rollbook.profiles import final_profiles, last_serving_writes, profile_changelog
 from rollbook.sinks.delivery import Destination
@@ -26,7 +27,7 @@ from rollbook.sources.messages import change_log, dead_letters, decode, without_
 from rollbook.sources.registry import Registry
 from rollbook.streaming.batches import has_stream, start_stream
 from rollbook.views import PROFILES, SERVING, affected_records, entity_table
-from rollbook.workspace import bounded_union, row_bound, stage_all, with_row_bound
+from rollbook.workspace import bounded_union, row_bound, stage, stage_all, with_row_bound
 
 # Every profile update as typed columns, whatever its size.
 CHANGELOG = "profile-changelog"
@@ -57,6 +58,18 @@ def ingest(
     return logs
 
 
+def ingest_profile_topic(messages: DataFrame, registry: Registry, transaction: Transaction) -> DataFrame:
+    """Set aside the profile messages that have no key or an unreadable value, and return the others decoded.
+
+    Their `record` is null where they delete the key.
+    """
+    reason = F.expr("IF(msg_key IS NULL, 'null_key', nullif(reason, 'null_value'))")
+    decoded = decode(messages, registry, PROFILE).withColumn("reason", reason)
+    decoded = stage(decoded.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value"))))
+    transaction.write(PROFILE.dead_letter_topic, dead_letters(decoded))
+    return decoded.where("reason IS NULL").select("msg_key", *LOG_ORDER, "record")
+
+
 def with_message_bytes(updates: DataFrame, registry: Registry) -> DataFrame:
     """Add the size of each profile's message. Once stored, it finds the oversize ones without reading any text."""
     return updates.withColumn("message_bytes", message_size(PROFILE.key, registry[PROFILE.value_schema_id]))
@@ -129,7 +142,11 @@ class ProfileService:
         return start_stream(self.not_loaded(messages), self.store, self.apply, every=every)
 
     def apply(self, messages: DataFrame, transaction: Transaction) -> None:
-        """Handle one batch of messages as if they were taken one at a time after all earlier batches."""
+        """Handle one batch of messages as if they were taken one at a time after all earlier batches.
+
+        The registry is read again first, so that a schema takes effect as soon as it has been added.
+        """
+        self.registry = self.registry.refreshed()
         changelog = self.update_entities(messages, transaction)
         transaction.write(PROFILES, final_profiles(changelog), deleted=F.isnull(STUDENT.key))
         transaction.write(SERVING, last_serving_writes(changelog))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from rollbook import settings
+
 # Keys never expire, so streaming state has to live on disk and not on the heap.
 STREAMING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,6 +55,9 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     session, chosen = spark.newSession(), spark.conf.getAll
     if "spark.sql.streaming.stateStore.providerClass" not in chosen:
         chosen = STREAMING_STATE | chosen
+    # Spark never merges small state partitions, and each costs files in every batch.
+    width = settings.STATE_PARTITIONS.get(spark) or chosen.get("spark.sql.shuffle.partitions")
+    chosen["spark.sql.shuffle.partitions"] = str(width or spark.sparkContext.defaultParallelism)
     for name, value in chosen.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     return session

@@ -3,7 +3,10 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.model import INPUTS, PROFILE
+from rollbook.sinks.delivery import Destination
 from rollbook.sinks.topics import MAX_MESSAGE_BYTES
 
 
@@ -13,7 +16,9 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     A broker keeps a key's order only if one producer sends all its messages, so here a key cannot be
     split among tasks. The source's `maxOffsetsPerTrigger` bounds how many come at once.
     """
-    in_order = messages.repartition("msg_key").sortWithinPartitions("log_offset")
+    # Messages without a key have no order to keep, and may be many.
+    sender = F.when(F.isnull("msg_key"), F.col("log_offset"))
+    in_order = messages.repartition("msg_key", sender).sortWithinPartitions("log_offset")
     return in_order.selectExpr("msg_key AS key", "msg_value AS value")
 
 
@@ -27,3 +32,13 @@ def kafka_writer(servers: str, topic: str, options: Mapping[str, str] | None = N
         to_kafka_records(messages).write.format("kafka").options(**(defaults | client)).save()
 
     return write
+
+
+def kafka_destinations(
+    servers: str, renamed: Mapping[str, str] | None = None, options: Mapping[str, str] | None = None
+) -> dict[str, Destination]:
+    """For the service: the profile topic and both dead-letter topics, under their own names unless `renamed`."""
+    return {
+        topic: Destination(f"kafka-{topic}", kafka_writer(servers, (renamed or {}).get(topic, topic), options))
+        for topic in (PROFILE.topic, *(entity.dead_letter_topic for entity in INPUTS))
+    }

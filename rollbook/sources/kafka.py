@@ -1,10 +1,12 @@
 """Reading from Kafka, which needs the spark-sql-kafka connector on the class path."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import settings
+
 
 def from_kafka_records(records: DataFrame, topics: Mapping[str, str]) -> DataFrame:
     """Rename the connector's columns. `topics` maps the broker's topic names to Rollbook's own."""
@@ -19,10 +21,20 @@ def from_kafka_records(records: DataFrame, topics: Mapping[str, str]) -> DataFra
     )
 
 
+def source_options(spark: SparkSession, servers: str, topics: Iterable[str], chosen: Mapping[str, str]) -> dict:
+    """Unless `chosen` otherwise: from the earliest offsets, in bounded batches, and only committed messages."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": settings.BATCH_ROWS.get(spark),
+        "kafka.isolation.level": "read_committed",
+        **chosen,
+    }
+
+
 def read_kafka_stream(
     spark: SparkSession, servers: str, topics: Mapping[str, str], options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Subscribe to `topics` from their earliest offsets, unless `options` say otherwise."""
-    defaults = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    records = spark.readStream.format("kafka").options(**{**defaults, **(options or {})}).load()
+    records = spark.readStream.format("kafka").options(**source_options(spark, servers, topics, options or {})).load()
     return from_kafka_records(records, topics)

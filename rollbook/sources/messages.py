@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from rollbook.functions.avro import frame_schema_id, from_frame
 from rollbook.functions.columns import computed_once
+from rollbook.functions.json_text import is_json_type, json_object
+from rollbook.functions.text import utf8_text
 from rollbook.model import INPUTS, Entity
 from rollbook.sources.registry import Registry
 from rollbook.sources.tables import ENVELOPE
@@ -25,23 +27,35 @@ def decode(messages: DataFrame, registry: Registry, entity: Entity, fields: list
     checked, even if only some `fields` are wanted.
     """
     subject = f"{entity.topic}-value"
-    known = ", ".join(map(str, registry.schemas))
     expected = ", ".join(str(schema.schema_id) for schema in registry.versions(subject))
     record = read_frame("msg_value", registry, subject, entity, fields or entity.fields)
     decoded = messages.select(
         "*", frame_schema_id("msg_value").alias("schema_id"), computed_once(record).alias("record")
     )
-    return decoded.selectExpr(
-        "*",
+    return registry.with_is_registered(decoded).selectExpr(
+        *decoded.columns,
         f"""CASE WHEN record IS NOT NULL THEN NULL
                  WHEN msg_value IS NULL THEN 'null_value'
                  WHEN schema_id IS NULL THEN 'bad_header'
-                 WHEN schema_id NOT IN ({known}) THEN 'unknown_schema'
+                 WHEN NOT is_registered THEN 'unknown_schema'
                  WHEN schema_id NOT IN ({expected}) THEN 'wrong_subject'
                  ELSE 'bad_body' END AS reason""",
     )
 
 
+def with_json_record(letters: DataFrame, entity: Entity) -> DataFrame:
+    """Add `record` where the value is a JSON object whose members already have the record's types."""
+    members = json_object(utf8_text("msg_value"), entity.fields, "variant")
+    parsed = letters.withColumn("record", computed_once(members))
+    fits, values = F.lit(True), []
+    for field in entity.schema:
+        member = F.col("record")[field.name]
+        allowed = ["STRING" if field.dataType == StringType() else "BIGINT", *(["VOID"] if field.nullable else [])]
+        fits &= is_json_type(member, *allowed)
+        values.append(member.try_cast(field.dataType).alias(field.name))
+    return parsed.withColumn("record", F.when(fits, F.struct(*values)))
+
+
 def readable(decoded: DataFrame) -> DataFrame:
     return decoded.where("record IS NOT NULL")
 
@@ -61,8 +75,9 @@ def change_log(decoded: DataFrame, entity: Entity, batch: int = 0) -> DataFrame:
     """The readable messages as a change log, identified by the id in the payload and not by the key.
 
     `arrival` sorts messages of both topics by arrival time, topic, partition and offset. Its first
-    field is `batch`, so that records stored by earlier batches come before all of these.
+    field is `batch`, so that records stored by earlier batches come before all of these. The
+    frame's `schema_id` only rides along.
     """
     feed = INPUTS.index(entity)
-    arrival = f"struct({batch} AS batch, arrived_at, {feed} AS feed, partition_no, log_offset) AS arrival"
+    arrival = f"struct({batch} AS batch, arrived_at, {feed} AS feed, partition_no, log_offset, schema_id) AS arrival"
     return readable(decoded).selectExpr("record.*", arrival)

@@ -1,18 +1,20 @@
 """Writer schemas by id, as exported from a schema registry."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from rollbook import settings
 from rollbook.functions.avro_body import WriterField
 from rollbook.model import ENROLLMENT, PROFILE, STUDENT
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import REGISTRY, read_table
 
-# Schemas become part of query plans, so a table far larger than any real registry is refused.
-MAX_SCHEMAS = 50_000
+# A registry may serve many applications. Only the schemas of these subjects are ever collected.
+SUBJECTS = [f"{entity.topic}-{part}" for entity in (STUDENT, ENROLLMENT, PROFILE) for part in ("key", "value")]
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,40 @@ class Registry:
             raise ValueError(f"The registry has no schema for subject {subject}")
         return versions
 
+    def refreshed(self) -> "Registry":
+        """The registry as it stands now."""
+        return self
+
+    def with_is_registered(self, frames: DataFrame) -> DataFrame:
+        """Add whether each row's `schema_id` is known, under whatever subject."""
+        return frames.withColumn("is_registered", F.col("schema_id").isin(*self.schemas))
+
+
+class StoredRegistry(Registry):
+    """A registry that is kept in a table, which `read` gives anew each time."""
+
+    def __init__(self, read: Callable[[], DataFrame]):
+        self._read, self._table = read, read()
+        is_own, limit = F.col("subject").isin(SUBJECTS), settings.INLINE_SCHEMA_IDS.get(self._table.sparkSession)
+        rows = self._table.withColumn("schema_json", F.when(is_own, F.col("schema_json"))).take(limit + 1)
+        self._ids = [row.schema_id for row in rows] if len(rows) <= limit else None
+        if self._ids is None:
+            rows = self._table.where(is_own).collect()
+        super().__init__(WriterSchema(*row) for row in rows if row.subject in SUBJECTS)
+
+    def refreshed(self) -> Registry:
+        return StoredRegistry(self._read)
+
+    def with_is_registered(self, frames: DataFrame) -> DataFrame:
+        if self._ids is not None:
+            return frames.withColumn("is_registered", F.col("schema_id").isin(*self._ids))
+        # Spark broadcasts the ids while they are small enough, and beyond that splits the skewed partitions.
+        ids = self._table.selectExpr("schema_id", "true AS is_registered")
+        return frames.join(ids, "schema_id", "left").fillna({"is_registered": False})
+
 
 def read_registry(spark: SparkSession, data_dir: str) -> Registry:
-    rows = read_table(spark, data_dir, "writer_schemas").take(MAX_SCHEMAS + 1)
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"writer_schemas holds more than {MAX_SCHEMAS} schemas")
-    return Registry(WriterSchema(*row) for row in rows)
+    return StoredRegistry(lambda: read_table(spark, data_dir, REGISTRY))
 
 
 def initial_registry() -> Registry:

@@ -1,6 +1,7 @@
 """The stored input tables, each read with a declared schema.
 
-A data folder holds one Parquet file or folder per table, named `<table>.parquet`.
+A data folder holds one Parquet file or folder per table, named `<table>.parquet`. It may also be
+the store that another job wrote, of which only what has been committed is read.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,9 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import settings
 from rollbook.model import ENROLLMENT, INPUTS, PROFILE, SERVING_FIELDS, STUDENT, Entity
 from rollbook.operators.tables import current
+from rollbook.sinks.store import Store
 
+REGISTRY = "writer_schemas"
 STUDENTS_JSON = "students-json"
 ENROLLMENTS_JSON = "enrollments-json"
 
@@ -39,9 +43,12 @@ SCHEMAS = {
     "store_requests": (
         "request_id bigint, requested_at timestamp, verb string, store_name string, first_key string, last_key string"
     ),
-    "writer_schemas": "schema_id bigint, subject string, version_no int, schema_json string",
+    REGISTRY: "schema_id bigint, subject string, version_no int, schema_json string",
 }
 
+# The logs in a store that can stand for a topic's table.
+_STORED_TOPICS = {f"{entity.name}_topic": (entity.topic, f"{entity.topic}-resend") for entity in (*INPUTS, PROFILE)}
+
 
 def for_both_inputs(rows_of: Callable[[Entity], DataFrame], entities: Sequence[Entity] = INPUTS) -> DataFrame:
     """The rows for students and those for enrollments, together."""
@@ -49,6 +56,11 @@ def for_both_inputs(rows_of: Callable[[Entity], DataFrame], entities: Sequence[E
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    store = Store(spark, data_dir)
+    if not store.folder.has(f"{table}.parquet"):
+        for name, stored in store.snapshot().tables.items():
+            if name == table or name in _STORED_TOPICS.get(table, ()) and not stored.table.key:
+                return store.read(name).select(*(column.split()[0] for column in SCHEMAS[table].split(",")))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -63,11 +75,12 @@ def read_input_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_input_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both input topics as a stream that also picks up the files which appear in their folders later."""
+    """Both input topics as a stream of bounded batches, oldest files first, that also picks up later files."""
 
     def watch(entity: Entity) -> DataFrame:
+        reader = spark.readStream.schema(RAW_LOG_SCHEMA).option("maxBytesPerTrigger", settings.BATCH_BYTES.get(spark))
         # As a pattern, the path may name a single file as well as a folder.
-        messages = spark.readStream.schema(RAW_LOG_SCHEMA).parquet(f"{data_dir}/{{{entity.name}_topic.parquet}}")
+        messages = reader.parquet(f"{data_dir}/{{{entity.name}_topic.parquet}}")
         return messages.select(F.lit(entity.topic).alias("topic"), "*")
 
     return for_both_inputs(watch)

@@ -18,14 +18,20 @@ def has_stream(store: Store) -> bool:
 
 
 def start_stream(
-    stream: DataFrame, store: Store, write: BatchWriter, output_mode: str = "append", every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    write: BatchWriter,
+    output_mode: str = "append",
+    every: str | None = None,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Give each micro-batch to `write` within one transaction, saving progress in the store.
 
     The batch's number is committed together with its outputs. A batch that Spark runs again after
     a failure therefore either finds none of its outputs, or finds all of them and is skipped.
 
-    The query runs `every` so often (for example "10 seconds"), or else until it has caught up.
+    The query runs `every` so often (for example "10 seconds"), or else until it has caught up. It does
+    not look for new input while `after_batch` runs.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
@@ -33,10 +39,11 @@ def start_stream(
         if number <= store.snapshot().progress.get(progress_key, -1):
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        with store.transaction() as transaction:
-            write(batch, transaction)
-            transaction.progress[progress_key] = number
+        else:
+            with store.transaction() as transaction:
+                write(batch, transaction)
+                transaction.progress[progress_key] = number
+        after_batch()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -1,79 +1,137 @@
-"""Feeding a stored log to a streaming job in the order in which it first arrived."""
+"""Feeding a stored log, which may have grown since the last run, to a streaming job in order of arrival."""
 
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import settings
+from rollbook.operators.skew import salted_join
+from rollbook.operators.tables import fingerprint
 from rollbook.session import streaming_session
-from rollbook.sinks.store import Store
+from rollbook.sinks.store import Snapshot, Store
 from rollbook.streaming.batches import BatchWriter, start_stream
-from rollbook.workspace import Folder, write_counted
+from rollbook.workspace import write_counted
 
 DEFAULT_BATCHES = 3
 
-_ROWS_PER_STATE_PARTITION = 1_000_000
+# The columns that identify a message or an exported change. The first is its time of arrival.
+MESSAGE = ("arrived_at", "topic", "partition_no", "log_offset")
+CHANGE = ("arrival.arrived_at", "arrival.feed", "arrival.seq")
 
+_INBOX = "_inbox"
+_QUANTILES = 60
 
-def arrival_batch(rows: DataFrame, batches: int, time: str) -> Column:
-    """Numbers rows from 0 into about equal batches by their `time`. Equal times stay together."""
+
+def arrival_slices(
+    rows: DataFrame, time: str, count_for: Callable[[int], int], breaks: Sequence[int] = ()
+) -> list[Column]:
+    """Conditions that cut `rows` by `time` into about equal slices, as many as `count_for` their number.
+
+    Equal times stay together, and each of `breaks`, in epoch microseconds, starts a slice. No rows give none.
+    """
     arrived = F.unix_micros(time)
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.select(F.percentile_approx(arrived, shares, 200)).first()[0] if shares else None
-    return sum(((arrived > cut).cast("int") for cut in cuts or []), F.lit(0))
 
+    def survey(steps: int) -> tuple[int, list[int]]:
+        shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+        return rows.select(F.count("*"), F.percentile_approx(arrived, shares, 10 * steps)).first()
 
-def _size_state(session: SparkSession, rows: int) -> None:
-    """Spark never merges small state partitions, and each costs files in every batch, so a short log gets fewer."""
-    useful = max(session.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
-    session.conf.set("spark.sql.shuffle.partitions", min(useful, int(session.conf.get("spark.sql.shuffle.partitions"))))
+    total, times = survey(_QUANTILES)
+    if not total:
+        return []
+    count = count_for(total)
+    if count > _QUANTILES // 4:
+        _, times = survey(count)
+    cuts = {times[number * (len(times) - 1) // count] + 1 for number in range(1, count)} | set(breaks)
+    moments = (F.timestamp_micros(F.lit(cut)) for cut in sorted(cuts) if times[0] < cut <= times[-1])
+    reached = [F.lit(True), *(F.col(time) >= moment for moment in moments), F.lit(False)]
+    return [start & ~end for start, end in pairwise(reached)]
 
 
 class Replay:
-    """Delivers rows, batch after batch, to a folder that Spark's file source watches.
+    """Delivers the rows that a store's stream has not had yet to an inbox that Spark's file source watches.
 
-    The batches are written once into the store's folder. A replay that is started again on the
-    same store goes on with those that are still pending.
+    There are at least `batches` deliveries over the whole log, and more if they would exceed the setting
+    `BATCH_ROWS`. Each is written only when the batch before it is done, so the stream never sees half of one.
+    The inbox is also the record of what has been delivered, and has to be kept with the store.
     """
 
-    def __init__(self, rows: DataFrame, store: Store, batches: int = DEFAULT_BATCHES, time: str = "arrived_at"):
-        self._store = store
-        self._folder = Folder(store.spark, store.path("_replay"))
-        session = streaming_session(store.spark)
-        if not self._folder.has("pending"):
-            draft = f"draft-{uuid.uuid4().hex}"
-            numbered = rows.withColumn("batch", arrival_batch(rows, batches, time))
-            _size_state(session, write_counted(numbered, f"{self._folder.location}/{draft}", ["batch"], lasting=False))
-            self._folder.publish(draft, "pending")
-        self._folder.make("inbox")
-        reader = session.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self._folder.location}/inbox")
-
-    def deliveries(self) -> Iterator[bool]:
-        """Yield after each delivery whether it was the last. Yield at least once, as work may be left undone."""
-        pending = sorted(self._folder.names("pending/batch=*"), key=lambda name: int(name.removeprefix("batch=")))
-        if not pending:
-            yield True
-        for name in pending:
-            self._folder.publish(f"pending/{name}", f"inbox/{name}")
-            yield name == pending[-1]
-
-    def run(self, write: BatchWriter, stream: DataFrame | None = None, output_mode: str = "append") -> None:
-        """Run `stream`, by default the replayed rows, to its end.
-
-        The query stops after each delivery and resumes from its saved progress for the next.
+    def __init__(
+        self,
+        rows: DataFrame,
+        store: Store,
+        batches: int = DEFAULT_BATCHES,
+        identity: Sequence[str] = MESSAGE,
+        breaks: Sequence[int] = (),
+    ):
+        self._rows, self._store, self._batches, self._identity, self._breaks = rows, store, batches, identity, breaks
+        self._is_resumed = store.folder.has(_INBOX)
+        store.folder.make(_INBOX)
+        self.delivered, self.stream = (
+            reader.schema(rows.schema).option("recursiveFileLookup", True).parquet(store.path(_INBOX))
+            for reader in (store.spark.read, streaming_session(store.spark).readStream)
+        )
+
+    def run(
+        self,
+        write: BatchWriter,
+        stream: DataFrame | None = None,
+        output_mode: str = "append",
+        on_commit: Callable[[Snapshot], object] = lambda snapshot: None,
+    ) -> None:
+        """Run `stream`, by default the replayed rows, until it has handled the whole log."""
+        stream, store = self.stream if stream is None else stream, self._store
+        backlog, done = self._resume() if self._is_resumed else (self._rows, 0)
+        if done:
+            start_stream(stream, store, write, output_mode).awaitTermination()
+
+        deliveries = self._deliveries(backlog, done)
+
+        def go_on() -> None:
+            on_commit(store.snapshot())
+            next(deliveries, None)
+
+        if next(deliveries, None):
+            query = start_stream(stream, store, write, output_mode, every="0 seconds", after_batch=go_on)
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        if not store.snapshot().tables:
+            # Spark runs no batch for an empty log, but the job's outputs should exist all the same.
+            with store.transaction() as transaction:
+                write(store.spark.createDataFrame([], stream.schema), transaction)
+
+    def _resume(self) -> tuple[DataFrame, int]:
+        """Deliver any rows missing up to the last time in the inbox. Returns the later rows and the inbox's size.
+
+        Rows are missing if they were added with an old time, or if a delivery broke off. Usually none are, which
+        two checksums show without a shuffle.
         """
-        stream = self.stream if stream is None else stream
-        for is_last in self.deliveries():
-            # Until the end, the next delivery moves the watermark on just as well as an empty batch.
-            stream.sparkSession.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
-            start_stream(stream, self._store, write, output_mode).awaitTermination()
-        self.ensure_outputs(write, stream)
-
-    def ensure_outputs(self, write: BatchWriter, stream: DataFrame | None = None) -> None:
-        """Spark runs no batch for an empty log, but the job's outputs should exist all the same."""
-        if not self._store.snapshot().number:
-            schema = (self.stream if stream is None else stream).schema
-            with self._store.transaction() as transaction:
-                write(self._store.spark.createDataFrame([], schema), transaction)
+        time = self._identity[0]
+        done, last = self.delivered.select(F.count("*"), F.max(F.unix_micros(time))).first()
+        if not done:
+            return self._rows, 0
+        is_due = F.col(time) <= F.timestamp_micros(F.lit(last))
+        due = self._rows.where(is_due)
+        if fingerprint(due.select(*self._identity)) != fingerprint(self.delivered.select(*self._identity)):
+            identity = F.struct(*self._identity).alias("_identity")
+            missing = salted_join(due.select("*", identity), self.delivered.select(identity), "_identity", "left_anti")
+            self._deliver(missing.drop("_identity"))
+        return self._rows.where(~is_due), done
+
+    def _deliveries(self, backlog: DataFrame, done: int) -> Iterator[int]:
+        """Deliver the next batch at each step, and yield its size."""
+        limit = settings.BATCH_ROWS.get(self._store.spark)
+
+        def count_for(waiting: int) -> int:
+            return max(round(self._batches * waiting / (waiting + done)), math.ceil(waiting / limit))
+
+        slices = arrival_slices(backlog, self._identity[0], count_for, self._breaks)
+        return filter(None, (self._deliver(backlog.where(is_in_slice)) for is_in_slice in slices))
+
+    def _deliver(self, rows: DataFrame) -> int:
+        return write_counted(rows, self._store.path(f"{_INBOX}/{uuid.uuid4().hex}"), lasting=False)

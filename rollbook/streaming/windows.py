@@ -1,14 +1,18 @@
 """Time-windowed joins of two streams, with state that is dropped once window and grace have passed."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook import settings
 from rollbook.functions.dates import microseconds, period_number
 from rollbook.operators.joins import with_near_periods, with_own_period
 
+# Bounds what is collected at one start.
+_NEW_HOT_KEYS = 1000
+
 
 def _duration(span: timedelta) -> str:
     return f"{microseconds(span)} microseconds"
@@ -21,8 +25,8 @@ class JoinWindow:
     Grace starts when a window ends, whereas a watermark trails the newest row, so rows are awaited
     for window plus grace. Later ones may be dropped.
 
-    State is partitioned by key and stretch of time. A stream cannot be sampled in advance, so keys
-    that dominate even a single stretch are named in `hot_keys`; each is spread `hot_key_spread` ways.
+    State is partitioned by key and stretch of time. Keys that crowd even a single stretch are spread
+    `hot_key_spread` ways. `hot_keys` gives for each, by its hash, the time in epoch microseconds from which on.
     """
 
     key: str
@@ -30,9 +34,25 @@ class JoinWindow:
     right_time: str
     within: timedelta
     grace: timedelta
-    hot_keys: tuple[str, ...] = ()
+    hot_keys: tuple[tuple[int, int], ...] = ()
     hot_key_spread: int = 16
 
+    def with_bursts(self, left: DataFrame, seen_right: DataFrame) -> "JoinWindow":
+        """This window with the keys that crowd a stretch of the stored `left` rows as further hot keys.
+
+        A stream may already hold `seen_right` rows that were not copied for them, so they are spread only from
+        beyond the reach of those.
+        """
+        crowd = max(settings.SKEW_MIN_ROWS.get(left.sparkSession) // self.hot_key_spread, 2)
+        stretches = with_own_period(left, self.left_time, self.within).groupBy(self._hash(), "_period").count()
+        crowded = stretches.where((F.col("count") > crowd) & ~F.col("_hash").isin(*dict(self.hot_keys)))
+        found = crowded.groupBy("_hash").max("count").orderBy(F.desc("max(count)")).take(_NEW_HOT_KEYS)
+        if not found:
+            return self
+        since = F.coalesce(F.max(F.unix_micros(self.right_time)) + microseconds(self.within) + 1, F.lit(-(2**62)))
+        since = seen_right.select(since).first()[0]
+        return replace(self, hot_keys=(*self.hot_keys, *((hashed, since) for hashed, _ in found)))
+
     def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Every pair of partners, once."""
         left = self._spread(with_own_period(self._awaited(left, self.left_time), self.left_time, self.within))
@@ -76,20 +96,27 @@ class JoinWindow:
 
     @property
     def closing_delay(self) -> timedelta:
-        """A row this far past all others, on each side, closes every open window."""
+        """A left row has been decided once both sides have had a row this much later."""
         return 4 * self.within + self.grace
 
     def _awaited(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.withWatermark(time, _duration(self.within + self.grace))
 
-    def _ways(self) -> Column:
-        return F.when(F.col(self.key).isin(*self.hot_keys), self.hot_key_spread).otherwise(1)
+    def _hash(self) -> Column:
+        return F.xxhash64(self.key).alias("_hash")
+
+    def _hot_since(self) -> Column:
+        entries = ", ".join(f"{hashed}L, {since}L" for hashed, since in self.hot_keys)
+        since = F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)")[self._hash()]
+        return F.when(self._hash().isin(*dict(self.hot_keys)), since)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._ways()))
+        is_hot = F.unix_micros(self.left_time) >= self._hot_since()
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.when(is_hot, self.hot_key_spread).otherwise(1)))
 
     def _copied(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+        last = F.when(self._hot_since().isNotNull(), self.hot_key_spread - 1).otherwise(0)
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
     def _join(self, left: DataFrame, right: DataFrame, time_bounds: str, how: str) -> DataFrame:
         other = {name: f"_right_{name}" for name in (self.key, "_period", "_salt")}

@@ -11,10 +11,10 @@ from rollbook.functions.avro_body import read_bodies
 from rollbook.model import STUDENT
 from rollbook.sinks.topics import framed, message_size
 from rollbook.sources.messages import dead_letters, decode, readable
-from rollbook.sources.registry import Registry, WriterSchema, initial_registry, read_registry
-from rollbook.sources.tables import RAW_LOG_SCHEMA
+from rollbook.sources.registry import Registry, StoredRegistry, WriterSchema, initial_registry, read_registry
+from rollbook.sources.tables import RAW_LOG_SCHEMA, read_table, read_topic
 from tests.made_up import REGISTRY, frame, message, student, varint
-from tests.support import records
+from tests.support import assert_same, records
 
 HEADER = b"\0\0\0\0\1"
 READER = {name: name != "updated_at" for name in STUDENT.fields}
@@ -112,3 +112,11 @@ def test_unusable_registries_fail_loudly():
         Registry([]).versions("students-value")
     with pytest.raises(ValueError, match="unsupported type"):
         assert WriterSchema(9, "students-value", 1, '{"fields": [{"name": "height", "type": "double"}]}').fields
+
+
+def test_other_applications_schemas_are_not_collected_and_change_no_verdict(spark, awkward_dir):
+    own = read_table(spark, awkward_dir, "writer_schemas")
+    others = spark.range(100_000, 160_000).selectExpr("id", "concat('app-', id)", "1", "'not even JSON'")
+    small, large = StoredRegistry(lambda: own), StoredRegistry(lambda: others.toDF(*own.columns).union(own))
+    assert large.schemas == small.schemas
+    assert_same(*(decode(read_topic(spark, awkward_dir, STUDENT), registry, STUDENT) for registry in (large, small)))

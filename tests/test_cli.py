@@ -4,7 +4,7 @@ import pytest
 
 from rollbook.cli import main
 from rollbook.sinks.kafka import to_kafka_records
-from rollbook.sources.kafka import from_kafka_records
+from rollbook.sources.kafka import from_kafka_records, source_options
 from rollbook.sources.tables import read_input_topics
 from tests.support import JOBS, assert_same
 
@@ -52,6 +52,12 @@ def test_kafka_records_map_to_messages(spark, awkward_dir):
     assert_same(from_kafka_records(consumed, names), messages)
 
 
+def test_kafka_is_read_committed_and_in_bounded_batches_unless_told_otherwise(spark):
+    options = source_options(spark, "broker", ["a", "b"], {"startingOffsets": "latest"})
+    assert (options["subscribe"], options["startingOffsets"]) == ("a,b", "latest")
+    assert options["kafka.isolation.level"] == "read_committed" and options["maxOffsetsPerTrigger"] > 0
+
+
 def test_each_keys_messages_reach_kafka_in_order(spark):
     messages = spark.range(300).selectExpr("-id AS log_offset", "id % 3 AS msg_key", "-id AS msg_value")
     sent = to_kafka_records(messages).collect()

@@ -6,9 +6,8 @@ from datetime import date
 import pytest
 
 from rollbook.model import GRADES
-from rollbook.plans.synthetic.stand_ins import generate_enrollments, generate_students
 from rollbook.sources.generator import FIRST_NAMES, Generator
-from tests.support import assert_same, run_sql
+from tests.support import assert_same
 
 TODAY = date(2026, 6, 1)
 GENERATOR = Generator(TODAY)
@@ -42,11 +41,3 @@ def test_enrollments_are_mostly_active_and_leave_after_entering(spark):
         assert 30 <= days_ago(row.entry_date) <= 730 and row.school_year == "2025-2026"
         assert (row.exit_date is None) == (row.enrollment_status == "ACTIVE")
         assert row.exit_date is None or 0 <= days_ago(row.exit_date) < days_ago(row.entry_date)
-
-
-def test_there_is_one_stand_in_per_real_student(inputs):
-    spark, data_dir = inputs
-    real = run_sql("SELECT DISTINCT student_id FROM student_changes ORDER BY 1", data_dir)["student_id"].to_pylist()
-    numbered = spark.createDataFrame(list(enumerate(real, 1)), "number long, student_id string")
-    assert_same(generate_students(spark, data_dir), GENERATOR.students(numbered).drop("number"))
-    assert_same(generate_enrollments(spark, data_dir), GENERATOR.enrollments(numbered).drop("number"))

@@ -5,15 +5,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook import settings
 from rollbook.model import ENROLLMENT, PROFILE, STUDENT
+from rollbook.operators.skew import KeyFilter
 from rollbook.plans.profiles.snapshots import profile_fk_join
 from rollbook.plans.service.bulk import profile_build_batch
 from rollbook.plans.service.live import profile_service_restart, stream_backfill_handover
 from rollbook.service import CHANGELOG, OVERSIZE, ProfileService
+from rollbook.sinks import kafka
 from rollbook.sinks.delivery import Destination, data_source_writer
 from rollbook.sinks.store import Store
-from rollbook.sources.tables import read_input_topics, stream_input_topics
-from rollbook.views import PROFILES, SERVING
+from rollbook.sources.tables import read_change_logs, read_input_topics, stream_input_topics
+from rollbook.views import PROFILES, SERVING, refresh_views
 from tests.made_up import REGISTRY, AwkwardData, enrollment, frame, message, profile, student, write_history
 from tests.models import ServiceModel
 from tests.support import bag, records
@@ -111,10 +114,54 @@ def test_a_restart_loses_and_repeats_nothing(spark, data_dir, history, tmp_path)
 
 
 def test_small_batches_after_a_handover(spark, data_dir, history, tmp_path):
-    stream_backfill_handover(spark, data_dir, str(tmp_path), handover="2024-07-01T00:04:30")
+    session = spark.newSession()
+    session.conf.set(settings.BUCKET_ROWS.name, 4)
+    stream_backfill_handover(session, data_dir, str(tmp_path), handover="2024-07-01T00:04:30")
     assert_all_outputs_match(Store(spark, str(tmp_path)), history)
 
 
+def test_a_small_batch_and_a_lookup_open_few_of_a_large_views_files(spark, tmp_path):
+    class WatchedStore(Store):
+        opened = set()
+
+        def scan(self, contents, keys=None):
+            rows = super().scan(contents, keys)
+            self.opened.update(rows.inputFiles())
+            return rows
+
+    session = spark.newSession()
+    session.conf.set(settings.BUCKET_ROWS.name, 20)
+    history = [student(f"S{n}") for n in range(600)] + [enrollment(f"E{n}", f"S{n}") for n in range(600)]
+    history += [student("S5", 2, first_name="New"), enrollment("E9", "S7", 2)]
+    logs = read_change_logs(session, write_history(tmp_path, history))
+    store = WatchedStore(session, str(tmp_path / "out"))
+    with store.transaction() as transaction:
+        refresh_views(*(log.where("arrival.seq < 1200") for log in logs), transaction)
+    files = {name for entity in (STUDENT, ENROLLMENT) for name in store.read(entity.view).inputFiles()}
+
+    store.opened.clear()
+    with store.transaction() as transaction:
+        refresh_views(*(log.where("arrival.seq >= 1200") for log in logs), transaction)
+        assert len(files) == 64 and len(store.opened) <= 6
+    assert bag(store.read(PROFILES)) == bag(list(ServiceModel(history).profiles.values()))
+    found = store.snapshot().read(STUDENT.view, KeyFilter(session.createDataFrame(["S5"], "string"), "value"))
+    assert [row.first_name for row in found.collect()] == ["New"] and len(found.inputFiles()) == 2
+
+
+def test_profiles_and_dead_letters_go_to_their_own_broker_topics(spark, data_dir, tmp_path, monkeypatch):
+    sent = {}
+
+    def recording_writer(servers, topic, options):
+        return lambda messages: sent.update({topic: bag(kafka.to_kafka_records(messages))})
+
+    monkeypatch.setattr(kafka, "kafka_writer", recording_writer)
+    store, destinations = Store(spark, str(tmp_path)), kafka.kafka_destinations("", {"students-dlq": "rejects"})
+    ProfileService(store, REGISTRY, destinations=destinations).load(read_input_topics(spark, data_dir))
+    letters = Counter((b"key", letter["msg_value"]) for letter in JUNK)
+    profiles = bag(store.read(PROFILE.topic).select("msg_key", "msg_value"))
+    assert sent == {"student-profiles": profiles, "rejects": letters, "enrollments-dlq": letters}
+
+
 def test_a_stream_over_whole_topics_skips_what_was_loaded(spark, data_dir, history, tmp_path):
     service = ProfileService(Store(spark, str(tmp_path)), REGISTRY)
     service.load(read_input_topics(spark, data_dir), handover="2024-07-01T00:02:30")

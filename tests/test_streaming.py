@@ -2,13 +2,15 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rollbook import settings
 from rollbook.plans.front_desk import sql
-from rollbook.plans.front_desk.messages import VISIT, read_profile_messages
+from rollbook.plans.front_desk.messages import VISIT, join_sides, read_profile_messages
 from rollbook.plans.front_desk.stored import json_profile_backfill
 from rollbook.plans.front_desk.streamed import (
     JSON_PROFILES,
@@ -19,11 +21,12 @@ from rollbook.plans.front_desk.streamed import (
     stream_unmatched_students,
 )
 from rollbook.plans.lookups.requests import live_view_queries
+from rollbook.session import streaming_session
 from rollbook.sinks.store import Store, Table
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_json_topics, read_table
 from rollbook.streaming.batches import start_stream
 from rollbook.streaming.replay import Replay
-from tests.made_up import write_tables
+from tests.made_up import message, write_tables
 from tests.support import assert_same, bag, records, run_sql
 
 
@@ -34,6 +37,43 @@ def assert_within_allowance(actual, stated) -> None:
     assert required and bag(required) <= bag(actual) <= bag(possible)
 
 
+def numbered_log(spark, rows: int):
+    return spark.range(rows).selectExpr("id % 2 AS key", "timestamp_seconds(id) AS arrived_at")
+
+
+def test_batches_are_sized_by_volume_and_a_broken_delivery_is_completed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.BATCH_ROWS.name, 20)
+    store, log, sizes = Store(session, str(tmp_path)), numbered_log(session, 130), []
+    log.limit(10).where("key = 1").write.parquet(store.path("_inbox/broken"))
+
+    def write(rows, transaction):
+        transaction.write("seen", rows)
+        sizes.append(rows.count())
+
+    Replay(log, store, identity=["arrived_at"]).run(write)
+    assert_same(store.read("seen"), log)
+    assert sizes == pytest.approx([10] + [20] * 6, abs=1)
+
+
+def test_a_burst_of_any_key_is_spread_and_still_meets_partners_from_before(large_spark, tmp_path):
+    def desk(offsets):
+        return [message(offset, "{}", "S7") for offset in offsets]
+
+    store, data_dir = Store(large_spark, str(tmp_path / "out")), tmp_path / "in"
+    write_tables(data_dir, student_json_topic=desk([0]), enrollment_json_topic=desk([1]))
+    json_profile_stream(large_spark, str(data_dir), store.folder.location, batches=1)
+    assert "hot keys" not in store.snapshot().progress
+    write_tables(data_dir, student_json_topic=desk(range(500)), enrollment_json_topic=desk([1, 400]))
+    pairs = json_profile_stream(large_spark, str(data_dir), store.folder.location, batches=1)
+    expected = [(student, partner) for student in range(500) for partner in (1, 400) if abs(student - partner) <= 300]
+    assert bag(pairs.select("student_offset", "enrollment_offset")) == Counter(expected)
+
+    visit = replace(VISIT, hot_keys=tuple(store.snapshot().progress["hot keys"]))
+    students, _ = join_sides(read_json_topics(large_spark, str(data_dir)), "msg_value")
+    assert visit._spread(students).select("_salt").distinct().count() == visit.hot_key_spread
+
+
 def test_a_batch_that_was_committed_just_before_a_crash_is_skipped(spark, tmp_path):
     class CrashingStore(Store):
         def register_views(self, names=None):
@@ -44,7 +84,7 @@ def test_a_batch_that_was_committed_just_before_a_crash_is_skipped(spark, tmp_pa
         transaction.write(Table("counts", ("key",)), counts)
 
     def run(store):
-        replay = Replay(spark.range(90).selectExpr("id % 2 AS key", "timestamp_seconds(id) AS arrived_at"), store)
+        replay = Replay(numbered_log(spark, 90), store, identity=["arrived_at"])
         replay.run(write, replay.stream.groupBy("key").count(), "update")
 
     with pytest.raises(StreamingQueryException, match="crash after the commit"):
@@ -71,9 +111,9 @@ def test_the_live_join_loses_only_pairs_with_a_late_message(inputs, tmp_path):
 def test_messages_are_forgotten_once_window_and_grace_have_passed(spark, tmp_path, join):
     minutes = spark.range(1000).selectExpr("string(id % 7) AS msg_key", "timestamp_seconds(60 * id) AS arrived_at")
     store = Store(spark, str(tmp_path))
-    replay = Replay(minutes, store, batches=1)
-    sides = (replay.stream.withColumnRenamed("arrived_at", time) for time in (VISIT.left_time, VISIT.right_time))
-    next(replay.deliveries())
+    minutes.write.parquet(store.path("input"))
+    stream = streaming_session(spark).readStream.schema(minutes.schema).parquet(store.path("input"))
+    sides = (stream.withColumnRenamed("arrived_at", time) for time in (VISIT.left_time, VISIT.right_time))
     query = start_stream(join(*sides), store, lambda rows, transaction: transaction.write("joined", rows))
     query.awaitTermination()
     remembered = [sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rollbook.model import ENROLLMENT, INPUTS, PROFILE, STUDENT
 from rollbook.plans.profiles.refresh import entity_tables_merge, profile_incremental_refresh
 from rollbook.plans.profiles.snapshots import EXPORT, profile_fk_join, profile_view_export, profile_view_restore
+from rollbook.plans.service.bulk import profile_build_batch
 from rollbook.plans.serving.repairs import serving_reconciliation, student_erasure
 from rollbook.plans.serving.writes import serving_delete_by_key, serving_table_upsert
 from rollbook.plans.topics import sql
@@ -149,7 +150,13 @@ def test_after_a_repair_only_unlogged_rows_remain(spark, awkward_dir, tmp_path):
 
 def test_a_replay_after_erasure_brings_back_everyone_else_unchanged(spark, supplied_dir, tmp_path):
     erased = student_erasure(spark, supplied_dir, str(tmp_path / "out"))
-    store = Store(spark, str(tmp_path / "out"))
-    cleaned = {table: records(store.read(table)) for table in ("student_changes", "enrollment_changes")}
     others = profile_fk_join(spark, supplied_dir).join(erased, "student_id", "left_anti")
-    assert_same(profile_fk_join(spark, write_tables(tmp_path / "cleaned", **cleaned)), others)
+    assert_same(profile_fk_join(spark, str(tmp_path / "out")), others)
+
+
+def test_published_and_migrated_topics_feed_the_service_as_they_are(spark, tmp_path):
+    data_dir = write_history(tmp_path, [student("S1"), enrollment("E1", "S1"), student("S1", 2, first_name="New")])
+    published, migrated = str(tmp_path / "published"), str(tmp_path / "migrated")
+    records_publish_avro(spark, data_dir, published)
+    topic_schema_migration(spark, published, migrated)
+    assert_same(profile_build_batch(spark, migrated), profile_fk_join(spark, data_dir))
