@@ -20,6 +20,11 @@ from rollbook.llm.corpus import readable
 from rollbook.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, LineReader
 from rollbook.llm.tasks import supply_code
 
+# The text that follows the headline counts this many times, so that a long comment does not outweigh a short story.
+_LEAD_WEIGHT = 4
+
+_WHOLE_PAGE = ("", "html", "body")
+
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Every row of `pages` with `text` in place of `html`: the article's blocks in order, joined by line feeds.
@@ -95,6 +100,7 @@ def _furniture(page: LineReader) -> set[Element]:
         if element.tag == "h1" or element in titled:
             titled.add(element.parent)
     frames |= {frame for frame in titled if frame and frame.tag != "header" and 2 * chars[frame] > chars[None]}
+    frames |= {frame for frame in titled if frame and frame.tag == "article"}
 
     # An article's own header holds its headline.
     articles = _within(page, lambda element: element.tag == "article")
@@ -104,29 +110,42 @@ def _furniture(page: LineReader) -> set[Element]:
     return apart | {element for element in bylines if element.block.tag not in HEADINGS}
 
 
-def _content_region(page: LineReader, dense: list[int], furniture: set[Element]) -> list[Line]:
-    """The lines of the container with the most dense text, and of those that continue it."""
+def _core(page: LineReader, dense: list[int], furniture: set[Element]) -> Element:
+    """The container with the most dense text of its own."""
     lines, weights = page.lines, Counter()
     for number in dense:
         weights[lines[number].element.container] += len(lines[number].text) - lines[number].link_chars
+    titles = (number for number, line in enumerate(lines) if line.element.block.tag == "h1")
+    headline = next((number for number in titles if lines[number].element not in furniture), len(lines))
+    following = (lines[number].element for number in dense if number > headline)
+    if lead := next((element for element in following if element.block.tag not in HEADINGS), None):
+        weights[lead.container] *= _LEAD_WEIGHT
     # Text in a declared article outranks any outside it, such as a long notice beside a short story.
     declared = _within(page, lambda element: element.tag in ("article", "main")) - furniture
     candidates = [line.element.container for line in lines if line.element in declared] or weights
-    core = max(candidates, key=weights.__getitem__)
+    return max(candidates, key=weights.__getitem__)
 
+
+def _content_region(page: LineReader, dense: list[int], furniture: set[Element]) -> list[Line]:
+    """The lines of the core container, and of those around and beside it that continue its text."""
+    lines, core = page.lines, _core(page, dense, furniture)
     if article := next((element for element in _upwards(core) if element.tag == "article"), None):
         region = _within(page, lambda element: element is article)
         return [line for line in lines if line.element in region and not _is_link_list(line)]
 
-    with_prose = {lines[number].element.container for number in dense if lines[number].element.block.tag == "p"}
+    with_text = {lines[number].element.container for number in dense}
+    with_paragraphs = {lines[number].element.container for number in dense if lines[number].element.block.tag == "p"}
+    while core.parent and (outer := core.parent.container) in with_paragraphs and outer.tag not in _WHOLE_PAGE:
+        core = outer
 
     def continues(element: Element) -> bool:
+        """Siblings of the same kind are further parts of a text, except table cells, which are columns."""
         alike = (element.parent, element.tag, element.classes) == (core.parent, core.tag, core.classes)
-        return element is core or alike and element in with_prose
+        return element is core or alike and element.tag != "td" and element in with_text
 
     region = _within(page, continues)
     inside = [number for number, line in enumerate(lines) if line.element in region]
-    if core.tag in ("", "html", "body"):
+    if core.tag in _WHOLE_PAGE:
         inside = [number for number in dense if lines[number].element.container is core]
     first, last = inside[0], inside[-1]
 

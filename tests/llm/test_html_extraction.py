@@ -34,6 +34,9 @@ LAYOUTS = {
     "flat": f"<div>Open daily</div>{LINKS}{STORY}{LINKS}<div>Imprint</div>",
     "form around all": f"<form id='page'><div>{LINKS}</div><div>{STORY}</div></form>",
     "in parts": f"<div>{LINKS}</div><div><section>{STORY.replace('<h2>', '</section><section><h2>')}</section></div>",
+    "with a lead": f"<div>{LINKS}</div><div>{STORY.replace('<h2>', '<div class=more><h2>')}</div></div>",
+    "long comment": f"<div class=a>{STORY}</div><div class=b><div><b>Ann</b><p>{CHATTER * 6}</p></div></div>",
+    "odd category": f"<article class='category-social'>{STORY}</article><div id=comments>{CHATTER * 9}</div>",
     "own header": f"<article><header>{STORY.replace('</h1>', '</h1><p>By Ann</p></header>')}</article>",
 }
 
@@ -52,12 +55,13 @@ def test_the_whole_article_and_nothing_else(layout):
         ("<p>seen <span hidden>a</span><span style='display: none'>b</span><![odd]>text</p>", "seen text"),
         (f"<div>{CHATTER}</div><article><p>Short.</p></article>", "Short."),
         ("<div class=a>first one</div><div class=b>other one</div>", "first one"),
+        (f"<div><h1>A</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>", f"A\n{FIRST}\nYes.\n{SECOND}"),
         ("no markup", "no markup"),
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<p>{FIRST}" * 5000, "\n".join([FIRST] * 5000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_details(page, text):
     assert main_text(page) == text
