@@ -90,8 +90,9 @@ def _training_excerpts(labelled: DataFrame, max_rows: int, seed: int) -> pa.Tabl
     labelled = labelled.select("doc_id", "lang", "text").where("lang IS NOT NULL")
     ids = labelled.select("doc_id", "lang")
     # A uniform draw times its language's count is about its rank there, so the least ranks are shared evenly.
-    rank = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).cast("double") * F.col("count")
-    drawn = stage(salted_join(ids, ids.groupBy("lang").count(), "lang").orderBy(rank, "doc_id").limit(max_rows))
+    rank = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53 * F.col("count")
+    hopeful = salted_join(ids, ids.groupBy("lang").count(), "lang").where(rank < 2 * max_rows)
+    drawn = stage(hopeful.orderBy(rank, "doc_id").limit(max_rows))
 
     texts = KeyFilter(drawn, "doc_id").matching(labelled, "doc_id").where(F.col("text").rlike(r"\p{L}"))
     start = F.pmod(F.hash("text"), F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1))) + 1
