@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.workspace import Folder, new_location
+from rollbook.workspace import FreshFolder, shared_root
 
 # Working arrays take some tens of times the size of the text, and are fastest while they fit the CPU's cache.
 CHUNK_BYTES = 1 << 20
@@ -30,7 +30,8 @@ def supply_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, new_location(spark, "code"))
+    folder = FreshFolder(spark, f"{shared_root(spark).rstrip('/')}/code")
+    folder.remove_on_exit()
     folder.create("rollbook-tasks.zip", content.getvalue())
     context.addPyFile(f"{folder.location}/rollbook-tasks.zip")
     _supplied.add(context)
