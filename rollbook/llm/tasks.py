@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -19,13 +20,19 @@ from rollbook.workspace import FreshFolder, shared_root
 CHUNK_BYTES = 1 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def supply_code(spark: SparkSession) -> None:
     """Make this package importable on the executors. One that was itself loaded from an archive already is."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if context not in _supplied and package.is_dir():
+            context.addPyFile(_shared_archive(spark, package))
+            _supplied.add(context)
+
+
+def _shared_archive(spark: SparkSession, package: Path) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
@@ -33,8 +40,7 @@ def supply_code(spark: SparkSession) -> None:
     folder = FreshFolder(spark, f"{shared_root(spark).rstrip('/')}/code")
     folder.remove_on_exit()
     folder.create("rollbook-tasks.zip", content.getvalue())
-    context.addPyFile(f"{folder.location}/rollbook-tasks.zip")
-    _supplied.add(context)
+    return f"{folder.location}/rollbook-tasks.zip"
 
 
 def map_batches(
