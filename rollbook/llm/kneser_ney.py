@@ -14,14 +14,15 @@ See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language M
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import text_bytes
 from rollbook.llm.tasks import chunks, flat_bytes, map_batches, map_chunks, offsets_of, run_bounds
 from rollbook.llm.words import GOLDEN, is_letter
 from rollbook.operators.skew import salted_join
@@ -32,11 +33,15 @@ MAX_ORDER = 7
 # Keeps a perplexity finite.
 _GREATEST_EXPONENT = 700
 
+# Lookups go in pieces that fit the CPU's cache, however long a text is.
+_GRAMS_AT_ONCE = 1 << 16
+
 # A task passes its counts on to the shuffle whenever it holds this many.
 _HELD_GRAMS = 2_000_000
 
 # Where the model is too large to broadcast, this much text is scored together with the part that it needs.
-_GROUP_TEXT_BYTES = 8 << 20
+_GROUP_TEXT_BYTES = 32 << 20
+_ROW_BYTES = 64
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +120,9 @@ class SortedWeights:
         for language, rows, texts in _by_language(chunk):
             grams, offsets = _grams(texts, self._order)
             filled = np.flatnonzero(np.diff(offsets))
-            logs = np.add.reduceat(np.log(self.probabilities(language, grams)), offsets[filled], dtype=np.float64)
+            pieces = np.array_split(grams, len(grams) // _GRAMS_AT_ONCE + 1)
+            logs = np.concatenate([np.log(self.probabilities(language, piece)) for piece in pieces])
+            logs = np.add.reduceat(logs, offsets[filled], dtype=np.float64)
             letters = np.add.reduceat(is_letter(grams.astype(np.uint8)), offsets[filled], dtype=np.int32)
             surprise = -logs[letters > 0] / letters[letters > 0]
             result[rows[filled[letters > 0]]] = np.exp(surprise.clip(max=_GREATEST_EXPONENT))
@@ -148,27 +155,51 @@ class LanguageModels:
             shared = docs.sparkSession.sparkContext.broadcast(SortedWeights(self.entries.toArrow(), order))
             return map_chunks(docs, lambda chunk: report(chunk, shared.value.perplexities(chunk)), schema)
 
-        def needed_entries(group: pa.Table) -> pa.Table:
-            needed = []
-            for language, _, texts in _by_language(pa.concat_batches(group.to_batches())):
-                longest = np.concatenate([_tally(_grams(texts[chunk], order)[0])[0] for chunk in chunks(texts)])
-                grams = np.concatenate([_tally(_suffixes(longest, n + 1))[0] for n in range(order)]).view(np.int64)
-                grams = np.concatenate([grams, -_tally(grams >> 8)[0]])
-                owners = {"group": group["group"][0].as_py(), "language": language}
-                needed.append(pa.table({name: np.full(len(grams), x) for name, x in owners.items()} | {"gram": grams}))
-            return pa.concat_tables(needed)
-
         def score_group(group: pa.Table, entries: pa.Table) -> pa.Table:
             weights, rows = SortedWeights(entries, order), pa.concat_batches(group.to_batches())
             pieces = (rows[chunk] for chunk in chunks(rows["text"]))
             return pa.Table.from_batches(report(chunk, weights.perplexities(chunk)) for chunk in pieces)
 
-        # Numbers spread even identical rows, and staging fixes them before they are used twice.
-        group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(text_bytes(docs) // _GROUP_TEXT_BYTES + 1))
-        groups = stage(docs.withColumn("group", group)).groupBy("group")
-        needed = stage(groups.applyInArrow(needed_entries, "group long, language long, gram long"))
-        entries = salted_join(needed, self.entries, ["language", "gram"])
-        return groups.cogroup(entries.groupBy("group")).applyInArrow(score_group, schema)
+        # Staging fixes the groups before they are used twice. No entry can be hot, as a group asks for it just once.
+        grouped = stage(_with_groups(docs))
+        entries = _needed_entries(grouped, order).join(self.entries, ["language", "gram"])
+        return grouped.groupBy("group").cogroup(entries.groupBy("group")).applyInArrow(score_group, schema)
+
+
+def _with_groups(docs: DataFrame) -> DataFrame:
+    """Number stretches of neighbouring rows, which takes no shuffle and spreads even identical ones."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, passed = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            offsets = passed + offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES)
+            passed = offsets[-1]
+            yield batch.append_column("group", pa.array(first + offsets[:-1] // _GROUP_TEXT_BYTES))
+
+    return map_batches(docs, number, f"{docs.schema.toNullable().toDDL()}, group long")
+
+
+def _needed_entries(grouped: DataFrame, order: int) -> DataFrame:
+    """For each group, the grams and contexts of all orders that occur in it."""
+
+    def listed(group: int, longest: dict[np.int64, list]) -> Iterator[pa.RecordBatch]:
+        for language, pieces in longest.items():
+            grams = _tally(np.concatenate(pieces))[0]
+            grams = np.concatenate([_tally(_suffixes(grams, n + 1))[0] for n in range(order)]).view(np.int64)
+            grams = np.concatenate([grams, -_tally(grams >> 8)[0]])
+            owners = {"group": np.full_like(grams, group), "language": np.full_like(grams, language)}
+            yield pa.record_batch(owners | {"gram": grams})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch["group"].to_numpy())))
+        for group, own_runs in groupby(runs, lambda run: run["group"][0].as_py()):
+            longest = defaultdict(list)
+            for chunk in (run[rows] for run in own_runs for rows in chunks(run["text"])):
+                for language, _, texts in _by_language(chunk):
+                    longest[language].append(_tally(_grams(texts, order)[0])[0])
+            yield from listed(group, longest)
+
+    return map_batches(grouped.select("group", "language", "text"), gather, "group long, language long, gram long")
 
 
 def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
