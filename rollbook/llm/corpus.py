@@ -47,5 +47,10 @@ def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
     return with_row_bound(docs, ids)
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents by id with a much narrower table. That one is hashed, so the texts are never sorted."""
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

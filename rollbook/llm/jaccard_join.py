@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rollbook.llm.corpus import distinct_documents, readable
+from rollbook.llm.corpus import distinct_documents, readable, with_findings
 from rollbook.llm.minhash import Banding, ngram_sets, overlaps
 from rollbook.llm.tasks import chunks, list_array, map_chunks
 from rollbook.operators.graph import connected_components
@@ -103,8 +103,8 @@ class JaccardJoin:
             tile = tile.sort_by("set_id")
             return report(tile, _similarities(tile, width, threshold))
 
-        texts = self._docs.withColumnRenamed("doc_id", "set_id")
-        tiles = self._tickets.join(texts, "set_id").withColumn("tile", F.sort_array(F.array("block", "partner")))
+        tiles = with_findings(self._docs, self._tickets.withColumn("doc_id", F.col("set_id")))
+        tiles = tiles.withColumn("tile", F.sort_array(F.array("block", "partner"))).drop("doc_id")
         return tiles.groupBy("tile").applyInArrow(verify_tile, schema)
 
 

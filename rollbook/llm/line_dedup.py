@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rollbook.llm.corpus import distinct_documents
+from rollbook.llm.corpus import distinct_documents, with_findings
 from rollbook.llm.line_templates import ParsedLines, generalise
 from rollbook.llm.tasks import chunks, flat_bytes, map_batches, map_chunks, run_bounds
 from rollbook.operators.skew import KeyFilter, salted_join
@@ -60,7 +60,7 @@ def drop_recurring_lines(
     doomed = doomed.agg(F.max(F.struct("texts", "template"))["template"].alias("template"))
     removals = doomed.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("line_no", "template"))).alias("gone"))
 
-    docs = docs.select("doc_id", "text", F.struct(*carry).alias("carried")).join(stage(removals), "doc_id", "left")
+    docs = with_findings(docs.select("doc_id", "text", F.struct(*carry).alias("carried")), removals, "left")
     docs = docs.withColumn("lines", F.split("text", "\n"))
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), gone.line_no), n -> lines[n])"
     return docs.selectExpr(
