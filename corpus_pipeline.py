@@ -7,7 +7,7 @@ Each stage takes all that the one before it kept. All but the last return the co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import DOCUMENT_COLUMNS, WORD, distinct_documents, read_documents
+from rollbook.llm.corpus import DOCUMENT_COLUMNS, WORD, distinct_documents, read_documents, with_findings
 from rollbook.llm.jaccard_join import JaccardJoin
 from rollbook.llm.jobs import sequence_layout
 from rollbook.llm.language_id import fit_identifier
@@ -44,13 +44,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the least id. Wordless texts all stay."""
     copies = JaccardJoin(docs).classes().where("NOT kept").select("doc_id")
-    return distinct_documents(docs, *_DESCRIPTION).join(stage(copies), "doc_id", "left_anti")
+    return with_findings(distinct_documents(docs, *_DESCRIPTION), copies, "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many identical rows, from none to three, as the mix takes. Wordless texts get none."""
-    copies = stage(mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
-    taken = distinct_documents(docs, *_DESCRIPTION).join(copies, "doc_id")
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    taken = with_findings(distinct_documents(docs, *_DESCRIPTION), copies)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
 
 
