@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import distinct_documents
+from rollbook.llm.corpus import distinct_documents, with_findings
 from rollbook.operators.skew import salted_join, shuffle_width
 from rollbook.workspace import scratch_folder, stage, write_counted
 
@@ -112,8 +112,8 @@ def _grow_directory(keys: DataFrame, key_bits: int, bucket_bytes: int) -> tuple[
 def _runs(docs: DataFrame, hashed: DataFrame, shared_keys: DataFrame) -> DataFrame:
     """The documents that share a key, in runs of equal texts. Texts are fetched by id, which cannot be skewed."""
     contested = salted_join(hashed, shared_keys.select("key", "runs"), "key")
-    contested = stage(contested.select("doc_id", "key", F.pmod(F.xxhash64("doc_id"), "runs").alias("salt")))
-    runs = docs.join(contested, "doc_id").groupBy("key", "salt", "text")
+    contested = contested.select("doc_id", "key", F.pmod(F.xxhash64("doc_id"), "runs").alias("salt"))
+    runs = with_findings(docs, contested).groupBy("key", "salt", "text")
     return runs.agg(
         F.max("doc_id").alias("run_id"), F.count("*").alias("copies"), F.collect_list("doc_id").alias("doc_ids")
     ).drop("salt")
