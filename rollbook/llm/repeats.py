@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollbook.llm.tasks import binary_array, flat_bytes, list_array, map_batches, map_chunks, run_bounds
+from rollbook.llm.tasks import binary_array, flat_bytes, list_array, map_batches, map_chunks, ranges, run_bounds
 from rollbook.llm.words import mix
 
-# `key` and `check` together identify what stands at a place.
-PLACE = np.dtype([("key", "<u8"), ("check", "<u4"), ("position", "<i4"), ("doc_id", "<i8")])
+# `key` and `route` together identify what stands at a place. The route only picks the bucket and is not sent.
+# Buckets grow in number with the corpus, so the chance that a place is mistaken for another stays the same.
+PLACE = np.dtype([("key", "<u8"), ("route", "<u4"), ("position", "<i4"), ("doc_id", "<i8")])
 
 # A bucket takes the places of about this much text.
 BUCKET_TEXT_BYTES = 4 << 20
@@ -40,22 +41,25 @@ def repeated_places(
     """
 
     def settled_parcels(places: np.ndarray) -> pa.RecordBatch:
-        places["key"] = places["check"] = 0
+        places["key"] = 0
         return _parcels(places, mix(places["doc_id"].astype(np.uint64)) % buckets, settled=True)
 
     def send(chunk: pa.RecordBatch) -> pa.RecordBatch:
         earliest, repeated = _combine(places_of(chunk), spare_earliest)
-        unsettled = _parcels(earliest, earliest["key"] % buckets, settled=False)
+        unsettled = _parcels(earliest, earliest["route"] % buckets, settled=False)
         return pa.concat_batches([unsettled, settled_parcels(repeated)])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _NOTHING
+        held, outgoing = _NOTHING, _NOTHING
         for parcels, ends_bucket in _portions(batches):
-            yield parcels.filter(parcels["settled"])
-            arrived = _unpack(parcels.filter(~parcels["settled"].to_numpy(zero_copy_only=False)))
-            earliest, repeated = _combine(np.concatenate([held, arrived]), spare_earliest)
+            is_settled = parcels["settled"].to_numpy(zero_copy_only=False)
+            earliest, repeated = _combine(np.concatenate([held, _unpack(parcels.filter(~is_settled))]), spare_earliest)
             held = _NOTHING if ends_bucket else earliest
-            yield settled_parcels(repeated)
+            outgoing = np.concatenate([outgoing, repeated, _unpack(parcels.filter(is_settled))])
+            if len(outgoing) > _HELD_PLACES:
+                yield settled_parcels(outgoing)
+                outgoing = _NOTHING
+        yield settled_parcels(outgoing)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -74,20 +78,38 @@ def _by_bucket(parcels: DataFrame) -> DataFrame:
     return parcels.repartition("bucket").sortWithinPartitions("bucket")
 
 
+def _planes(bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each byte of a record, where the records of consecutive parcels keep it.
+
+    A parcel holds all first bytes, then all second bytes and so on, so that those which hardly vary compress away.
+    """
+    sizes = np.diff(bounds)
+    firsts, strides = ranges(bounds[:-1] * PLACE.itemsize, sizes), np.repeat(sizes, sizes)
+    return ((byte, firsts + byte * strides) for byte in range(PLACE.itemsize))
+
+
 def _parcels(places: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
     # Places keep the order of the text within a parcel, which makes their ids compress well.
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    bounds = run_bounds(buckets[order])
+    places, bounds = places.take(order), run_bounds(buckets[order])
+    places["route"] = 0
+    packed = np.empty_like(places)
+    for byte, at in _planes(bounds):
+        packed.view(np.uint8)[at] = places.view(np.uint8)[byte :: PLACE.itemsize]
     columns = {
         "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
         "settled": np.full(len(bounds) - 1, settled),
-        "places": binary_array(places.take(order), bounds),
+        "places": binary_array(packed, bounds),
     }
     return pa.record_batch(columns)
 
 
 def _unpack(parcels: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(parcels["places"])[0].view(PLACE) if len(parcels) else _NOTHING
+    packed, offsets = flat_bytes(parcels["places"])
+    records = np.empty_like(packed)
+    for byte, at in _planes(offsets // PLACE.itemsize):
+        records[byte :: PLACE.itemsize] = packed[at]
+    return records.view(PLACE)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
@@ -113,8 +135,8 @@ def _combine(places: np.ndarray, spare_earliest: bool) -> tuple[np.ndarray, np.n
     sizes = np.diff(run_bounds(keys[order]))
     rows = order[np.repeat(sizes > 1, sizes)]
     rivals = places.take(rows)
-    order = np.lexsort([rivals[name] for name in ("position", "doc_id", "check", "key")])
-    rows, bounds = rows[order], run_bounds(rivals["key"][order], rivals["check"][order])
+    order = np.lexsort([rivals[name] for name in ("position", "doc_id", "route", "key")])
+    rows, bounds = rows[order], run_bounds(rivals["key"][order], rivals["route"][order])
 
     later = np.zeros(len(places), bool)
     later[rows] = True

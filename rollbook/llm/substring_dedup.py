@@ -15,11 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollbook.llm.corpus import distinct_documents, text_bytes
+from rollbook.llm.corpus import distinct_documents, text_bytes, with_findings
 from rollbook.llm.repeats import BUCKET_TEXT_BYTES, PLACE, repeated_places
 from rollbook.llm.tasks import binary_array, map_chunks, offsets_of, ranges
 from rollbook.llm.words import MIX_2, Words, run_hashes
-from rollbook.operators.skew import shuffle_width
 
 MAX_PERIOD = 32
 
@@ -39,8 +38,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
     """Remove each word in a run of `window` words that also starts earlier, in this or a lesser `doc_id`.
 
     Returns per document `doc_id`, `text` (the kept words joined by one space), `n_words`, `n_removed` and
-    `removed`, the spans of word numbers that went, ends excluded. Runs are judged on the input and
-    compared by 96-bit hashes. `period` changes only the cost: a longer one has fewer but shorter anchors.
+    `removed`, the spans of word numbers that went, ends excluded. Runs are judged on the input and compared
+    by hash, with under one false match in 10**12. `period` changes only the cost: a longer one has fewer but
+    shorter anchors.
 
     A null text is empty, a text shorter than the window loses nothing, and long texts are searched whole.
     For null and repeated ids see `distinct_documents`. Other columns are ignored; no rows give no rows.
@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
     if not 1 <= period <= min(window, MAX_PERIOD):
         raise ValueError(f"The period must be from 1 to the window's length, and at most {MAX_PERIOD}")
     docs = distinct_documents(docs)
-    buckets = max(text_bytes(docs) // BUCKET_TEXT_BYTES, 2 * shuffle_width(docs.sparkSession))
+    buckets = max(text_bytes(docs) // BUCKET_TEXT_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     on_cover = np.isin(np.arange(period), difference_cover(period))
 
     def anchors(chunk: pa.RecordBatch) -> np.ndarray:
@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
         chosen = on_cover[(starts - words.first[texts]) % period]
         texts, starts = texts[chosen], starts[chosen]
         # Anchors only nominate windows, so a shorter and cheaper key does no harm.
-        return _places(chunk, words, texts, starts, run_hashes(words.hashes, starts, starts + width) >> 16, 0)
+        hashes = run_hashes(words.hashes, starts, starts + width)
+        return _places(chunk, words, texts, starts, hashes >> 32, hashes & 0xFFFFFFFF)
 
     def extensions(chunk: pa.RecordBatch) -> np.ndarray:
         words = Words(chunk["text"])
@@ -66,21 +67,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
         lengths = np.maximum(np.minimum(ends, words.counts[texts] - window + 1) - firsts, 0)
         starts = ranges(words.first[texts] + firsts, lengths)
         key = run_hashes(words.hashes, starts, starts + window)
-        check = run_hashes(words.hashes, starts, starts + window, base=MIX_2) >> 32
-        return _places(chunk, words, np.repeat(texts, lengths), starts, key, check)
+        route = run_hashes(words.hashes, starts, starts + window, base=MIX_2) >> 32
+        return _places(chunk, words, np.repeat(texts, lengths), starts, key, route)
 
     nominated = repeated_places(docs, anchors, buckets, spare_earliest=False, before=period - 1, after=1)
     # Both joins are part of one plan, so they share a single shuffle of the texts.
-    suspects = docs.join(nominated, "doc_id")
+    suspects = with_findings(docs, nominated)
     repeated = repeated_places(suspects, extensions, buckets, spare_earliest=True, before=0, after=window)
-    return map_chunks(docs.join(repeated, "doc_id", "left"), _cut, _RESULT)
+    return map_chunks(with_findings(docs, repeated, "left"), _cut, _RESULT)
 
 
 def _places(
-    chunk: pa.RecordBatch, words: Words, texts: np.ndarray, starts: np.ndarray, key: np.ndarray, check: np.ndarray | int
+    chunk: pa.RecordBatch, words: Words, texts: np.ndarray, starts: np.ndarray, key: np.ndarray, route: np.ndarray
 ) -> np.ndarray:
     places = np.empty(len(starts), PLACE)
-    places["key"], places["check"] = key, check
+    places["key"], places["route"] = key, route
     places["doc_id"], places["position"] = chunk["doc_id"].to_numpy()[texts], starts - words.first[texts]
     return places
 
