@@ -9,6 +9,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 # Everything from the end of the last match up to the next number that is not inside a string, and that number.
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"{skipped})*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_NUMBER_START = r"[:,\[]\s*+[0-9-]"
 _SHORT_NUMBER = r"|[0-9.eE+-]{1,99}+(?![0-9.eE+-])"
 
 
@@ -19,16 +20,18 @@ def json_object(text: Column, members: list[str], member_type: str = "string") -
     was written. As `variant` they keep their JSON type, for `is_json_type`, unless they are numbers of a hundred
     digits. Absent members are null, and of a repeated name the last counts. Nesting may be 1,000 levels deep.
     """
+    fields = ", ".join(f"`{name}`: {member_type}" for name in members)
 
     def parse(mark: int, skipped: str = "") -> Column:
         # The parser would round a number, or refuse a long one. So it gets to see ["1.50",0] for 1.50.
-        shielded = F.regexp_replace(text, _UP_TO_NUMBER.format(skipped=skipped), f'$1["$2",{mark}]')
-        return _parse(shielded, ", ".join(f"`{name}`: {member_type}" for name in members))
+        return _parse(F.regexp_replace(text, _UP_TO_NUMBER.format(skipped=skipped), f'$1["$2",{mark}]'), fields)
 
     def restore(parsed: Column) -> Column:
+        remarked = parse(mark=1)
+
         def member(name: str) -> Column:
             # A string may happen to look shielded, but then it does not change with the mark.
-            has_numbers = parsed[name].contains('",0]') & (parsed[name] != parse(mark=1)[name])
+            has_numbers = parsed[name].contains('",0]') & (parsed[name] != remarked[name])
             bare = F.regexp_replace(parsed[name], r'\["([0-9.eE+-]++)",0]', "$1")
             return F.when(has_numbers, bare).otherwise(parsed[name]).alias(name)
 
@@ -37,7 +40,7 @@ def json_object(text: Column, members: list[str], member_type: str = "string") -
     # Parsers stop at the end of the first value, so junk after a bracket that ends the array early would pass.
     ends_early = text.contains("]") & F.json_array_length(F.concat(F.lit("["), text)).isNotNull()
     parsed = _let(parse(mark=0), restore) if member_type == "string" else parse(0, _SHORT_NUMBER)
-    return F.when(~ends_early, parsed)
+    return F.when(ends_early, None).when(text.rlike(_NUMBER_START), parsed).otherwise(_parse(text, fields))
 
 
 def _parse(text: Column, fields: str) -> Column:

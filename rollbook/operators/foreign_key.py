@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook import settings
 from rollbook.operators.joins import range_join
-from rollbook.operators.skew import HotKeys, KeyFilter, key_hash
+from rollbook.operators.skew import HotKeys, KeyFilter, is_small, key_hash
 from rollbook.operators.tables import VERSION, current, latest, table_changelog
 from rollbook.operators.timeline import Timeline, max_before, sum_before
 from rollbook.workspace import row_bound, stage
@@ -53,7 +53,10 @@ class ForeignKeyJoin:
         go through a range join, which takes more shuffles but tries next to nothing in vain.
         """
         key, crowded = self.parent_key, self._crowded_parents()
-        spans = stage(self._child_spans.drop("next_parent"))
+        spans = self._child_spans.drop("next_parent")
+        # Upserts and deletes both need the spans. Only a few are cheaper to work out twice than to store.
+        if crowded or not is_small(self.children):
+            spans = stage(spans)
         if crowded is None:
             overlaps = self._direct_overlaps(spans, self.parents)
         else:

@@ -1,9 +1,7 @@
 """Answering a table of requests from a keyed table. Requests have `first_key`, and ranges also `last_key`."""
 
 import math
-from functools import reduce
 from itertools import batched
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,19 +25,23 @@ def near_ranges(requests: DataFrame, key: str) -> Column:
 
     It is exact for up to `MAX_SPANS` ranges. Of more, neighbouring ones are covered by one span together.
     """
-    ends = requests.where("first_key <= last_key").select("first_key", "last_key")
+    ends = requests.select("first_key", "last_key")
     ranges = ends.take(_COLLECTED_RANGES + 1)
-    if len(ranges) > _COLLECTED_RANGES:
+    if len(ranges) <= _COLLECTED_RANGES:
+        with_row_bound(requests, len(ranges))
+    else:
         neighbours = ends.repartitionByRange(MAX_SPANS, "first_key").groupBy(F.spark_partition_id().alias("span"))
         ranges = neighbours.agg(F.min("first_key"), F.max("last_key")).drop("span").collect()
     spans = []
-    for first, last in sorted(ranges):
+    for first, last in sorted(pair for pair in ranges if None not in tuple(pair) and pair[0] <= pair[1]):
         if spans and first <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], last)
         else:
             spans.append([first, last])
     groups = batched(spans, max(math.ceil(len(spans) / MAX_SPANS), 1))
-    return reduce(or_, (F.col(key).between(group[0][0], group[-1][1]) for group in groups), F.lit(False))
+    limits = ((group[0][0].encode().hex(), group[-1][1].encode().hex()) for group in groups)
+    within = (f"{key} >= string(X'{low}') AND {key} <= string(X'{high}')" for low, high in limits)
+    return F.expr(" OR ".join(within) or "false")
 
 
 def lookup_ranges(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -49,5 +51,6 @@ def lookup_ranges(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     the rows are fetched for the hits, so `table` is read twice and should be cheap to read.
     """
     keys = with_row_bound(table.select(key), row_bound(table))
-    hits = range_join(requests.where("first_key <= last_key"), keys, [], key, "first_key", "last_key")
+    ranges = with_row_bound(requests.where("first_key <= last_key"), row_bound(requests))
+    hits = range_join(ranges, keys, [], key, "first_key", "last_key")
     return hits.join(table, key).withColumnRenamed("point_no", "row_no")
