@@ -61,12 +61,13 @@ def drop_recurring_lines(
     removals = doomed.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("line_no", "template"))).alias("gone"))
 
     docs = with_findings(docs.select("doc_id", "text", F.struct(*carry).alias("carried")), removals, "left")
-    docs = docs.withColumn("lines", F.split("text", "\n"))
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), gone.line_no), n -> lines[n])"
+    # Bound by a lambda, the lines are split once, even where Spark copies this expression into a later filter.
+    rebuilt = f"transform(array(split(text, '\\n')), lines -> array_join({kept_lines}, '\\n'))[0]"
     return docs.selectExpr(
         "doc_id",
-        f"IF(gone IS NULL, text, array_join({kept_lines}, '\\n')) AS text",
-        "CAST(coalesce(array_size(lines), 0) AS BIGINT) AS n_lines",
+        f"IF(gone IS NULL, text, {rebuilt}) AS text",
+        "CAST(coalesce(array_size(split(text, '\\n')), 0) AS BIGINT) AS n_lines",
         "CAST(coalesce(array_size(gone), 0) AS BIGINT) AS n_removed",
         "coalesce(gone, array()) AS removed",
         "carried.*",

@@ -54,3 +54,9 @@ def test_every_stage_takes_odd_rows(spark, rows, name, apply):
         assert (null_text, null_id) == (0, 0) and repeated <= 3
     else:
         assert (null_text, null_id, repeated) == {"language_id": (0, 1, 2), "packing": (1, 1, 2)}.get(name, (1, 0, 1))
+
+
+def test_a_text_of_very_many_lines_is_cleaned_in_linear_time(spark):
+    table = "\n".join(f"{number} {number + 1}" for number in range(200_000))
+    docs = documents(spark, enumerate(f"{own}\n{FOOTER}" for own in [*"abcde", table]))
+    assert corpus_pipeline.drop_boilerplate(spark, docs, "").where("doc_id = 5").first().text == table
