@@ -2,26 +2,35 @@
 
 Templates are mined with a fixed-depth tree (see `line_templates`), whose leaves are the shuffle key. Lines travel
 as short fingerprints, and equal lines are combined first. A leaf with too many different lines for one task
-grows a further level, and then random shards, so no task ever holds an unbounded group.
+is split by their rarest tokens, so no task holds an unbounded group and the lines of a template still meet.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rollbook.llm.corpus import distinct_documents, with_findings
 from rollbook.llm.line_templates import ParsedLines, generalise
-from rollbook.llm.tasks import chunks, flat_bytes, map_batches, map_chunks, run_bounds
+from rollbook.llm.tasks import chunks, flat_bytes, map_batches, map_chunks, ranges, run_bounds
 from rollbook.operators.skew import KeyFilter, salted_join
-from rollbook.workspace import row_bound, stage
+from rollbook.workspace import row_bound, stage, with_row_bound
 
-# In a crowded leaf, a line is compared with those that share any of this many of its rarest tokens.
-BRANCHES_PER_LINE = 3
+
+@dataclass(frozen=True)
+class _Rule:
+    """How far lines must agree to share a template, and how often one must be used to stand a chance of recurring."""
+
+    similarity: float
+    min_constants: int
+    min_uses: int
 
 
 def drop_recurring_lines(
@@ -48,10 +57,10 @@ def drop_recurring_lines(
     """
     docs = distinct_documents(docs, *carry)
     places = stage(_places(docs, leading_tokens))
-    groups = _groups(_distinct_lines(docs, leading_tokens), places, min_documents, leaf_lines)
-    templates = _mine(groups, min_documents, similarity, min_constants)
+    rule = _Rule(similarity, min_constants, min_uses=min_documents)
+    templates = _templates(_distinct_lines(docs, leading_tokens), places, rule, leaf_lines)
 
-    uses = stage(salted_join(places.drop("leaf"), templates.distinct(), "line", like=places).drop("line"))
+    uses = stage(salted_join(places.drop("leaf"), templates, "line", like=places).drop("line"))
     spread = uses.groupBy("template").agg(F.count_distinct("text_hash").alias("texts"), F.min("doc_id").alias("first"))
     doomed = salted_join(uses, spread.where(F.col("texts") >= min_documents), "template")
     if keep_first:
@@ -109,35 +118,64 @@ def _distinct_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     return map_batches(docs.select("text"), parse_all, "group long, line long, uses long, tokens binary")
 
 
-def _groups(lines: DataFrame, places: DataFrame, min_documents: int, leaf_lines: int) -> DataFrame:
-    """The lines, with those of crowded leaves regrouped so that no group has much over `leaf_lines`."""
+def _templates(lines: DataFrame, places: DataFrame, rule: _Rule, leaf_lines: int) -> DataFrame:
+    """Each `line` with every `template` that it has joined and that may recur."""
     sizes = places.groupBy("leaf").agg(F.count_distinct("line").alias("lines"))
     crowded = stage(sizes.where(F.col("lines") > leaf_lines))
-    if not row_bound(crowded):
-        return lines
-    lines, is_crowded = stage(lines), KeyFilter(crowded, "leaf")
-    crowd = is_crowded.matching(lines, "group").groupBy("group", "line", "tokens").agg(F.sum("uses").alias("uses"))
-    return is_crowded.others(lines, "group").unionByName(_branch(stage(crowd), min_documents, leaf_lines))
-
-
-def _branch(lines: DataFrame, min_documents: int, leaf_lines: int) -> DataFrame:
-    """Group lines by their rarest tokens among those frequent enough, at that position, to be in a recurring template.
-
-    The lines of a template share its constants, so they meet even if they are few in a huge leaf. A branch that is
-    still crowded holds lines that have nothing rarer in common, and each of its shards finds their template anew.
+    found = []
+    if row_bound(crowded):
+        lines, is_crowded = stage(lines), KeyFilter(crowded, "leaf")
+        crowd = is_crowded.matching(lines, "group").groupBy("group", "line", "tokens").agg(F.sum("uses").alias("uses"))
+        found = list(_mine_by_level(stage(crowd), rule, leaf_lines))
+        lines = is_crowded.others(lines, "group")
+    return reduce(DataFrame.union, found, _mine(lines, rule)).select("line", "template").distinct()
+
+
+def _mine_by_level(lines: DataFrame, rule: _Rule, leaf_lines: int) -> Iterator[DataFrame]:
+    """The templates of crowded leaves, from groups of at most about `leaf_lines` lines.
+
+    A crowded node is first mined in random shards. That finds its common templates, of which only a few lines each
+    stay behind as witnesses. The lines left go on to a child for every token that can be the next rarest constant
+    of a template, which is any that leaves enough commoner ones to agree on. All lines of a template follow its
+    constants in the same order, so however few they are, they end up together in a node that one task sees whole.
     """
-    branches = "transform(sequence(1, length(tokens), 2), at -> xxhash64(`group`, at, substring(tokens, at, 2)))"
-    options = stage(lines.select("line", "uses", F.explode(F.expr(branches)).alias("branch")))
-    sizes = options.groupBy("branch").agg(F.count("*").alias("lines"), F.sum("uses").alias("total"))
-    options = salted_join(options, sizes.where(f"lines > 1 AND total >= {min_documents}"), "branch")
-    rank = F.row_number().over(Window.partitionBy("line").orderBy("lines", "branch"))
-    shard = F.xxhash64("branch", F.pmod("line", F.ceil(F.col("lines") / leaf_lines)))
-    chosen = options.select("line", shard.alias("shard"), rank.alias("rank")).where(f"rank <= {BRANCHES_PER_LINE}")
-    return lines.join(chosen, "line", "left").selectExpr("coalesce(shard, line) AS group", "line", "uses", "tokens")
-
-
-def _mine(lines: DataFrame, min_uses: int, similarity: float, min_constants: int) -> DataFrame:
-    """Each `line` with its `template`, where that is used often enough that it may recur."""
+    nodes, paths = with_row_bound(lines.select("group", "line", F.lit(0).alias("step")), row_bound(lines)), None
+    for depth in count():
+        shared = nodes.groupBy("group").count().where("count > 1")
+        nodes = stage(salted_join(nodes, shared, "group").withColumn("shards", F.ceil(F.col("count") / leaf_lines)))
+        shard = F.xxhash64("group", F.pmod(F.xxhash64("group", "line"), "shards"))
+        found = stage(_mine(lines.drop("group").join(nodes.select(shard.alias("group"), "line"), "line"), rule))
+        yield found
+
+        spare = found.where("is_spare")
+        if paths is None:
+            paths = stage(_paths(lines.join(spare, "line", "left_anti"), rule))
+        unsettled = nodes.where("shards > 1").join(spare, "line", "left_anti").join(paths, "line")
+        last = F.size("path") - F.col("needed") + depth
+        unsettled = unsettled.where((F.col("step") <= last) & (F.col("needed") > depth))
+        children = unsettled.withColumn("at", F.explode(F.sequence("step", last)))
+        nodes = stage(children.selectExpr("xxhash64(`group`, path[at]) AS group", "line", "at + 1 AS step"))
+        if not row_bound(nodes):
+            return
+
+
+def _paths(lines: DataFrame, rule: _Rule) -> DataFrame:
+    """Each `line` with the number of constants `needed`, and its `path`: the tokens that can be one, rarest first."""
+    placed = "transform(sequence(1, length(tokens), 2), at -> xxhash64(`group`, at, substring(tokens, at, 2)))"
+    needed = F.greatest(F.ceil(rule.similarity * (F.length("tokens") / 2)), F.lit(rule.min_constants)).cast("int")
+    tokens = stage(lines.select("line", "uses", needed.alias("needed"), F.explode(F.expr(placed)).alias("token")))
+    sizes = tokens.groupBy("token").agg(F.count("*").alias("lines"), F.sum("uses").alias("total"))
+    recurring = salted_join(tokens, sizes.where(f"lines > 1 AND total >= {rule.min_uses}"), "token")
+    path = F.array_sort(F.collect_list(F.struct("lines", "token")))["token"]
+    return recurring.groupBy("line", "needed").agg(path.alias("path")).where("size(path) >= needed")
+
+
+def _mine(lines: DataFrame, rule: _Rule) -> DataFrame:
+    """Each `line` with its `template` in its group, where that is used often enough that it may recur.
+
+    A line `is_spare` if the lines before it are already that many.
+    """
+    similarity, min_constants, min_uses = rule.similarity, rule.min_constants, rule.min_uses
 
     def templates_of(groups: pa.RecordBatch) -> pa.RecordBatch:
         hashes, uses = groups["line"].to_numpy(), groups["uses"].to_numpy()
@@ -153,7 +191,11 @@ def _mine(lines: DataFrame, min_uses: int, similarity: float, min_constants: int
                 template_names = np.array(list(map(xxh3_64_intdigest, templates)), np.uint64).view(np.int64)
                 names[start:end][merged] = template_names[chosen[merged]]
                 totals[start:end] = np.bincount(chosen, uses[start:end])[chosen]
-        return pa.record_batch({"line": hashes[totals >= min_uses], "template": names[totals >= min_uses]})
+        used, owners = np.flatnonzero(totals >= min_uses), groups["group"].to_numpy()
+        used = used[np.lexsort([names[used], owners[used]])]
+        members = np.diff(run_bounds(owners[used], names[used]))
+        is_spare = ranges(np.zeros_like(members), members) >= min_uses
+        return pa.record_batch({"line": hashes[used], "template": names[used], "is_spare": is_spare})
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -164,4 +206,5 @@ def _mine(lines: DataFrame, min_uses: int, similarity: float, min_constants: int
             yield templates_of(batch[:last_group])
         yield from map(templates_of, unfinished)
 
-    return map_batches(lines.repartition("group").sortWithinPartitions("group"), mine, "line long, template long")
+    grouped = lines.repartition("group").sortWithinPartitions("group")
+    return map_batches(grouped, mine, "line long, template long, is_spare boolean")

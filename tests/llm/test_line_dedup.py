@@ -1,6 +1,7 @@
 """The boilerplate here is made up for the tests."""
 
 import random
+from itertools import count
 
 import numpy as np
 import pytest
@@ -54,3 +55,19 @@ def test_a_crowded_leaf_gives_up_both_its_common_and_its_rare_templates(large_sp
     docs = documents(large_spark, enumerate(common + rare + unrelated))
     result = by_id(drop_recurring_lines(docs, leaf_lines=leaf_lines))
     assert [result[number]["text"] for number in range(605)] == [""] * 305 + unrelated
+
+
+def test_a_rare_template_is_found_though_its_fields_are_rarer_than_its_constants(spark):
+    unique = map(name, count(1000))
+
+    def line(**fixed: str) -> str:
+        return "Read more " + " ".join(fixed.get(field) or next(unique) for field in "abcdefgh")
+
+    constants = {"e": "in", "f": "our", "g": "print", "h": "edition"}
+    fields = [{field: next(unique) for field in "abcd"} for _ in range(5)]
+    wanted = [line(**own, **constants) for own in fields]
+    # Every field also recurs in unrelated lines, and every constant in more of them than one task takes.
+    unrelated = [line(**{field: token}) for own in fields for field, token in own.items() for _ in range(4)]
+    unrelated += [line(**{field: token}) for field, token in constants.items() for _ in range(40)]
+    result = by_id(drop_recurring_lines(documents(spark, enumerate(wanted + unrelated)), leaf_lines=20))
+    assert [row["text"] for _, row in sorted(result.items())] == [""] * 5 + unrelated
