@@ -8,6 +8,7 @@ that the markup itself calls a menu, advert or comment counts as no text. Pages
 See Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010).
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -25,6 +26,9 @@ _LEAD_WEIGHT = 4
 
 _WHOLE_PAGE = ("", "html", "body")
 
+# The classes by which sites tell an article's header from the page's.
+_ARTICLE_HEADER = re.compile(r"(article|entry|post|story)[-_]*header", re.IGNORECASE)
+
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Every row of `pages` with `text` in place of `html`: the article's blocks in order, joined by line feeds.
@@ -105,6 +109,7 @@ def _furniture(page: LineReader) -> set[Element]:
     # An article's own header holds its headline.
     articles = _within(page, lambda element: element.tag == "article")
     headers = {element for element in articles if element.tag == "header" or "header" in element.classes}
+    headers |= {element for element in titled if element and _ARTICLE_HEADER.search(element.classes)}
     apart = _within(page, lambda element: element.is_furniture and element not in frames and element not in headers)
     bylines = _within(page, lambda element: element in headers and element not in frames) if headers else ()
     return apart | {element for element in bylines if element.block.tag not in HEADINGS}
@@ -121,7 +126,11 @@ def _core(page: LineReader, dense: list[int], furniture: set[Element]) -> Elemen
     if lead := next((element for element in following if element.block.tag not in HEADINGS), None):
         weights[lead.container] *= _LEAD_WEIGHT
     # Text in a declared article outranks any outside it, such as a long notice beside a short story.
-    declared = _within(page, lambda element: element.tag in ("article", "main")) - furniture
+    # Several articles away from the headline are teasers or comments.
+    articles = {element for element in page.elements if element.tag == "article"} - furniture
+    if lead and len(articles) > 1 and articles.isdisjoint(_upwards(lead)):
+        articles = set()
+    declared = _within(page, lambda element: element.tag == "main" or element in articles) - furniture
     candidates = [line.element.container for line in lines if line.element in declared] or weights
     return max(candidates, key=weights.__getitem__)
 
@@ -138,16 +147,17 @@ def _content_region(page: LineReader, dense: list[int], furniture: set[Element])
     while core.parent and (outer := core.parent.container) in with_paragraphs and outer.tag not in _WHOLE_PAGE:
         core = outer
 
-    def continues(element: Element) -> bool:
-        """Siblings of the same kind are further parts of a text, except table cells, which are columns."""
-        alike = (element.parent, element.tag, element.classes) == (core.parent, core.tag, core.classes)
-        return element is core or alike and element.tag != "td" and element in with_text
-
-    region = _within(page, continues)
+    parts = {core} | {element for element in with_text if _is_alike(element, core)}
+    if len(parts) > 1 and core.classes:
+        parts |= {element for element in page.elements if element.parent is core.parent and _is_alike(element, core)}
+    region = _within(page, parts.__contains__)
     inside = [number for number, line in enumerate(lines) if line.element in region]
     if core.tag in _WHOLE_PAGE:
         inside = [number for number in dense if lines[number].element.container is core]
     first, last = inside[0], inside[-1]
+    if len(parts) > 1:
+        between = (line.element for line in lines[first:last] if line.element.block.tag in TEXT_BLOCKS)
+        region |= {element for element in between if element.container is core.parent.container}
 
     def adjoins(line: Line, blocks: frozenset[str]) -> bool:
         return line.element.block.tag in blocks and 2 * line.link_chars <= len(line.text)
@@ -156,9 +166,29 @@ def _content_region(page: LineReader, dense: list[int], furniture: set[Element])
         first -= 1
     while last + 1 < len(lines) and lines[last + 1].element.container is core and adjoins(lines[last + 1], TEXT_BLOCKS):
         last += 1
-    has_headline = first and lines[first].element.block.tag != "h1" and adjoins(lines[first - 1], HEADINGS)
+    before = next((line for line in reversed(lines[:first]) if not _is_byline(line, core, furniture)), None)
+    has_headline = before and lines[first].element.block.tag != "h1" and adjoins(before, HEADINGS)
     body = [line for line in lines[first : last + 1] if line.element in region and not _is_link_list(line)]
-    return [lines[first - 1], *body] if has_headline else body
+    return [before, *body] if has_headline else body
+
+
+def _is_alike(one: Element, other: Element) -> bool:
+    """Whether two containers are parts of one text: siblings of one kind, or named alike within such siblings.
+
+    Table cells never are, as they are columns.
+    """
+    if (one.tag, one.classes) != (other.tag, other.classes) or one.tag == "td":
+        return False
+    if one.parent is other.parent:
+        return True
+    ours, theirs = ((part.parent.parent, part.parent.tag, part.parent.classes) for part in (one, other))
+    return bool(one.classes and one.parent.classes) and ours == theirs
+
+
+def _is_byline(line: Line, core: Element, furniture: set[Element]) -> bool:
+    """Whether a line is furniture within the frame of the text, where it may stand between headline and body."""
+    is_framed = core.parent is not None and core.parent.tag not in _WHOLE_PAGE
+    return is_framed and line.element in furniture and core.parent in _upwards(line.element)
 
 
 def _is_link_list(line: Line) -> bool:

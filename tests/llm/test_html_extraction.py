@@ -38,6 +38,15 @@ LAYOUTS = {
     "long comment": f"<div class=a>{STORY}</div><div class=b><div><b>Ann</b><p>{CHATTER * 6}</p></div></div>",
     "odd category": f"<article class='category-social'>{STORY}</article><div id=comments>{CHATTER * 9}</div>",
     "own header": f"<article><header>{STORY.replace('</h1>', '</h1><p>By Ann</p></header>')}</article>",
+    "header of a post": f"""<div>{LINKS}</div><div class=post><div class=post-header>
+        {STORY.replace("</h1>", "</h1><p>By Ann</p></div><div class=text>")}</div></div>""",
+    "teasers as articles": f"""<div>{STORY}</div>
+        <div>{"<article><h3><a href=/>Also</a></h3><p>Read on about the harvest.</p></article>" * 3}</div>""",
+    "wrapped paragraphs": f"""<div>{LINKS}</div>
+        <div>{STORY.replace("<p>", "<div class=para>").replace("</p>", "</div>")}</div><div>{LINKS}</div>""",
+    "rows of a grid": f"""<div>{LINKS}</div><div class=row><div class=wide>
+        {STORY.replace("<h2>", "</div><div class=slim>Open daily</div></div><div class=row><div class=wide><h2>")}
+        </div></div>""",
 }
 
 
