@@ -11,31 +11,41 @@ over the cluster, and the owner sees one row per run, so a text that is a third
 See Fagin et al., "Extendible Hashing: A Fast Access Method for Dynamic Files" (1979).
 """
 
+import json
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import distinct_documents, with_findings
 from rollbook.operators.skew import salted_join, shuffle_width
-from rollbook.workspace import scratch_folder, stage, write_counted
+from rollbook.workspace import Folder, scratch_folder, stage, write_counted
 
 _ENTRY_BYTES = 32
 
+# Written last, so that an unfinished index cannot be opened.
+_HEADER = "index.json"
+_TABLES = {
+    "directory": "slot long, bucket long, local_depth int",
+    "buckets": "key long, link int, run_id long, keep_id long, group_size long, bucket long",
+    "runs": "run_id long, doc_ids array<long>",
+}
+
 # Buckets are made small enough to give every task one, but not smaller than this.
 _WORTHWHILE_BUCKET_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The three stored tables of an index, and the number of key bits that its directory uses.
+    """The three stored tables of an index, the bits of its keys, and how many of those its directory uses.
 
     directory: `slot`, `bucket`, `local_depth`. A bucket's number is its key prefix after a leading 1 bit.
     buckets: `bucket`, `key`, `link` (the place in the key's chain), `run_id`, `keep_id`, `group_size`.
     runs: `run_id` and its `doc_ids`, for shared keys. Any other run is just the document `run_id`.
     """
 
+    key_bits: int
     depth: int
     directory: DataFrame
     buckets: DataFrame
@@ -47,6 +57,29 @@ class HashIndex:
         documents = self.buckets.join(self.runs, "run_id", "left").select(members, "keep_id", "group_size")
         return documents.withColumn("kept", F.col("doc_id") == F.col("keep_id"))
 
+    def find(self, docs: DataFrame, indexed: DataFrame) -> DataFrame:
+        """Look new `docs` up: each `doc_id` with the `keep_id` of an equal text in the index, or null.
+
+        `indexed` is the table that the index was built from. Of both tables, only texts whose keys meet are
+        shuffled and compared. Odd rows and columns are treated as in `build_index`.
+        """
+        docs = _documents(docs)
+        probes = stage(docs.select("doc_id", _key(self.key_bits)))
+        wanted = _routed(probes.select("key").distinct(), self.directory, self.key_bits - self.depth)
+        chains = self.buckets.where("run_id = keep_id").join(wanted, ["bucket", "key"], "left_semi")
+        chains = stage(chains.selectExpr("key", "keep_id AS doc_id"))
+        hits = stage(with_findings(docs, salted_join(probes, chains.select("key"), "key", "left_semi")))
+        held = with_findings(_documents(indexed), chains).withColumnRenamed("doc_id", "keep_id")
+        equal = salted_join(hits, held, ["key", "text"]).select("doc_id", "keep_id")
+        return probes.select("doc_id").join(equal, "doc_id", "left")
+
+
+def open_index(spark: SparkSession, location: str) -> HashIndex:
+    """The index that `build_index` left in a folder."""
+    header = json.loads(Folder(spark, location).read_text(_HEADER))
+    tables = {name: spark.read.schema(schema).parquet(f"{location}/{name}") for name, schema in _TABLES.items()}
+    return HashIndex(**header, **tables)
+
 
 def build_index(
     docs: DataFrame,
@@ -66,13 +99,12 @@ def build_index(
     spark = docs.sparkSession
     location = location or scratch_folder(spark).location
 
-    def stored(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
-        write_counted(rows, f"{location}/{name}", partition_by)
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        write_counted(rows, f"{location}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{location}/{name}")
 
-    docs = distinct_documents(docs).fillna({"text": ""})
-    key = F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits)
-    hashed = stage(docs.select("doc_id", key.alias("key"), F.octet_length("text").alias("bytes")))
+    docs = _documents(docs)
+    hashed = stage(docs.select("doc_id", _key(key_bits), F.octet_length("text").alias("bytes")))
     keys = hashed.groupBy("key").agg(
         F.count("*").alias("copies"), F.max("doc_id").alias("run_id"), F.max("bytes").alias("bytes")
     )
@@ -83,8 +115,22 @@ def build_index(
     runs = stored(_runs(docs, hashed, keys.where("copies > 1")), "runs")
     lone = keys.where("copies = 1").select("key", "run_id", "copies")
     entries = runs.drop("doc_ids").unionByName(lone, allowMissingColumns=True)
-    routed = entries.withColumn("slot", F.shiftright("key", key_bits - depth)).join(directory, "slot")
-    return HashIndex(depth, directory, stored(_chain(routed), "buckets", "bucket"), runs.select("run_id", "doc_ids"))
+    write_counted(_chain(_routed(entries, directory, key_bits - depth)), f"{location}/buckets", ["bucket"])
+    Folder(spark, location).create_text(_HEADER, json.dumps({"key_bits": key_bits, "depth": depth}))
+    return open_index(spark, location)
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    return distinct_documents(docs).fillna({"text": ""})
+
+
+def _key(key_bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits).alias("key")
+
+
+def _routed(entries: DataFrame, directory: DataFrame, unused_bits: int) -> DataFrame:
+    """The entries with the `bucket` that the directory names for the leading bits of their `key`."""
+    return entries.withColumn("slot", F.shiftright("key", unused_bits)).join(directory, "slot")
 
 
 def _grow_directory(keys: DataFrame, key_bits: int, bucket_bytes: int) -> tuple[int, DataFrame]:

@@ -3,8 +3,8 @@ from collections import defaultdict
 
 import pytest
 
-from rollbook.llm.exact_dedup import build_index
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from rollbook.llm.exact_dedup import build_index, open_index
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import bag, records
 
 
@@ -39,3 +39,14 @@ def test_only_overfull_buckets_are_split(spark):
     for bucket in keys_of:
         parent = bin(bucket)[:-1]
         assert sum(keys for other, keys in keys_of.items() if bin(other).startswith(parent)) > 16
+
+
+def test_a_reopened_index_finds_new_copies_by_their_bytes_and_not_their_keys(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(f"text {number % 30}" for number in range(50))]
+    indexed, keepers = documents(spark, enumerate(texts)), {text or "": number for number, text in enumerate(texts)}
+    build_index(indexed, f"{tmp_path}/index", bucket_bytes=400, run_documents=4, key_bits=4)
+
+    new = [*ODD_TEXTS, *(f"text {number}" for number in range(60)), *["text 7"] * 40, "Text 7", "text 7 "]
+    docs = documents(spark, [*enumerate(new), (9, new[9]), (None, "text 1")], "key keep_id slot")
+    found = by_id(open_index(spark, f"{tmp_path}/index").find(docs, indexed))
+    assert [row["keep_id"] for _, row in sorted(found.items())] == [keepers.get(text or "") for text in new]
