@@ -7,10 +7,12 @@
    and a group of near copies usually travels just once.
 4. Each tile verifies its pairs on the full n-gram sets.
 
-A crowded bucket thus becomes many bounded tiles; nothing is capped, and its pairs never become rows.
+A crowded bucket thus becomes many bounded tiles; nothing is capped, and its pairs never become rows. Where
+only the classes are wanted, sets that are already known to share one are not compared at all.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ from rollbook.workspace import row_bound, stage, with_row_bound
 # A block is also cut at about this many n-grams, which bounds the memory of a tile of long documents.
 BLOCK_NGRAMS = 500_000
 
+# The sets of a block have one leader, and are either all known to be in its class or none is.
+_FOLLOWING = ("leader", "is_joined")
+_SUMMARY = "set_id long, root long, links long"
+
 
 class JaccardJoin:
     """Links the documents whose sets of lower-cased `ngram_words`-grams are at least `threshold` similar.
@@ -61,7 +67,12 @@ class JaccardJoin:
                 F.first("buckets").alias("buckets"),
             )
         )
-        self._tickets = _tickets(self._sets, self.banding, block_documents)
+        self._followers, self._block_documents = stage(_followers(self._sets, self.banding)), block_documents
+
+    @cached_property
+    def _all_tickets(self) -> DataFrame:
+        placed = _placed(self._followers, self._block_documents)
+        return _tickets(placed, placed)
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with `set_id`, the least id that has the same n-gram set, and the number of such `copies`."""
@@ -75,7 +86,7 @@ class JaccardJoin:
 
         A group of near copies has quadratically many. `classes` does not list them.
         """
-        return self._verify(_tile_pairs, "set_id long, other_set_id long, similarity double")
+        return self._verify(self._all_tickets, _tile_pairs, "set_id long, other_set_id long, similarity double")
 
     def classes(self) -> DataFrame:
         """One row per document: `doc_id`, `class_id`, `n_links`, `set_id` and `kept`.
@@ -83,7 +94,7 @@ class JaccardJoin:
         `class_id` is the least id that a chain of links leads to, and only that document is `kept`.
         `n_links` counts the other documents that are similar to this one, copies included.
         """
-        found = stage(self._verify(_tile_summary, "set_id long, root long, links long"))
+        found = stage(self._verify(self._all_tickets, _tile_summary, _SUMMARY))
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         components = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
         linked = links.join(components, "set_id", "left")
@@ -95,7 +106,30 @@ class JaccardJoin:
             "doc_id = coalesce(component, set_id) AS kept",
         )
 
-    def _verify(self, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def redundant(self) -> DataFrame:
+        """The `doc_id`s that `classes` does not keep, found without counting links.
+
+        A flood of near copies then takes linear work: each of its blocks is verified together with their leader,
+        and the sets that prove connected to it are not compared with each other any further.
+        """
+        crowded = stage(_block_counts(self._followers, self._block_documents).where("blocks > 2"))
+        if row_bound(crowded):
+            joined = stage(self._joined_to_leader(stage(_with_block(self._followers, crowded).drop("shared"))))
+            followers = self._followers.join(joined, "set_id", "left").withColumn("is_joined", F.isnotnull("root"))
+            tickets = _tickets_across(_placed(stage(followers), self._block_documents))
+            links = self._verify(tickets, _tile_summary, _SUMMARY).drop("links").unionByName(joined)
+        else:
+            links = self._verify(self._all_tickets, _tile_summary, _SUMMARY).drop("links")
+        copies = self.membership().where("doc_id != set_id").select("doc_id")
+        return copies.union(connected_components(links).select("node"))
+
+    def _joined_to_leader(self, followers: DataFrame) -> DataFrame:
+        """Each `set_id` that links within its own block connect to its leader, which is given as `root`."""
+        members = followers.select(F.explode(F.array("set_id", "leader")).alias("set_id"), "block").distinct()
+        found = self._verify(members.selectExpr("*", "block AS partner", "1L AS copies"), _tile_summary, _SUMMARY)
+        return followers.selectExpr("set_id", "leader AS root").join(found, ["set_id", "root"], "left_semi")
+
+    def _verify(self, tickets: DataFrame, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Apply `report` to each tile's rows, sorted by id, and their similarities, which are 0 unless linked."""
         threshold, width = self.threshold, self.ngram_words
 
@@ -103,7 +137,7 @@ class JaccardJoin:
             tile = tile.sort_by("set_id")
             return report(tile, _similarities(tile, width, threshold))
 
-        tiles = with_findings(self._docs, self._tickets.withColumn("doc_id", F.col("set_id")))
+        tiles = with_findings(self._docs, tickets.withColumn("doc_id", F.col("set_id")))
         tiles = tiles.withColumn("tile", F.sort_array(F.array("block", "partner"))).drop("doc_id")
         return tiles.groupBy("tile").applyInArrow(verify_tile, schema)
 
@@ -124,8 +158,8 @@ def _signatures(docs: DataFrame, width: int, banding: Banding) -> DataFrame:
     return map_chunks(docs, sign, "doc_id long, digest binary, size long, buckets array<long>")
 
 
-def _tickets(sets: DataFrame, banding: Banding, block_documents: int) -> DataFrame:
-    """For each set that has candidates, its `block` and each `partner` block that holds one of them."""
+def _followers(sets: DataFrame, banding: Banding) -> DataFrame:
+    """The sets that have candidates, with their `shared` buckets and a `leader`, to which none `is_joined` yet."""
     entries = sets.select("set_id", F.explode("buckets").alias("bucket"))
     entries = with_row_bound(entries, row_bound(sets) * banding.bands)
     buckets = entries.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets"))
@@ -133,17 +167,41 @@ def _tickets(sets: DataFrame, banding: Banding, block_documents: int) -> DataFra
 
     # A set follows its least candidate, and so do nearly all of its near copies.
     followers = entries.groupBy("set_id").agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("shared"))
-    followers = stage(followers.join(sets.select("set_id", "copies", "size"), "set_id"))
+    return followers.join(sets.select("set_id", "copies", "size"), "set_id").withColumn("is_joined", F.lit(False))
+
+
+def _block_counts(followers: DataFrame, block_documents: int) -> DataFrame:
     needed = F.ceil(F.greatest(F.count("*") / block_documents, F.sum("size") / BLOCK_NGRAMS))
-    followers = salted_join(followers, followers.groupBy("leader").agg(needed.alias("blocks")), "leader")
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "blocks"))
-    placed = stage(followers.select("set_id", "copies", block.alias("block"), F.explode("shared").alias("bucket")))
+    return followers.groupBy(*_FOLLOWING).agg(needed.alias("blocks"))
+
 
-    partners = placed.groupBy("bucket", F.col("block").alias("partner")).count()
-    met = salted_join(placed, partners, "bucket").where("partner != block OR count > 1")
+def _with_block(followers: DataFrame, block_counts: DataFrame) -> DataFrame:
+    block = F.xxhash64(*_FOLLOWING, F.pmod(F.xxhash64("set_id"), "blocks"))
+    return salted_join(followers, block_counts, _FOLLOWING).withColumn("block", block)
+
+
+def _placed(followers: DataFrame, block_documents: int) -> DataFrame:
+    """Each set with its `block`, once for every `bucket` that it shares."""
+    placed = _with_block(followers, _block_counts(followers, block_documents))
+    return stage(placed.select("set_id", "copies", "block", *_FOLLOWING, F.explode("shared").alias("bucket")))
+
+
+def _tickets(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each asking set, its `block` and each `partner` block that offers a candidate in one of its buckets."""
+    partners = offered.groupBy("bucket", F.col("block").alias("partner")).count()
+    met = salted_join(asking, partners, "bucket").where("partner != block OR count > 1")
     return met.select("set_id", "copies", "block", "partner").distinct()
 
 
+def _tickets_across(placed: DataFrame) -> DataFrame:
+    """`_tickets` without those among the sets joined to one leader, which get a part of each bucket to themselves."""
+    placed = placed.withColumn("part", F.xxhash64("bucket", F.when(F.col("is_joined"), F.col("leader"))))
+    parts = placed.selectExpr("bucket", "part AS other_part").distinct()
+    asking = salted_join(placed, parts, "bucket").where("part != other_part OR NOT is_joined")
+    asking = stage(asking.selectExpr("set_id", "copies", "block", "other_part AS bucket"))
+    return _tickets(asking, placed.selectExpr("block", "part AS bucket"))
+
+
 def _similarities(tile: pa.Table, width: int, threshold: float) -> np.ndarray:
     texts = tile["text"].combine_chunks()
     sets = [members for chunk in chunks(texts) for members in ngram_sets(texts[chunk], width)]

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -82,3 +82,18 @@ def test_overlaps_count_rare_and_common_members_alike():
     sets = [np.unique(chance.zipf(1.2, 3000).astype(np.uint64)) for _ in range(25)]
     expected = [[len(np.intersect1d(a, b)) * (a is not b) for b in sets] for a in sets]
     assert overlaps(sets).tolist() == expected
+
+
+def test_a_flood_of_near_copies_is_thinned_out_without_losing_a_link(spark):
+    chance = random.Random(18)
+
+    def edited(text: list[str], *places: int) -> list[str]:
+        return [f"edit{chance.random()}" if at in places else word for at, word in enumerate(text)]
+
+    original = words(chance, 100)
+    texts = [original] + [edited(original, chance.randrange(100)) for _ in range(60)]
+    # Each step of a chain is similar only to its neighbours. The cousins are candidates, but similar to nothing.
+    texts += accumulate([10, 30, 50, 70, 90], edited, initial=original)
+    texts += [edited(original, 15, 35, 55, 75) for _ in range(6)] + [words(chance, 50)] * 2 + [[], []]
+    join = JaccardJoin(documents(spark, enumerate(map(" ".join, texts))), block_documents=8)
+    assert sorted(row.doc_id for row in join.redundant().collect()) == [*range(1, 67), 74]
