@@ -43,8 +43,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the least id. Wordless texts all stay."""
-    copies = JaccardJoin(docs).classes().where("NOT kept").select("doc_id")
-    return with_findings(distinct_documents(docs, *_DESCRIPTION), copies, "left_anti")
+    return with_findings(distinct_documents(docs, *_DESCRIPTION), JaccardJoin(docs).redundant(), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
