@@ -7,8 +7,9 @@
    and a group of near copies usually travels just once.
 4. Each tile verifies its pairs on the full n-gram sets.
 
-A crowded bucket thus becomes many bounded tiles; nothing is capped, and its pairs never become rows. Where
-only the classes are wanted, sets that are already known to share one are not compared at all.
+A crowded bucket thus becomes many bounded tiles; nothing is capped, and its pairs never become rows. In a *flood*,
+a group of near copies that fills several blocks, most pairs need no tile either: the sets close to the flood's common
+wording are provably all linked with each other, so their links are counted by a sum.
 """
 
 from collections.abc import Callable
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rollbook.llm.corpus import distinct_documents, readable, with_findings
-from rollbook.llm.minhash import Banding, ngram_sets, overlaps
+from rollbook.llm.minhash import Banding, clique_around_core, ngram_sets, overlaps
 from rollbook.llm.tasks import chunks, list_array, map_chunks
 from rollbook.operators.graph import connected_components
 from rollbook.operators.skew import salted_join
@@ -74,6 +75,12 @@ class JaccardJoin:
         placed = _placed(self._followers, self._block_documents)
         return _tickets(placed, placed)
 
+    @cached_property
+    def _floods(self) -> DataFrame | None:
+        """The followers of the leaders that have more than two blocks of them, with their `block`, if there are any."""
+        crowded = stage(_block_counts(self._followers, self._block_documents).where("blocks > 2"))
+        return stage(_with_block(self._followers, crowded).drop("shared")) if row_bound(crowded) else None
+
     def membership(self) -> DataFrame:
         """Each `doc_id` with `set_id`, the least id that has the same n-gram set, and the number of such `copies`."""
         sets = self._sets.select("digest", "set_id", "copies")
@@ -92,9 +99,10 @@ class JaccardJoin:
         """One row per document: `doc_id`, `class_id`, `n_links`, `set_id` and `kept`.
 
         `class_id` is the least id that a chain of links leads to, and only that document is `kept`.
-        `n_links` counts the other documents that are similar to this one, copies included.
+        `n_links` counts the other documents that are similar to this one, copies included. A flood takes linear
+        work, except for its sets that stray from the common wording by over half of what the threshold allows.
         """
-        found = stage(self._verify(self._all_tickets, _tile_summary, _SUMMARY))
+        found = stage(self._links(self._cliques))
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         components = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
         linked = links.join(components, "set_id", "left")
@@ -112,17 +120,38 @@ class JaccardJoin:
         A flood of near copies then takes linear work: each of its blocks is verified together with their leader,
         and the sets that prove connected to it are not compared with each other any further.
         """
-        crowded = stage(_block_counts(self._followers, self._block_documents).where("blocks > 2"))
-        if row_bound(crowded):
-            joined = stage(self._joined_to_leader(stage(_with_block(self._followers, crowded).drop("shared"))))
-            followers = self._followers.join(joined, "set_id", "left").withColumn("is_joined", F.isnotnull("root"))
-            tickets = _tickets_across(_placed(stage(followers), self._block_documents))
-            links = self._verify(tickets, _tile_summary, _SUMMARY).drop("links").unionByName(joined)
-        else:
-            links = self._verify(self._all_tickets, _tile_summary, _SUMMARY).drop("links")
+        links = self._links(self._joined_to_leader).select("set_id", "root")
         copies = self.membership().where("doc_id != set_id").select("doc_id")
         return copies.union(connected_components(links).select("node"))
 
+    def _links(self, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rows of a `set_id`, a `root` in its class and a number of its `links`.
+
+        `settle` gives such rows for the floods, at most one per set, and may leave `links` out. Sets that it gives
+        the same root are not compared with each other; all other candidates are.
+        """
+        if self._floods is None:
+            return self._verify(self._all_tickets, _tile_summary, _SUMMARY)
+        settled = stage(settle(self._floods))
+        followers = self._followers.join(settled.select("set_id", "root"), "set_id", "left")
+        followers = followers.withColumns({"leader": F.coalesce("root", "leader"), "is_joined": F.isnotnull("root")})
+        tickets = _tickets_across(_placed(stage(followers), self._block_documents))
+        return self._verify(tickets, _tile_summary, _SUMMARY).unionByName(settled, allowMissingColumns=True)
+
+    def _cliques(self, followers: DataFrame) -> DataFrame:
+        """Each `set_id` close to its block's core, with the least such set as `root` and its `links` among them."""
+        threshold, width = self.threshold, self.ngram_words
+
+        def close_to_core(block: pa.Table) -> pa.Table:
+            core, is_close = clique_around_core(_sets_of(block, width), threshold)
+            close = block.select(["set_id", "copies"]).filter(is_close)
+            return close.append_column("core", pa.repeat(xxh3_128_digest(core), len(close)))
+
+        blocks = with_findings(self._docs, followers.selectExpr("set_id AS doc_id", "set_id", "copies", "block"))
+        close = stage(blocks.groupBy("block").applyInArrow(close_to_core, "set_id long, copies long, core binary"))
+        cliques = close.groupBy("core").agg(F.min("set_id").alias("root"), F.sum("copies").alias("documents"))
+        return salted_join(close, cliques, "core").selectExpr("set_id", "root", "documents - copies AS links")
+
     def _joined_to_leader(self, followers: DataFrame) -> DataFrame:
         """Each `set_id` that links within its own block connect to its leader, which is given as `root`."""
         members = followers.select(F.explode(F.array("set_id", "leader")).alias("set_id"), "block").distinct()
@@ -202,9 +231,13 @@ def _tickets_across(placed: DataFrame) -> DataFrame:
     return _tickets(asking, placed.selectExpr("block", "part AS bucket"))
 
 
+def _sets_of(rows: pa.Table, width: int) -> list[np.ndarray]:
+    texts = rows["text"].combine_chunks()
+    return [members for chunk in chunks(texts) for members in ngram_sets(texts[chunk], width)]
+
+
 def _similarities(tile: pa.Table, width: int, threshold: float) -> np.ndarray:
-    texts = tile["text"].combine_chunks()
-    sets = [members for chunk in chunks(texts) for members in ngram_sets(texts[chunk], width)]
+    sets = _sets_of(tile, width)
     sizes, shared = np.array(list(map(len, sets)), np.int32), overlaps(sets)
     similarities = shared / (sizes[:, None] + sizes - shared)
     # Two sets of one block belong to that block's own tile, not to those that it has with other blocks.

@@ -15,6 +15,9 @@ from rollbook.llm.words import GOLDEN, Words, mix, run_hashes
 _FEW_SETS = 8
 _MATRIX_COLUMNS = 2048
 
+# Well over a half, so that random parts of a group have the same core even if it is split evenly between two wordings.
+_CORE_SHARE = 0.6
+
 
 def ngram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct lower-cased n-grams, as sorted 64-bit hashes. A shorter text is one n-gram."""
@@ -64,6 +67,22 @@ class Banding:
         return buckets.astype(np.int64)
 
 
+def clique_around_core(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The *core* of non-empty sets, which is the members that most of them have, and which sets are close to it.
+
+    Any two sets that are close to one core are at least `threshold` similar. If they lack m and n of its c members
+    and have e and f others, they share at least c - m - n of at most c + e + f. That ratio lies between
+    (c - 2m) / (c + 2e) and (c - 2n) / (c + 2f), and a set is close if its own such ratio reaches the threshold.
+    """
+    sizes = np.array(list(map(len, sets)))
+    members, places, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    in_core = holders > _CORE_SHARE * len(sets)
+    core = members[in_core]
+    shared = np.add.reduceat(in_core[places], offsets_of(sizes)[:-1], dtype=np.int64)
+    lacking, others = len(core) - shared, sizes - shared
+    return core, (len(core) - 2 * lacking) / (len(core) + 2 * others) >= threshold
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The number of members that each two different sets share, as a symmetric matrix with a zero diagonal."""
     count = len(sets)

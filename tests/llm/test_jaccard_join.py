@@ -1,12 +1,14 @@
 import random
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, compress
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rollbook.llm.jaccard_join import JaccardJoin
-from rollbook.llm.minhash import Banding, ngram_sets, overlaps
+from rollbook.llm.minhash import Banding, clique_around_core, ngram_sets, overlaps
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import bag
 
@@ -97,3 +99,27 @@ def test_a_flood_of_near_copies_is_thinned_out_without_losing_a_link(spark):
     texts += [edited(original, 15, 35, 55, 75) for _ in range(6)] + [words(chance, 50)] * 2 + [[], []]
     join = JaccardJoin(documents(spark, enumerate(map(" ".join, texts))), block_documents=8)
     assert sorted(row.doc_id for row in join.redundant().collect()) == [*range(1, 67), 74]
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 49), max_size=7), min_size=1, max_size=12), st.sampled_from([0.5, 0.8, 1.0]))
+def test_sets_close_to_a_core_are_all_similar_to_each_other(changes, threshold):
+    sets = [set(range(40)) ^ changed for changed in changes]
+    _, is_close = clique_around_core([np.array(sorted(own), np.uint64) for own in sets], threshold)
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(compress(sets, is_close), 2))
+
+
+def test_unrelated_sets_have_no_core_to_be_close_to():
+    core, is_close = clique_around_core(list(np.arange(30, dtype=np.uint64).reshape(3, 10)), 0.8)
+    assert not len(core) and not is_close.any()
+
+
+def test_links_in_a_flood_of_hundreds_of_blocks_are_counted_exactly(spark):
+    page = words(random.Random(19), 104)
+    texts = [[*page, f"visit{number}"] for number in range(4000)]
+    # A copy within the flood, a text similar to all of it yet far from its core, and one similar only to that text.
+    texts += [texts[7], page[:88], page[:74]]
+    join = JaccardJoin(documents(spark, enumerate(map(" ".join, texts))), block_documents=16)
+    found = by_id(join.classes())
+    assert [found[number]["n_links"] for number in range(len(texts))] == [4001] * 4001 + [4002, 1]
+    assert {row["class_id"] for row in found.values()} == {0}
