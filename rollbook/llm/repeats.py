@@ -40,15 +40,6 @@ def repeated_places(
     `p + after`. With `spare_earliest`, a key's place with the least id and position does not count.
     """
 
-    def settled_parcels(places: np.ndarray) -> pa.RecordBatch:
-        places["key"] = 0
-        return _parcels(places, mix(places["doc_id"].astype(np.uint64)) % buckets, settled=True)
-
-    def send(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        earliest, repeated = _combine(places_of(chunk), spare_earliest)
-        unsettled = _parcels(earliest, earliest["route"] % buckets, settled=False)
-        return pa.concat_batches([unsettled, settled_parcels(repeated)])
-
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, outgoing = _NOTHING, _NOTHING
         for parcels, ends_bucket in _portions(batches):
@@ -57,9 +48,9 @@ def repeated_places(
             held = _NOTHING if ends_bucket else earliest
             outgoing = np.concatenate([outgoing, repeated, _unpack(parcels.filter(is_settled))])
             if len(outgoing) > _HELD_PLACES:
-                yield settled_parcels(outgoing)
+                yield _settled_parcels(outgoing, buckets)
                 outgoing = _NOTHING
-        yield settled_parcels(outgoing)
+        yield _settled_parcels(outgoing, buckets)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -69,11 +60,26 @@ def repeated_places(
                 yield _spans(np.concatenate(held), before, after)
                 held = []
 
-    sent = map_chunks(docs, send, _PARCELS, BUCKET_TEXT_BYTES)
+    sent = send_places(docs, places_of, buckets, spare_earliest)
     settled = map_batches(_by_bucket(sent), settle, _PARCELS)
     return map_batches(_by_bucket(settled), gather, "doc_id long, spans array<struct<start: int, end: int>>")
 
 
+def send_places(
+    docs: DataFrame, places_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int, spare_earliest: bool
+) -> DataFrame:
+    """Parcels of all places: by key, except that those which repeat within their chunk are `settled` and go by id."""
+
+    def send(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        earliest, repeated = _combine(places_of(chunk), spare_earliest)
+        unsettled = _parcels(earliest, earliest["route"] % buckets, settled=False)
+        return pa.concat_batches([unsettled, _settled_parcels(repeated, buckets)])
+
+    # A task that is run again may get its rows in another order, after some buckets have read its first output.
+    # Unless it forms the same chunks, a place could move to one of those buckets and be lost.
+    return map_chunks(docs.sortWithinPartitions("doc_id"), send, _PARCELS, BUCKET_TEXT_BYTES)
+
+
 def _by_bucket(parcels: DataFrame) -> DataFrame:
     return parcels.repartition("bucket").sortWithinPartitions("bucket")
 
@@ -104,6 +110,11 @@ def _parcels(places: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.Recor
     return pa.record_batch(columns)
 
 
+def _settled_parcels(places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    places["key"] = 0
+    return _parcels(places, mix(places["doc_id"].astype(np.uint64)) % buckets, settled=True)
+
+
 def _unpack(parcels: pa.RecordBatch) -> np.ndarray:
     packed, offsets = flat_bytes(parcels["places"])
     records = np.empty_like(packed)

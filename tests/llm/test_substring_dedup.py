@@ -3,9 +3,10 @@ import random
 import numpy as np
 import pytest
 
-from rollbook.llm.repeats import PLACE, repeated_places
+from rollbook.llm.repeats import PLACE, repeated_places, send_places
 from rollbook.llm.substring_dedup import difference_cover, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
+from tests.support import records
 
 
 def brute_force(texts: dict[int, str | None], window: int) -> dict[int, tuple]:
@@ -74,6 +75,20 @@ def test_a_bucket_that_arrives_in_several_portions_keeps_only_its_earliest(spark
     assert found == {number: {"doc_id": number, "spans": [{"start": 0, "end": 200_000}]} for number in range(1, 7)}
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_each_bucket_the_same(spark):
+    def one_key_per_pair(chunk):
+        places = np.zeros(len(chunk), PLACE)
+        places["doc_id"] = chunk["doc_id"].to_numpy()
+        places["key"] = places["route"] = places["doc_id"] // 2
+        return places
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    attempts = (session.range(8, numPartitions=1).selectExpr(f"id * {n} % 8 AS doc_id", "'' AS text") for n in (1, 3))
+    first, second = (records(send_places(docs, one_key_per_pair, 16, spare_earliest=True)) for docs in attempts)
+    assert first == second
+
+
 def test_a_period_longer_than_the_window_is_refused(spark):
     with pytest.raises(ValueError, match="period"):
         remove_repeated_passages(documents(spark, []), window=5, period=7)
