@@ -3,7 +3,8 @@
 Articles have much text between few tags, and menus the opposite. Each line's ratio is smoothed with a
 Gaussian, and two-means clustering finds the page's own threshold between the two kinds of line. The dense
 lines select the content region, which is then taken whole, so that headings and short paragraphs stay. Text
-that the markup itself calls a menu, advert or comment counts as no text. Pages are independent: there is no shuffle.
+that the markup itself calls a menu, advert or comment counts as no text. `<article>` and `<main>` add weight to dense
+text, and an article bounds a region chosen within it. Pages are independent: there is no shuffle.
 
 See Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010).
 """
@@ -11,6 +12,7 @@ See Weninger et al., "CETR: Content Extraction via Tag Ratios" (2010).
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import dropwhile, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from rollbook.llm.tasks import supply_code
 # The text that follows the headline counts this many times, so that a long comment does not outweigh a short story.
 _LEAD_WEIGHT = 4
 
+# Dense text that the page declares to be its content counts this many times.
+_DECLARED_WEIGHT = 2
+
 _WHOLE_PAGE = ("", "html", "body")
 
 # The classes by which sites tell an article's header from the page's.
@@ -86,6 +91,15 @@ def _within(page: LineReader, is_top: Callable[[Element], bool]) -> set[Element]
     return found
 
 
+def _holding(page: LineReader, inner: set[Element]) -> set[Element]:
+    """The elements that are, or lie around, one of `inner`."""
+    found = set(inner)
+    for element in reversed(page.elements):
+        if element in found and element.parent:
+            found.add(element.parent)
+    return found
+
+
 def _upwards(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
@@ -125,22 +139,49 @@ def _core(page: LineReader, dense: list[int], furniture: set[Element]) -> Elemen
     following = (lines[number].element for number in dense if number > headline)
     if lead := next((element for element in following if element.block.tag not in HEADINGS), None):
         weights[lead.container] *= _LEAD_WEIGHT
-    # Text in a declared article outranks any outside it, such as a long notice beside a short story.
-    # Several articles away from the headline are teasers or comments.
-    articles = {element for element in page.elements if element.tag == "article"} - furniture
-    if lead and len(articles) > 1 and articles.isdisjoint(_upwards(lead)):
-        articles = set()
-    declared = _within(page, lambda element: element.tag == "main" or element in articles) - furniture
-    candidates = [line.element.container for line in lines if line.element in declared] or weights
-    return max(candidates, key=weights.__getitem__)
+    # Articles away from the headline may be teasers or comments, and count like any other container.
+    framing = _upwards(lines[headline].element) if headline < len(lines) else page.elements
+    articles = {element for element in framing if element.tag == "article"}
+    declared = _within(page, lambda element: element.tag == "main" or element in articles) & weights.keys()
+    for container in declared:
+        weights[container] *= _DECLARED_WEIGHT
+    # One bare line, with neither headline nor paragraph, is a notice if all other dense text is declared content.
+    others = [lines[number].element for number in dense if lines[number].element.container not in declared]
+    if declared and len(others) == 1 and others[0] is not lead and others[0].block.tag not in TEXT_BLOCKS:
+        del weights[others[0].container]
+    return max(weights, key=weights.__getitem__)
+
+
+def _article_region(page: LineReader, dense: list[int], around: list[Element], furniture: set[Element]) -> list[Line]:
+    """The text of a core that lies in the articles `around`, innermost first, and of like articles that continue it.
+
+    It runs from the first to the last line that is a text block or shares its container with a dense line.
+    """
+    lines = [line for line in page.lines if line.element not in furniture and not _is_link_list(line)]
+    with_text = {page.lines[number].element.container for number in dense}
+    titled = _holding(page, {line.element for line in lines if line.element.block.tag == "h1"})
+    article = next((element for element in around if element in titled), around[0])
+    # The entries of a running report are peers. A story with the headline and a teaser without one are not.
+    peers = (element for element in _holding(page, with_text) if (element in titled) == (article in titled))
+    parts = {element for element in peers if _is_alike(element, article)}
+    region = _within(page, parts.__contains__)
+    lines = [line for line in lines if line.element in region]
+    text = np.flatnonzero([x.element.container in with_text or x.element.block.tag in TEXT_BLOCKS for x in lines])
+    if not len(text):
+        return []
+    body = lines[text[0] : text[-1] + 1]
+    if len(parts) == 1 or article in titled:
+        return body
+    above = takewhile(lambda line: line is not body[0], page.lines)
+    opening = (x for x in above if x.element.container is article.parent.container and not _is_link_list(x))
+    return [*dropwhile(lambda line: line.element.block.tag != "h1", opening), *body]
 
 
 def _content_region(page: LineReader, dense: list[int], furniture: set[Element]) -> list[Line]:
     """The lines of the core container, and of those around and beside it that continue its text."""
     lines, core = page.lines, _core(page, dense, furniture)
-    if article := next((element for element in _upwards(core) if element.tag == "article"), None):
-        region = _within(page, lambda element: element is article)
-        return [line for line in lines if line.element in region and not _is_link_list(line)]
+    if articles := [element for element in _upwards(core) if element.tag == "article"]:
+        return _article_region(page, dense, articles, furniture)
 
     with_text = {lines[number].element.container for number in dense}
     with_paragraphs = {lines[number].element.container for number in dense if lines[number].element.block.tag == "p"}

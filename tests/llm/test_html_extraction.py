@@ -42,6 +42,15 @@ LAYOUTS = {
         {STORY.replace("</h1>", "</h1><p>By Ann</p></div><div class=text>")}</div></div>""",
     "teasers as articles": f"""<div>{STORY}</div>
         <div>{"<article><h3><a href=/>Also</a></h3><p>Read on about the harvest.</p></article>" * 3}</div>""",
+    "one teaser": f"""<div>{STORY}</div>
+        <div><article><h3><a href=/>Also</a></h3><p>Read on about the harvest.</p></article></div>""",
+    "teaser first": f"<article><p>{CHATTER}</p></article><div>{STORY}</div>",
+    "one unnamed comment": f"<div>{STORY}</div><article><b>Ann</b><p>{CHATTER * 6}</p></article>",
+    "teaser as main": f"<div>{STORY}</div><main><p>Read on about the harvest.</p></main>",
+    "article among teasers": f"<article>{STORY}</article>{f'<article><p>{CHATTER}</p></article>' * 3}",
+    "in several articles": f"""<div>{LINKS}</div><div>
+        {STORY.replace("</h1>", "</h1><article>").replace("<h2>", "</article><article><h2>")}</article></div>""",
+    "sparse end of an article": f"<article>{STORY}<div>{LINKS}<div><i></i><b>Print</b></div></div></article>",
     "wrapped paragraphs": f"""<div>{LINKS}</div>
         <div>{STORY.replace("<p>", "<div class=para>").replace("</p>", "</div>")}</div><div>{LINKS}</div>""",
     "rows of a grid": f"""<div>{LINKS}</div><div class=row><div class=wide>
@@ -69,13 +78,20 @@ def test_the_whole_article_and_nothing_else(layout):
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<p>{FIRST}" * 5000, "\n".join([FIRST] * 5000)),
+        ("<article><a href=/>Nothing but a link</a>.</article>", ""),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_details(page, text):
     assert main_text(page) == text
 
 
+def test_without_a_headline_the_denser_text_wins_whatever_its_tag():
+    story, teaser = f"<p>{FIRST}</p><p>{SECOND}</p>", "<p>Read on about the harvest.</p>"
+    assert main_text(f"<div>{story}</div><article>{teaser}</article>") == f"{FIRST}\n{SECOND}"
+    assert main_text(f"<div>{teaser}</div><article>{story}</article>") == f"{FIRST}\n{SECOND}"
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_fatal(pieces):
