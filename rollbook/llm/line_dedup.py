@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rollbook.llm.corpus import distinct_documents, with_findings
-from rollbook.llm.line_templates import ParsedLines, generalise
-from rollbook.llm.tasks import chunks, flat_bytes, map_batches, map_chunks, ranges, run_bounds
+from rollbook.llm.line_templates import WILDCARD, ParsedLines, generalise
+from rollbook.llm.tasks import binary_array, chunks, flat_bytes, map_batches, map_chunks, run_bounds
 from rollbook.operators.skew import KeyFilter, salted_join
-from rollbook.workspace import row_bound, stage, with_row_bound
+from rollbook.workspace import row_bound, stage
 
 
 @dataclass(frozen=True)
@@ -126,61 +126,94 @@ def _templates(lines: DataFrame, places: DataFrame, rule: _Rule, leaf_lines: int
     if row_bound(crowded):
         lines, is_crowded = stage(lines), KeyFilter(crowded, "leaf")
         crowd = is_crowded.matching(lines, "group").groupBy("group", "line", "tokens").agg(F.sum("uses").alias("uses"))
-        found = list(_mine_by_level(stage(crowd), rule, leaf_lines))
+        found = [_widest(reduce(DataFrame.union, _mine_by_level(stage(crowd), rule, leaf_lines)))]
         lines = is_crowded.others(lines, "group")
-    return reduce(DataFrame.union, found, _mine(lines, rule)).select("line", "template").distinct()
+    return reduce(DataFrame.union, found, _mine(lines, rule).select("line", "template")).distinct()
 
 
-def _mine_by_level(lines: DataFrame, rule: _Rule, leaf_lines: int) -> Iterator[DataFrame]:
-    """The templates of crowded leaves, from groups of at most about `leaf_lines` lines.
+def _mine_by_level(nodes: DataFrame, rule: _Rule, leaf_lines: int) -> Iterator[DataFrame]:
+    """Each `line` of the crowded leaves with a `template` it joins, from groups of at most about `leaf_lines` lines.
 
-    A crowded node is first mined in random shards. That finds its common templates, of which only a few lines each
-    stay behind as witnesses. The lines left go on to a child for every token that can be the next rarest constant
-    of a template, which is any that leaves enough commoner ones to agree on. All lines of a template follow its
-    constants in the same order, so however few they are, they end up together in a node that one task sees whole.
+    A crowded node is first mined in random shards. That finds its common templates, each of which goes on as one line
+    in place of its members, and may so join a wider one. Lines go on to a child for every token that can be the next
+    rarest constant of a template, which is any that leaves enough commoner ones to agree on. All lines of a template
+    follow its constants in the same order, so however few they are, they end up together in a node that one task sees
+    whole. A node whose lines already share enough constants has no children, and is mined again until it is that small.
     """
-    nodes, paths = with_row_bound(lines.select("group", "line", F.lit(0).alias("step")), row_bound(lines)), None
+    # Shards that are too small for any template to recur would never shrink their node.
+    shard_lines = max(leaf_lines, 2 * rule.min_uses)
     for depth in count():
         shared = nodes.groupBy("group").count().where("count > 1")
-        nodes = stage(salted_join(nodes, shared, "group").withColumn("shards", F.ceil(F.col("count") / leaf_lines)))
+        nodes = salted_join(nodes, shared, "group").withColumn("shards", F.ceil(F.col("count") / shard_lines))
         shard = F.xxhash64("group", F.pmod(F.xxhash64("group", "line"), "shards"))
-        found = stage(_mine(lines.drop("group").join(nodes.select(shard.alias("group"), "line"), "line"), rule))
-        yield found
-
-        spare = found.where("is_spare")
-        if paths is None:
-            paths = stage(_paths(lines.join(spare, "line", "left_anti"), rule))
-        unsettled = nodes.where("shards > 1").join(spare, "line", "left_anti").join(paths, "line")
-        last = F.size("path") - F.col("needed") + depth
-        unsettled = unsettled.where((F.col("step") <= last) & (F.col("needed") > depth))
-        children = unsettled.withColumn("at", F.explode(F.sequence("step", last)))
-        nodes = stage(children.selectExpr("xxhash64(`group`, path[at]) AS group", "line", "at + 1 AS step"))
+        nodes = stage(nodes.withColumns({"node": F.col("group"), "group": shard}))
+        found = stage(_mine(nodes.select("group", "line", "uses", "tokens"), rule))
+        yield found.select("line", "template")
+
+        lines = _merged(nodes.where("shards > 1"), found)
+        nodes = stage(_children(lines if depth else _with_paths(stage(lines), rule), rule, depth))
         if not row_bound(nodes):
             return
 
 
-def _paths(lines: DataFrame, rule: _Rule) -> DataFrame:
-    """Each `line` with the number of constants `needed`, and its `path`: the tokens that can be one, rarest first."""
-    placed = "transform(sequence(1, length(tokens), 2), at -> xxhash64(`group`, at, substring(tokens, at, 2)))"
-    needed = F.greatest(F.ceil(rule.similarity * (F.length("tokens") / 2)), F.lit(rule.min_constants)).cast("int")
-    tokens = stage(lines.select("line", "uses", needed.alias("needed"), F.explode(F.expr(placed)).alias("token")))
+def _merged(shards: DataFrame, found: DataFrame) -> DataFrame:
+    """The lines of each node's shards as one `group` again, with the templates `found` in place of their members."""
+    merged = {"group": F.col("node"), "line": F.coalesce("template", "line"), "tokens": F.coalesce("pattern", "tokens")}
+    lines, key = shards.join(found, ["group", "line"], "left").withColumns(merged), list(merged)
+    if "path" in lines.columns:
+        key.append(F.expr(_constants("path")).alias("path"))
+    lines = lines.select(*key, "uses")
+    return lines.groupBy(lines.columns[:-1]).agg(F.sum("uses").alias("uses"))
+
+
+def _constants(places: str) -> str:
+    """SQL for those of some byte positions in `tokens` that hold no wildcard."""
+    return f"filter({places}, at -> substring(tokens, at, 2) != X'{WILDCARD:04x}')"
+
+
+def _with_paths(lines: DataFrame, rule: _Rule) -> DataFrame:
+    """The lines with their `path`: the byte positions of the tokens that can be a shared constant, rarest first."""
+    tokens = lines.withColumn("at", F.explode(F.expr(_constants("sequence(1, length(tokens), 2)"))))
+    tokens = stage(tokens.selectExpr("line", "uses", "at", "xxhash64(`group`, at, substring(tokens, at, 2)) AS token"))
     sizes = tokens.groupBy("token").agg(F.count("*").alias("lines"), F.sum("uses").alias("total"))
     recurring = salted_join(tokens, sizes.where(f"lines > 1 AND total >= {rule.min_uses}"), "token")
-    path = F.array_sort(F.collect_list(F.struct("lines", "token")))["token"]
-    return recurring.groupBy("line", "needed").agg(path.alias("path")).where("size(path) >= needed")
+    path = F.array_sort(F.collect_list(F.struct("lines", "token", "at")))["at"]
+    return lines.join(recurring.groupBy("line").agg(path.alias("path")), "line")
+
+
+def _children(lines: DataFrame, rule: _Rule, depth: int) -> DataFrame:
+    """The lines in their next nodes, each with the rest of its `path`."""
+    needed = F.greatest(F.ceil(rule.similarity * (F.length("tokens") / 2)), F.lit(rule.min_constants)).cast("int")
+    last = F.size("path") - (needed - depth) + 1
+    steps = F.when(needed <= depth, F.array(F.lit(0))).when(last > 0, F.sequence(F.lit(1), last))
+    child = "IF(step = 0, `group`, xxhash64(`group`, path[step - 1], substring(tokens, path[step - 1], 2)))"
+    return lines.withColumn("step", F.explode(steps)).selectExpr(
+        f"{child} AS group", "line", "uses", "tokens", "slice(path, step + 1, size(path)) AS path"
+    )
+
+
+def _widest(joined: DataFrame) -> DataFrame:
+    """Each `line` with every `template` that it ends up in, where templates have in turn joined wider ones."""
+    joined = stage(joined.distinct())
+    widened = joined.where("line != template").selectExpr("line AS template", "template AS wider")
+    while True:
+        moved = stage(salted_join(joined, widened, "template", "left"))
+        if moved.where("wider IS NOT NULL").isEmpty():
+            return joined
+        joined = stage(moved.selectExpr("line", "coalesce(wider, template) AS template").distinct())
 
 
 def _mine(lines: DataFrame, rule: _Rule) -> DataFrame:
-    """Each `line` with its `template` in its group, where that is used often enough that it may recur.
+    """Each `line` with its `template` in its `group`, where that is used often enough that it may recur.
 
-    A line `is_spare` if the lines before it are already that many.
+    `pattern` holds the template's tokens.
     """
     similarity, min_constants, min_uses = rule.similarity, rule.min_constants, rule.min_uses
 
     def templates_of(groups: pa.RecordBatch) -> pa.RecordBatch:
         hashes, uses = groups["line"].to_numpy(), groups["uses"].to_numpy()
         data, offsets = flat_bytes(groups["tokens"])
-        names, totals = hashes.copy(), uses.copy()
+        names, totals, patterns = hashes.copy(), uses.copy(), data.copy()
         bounds = run_bounds(groups["group"].to_numpy())
         is_promising = (np.diff(bounds) > 1) & (np.add.reduceat(uses, bounds[:-1]) >= min_uses)
         for start, end in zip(bounds[:-1][is_promising], bounds[1:][is_promising]):
@@ -191,11 +224,9 @@ def _mine(lines: DataFrame, rule: _Rule) -> DataFrame:
                 template_names = np.array(list(map(xxh3_64_intdigest, templates)), np.uint64).view(np.int64)
                 names[start:end][merged] = template_names[chosen[merged]]
                 totals[start:end] = np.bincount(chosen, uses[start:end])[chosen]
-        used, owners = np.flatnonzero(totals >= min_uses), groups["group"].to_numpy()
-        used = used[np.lexsort([names[used], owners[used]])]
-        members = np.diff(run_bounds(owners[used], names[used]))
-        is_spare = ranges(np.zeros_like(members), members) >= min_uses
-        return pa.record_batch({"line": hashes[used], "template": names[used], "is_spare": is_spare})
+                patterns[offsets[start] : offsets[end]] = templates[chosen].view(np.uint8).ravel()
+        found = {"template": names, "pattern": binary_array(patterns, offsets)}
+        return pa.record_batch({"group": groups["group"], "line": hashes} | found).filter(totals >= min_uses)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -207,4 +238,4 @@ def _mine(lines: DataFrame, rule: _Rule) -> DataFrame:
         yield from map(templates_of, unfinished)
 
     grouped = lines.repartition("group").sortWithinPartitions("group")
-    return map_batches(grouped, mine, "line long, template long, is_spare boolean")
+    return map_batches(grouped, mine, "group long, line long, template long, pattern binary")

@@ -55,11 +55,15 @@ def generalise(lines: np.ndarray, min_agreeing: int) -> tuple[np.ndarray, np.nda
     """The templates of a leaf's lines, given as rows of fingerprints, and the number of each line's template.
 
     A line joins the template that it agrees with at most positions, if those are at least `min_agreeing`, and the
-    others become wildcards. Otherwise it founds a template. The older template wins a tie.
+    others become wildcards. Otherwise it founds a template. The older template wins a tie. A line may itself be a
+    template, whose wildcards agree with nothing.
     """
     templates, chosen, founded = lines.copy(), np.zeros(len(lines), np.int64), 1
+    has_wildcards = (lines == WILDCARD).any(1)
     for number in range(1, len(lines)):
         agrees = templates[:founded] == lines[number]
+        if has_wildcards[number]:
+            agrees &= lines[number] != WILDCARD
         agreeing = agrees.sum(1)
         best = agreeing.argmax()
         if agreeing[best] >= min_agreeing:

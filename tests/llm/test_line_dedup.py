@@ -22,6 +22,11 @@ def test_variable_positions_become_wildcards():
     assert chosen.tolist() == [0, 1, 0, 0, 2]
 
 
+def test_wildcards_are_no_agreement():
+    lines = np.array([[1, 2, WILDCARD, WILDCARD, 5], [1, 2, WILDCARD, WILDCARD, 6]], np.uint16)
+    assert generalise(lines, min_agreeing=3)[1].tolist() == [0, 1]
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_recurring_templates_go_and_everything_else_stays(spark, keep_first):
     chance, texts, expected = random.Random(15), {}, {}
@@ -71,3 +76,25 @@ def test_a_rare_template_is_found_though_its_fields_are_rarer_than_its_constants
     unrelated += [line(**{field: token}) for field, token in constants.items() for _ in range(40)]
     result = by_id(drop_recurring_lines(documents(spark, enumerate(wanted + unrelated)), leaf_lines=20))
     assert [row["text"] for _, row in sorted(result.items())] == [""] * 5 + unrelated
+
+
+@pytest.mark.parametrize(("own_lines", "leaf_lines", "keep_first"), [(300, 20, True), (9000, 4096, False)])
+def test_a_template_that_one_text_dominates_goes_however_its_leaf_is_split(spark, own_lines, leaf_lines, keep_first):
+    long = "\n".join(f"Sent by host alpha to user {name(number)} today" for number in range(own_lines))
+    short = [f"Sent by host {name(number)} to user {name(number + 10_000)} today" for number in range(4)]
+    private = "\n".join(f"Sent by post {name(number)} from our old office" for number in range(100))
+    docs = documents(spark, enumerate([long, *short, private]))
+    split, whole = (by_id(drop_recurring_lines(docs, keep_first=keep_first, leaf_lines=n)) for n in (leaf_lines, 10**6))
+    assert [split[number]["n_removed"] for number in range(6)] == [0 if keep_first else own_lines, 1, 1, 1, 1, 0]
+    assert split == whole
+
+
+def test_the_shards_of_a_node_that_cannot_branch_are_merged(spark):
+    def line(kind: int, host: int, user: int) -> str:
+        return f"{name(kind)} {name(1000 + 10 * kind + host)} {name(10_000 + 100 * kind + user)}"
+
+    texts = ["\n".join(line(kind, 0, user) for kind in range(30) for user in range(60))]
+    texts += ["\n".join(line(kind, host, 60 + host) for kind in range(30)) for host in range(1, 5)]
+    docs = documents(spark, enumerate(texts))
+    result = by_id(drop_recurring_lines(docs, leading_tokens=0, similarity=0.3, min_constants=1, leaf_lines=10))
+    assert [row["text"] for row in result.values()] == [""] * 5
