@@ -56,7 +56,7 @@ class ForeignKeyJoin:
         spans = self._child_spans.drop("next_parent")
         # Upserts and deletes both need the spans. Only a few are cheaper to work out twice than to store.
         if crowded or not is_small(self.children):
-            spans = stage(spans)
+            spans = stage(spans, compact=True)
         if crowded is None:
             overlaps = self._direct_overlaps(spans, self.parents)
         else:

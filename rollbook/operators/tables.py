@@ -8,21 +8,42 @@ Whole records win; fields are never merged.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from rollbook import settings
 from rollbook.functions.columns import names_where
-from rollbook.operators.skew import as_list, key_hash
+from rollbook.operators.skew import KeyFilter, as_list, key_hash
 from rollbook.operators.timeline import following, max_before, scan
+from rollbook.workspace import row_bound, stage
 
 SOURCE_TIME = "coalesce(updated_at, 0L)"
 VERSION = f"struct({SOURCE_TIME} AS time, arrival)"
 
 
-def latest(rows: DataFrame, key: str | Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the greatest `order` per key. Each task keeps one row per key before the shuffle."""
+def distinct_rows(rows: DataFrame, identity: str) -> DataFrame:
+    """`rows.distinct()`, shuffling only the column `identity` and the rows that share a value of it.
+
+    Any column gives the same result. If too many values repeat to be broadcast, all rows are shuffled.
+    """
+    repeated = stage(rows.groupBy(identity).count().where(F.col("count") > 1).select(identity))
+    if row_bound(repeated) > settings.BROADCAST_MAX_KEYS.get(rows.sparkSession):
+        return rows.distinct()
+    suspects = KeyFilter(repeated, identity)
+    return suspects.others(rows, identity).union(suspects.matching(rows, identity).distinct())
+
+
+def latest(rows: DataFrame, key: str | Sequence[str], order: Column | str, clustered: bool = False) -> DataFrame:
+    """The row with the greatest `order` per key. Each task keeps one row per key before the shuffle.
+
+    A `clustered` result is spread as by `repartition(*key)`, and its rows are shuffled bare, without a hash
+    or a copy of `order`. That takes a window, which a stream does not allow.
+    """
     key = as_list(key)
+    if clustered:
+        rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(order)))
+        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
     rest = [name for name in rows.columns if name not in key]
     winners = rows.groupBy(key_hash(key), *key).agg(F.max_by(F.struct(*rest), order).alias("_winner"))
     return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))

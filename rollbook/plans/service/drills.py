@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import epoch_micros, instant
 from rollbook.model import INPUTS, PROFILE, Entity
+from rollbook.operators.tables import distinct_rows
 from rollbook.service import ProfileService
 from rollbook.sinks.kafka import kafka_destinations
 from rollbook.sinks.store import Snapshot, Store, Transaction
@@ -66,7 +67,7 @@ def _append_load(data_dir: str, is_loaded: Column, transaction: Transaction) ->
         changes = read_table(spark, data_dir, f"{entity.name}_changes").where(is_loaded)
         first, last = changes.select(F.zeroifnull(F.min("seq")), F.zeroifnull(F.max("seq"))).first()
         start = transaction.progress.get(f"end of {entity.topic}", 0)
-        changes = changes.distinct().withColumns({"seq": F.col("seq") - first + start, "arrived_at": now})
+        changes = distinct_rows(changes, "seq").withColumns({"seq": F.col("seq") - first + start, "arrived_at": now})
         transaction.write(entity.topic, change_messages(changes, entity, read_registry(spark, data_dir)))
         transaction.progress[f"end of {entity.topic}"] = start + last - first + 1
 

@@ -49,8 +49,8 @@ def ingest(
     Returns the readable messages as one change log per entity.
     """
     topics = [decode(messages.where(F.col("topic") == entity.topic), registry, entity) for entity in entities]
-    logs = []
-    for entity, decoded in zip(entities, stage_all([without_read_bytes(topic) for topic in topics]), strict=True):
+    staged, logs = stage_all([without_read_bytes(topic) for topic in topics], compact=True), []
+    for entity, decoded in zip(entities, staged, strict=True):
         log = change_log(decoded, entity, batch_number(transaction))
         transaction.write(entity.dead_letter_topic, dead_letters(decoded))
         transaction.write(entity_table(entity), current(log, entity.key))

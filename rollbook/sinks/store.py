@@ -52,7 +52,7 @@ class Table:
         return self.name.replace("-", "_") + ("" if self.key else "_log")
 
     def newest_rows(self, versions: DataFrame) -> DataFrame:
-        return latest(versions, self.key, F.expr(self.newest))
+        return latest(versions, self.key, F.expr(self.newest), clustered=True)
 
 
 @dataclass(frozen=True)
@@ -213,7 +213,7 @@ class Transaction:
             # Rebalancing gives a small folder one file and splits a large one among tasks.
             rows = rows.withColumns(dict(folders)).hint("rebalance", *folders)
         path = self._store.new_part(table, self.number)
-        part = Part(path, write_counted(rows, self._store.path(path), list(folders)))
+        part = Part(path, write_counted(rows, self._store.path(path), list(folders), compact=True))
         overflow = max(part.rows - 1, 0) // settings.BUCKET_ROWS.get(self._store.spark)
         if table.key and overflow:
             written = self._store.scan(_Contents(table, rows.schema.jsonValue(), [part]))
@@ -227,7 +227,8 @@ class Transaction:
         def write(name: str, entries: DataFrame, key: Sequence[str]) -> str:
             entries = entries.withColumn("bucket", key_bucket(key, buckets)).hint("rebalance", "bucket")
             path = f"{folder}/{name}"
-            write_counted(entries.sortWithinPartitions("bucket", *key), self._store.path(path), ["bucket"])
+            entries = entries.sortWithinPartitions("bucket", *key)
+            write_counted(entries, self._store.path(path), ["bucket"], compact=True)
             return path
 
         index = table.indexed and write("index", rows.select(table.indexed, *table.key), [table.indexed])

@@ -134,4 +134,4 @@ class Replay:
         return filter(None, (self._deliver(backlog.where(is_in_slice)) for is_in_slice in slices))
 
     def _deliver(self, rows: DataFrame) -> int:
-        return write_counted(rows, self._store.path(f"{_INBOX}/{uuid.uuid4().hex}"), lasting=False)
+        return write_counted(rows, self._store.path(f"{_INBOX}/{uuid.uuid4().hex}"), lasting=False, compact=True)

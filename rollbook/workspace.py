@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 _staged_in_scope: ContextVar[list["FreshFolder"] | None] = ContextVar("staged_in_scope", default=None)
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Folder:
     """A folder on any file system that Hadoop supports."""
@@ -120,14 +122,17 @@ def bounded_union(*tables: DataFrame) -> DataFrame:
     return with_row_bound(united, sum(map(row_bound, tables)))
 
 
-def write_counted(rows: DataFrame, location: str, partition_by: Sequence[str] = (), lasting: bool = True) -> int:
+def write_counted(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), lasting: bool = True, compact: bool = False
+) -> int:
     """Write Parquet to a folder that does not exist yet, and return the number of rows.
 
     Dictionary encoding saves space but takes a third of the time, so only `lasting` files get it.
+    `compact` files use Zstandard, which packs ids, dates and times much tighter than Snappy does.
     """
     counter = Observation()
     writer = rows.observe(counter, F.count("*").alias("rows")).write.option("parquet.enable.dictionary", lasting)
-    writer.partitionBy(*partition_by).parquet(location)
+    writer.options(**(_COMPACT if compact else {})).partitionBy(*partition_by).parquet(location)
     return counter.get["rows"]
 
 
@@ -141,16 +146,16 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors, and later readers still prune
     columns. The copy lasts as long as a `scratch_folder` does.
     """
-    return stage_all([rows])[0]
+    return stage_all([rows], compact)[0]
 
 
-def stage_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
+def stage_all(tables: Sequence[DataFrame], compact: bool = False) -> list[DataFrame]:
     """`stage` for tables that do not depend on each other, as concurrent jobs."""
     spark = tables[0].sparkSession
     folders = [scratch_folder(spark) for _ in tables]
@@ -158,7 +163,7 @@ def stage_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
     @inheritable_thread_target(spark)
     def copy(rows: DataFrame, folder: Folder) -> DataFrame:
         location = f"{folder.location}/rows"
-        count = write_counted(rows, location, lasting=False)
+        count = write_counted(rows, location, lasting=False, compact=compact)
         return with_row_bound(spark.read.schema(rows.schema).parquet(location), count)
 
     with ThreadPoolExecutor(len(tables)) as pool:
