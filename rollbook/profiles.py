@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.model import ENROLLMENT, INPUTS, PROFILE, SERVING_FIELDS, STUDENT, STUDENT_ATTRIBUTES
+from rollbook.model import ENROLLMENT, INPUTS, PROFILE, SERVING_FIELDS, STUDENT, STUDENT_ATTRIBUTES, Entity
 from rollbook.operators.foreign_key import ForeignKeyJoin
 from rollbook.operators.skew import HotKeys
 from rollbook.operators.tables import latest
@@ -34,23 +34,41 @@ def profile_changelog(students: DataFrame, enrollments: DataFrame) -> DataFrame:
 def profile_changes(students: DataFrame, enrollments: DataFrame, like: DataFrame) -> DataFrame:
     """From both entities' `before_and_after`, the profiles that differ, as `enrollment_id`, `before` and `after`.
 
-    Each enrollment as it was is joined to its student as they were, and as it is to its student as
-    they are. Hot students are looked for in `like`.
+    An enrollment meets both states of its student in one join. One that has moved goes to its old and
+    its new student as two halves, which are then put together. Hot students are looked for in `like`.
     """
-    hot, now = HotKeys(like, STUDENT.key), "coalesce(after, before)"
-    # A new enrollment looks up its student twice, so that null is not a hot key.
-    pairs = enrollments.selectExpr(
-        ENROLLMENT.key, "before AS old", f"{now} AS new", "coalesce(before, after).student_id AS student_id"
-    )
-    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, "before AS old_student"), "left")
-    pairs = pairs.withColumn(STUDENT.key, F.col("new.student_id"))
-    pairs = hot.join(pairs, students.selectExpr(STUDENT.key, f"{now} AS new_student"), "left")
+    hot, ids = HotKeys(like, STUDENT.key), {entity.key: entity.key for entity in INPUTS}
+
+    def bare(side: str, entity: Entity) -> str:
+        fields = ", ".join(f"{side}.{name} AS {name}" for name in entity.fields if name not in ids)
+        return f"IF({side} IS NULL, NULL, struct({fields}))"
+
+    def profile(student: str, enrollment: str) -> str:
+        fields = ", ".join(profile_columns(student, enrollment, **ids))
+        return f"IF({enrollment} IS NULL OR {student} IS NULL, NULL, struct({fields}))"
 
-    def profile(side: str) -> str:
-        fields = ", ".join(profile_columns(student=f"{side}_student", enrollment=side))
-        return f"IF({side} IS NULL OR {side}_student IS NULL, NULL, struct({fields}))"
+    states = students.selectExpr(
+        STUDENT.key, f"{bare('before', STUDENT)} AS old_student", f"{bare('after', STUDENT)} AS new_student"
+    )
 
-    profiles = pairs.selectExpr(PROFILE.key, f"{profile('old')} AS before", f"{profile('new')} AS after")
+    def joined(placements: DataFrame, now: str) -> DataFrame:
+        pairs = hot.join(placements, states)
+        pairs = pairs.withColumns({"new": F.expr(now), "new_student": F.coalesce("new_student", "old_student")})
+        return pairs.selectExpr(
+            PROFILE.key, f"{profile('old_student', 'old')} AS before", f"{profile('new_student', 'new')} AS after"
+        )
+
+    old, new = bare("before", ENROLLMENT), bare("after", ENROLLMENT)
+    stays = F.expr("before IS NULL OR after IS NULL OR before.student_id <=> after.student_id")
+    wholes = enrollments.where(stays).selectExpr(
+        ENROLLMENT.key, "coalesce(before.student_id, after.student_id) AS student_id", f"{old} AS old", f"{new} AS new"
+    )
+    halves = enrollments.where(~stays).selectExpr(
+        ENROLLMENT.key,
+        f"stack(2, before.student_id, {old}, NULL, after.student_id, NULL, {new}) AS (student_id, old, new)",
+    )
+    sides = (F.first(side, ignorenulls=True).alias(side) for side in ("before", "after"))
+    profiles = joined(wholes, "coalesce(new, old)").union(joined(halves, "new").groupBy(PROFILE.key).agg(*sides))
     return profiles.where("NOT before <=> after")
 
 

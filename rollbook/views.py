@@ -67,7 +67,7 @@ def merge_changes(changes: DataFrame, entity: Entity, transaction: Transaction)
 def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Transaction) -> DataFrame:
     """Apply a batch of changes, in any order, to the three views.
 
-    Returns the profiles that it changed, as `enrollment_id`, `before` and `after`.
+    Returns the profiles that it changed, as `enrollment_id`, `before` and `after`. Reading them joins nothing again.
     """
     held_students, held_enrollments = affected_records(transaction.base, students, enrollments)
     students, enrollments = stage_all(
@@ -83,6 +83,7 @@ def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Tran
         "stack(2, coalesce(before, after).student_id, coalesce(after, before).student_id) AS student_id"
     )
     changed = profile_changes(students, enrollments, like=with_row_bound(named, 2 * row_bound(enrollments)))
+    changed = stage(changed, compact=True)
     fields = [name if name == PROFILE.key else f"after.{name}" for name in PROFILE.fields]
     transaction.write(PROFILES, changed.select(*fields), deleted=F.isnull(STUDENT.key))
     return changed

@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 
 from rollbook.operators.tables import distinct_rows
 from rollbook.plans.service.drills import source_loads_to_profiles
-from tests.made_up import enrollment, student, write_history
-from tests.support import bag
+from rollbook.sinks.store import Store
+from rollbook.sources.tables import read_change_logs
+from rollbook.views import refresh_views
+from tests.made_up import enrollment, profile, student, write_history
+from tests.support import bag, plan_of, records
 
 
 def shuffled_bytes(spark, action) -> int:
@@ -49,3 +52,22 @@ def test_distinct_rows_leaves_single_rows_unshuffled(spark):
 def test_topics_their_deliveries_and_views_are_stored_compactly(spark, tmp_path):
     source_loads_to_profiles(spark, write_history(tmp_path / "in", roster(3)), str(tmp_path / "out"))
     assert codecs_in(tmp_path / "out") == {"ZSTD"}
+
+
+def test_the_changed_profiles_are_whole_and_are_read_without_joining_again(spark, tmp_path):
+    ann, bob, renamed = student("S1", 1), student("S2", 1), student("S1", 2, first_name="New")
+    old = [enrollment(f"E{n}", named, 1) for n, named in enumerate(["S1", "S1", "S2", "X", "X", "S2"])]
+    moves = {n: enrollment(f"E{n}", named, 2) for n, named in enumerate(["S2", "X", "S1", "Y"], start=1)}
+    logs = read_change_logs(spark, write_history(tmp_path, [ann, bob, *old, renamed, *moves.values()]))
+    store = Store(spark, str(tmp_path / "out"))
+    with store.transaction() as transaction:
+        refresh_views(*(log.where("arrival.seq < 8") for log in logs), transaction)
+    with store.transaction() as transaction:
+        changed = refresh_views(*(log.where("arrival.seq >= 8") for log in logs), transaction)
+        assert "Join" not in plan_of(changed)
+        assert [tuple(row.values()) for row in records(changed.orderBy("enrollment_id"))] == [
+            ("E0", profile(ann, old[0]), profile(renamed, old[0])),
+            ("E1", profile(ann, old[1]), profile(bob, moves[1])),
+            ("E2", profile(bob, old[2]), None),
+            ("E3", None, profile(renamed, moves[3])),
+        ]
