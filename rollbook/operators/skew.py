@@ -6,7 +6,6 @@ Hot keys come from a sample whose size depends on the shuffle width and not on t
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +39,9 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0).cast("long")
 
 
-def key_bucket(key: Sequence[str], buckets: int) -> Column:
-    """A key's bucket. Among any smaller power of two of them, it is this one's remainder."""
-    return F.pmod(key_hash(key), F.lit(buckets))
+def key_bucket(key: Sequence[str], buckets: int, lanes: int = 1) -> Column:
+    """A key's bucket, if each partition of `repartition(lanes, *key)` is split into so many `buckets`."""
+    return F.pmod(F.hash(*key), F.lit(lanes)) * buckets + F.pmod(key_hash(key), F.lit(buckets))
 
 
 def _require_same_types(keys: DataFrame, other_keys: DataFrame) -> None:
@@ -126,11 +125,14 @@ class KeyFilter:
         """The keys are the values of `key` in `rows`."""
         self._at_most = row_bound(rows)
         self._keys = rows.select(*as_list(key))
-
-    @cached_property
-    def buckets(self) -> list[int]:
-        """The keys' buckets out of `MAX_BUCKETS`, which bounds what is collected."""
-        return [row[0] for row in self._keys.select(key_bucket(self._keys.columns, MAX_BUCKETS)).distinct().collect()]
+        self._buckets: dict[tuple[int, int], list[int]] = {}
+
+    def buckets(self, buckets: int, lanes: int) -> list[int]:
+        """The keys' different values of `key_bucket`, whose range bounds what is collected."""
+        if (buckets, lanes) not in self._buckets:
+            numbers = self._keys.select(key_bucket(self._keys.columns, buckets, lanes)).distinct()
+            self._buckets[buckets, lanes] = sorted(row[0] for row in numbers.collect())
+        return self._buckets[buckets, lanes]
 
     def matching(self, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
         return self._join(rows, key, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from rollbook import settings
 from rollbook.functions.columns import names_where
-from rollbook.operators.skew import KeyFilter, as_list, key_hash
+from rollbook.operators.skew import HotKeys, KeyFilter, as_list, key_hash
 from rollbook.operators.timeline import following, max_before, scan
 from rollbook.workspace import row_bound, stage
 
@@ -65,16 +65,29 @@ def current_first_wins(changes: DataFrame, key: str) -> DataFrame:
 
 
 def before_and_after(held: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Per key, the current record of `held` as `before`, and as `after` the one of `changes` that beats it, if any."""
+    """Per key, the current record of `held` as `before`, and as `after` the one of `changes` that beats it, if any.
+
+    Records are shuffled bare, as partial aggregates of them are far larger. That leaves the result spread as by
+    `repartition(key)`. Only hot keys are reduced beforehand.
+    """
+    held, changes = _with_hot_keys_reduced(held, key), _with_hot_keys_reduced(changes, key)
     both = held.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
     newest = f"max_by(struct({', '.join(changes.columns)}), {VERSION})"
-    winners = both.groupBy(key_hash([key]), key).agg(
+    winners = both.repartition(key).groupBy(key_hash([key]), key).agg(
         F.expr(f"{newest} FILTER (WHERE NOT _is_new) AS before"), F.expr(f"{newest} FILTER (WHERE _is_new) AS after")
     )
     old, new = (f"struct(coalesce({side}.updated_at, 0L) AS time, {side}.arrival)" for side in ("before", "after"))
     return winners.selectExpr(key, "before", f"IF(before IS NULL OR {new} > {old}, after, NULL) AS after")
 
 
+def _with_hot_keys_reduced(changes: DataFrame, key: str) -> DataFrame:
+    hot = HotKeys(changes, key).pieces
+    if not hot:
+        return changes
+    is_hot = key_hash([key]).isin(*hot)
+    return changes.where(~is_hot).union(current(changes.where(is_hot), key))
+
+
 def table_changelog(changes: DataFrame, key: str, ahead: Sequence[str] = ()) -> DataFrame:
     """Replay a change log one record at a time. One row per distinct record, with its key and:
 

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import settings
-from rollbook.operators.skew import MAX_BUCKETS, KeyFilter, key_bucket
+from rollbook.operators.skew import MAX_BUCKETS, KeyFilter, key_bucket, shuffle_width
 from rollbook.operators.tables import latest
 from rollbook.workspace import Folder, FreshFolder, new_location, staging_scope, with_row_bound, write_counted
 
 log = logging.getLogger(__name__)
 
 _CONCURRENT_WRITES = 8
+_SMALLEST_BUCKET_SHARE = 16
 
 
 @dataclass(frozen=True)
@@ -57,13 +58,14 @@ class Table:
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. `rows` counts the whole write that made it."""
+    """One folder of a table. `rows` counts the whole write that made it. See `key_bucket` for its layout."""
 
     path: str
     rows: int
     partition: str | None = None
     buckets: int = 0
     index: str | None = None
+    lanes: int = 1
 
     @property
     def by_index(self) -> "Part":
@@ -152,13 +154,24 @@ class Transaction:
         self._writes: dict[str, Future[_Contents]] = {}
         self._tables: dict[str, _Contents] = {}
 
-    def write(self, table: Table | str, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Append to a log, or upsert into a keyed table one row per key, removing those marked `deleted`."""
+    def write(
+        self,
+        table: Table | str,
+        rows: DataFrame,
+        deleted: Column | None = None,
+        at_most: int = 0,
+        clustered: bool = False,
+    ) -> None:
+        """Append to a log, or upsert into a keyed table one row per key, removing those marked `deleted`.
+
+        A large upsert is written once if it is known to have `at_most` so many rows, and else twice. It needs no
+        shuffle if it is also `clustered`, that is spread as by `repartition(*key)`. Neither changes a result.
+        """
         table = Table(table) if isinstance(table, str) else table
         if table.key:
             marks = {"_commit": F.lit(self.number), "_deleted": F.lit(False) if deleted is None else deleted}
             rows = rows.withColumns(marks).sortWithinPartitions(*table.key)
-        self._start(table, rows, {})
+        self._start(table, rows, {}, at_most, clustered)
 
     def write_partitions(self, name: str, rows: DataFrame, folders: Mapping[str, Column]) -> None:
         """Write a log in subfolders. Top-level folders that get rows replace those of the same name."""
@@ -188,14 +201,18 @@ class Transaction:
             write.result()
         return self._tables
 
-    def _start(self, table: Table, rows: DataFrame, folders: Mapping[str, Column]) -> None:
+    def _start(
+        self, table: Table, rows: DataFrame, folders: Mapping[str, Column], at_most: int = 0, clustered: bool = False
+    ) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} is written twice in one transaction")
         add = inheritable_thread_target(self._store.spark)(self._add)
-        self._writes[table.name] = self._pool.submit(add, table, rows, folders)
+        self._writes[table.name] = self._pool.submit(add, table, rows, folders, at_most, clustered)
 
-    def _add(self, table: Table, rows: DataFrame, folders: Mapping[str, Column]) -> _Contents:
-        part = self._write_part(table, rows, folders)
+    def _add(
+        self, table: Table, rows: DataFrame, folders: Mapping[str, Column], at_most: int, clustered: bool
+    ) -> _Contents:
+        part = self._write_part(table, rows, folders, at_most, clustered)
         added = _Contents(table, rows.schema.jsonValue(), [part])
         parts = self.base.tables[table.name].parts if self.base.has(table) else []
         if folders:
@@ -208,31 +225,44 @@ class Transaction:
         log.info("Wrote %d rows to %s", part.rows, table.name)
         return added
 
-    def _write_part(self, table: Table, rows: DataFrame, folders: Mapping[str, Column]) -> Part:
+    def _write_part(
+        self, table: Table, rows: DataFrame, folders: Mapping[str, Column], at_most: int = 0, clustered: bool = False
+    ) -> Part:
+        bucket_rows = settings.BUCKET_ROWS.get(self._store.spark)
+        if table.key and at_most > bucket_rows:
+            lanes = shuffle_width(rows.sparkSession)
+            # A modest write on a wide cluster is shuffled after all, or its files would be crumbs.
+            in_place = clustered and at_most * _SMALLEST_BUCKET_SHARE >= lanes * bucket_rows
+            return self._split(table, rows, at_most, lanes if in_place else 1)
         if folders:
             # Rebalancing gives a small folder one file and splits a large one among tasks.
             rows = rows.withColumns(dict(folders)).hint("rebalance", *folders)
         path = self._store.new_part(table, self.number)
         part = Part(path, write_counted(rows, self._store.path(path), list(folders), compact=True))
-        overflow = max(part.rows - 1, 0) // settings.BUCKET_ROWS.get(self._store.spark)
-        if table.key and overflow:
+        if table.key and part.rows > bucket_rows:
             written = self._store.scan(_Contents(table, rows.schema.jsonValue(), [part]))
-            part = self._split(table, written, part.rows, min(1 << overflow.bit_length(), MAX_BUCKETS))
+            part = self._split(table, written, part.rows)
             self._store.discard(path)
         return part
 
-    def _split(self, table: Table, rows: DataFrame, count: int, buckets: int) -> Part:
+    def _split(self, table: Table, rows: DataFrame, at_most: int, lanes: int = 1) -> Part:
+        """Write in buckets. With several `lanes` the rows lie in so many partitions by key, and stay there."""
         folder = self._store.new_part(table, self.number)
+        overflow = (at_most - 1) // (lanes * settings.BUCKET_ROWS.get(self._store.spark))
+        buckets = min(1 << overflow.bit_length(), max(MAX_BUCKETS // lanes, 1))
 
-        def write(name: str, entries: DataFrame, key: Sequence[str]) -> str:
-            entries = entries.withColumn("bucket", key_bucket(key, buckets)).hint("rebalance", "bucket")
-            path = f"{folder}/{name}"
+        def write(path: str, entries: DataFrame, key: Sequence[str], in_place: bool) -> int:
+            entries = entries.withColumn("bucket", key_bucket(key, buckets, lanes))
+            entries = entries if in_place else entries.hint("rebalance", "bucket")
             entries = entries.sortWithinPartitions("bucket", *key)
-            write_counted(entries, self._store.path(path), ["bucket"], compact=True)
-            return path
+            return write_counted(entries, self._store.path(path), ["bucket"], compact=True)
 
-        index = table.indexed and write("index", rows.select(table.indexed, *table.key), [table.indexed])
-        return Part(write("rows", rows, table.key), count, buckets=buckets, index=index)
+        path, index = f"{folder}/rows", table.indexed and f"{folder}/index"
+        part = Part(path, write(path, rows, table.key, in_place=lanes > 1), buckets=buckets, index=index, lanes=lanes)
+        if index:
+            written = self._store.scan(_Contents(table, rows.schema.jsonValue(), [part]))
+            write(index, written.select(table.indexed, *table.key), [table.indexed], in_place=False)
+        return part
 
     def _merge_small_parts(self, contents: _Contents, parts: list[Part]) -> list[Part]:
         """Merge the newest parts once there are enough of them and they outweigh the oldest among them.
@@ -286,11 +316,11 @@ class Store:
         """The rows of some parts, without the buckets that cannot hold any of `keys`."""
         schema, paths = StructType.fromJson(contents.schema), []
         for part in contents.parts:
-            wanted = {f"bucket={number % part.buckets}" for number in keys.buckets} if keys and part.buckets else None
-            if wanted is None or 2 * len(wanted) > part.buckets:
+            wanted = keys.buckets(part.buckets, part.lanes) if keys and part.buckets else None
+            if wanted is None or 2 * len(wanted) > part.buckets * part.lanes:
                 paths.append(part.path)
             else:
-                paths += filter(self.folder.has, (f"{part.path}/{name}" for name in sorted(wanted)))
+                paths += filter(self.folder.has, (f"{part.path}/bucket={number}" for number in wanted))
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(self.path, paths))

@@ -61,7 +61,7 @@ def merge_changes(changes: DataFrame, entity: Entity, transaction: Transaction)
     """Upsert into an entity's view exactly those records that beat the stored ones."""
     keys = KeyFilter(changes, entity.key) if _worth_narrowing(transaction.base, [entity], [changes]) else None
     held = _stored(transaction.base, entity, changes, keys)
-    _write_winners(before_and_after(held, changes, entity.key), entity, transaction)
+    _write_winners(before_and_after(held, changes, entity.key), row_bound(changes), entity, transaction)
 
 
 def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Transaction) -> DataFrame:
@@ -70,14 +70,16 @@ def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Tran
     Returns the profiles that it changed, as `enrollment_id`, `before` and `after`. Reading them joins nothing again.
     """
     held_students, held_enrollments = affected_records(transaction.base, students, enrollments)
+    student_changes, enrollment_changes = row_bound(students), row_bound(enrollments)
     students, enrollments = stage_all(
         [
             before_and_after(held_students, students, STUDENT.key),
             before_and_after(held_enrollments, enrollments, ENROLLMENT.key),
-        ]
+        ],
+        compact=True,
     )
-    _write_winners(students, STUDENT, transaction)
-    _write_winners(enrollments, ENROLLMENT, transaction)
+    _write_winners(students, min(student_changes, row_bound(students)), STUDENT, transaction)
+    _write_winners(enrollments, min(enrollment_changes, row_bound(enrollments)), ENROLLMENT, transaction)
 
     named = enrollments.selectExpr(
         "stack(2, coalesce(before, after).student_id, coalesce(after, before).student_id) AS student_id"
@@ -85,7 +87,7 @@ def refresh_views(students: DataFrame, enrollments: DataFrame, transaction: Tran
     changed = profile_changes(students, enrollments, like=with_row_bound(named, 2 * row_bound(enrollments)))
     changed = stage(changed, compact=True)
     fields = [name if name == PROFILE.key else f"after.{name}" for name in PROFILE.fields]
-    transaction.write(PROFILES, changed.select(*fields), deleted=F.isnull(STUDENT.key))
+    transaction.write(PROFILES, changed.select(*fields), deleted=F.isnull(STUDENT.key), at_most=row_bound(changed))
     return changed
 
 
@@ -99,5 +101,6 @@ def _worth_narrowing(views: Snapshot, entities: Sequence[Entity], batch: list[Da
     return stored > 0 and stored > settings.NARROW_VIEWS_RATIO.get(views.store.spark) * sum(map(row_bound, batch))
 
 
-def _write_winners(merged: DataFrame, entity: Entity, transaction: Transaction) -> None:
-    transaction.write(entity_table(entity), merged.where("after IS NOT NULL").select("after.*"))
+def _write_winners(merged: DataFrame, at_most: int, entity: Entity, transaction: Transaction) -> None:
+    winners = merged.where("after IS NOT NULL").select("after.*")
+    transaction.write(entity_table(entity), winners, at_most=at_most, clustered=True)

@@ -4,13 +4,17 @@ import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from rollbook import settings
+from rollbook.operators.skew import KeyFilter
 from rollbook.operators.tables import distinct_rows
 from rollbook.plans.service.drills import source_loads_to_profiles
-from rollbook.sinks.store import Store
+from rollbook.sinks.store import Store, Table
 from rollbook.sources.tables import read_change_logs
-from rollbook.views import refresh_views
+from rollbook.views import PROFILES, refresh_views
 from tests.made_up import enrollment, profile, student, write_history
+from tests.models import ServiceModel
 from tests.support import bag, plan_of, records
 
 
@@ -71,3 +75,34 @@ def test_the_changed_profiles_are_whole_and_are_read_without_joining_again(spark
             ("E2", profile(bob, old[2]), None),
             ("E3", None, profile(renamed, moves[3])),
         ]
+
+
+@pytest.fixture
+def write_once_store(spark, tmp_path):
+    """A store with small buckets that fails any write which is made twice."""
+
+    class WriteOnceStore(Store):
+        def discard(self, part):
+            raise AssertionError(f"{part} was written only to be written again")
+
+    session = spark.newSession()
+    session.conf.set(settings.BUCKET_ROWS.name, 10)
+    return WriteOnceStore(session, str(tmp_path / "out"))
+
+
+def test_a_large_refresh_writes_each_view_once(write_once_store, tmp_path):
+    store, history = write_once_store, roster(100)
+    with store.transaction() as transaction:
+        refresh_views(*read_change_logs(store.spark, write_history(tmp_path, history)), transaction)
+    assert bag(store.read(PROFILES)) == bag(list(ServiceModel(history).profiles.values()))
+
+
+@pytest.mark.parametrize("spread_by", ["key", "value"])
+def test_lookups_find_a_clustered_write_however_its_rows_were_spread(write_once_store, spread_by):
+    store, table = write_once_store, Table("numbers", ("key",))
+    rows = store.spark.range(100).selectExpr("id AS key", "id % 2 AS value").repartition(8, spread_by)
+    with store.transaction() as transaction:
+        transaction.write(table, rows, at_most=100, clustered=True)
+    found = store.snapshot().read(table, KeyFilter(store.spark.range(7, 8), "id"))
+    assert found.collect() == [(7, 1)] and bag(store.read(table)) == bag(rows)
+    assert len(found.inputFiles()) <= (1 if spread_by == "key" else 2)
