@@ -49,9 +49,9 @@ def latest(rows: DataFrame, key: str | Sequence[str], order: Column | str, clust
     return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 
-def current(changes: DataFrame, key: str) -> DataFrame:
-    """The current record of each key. Works on streams too, in update mode."""
-    return latest(changes, key, F.expr(VERSION))
+def current(changes: DataFrame, key: str, clustered: bool = False) -> DataFrame:
+    """The current record of each key. Unless `clustered` (see `latest`), works on streams too, in update mode."""
+    return latest(changes, key, F.expr(VERSION), clustered)
 
 
 def current_first_wins(changes: DataFrame, key: str) -> DataFrame:

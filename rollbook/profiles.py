@@ -73,14 +73,14 @@ def profile_changes(students: DataFrame, enrollments: DataFrame, like: DataFrame
 
 
 def final_profiles(changelog: DataFrame) -> DataFrame:
-    """Each enrollment's last update. `student_id` is null where that is a delete."""
-    return latest(changelog, PROFILE.key, "arrival").select(*PROFILE.fields)
+    """Each enrollment's last update, clustered by enrollment. `student_id` is null where that is a delete."""
+    return latest(changelog, PROFILE.key, "arrival", clustered=True).select(*PROFILE.fields)
 
 
 def last_serving_writes(changelog: DataFrame) -> DataFrame:
-    """Each student's last upsert as a serving row. It need not show their newest enrollment."""
+    """Each student's last upsert as a serving row, clustered by student. It need not show their newest enrollment."""
     upserts = changelog.where("op = 'upsert'").select(*SERVING_FIELDS, "arrival")
-    return latest(upserts, STUDENT.key, F.struct("arrival", PROFILE.key)).drop("arrival")
+    return latest(upserts, STUDENT.key, F.struct("arrival", PROFILE.key), clustered=True).drop("arrival")
 
 
 def feed_label(arrival: str, attribute: str = "name") -> Column:

@@ -53,7 +53,8 @@ def ingest(
     for entity, decoded in zip(entities, staged, strict=True):
         log = change_log(decoded, entity, batch_number(transaction))
         transaction.write(entity.dead_letter_topic, dead_letters(decoded))
-        transaction.write(entity_table(entity), current(log, entity.key))
+        winners = current(log, entity.key, clustered=True)
+        transaction.write(entity_table(entity), winners, at_most=row_bound(decoded), clustered=True)
         logs.append(with_row_bound(log, row_bound(decoded)))
     return logs
 
@@ -148,8 +149,9 @@ class ProfileService:
         """
         self.registry = self.registry.refreshed()
         changelog = self.update_entities(messages, transaction)
-        transaction.write(PROFILES, final_profiles(changelog), deleted=F.isnull(STUDENT.key))
-        transaction.write(SERVING, last_serving_writes(changelog))
+        updates, is_delete = row_bound(changelog), F.isnull(STUDENT.key)
+        transaction.write(PROFILES, final_profiles(changelog), deleted=is_delete, at_most=updates, clustered=True)
+        transaction.write(SERVING, last_serving_writes(changelog), at_most=updates, clustered=True)
         publish_profiles(changelog, self.registry, transaction, self.partitions, self.max_bytes)
         for table, destination in self.destinations.items():
             destination.deliver(transaction.written(table), transaction)

@@ -10,10 +10,11 @@ from rollbook import settings
 from rollbook.operators.skew import KeyFilter
 from rollbook.operators.tables import distinct_rows
 from rollbook.plans.service.drills import source_loads_to_profiles
+from rollbook.service import ProfileService
 from rollbook.sinks.store import Store, Table
-from rollbook.sources.tables import read_change_logs
-from rollbook.views import PROFILES, refresh_views
-from tests.made_up import enrollment, profile, student, write_history
+from rollbook.sources.tables import read_change_logs, read_input_topics
+from rollbook.views import PROFILES, SERVING, refresh_views
+from tests.made_up import REGISTRY, enrollment, profile, student, write_history
 from tests.models import ServiceModel
 from tests.support import bag, plan_of, records
 
@@ -106,3 +107,13 @@ def test_lookups_find_a_clustered_write_however_its_rows_were_spread(write_once_
     found = store.snapshot().read(table, KeyFilter(store.spark.range(7, 8), "id"))
     assert found.collect() == [(7, 1)] and bag(store.read(table)) == bag(rows)
     assert len(found.inputFiles()) <= (1 if spread_by == "key" else 2)
+
+
+def test_a_large_batch_of_messages_writes_each_view_once_with_one_file_per_bucket(write_once_store, tmp_path):
+    store, history = write_once_store, roster(100)
+    store.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ProfileService(store, REGISTRY).load(read_input_topics(store.spark, write_history(tmp_path, history)))
+    assert bag(store.read(PROFILES)) == bag(list(ServiceModel(history).profiles.values()))
+    for table in ("students", "student_enrollments", PROFILES, SERVING):
+        buckets = [Path(name).parent for name in store.read(table).inputFiles()]
+        assert len(buckets) == len(set(buckets)) > 8
